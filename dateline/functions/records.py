@@ -22,18 +22,19 @@ def string_schema(*names: str) -> StructType:
 def json_object(text: Column, schema: StructType) -> Column:
     """A struct with the fields of ``schema``, or null unless the text is exactly one JSON object.
 
-    ``from_json`` alone ignores whatever follows the first object, and may return the leading
-    fields of a cut one. So the text is read as the first element of an array whose second element
-    is a marker, which the reader reaches only if the text was whole and nothing followed it.
+    ``from_json`` alone ignores whatever follows the first object. So the text is read as the first
+    element of an array whose second is a marker, which is found only if nothing came in between.
     """
-    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END_KEY}":""}}]'))
-    element = StructType([*schema.fields, StructField(_END_KEY, StringType())])
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_KEY}":""}}]}}'))
+    item = StructType([*schema.fields, StructField(_END_KEY, StringType())])
+    wrapper = string_schema("damage").add("items", ArrayType(item))
 
     def first_if_whole(parsed: Column) -> Column:
-        whole = (F.size(parsed) == 2) & F.get(parsed, 1)[_END_KEY].isNotNull()
-        return F.when(whole, F.get(parsed, 0))
+        items = parsed["items"]
+        marked = (F.size(items) == 2) & F.get(items, 1)[_END_KEY].isNotNull()
+        return F.when(marked & parsed["damage"].isNull(), F.get(items, 0))
 
-    parsed = F.from_json(marked, ArrayType(element), _STRICT_JSON)
+    parsed = F.from_json(wrapped, wrapper, _STRICT_JSON | {"columnNameOfCorruptRecord": "damage"})
     return F.get(F.transform(F.array(parsed), first_if_whole), 0)
 
 

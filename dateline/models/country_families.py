@@ -30,11 +30,13 @@ def cluster_countries(articles: DataFrame, n_clusters: int) -> DataFrame:
         .agg(F.sum("n_articles").alias("n_articles"), per_topic.alias("per_topic"))
         .select("country_code", "n_articles", shares.alias("profile"))
     )
-    if not topics:
-        unclustered = {"cluster_id": F.lit(0), "distance": F.lit(0.0)}
-        return countries.drop("profile").withColumns(unclustered)
+    profiles = materialize(countries.groupBy("profile").count().sortWithinPartitions("profile"))
+    n_clusters = min(n_clusters, profiles.count())
+    if n_clusters < 2:
+        one_family = {"cluster_id": F.lit(0), "distance": F.lit(0.0)}
+        return countries.drop("profile").withColumns(one_family)
 
-    model = _fit(materialize(countries.groupBy("profile").count().orderBy("profile")), n_clusters)
+    model = _fit(profiles, n_clusters)
     centres = F.array(*(F.lit(centre) for centre in model.clusterCenters()))
     squares = F.zip_with("profile", F.get(centres, "cluster_id"), lambda a, b: (a - b) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
@@ -46,21 +48,20 @@ def cluster_countries(articles: DataFrame, n_clusters: int) -> DataFrame:
 def _fit(profiles: DataFrame, n_clusters: int) -> KMeansModel:
     """Run k-means on distinct, weighted profiles until no centre moves and no cluster is empty.
 
-    The usual start may propose too few centres when profiles are scarce, and a cluster can lose
-    all members on the way. Then it starts again from other, randomly drawn profiles.
+    Starting from drawn profiles gives exactly ``n_clusters`` centres, which the default start does
+    not promise. If a cluster loses all its members on the way, other profiles are drawn.
     """
-    expected = min(n_clusters, profiles.count())
     for start in range(_MAX_STARTS):
         model = KMeans(
             k=n_clusters,
             featuresCol="profile",
             weightCol="count",
             predictionCol="cluster_id",
-            initMode="random" if start else "k-means||",
+            initMode="random",
             seed=start,
             tol=1e-12,
             maxIter=_MAX_ITERATIONS,
         ).fit(profiles)
-        if sum(size > 0 for size in model.summary.clusterSizes) == expected:
+        if all(model.summary.clusterSizes):
             return model
-    raise RuntimeError(f"No start of k-means gave {expected} non-empty clusters.")
+    raise RuntimeError(f"No start of k-means gave {n_clusters} non-empty clusters.")

@@ -19,7 +19,13 @@ from dateline.models.features import TextFeatures
 from dateline.models.naive_bayes import MAX_CLASSES
 from dateline.operators.articles import with_text
 from dateline.operators.ranking import count_articles, top_per_group
-from dateline.runtime import broadcast_if_small, collect_at_most, materialize, ship_with_tasks
+from dateline.runtime import (
+    MAX_BROADCAST_BYTES,
+    broadcast_if_small,
+    collect_at_most,
+    materialize,
+    ship_with_tasks,
+)
 
 ship_with_tasks(__name__)
 
@@ -30,8 +36,11 @@ NUM_BUCKETS = 2**13
 MAX_PASSES = 10
 LABEL_TERMS = 5
 
-# Categories are taken in groups whose centres have at most this many cells, which is 64 MB.
-MAX_CENTRE_CELLS = 2**23
+# Categories are taken in groups whose centres fit a broadcast.
+MAX_CENTRE_CELLS = MAX_BROADCAST_BYTES // 8
+
+# The first pass tries this many centres per theme, as two anchor words may mean the same theme.
+_ANCHORS_PER_THEME = 4
 
 # The passes end when the articles' total similarity to their centres grows by less than this.
 _MIN_GAIN = 0.01
@@ -46,10 +55,13 @@ def discover_themes(articles: DataFrame, stop_words: tuple[str, ...], n_themes:
     texts = with_text(articles).select("article_id", "category", "text")
     bags = materialize(TextFeatures(stop_words, NUM_BUCKETS).with_bag(texts))
     sizes = sorted(collect_at_most(count_articles(bags, "category"), MAX_CLASSES, "categories"))
+    buckets = bags.select("category", F.explode("features").alias("bucket"))
+    doc_freqs = materialize(count_articles(buckets, "category", "bucket"))
 
-    at_once = max(1, MAX_CENTRE_CELLS // (n_themes * NUM_BUCKETS))
+    at_once = max(1, MAX_CENTRE_CELLS // (_ANCHORS_PER_THEME * n_themes * NUM_BUCKETS))
     groups = [dict(sizes[start : start + at_once]) for start in range(0, len(sizes) or 1, at_once)]
-    assigned = reduce(DataFrame.union, (_cluster(bags, group, n_themes) for group in groups))
+    clustered = (_cluster(bags, doc_freqs, group, n_themes) for group in groups)
+    assigned = reduce(DataFrame.union, clustered)
 
     themes = materialize(_describe(assigned, stop_words))
     return assigned.join(broadcast_if_small(themes), ["category", "theme_id"]).select(
@@ -67,7 +79,9 @@ class _Entries(NamedTuple):
     weight: np.ndarray
 
     @classmethod
-    def of(cls, place: pa.Array, features: pa.Array, counts: pa.Array, idf: np.ndarray):
+    def of(
+        cls, place: pa.Array, features: pa.Array, counts: pa.Array, idf: np.ndarray
+    ) -> "_Entries":
         article = np.repeat(np.arange(len(features)), features.value_lengths().to_numpy())
         category, bucket = place.to_numpy()[article], features.flatten().to_numpy()
         weight = (1 + np.log(counts.flatten().to_numpy())) * idf[category, bucket]
@@ -81,29 +95,28 @@ class _Entries(NamedTuple):
         return cosines.argmax(axis=0), cosines.max(axis=0)
 
 
-def _cluster(bags: DataFrame, sizes: dict[str, int], n_themes: int) -> DataFrame:
-    """Add ``theme_id`` and ``similarity`` to the articles of some categories."""
-    names = F.lit(list(sizes)).cast("array<string>")
-    members = bags.withColumn("place", F.array_position(names, F.col("category")) - 1)
-    members = members.where(F.col("place") >= 0)
+def _cluster(
+    bags: DataFrame, doc_freqs: DataFrame, sizes: dict[str, int], n_themes: int
+) -> DataFrame:
+    """Add ``theme_id`` and ``similarity`` to the articles of the categories in ``sizes``.
 
-    idf, centres = _start(members, np.array(list(sizes.values())), n_themes)
-    fit = 0.0
+    Centres and their sums are arrays of themes by categories by buckets.
+    """
+    members = _with_place(bags, sizes)
+    idf, anchors = _start(doc_freqs, sizes, _ANCHORS_PER_THEME * n_themes)
+    sums = _merge_closest(_sum_by_nearest_centre(members, idf, anchors), n_themes)
     for _ in range(MAX_PASSES):
-        sums = _sum_by_nearest_centre(members, idf, centres)
-        lengths = np.linalg.norm(sums, axis=2, keepdims=True)
-        centres = sums / np.where(lengths > 0, lengths, 1)
-        previous_fit, fit = fit, lengths.sum()
-        if fit <= previous_fit * (1 + _MIN_GAIN):
+        previous_fit = np.linalg.norm(sums, axis=2).sum()
+        sums = _sum_by_nearest_centre(members, idf, _unit_length(sums))
+        if np.linalg.norm(sums, axis=2).sum() <= previous_fit * (1 + _MIN_GAIN):
             break
 
-    shared = bags.sparkSession.sparkContext.broadcast((idf, centres))
+    shared = bags.sparkSession.sparkContext.broadcast((idf, _unit_length(sums)))
 
     @F.arrow_udf("theme_id int, similarity double")
     def theme_of(place: pa.Array, features: pa.Array, counts: pa.Array) -> pa.Array:
-        nearest, cosine = _Entries.of(place, features, counts, shared.value[0]).nearest(
-            shared.value[1]
-        )
+        idf, centres = shared.value
+        nearest, cosine = _Entries.of(place, features, counts, idf).nearest(centres)
         theme_id = np.where(cosine > 0, nearest + 1, NO_THEME).astype(np.int32)
         return pa.StructArray.from_arrays([theme_id, cosine], ["theme_id", "similarity"])
 
@@ -111,22 +124,55 @@ def _cluster(bags: DataFrame, sizes: dict[str, int], n_themes: int) -> DataFrame
     return themed.select("article_id", "category", "text", "theme.*")
 
 
-def _start(members: DataFrame, sizes: np.ndarray, n_themes: int) -> tuple[np.ndarray, np.ndarray]:
+def _with_place(rows: DataFrame, sizes: dict[str, int]) -> DataFrame:
+    """The rows of the categories in ``sizes``, each with its category's position there."""
+    names = F.lit(list(sizes)).cast("array<string>")
+    placed = rows.withColumn("place", F.array_position(names, F.col("category")) - 1)
+    return placed.where(F.col("place") >= 0)
+
+
+def _start(
+    doc_freqs: DataFrame, sizes: dict[str, int], n_anchors: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Each category's own IDF weights, and first centres that consist of one anchor bucket each.
 
-    A good anchor divides its category evenly and is more common there than elsewhere.
+    A good anchor divides its category evenly and is used little in the other categories.
     """
-    uses = members.select("place", F.explode("features").alias("bucket"))
-    cells = uses.select(F.col("place") * NUM_BUCKETS + F.col("bucket"), F.lit(1.0))
-    doc_freq = _sum_cells(cells.toDF("cell", "value"), (len(sizes), NUM_BUCKETS))
-
-    share = doc_freq / (sizes[:, None] + 1)
-    overall_share = (doc_freq.sum(axis=0) + 1) / (sizes.sum() + 1)
-    merit = share * (1 - share) * share / overall_share
-    anchors = np.argsort(-merit, axis=1, kind="stable")[:, :n_themes]
-    centres = np.zeros((n_themes, len(sizes), NUM_BUCKETS))
-    np.put_along_axis(centres, anchors.T[:, :, None], 1.0, axis=2)
-    return np.log((sizes[:, None] + 2) / (doc_freq + 1)), centres
+    cell = F.col("place") * NUM_BUCKETS + F.col("bucket")
+    in_category = _with_place(doc_freqs, sizes).select(cell, "n_articles")
+    doc_freq = _sum_cells(in_category, (len(sizes), NUM_BUCKETS))
+    overall_doc_freq = _sum_cells(doc_freqs.select("bucket", "n_articles"), (NUM_BUCKETS,))
+
+    size = np.array(list(sizes.values()))[:, None]
+    merit = doc_freq * (size + 1 - doc_freq) * doc_freq / (overall_doc_freq + 1)
+    anchors = np.argsort(-merit, axis=1, kind="stable")[:, :n_anchors]
+    centres = np.zeros((n_anchors, len(sizes), NUM_BUCKETS), bool)
+    np.put_along_axis(centres, anchors.T[:, :, None], True, axis=2)
+    return np.log((size + 2) / (doc_freq + 1)), centres
+
+
+def _merge_closest(sums: np.ndarray, n_themes: int) -> np.ndarray:
+    """Reduce each category's clusters to ``n_themes``, always by the merge that loses least fit."""
+    merged = np.zeros((n_themes, *sums.shape[1:]))
+    for place in range(sums.shape[1]):
+        clusters = sums[sums[:, place].any(axis=1), place]
+        products = clusters @ clusters.T
+        membership = np.eye(len(clusters))
+        while len(membership) > n_themes:
+            dots = membership @ products @ membership.T
+            squares = dots.diagonal()
+            a, b = np.triu_indices(len(membership), 1)
+            together = np.sqrt(squares[a] + squares[b] + 2 * dots[a, b])
+            best = np.argmin(np.sqrt(squares[a]) + np.sqrt(squares[b]) - together)
+            membership[a[best]] += membership[b[best]]
+            membership = np.delete(membership, b[best], axis=0)
+        merged[: len(membership), place] = membership @ clusters
+    return merged
+
+
+def _unit_length(sums: np.ndarray) -> np.ndarray:
+    lengths = np.linalg.norm(sums, axis=2, keepdims=True)
+    return sums / np.where(lengths > 0, lengths, 1)
 
 
 def _sum_by_nearest_centre(members: DataFrame, idf: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -141,20 +187,21 @@ def _sum_by_nearest_centre(members: DataFrame, idf: np.ndarray, centres: np.ndar
             position = (nearest[entries.article], entries.category, entries.bucket)
             weight = np.where(cosine[entries.article] > 0, entries.weight, 0)
             np.add.at(sums, np.ravel_multi_index(position, centres.shape), weight)
-        yield pa.record_batch({"cell": np.flatnonzero(sums), "value": sums[sums != 0]})
+        cells = np.flatnonzero(sums)
+        yield pa.record_batch({"cell": cells, "value": sums[cells]})
 
     vectors = members.select("place", "features", "counts")
-    cells = vectors.mapInArrow(add_up_partition, "cell bigint, value double")
-    sums = _sum_cells(cells, centres.shape)
+    partial_sums = vectors.mapInArrow(add_up_partition, "cell bigint, value double")
+    sums = _sum_cells(partial_sums, centres.shape)
     shared.unpersist()
     return sums
 
 
 def _sum_cells(cells: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
-    """Sum ``value`` per flat ``cell`` index on the cluster, and fetch the bounded result."""
-    totals = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+    """Sum pairs of flat index and value on the cluster, and fetch them as an array of ``shape``."""
+    totals = cells.toDF("cell", "value").groupBy("cell").sum("value").toArrow()
     dense = np.zeros(shape)
-    np.put(dense, totals["cell"].to_numpy(), totals["value"].to_numpy())
+    np.put(dense, totals[0].to_numpy(), totals[1].to_numpy())
     return dense
 
 

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dateline.functions.records import string_schema
 from dateline.operators.corpus import WAR_SCHEMA, labelled_records, with_content_id
 from dateline.sources.tables import SCHEMAS
 
+_CSV = {"multiLine": True, "escape": '"'}
+
 
 def read_labelled_corpus(spark: SparkSession, path: str) -> DataFrame:
     """The labelled corpus from a table or from JSON Lines. Malformed lines are skipped."""
@@ -19,7 +22,10 @@ def read_war_corpus(spark: SparkSession, path: str) -> DataFrame:
     """The one-topic corpus from a table or from CSV files that all have the same header."""
     if _is_table(path):
         return spark.read.schema(SCHEMAS["war_news"]).parquet(path)
-    records = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
+    # The header is given as the schema, so that a file with other columns fails loudly.
+    header = spark.read.csv(path, **_CSV).first() or WAR_SCHEMA.names
+    schema = string_schema(*(name or "" for name in header))
+    records = spark.read.csv(path, schema, header=True, enforceSchema=False, **_CSV)
     return with_content_id(records.select(*WAR_SCHEMA.names).to(WAR_SCHEMA))
 
 
