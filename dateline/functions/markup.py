@@ -17,11 +17,16 @@ from dateline.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_NAME_END = r"(?=[\s/>])"
-_VALUE = r"""(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)"""
-_ATTRIBUTE = rf"[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+"
-_ATTRIBUTES = rf"(?:{_ATTRIBUTE})*+[\s/]*+"
-_TITLE_TEXT = rf"(?:[^<]++|(?!</(?:title|head){_NAME_END})<)*+"
+# HTML's white space, listed because Java tests a class that contains \s far more slowly.
+_SPACE = r" \t\n\f\r"
+_NAME_END = f"(?=[{_SPACE}/>])"
+_GAP = f"[{_SPACE}/]*+"
+_EQUALS = f"[{_SPACE}]*+=[{_SPACE}]*+"
+_BARE_VALUE = f"[^{_SPACE}>]*+"
+_VALUE = f"""(?:"[^"]*+"?+|'[^']*+'?+|{_BARE_VALUE})"""
+_ATTRIBUTE = f"{_GAP}[^{_SPACE}/>][^{_SPACE}/>=]*+(?:{_EQUALS}{_VALUE})?+"
+_ATTRIBUTES = f"(?:{_ATTRIBUTE})*+{_GAP}"
+_TITLE_TEXT = f"(?:[^<]++|(?!</(?:title|head){_NAME_END})<)*+"
 
 # One piece of a page. Whatever looks like a tag inside a piece is not one.
 _PIECE = "|".join(
@@ -32,7 +37,7 @@ _PIECE = "|".join(
         rf"<script{_NAME_END}{_ATTRIBUTES}.*?(?:</script{_NAME_END}|\z)",
         rf"<style{_NAME_END}{_ATTRIBUTES}.*?(?:</style{_NAME_END}|\z)",
         rf"<title{_NAME_END}{_ATTRIBUTES}{_TITLE_TEXT}",
-        rf"</?+[a-z][^\s/>]*+{_ATTRIBUTES}>?+",
+        rf"</?+[a-z][^{_SPACE}/>]*+{_ATTRIBUTES}>?+",
         r"<",
     ]
 )
@@ -48,18 +53,18 @@ def _up_to_first_in_head(element: str) -> str:
 
 def _up_to_attribute(name: str) -> str:
     """A pattern for a tag's attributes up to the end of the first name equal to ``name``."""
-    named = rf"[\s/]*+{name}(?=[\s/>=])"
+    named = f"{_GAP}{name}(?=[{_SPACE}/>=])"
     return f"(?:(?!{named}){_ATTRIBUTE})*+{named}"
 
 
 _TITLE_TAG = f"<title{_NAME_END}{_ATTRIBUTES}>"
 _TITLE = f"{_up_to_first_in_head(_TITLE_TAG)}{_TITLE_TAG}({_TITLE_TEXT})"
 
-_IS_DESCRIPTION = r"""\s*+=\s*+(?-i:"description"|'description'|description(?=[\s>]))"""
+_IS_DESCRIPTION = f"""{_EQUALS}(?-i:"description"|'description'|description(?=[{_SPACE}>]))"""
 _DESCRIPTION_TAG = f"<meta{_NAME_END}{_up_to_attribute('name')}{_IS_DESCRIPTION}{_ATTRIBUTES}>"
-_UNQUOTED_VALUE = r"""(?:\s*+=\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+))?"""
+_CAPTURED_VALUE = f"""(?:{_EQUALS}["']?+((?<=")[^"]*+|(?<=')[^']*+|{_BARE_VALUE}))?"""
 _DESCRIPTION = (
-    f"{_up_to_first_in_head(_DESCRIPTION_TAG)}<meta{_up_to_attribute('content')}{_UNQUOTED_VALUE}"
+    f"{_up_to_first_in_head(_DESCRIPTION_TAG)}<meta{_up_to_attribute('content')}{_CAPTURED_VALUE}"
 )
 
 

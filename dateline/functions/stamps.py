@@ -32,10 +32,11 @@ def stamp_day(stamp: Column) -> Column:
     return F.when(stamp.rlike(_STAMP), iso_day.try_cast("date"))
 
 
-def stamp_time(stamp: Column) -> Column:
-    """The stamp as a timestamp, or null unless it is 14 digits forming a real time."""
+def stamp_time(stamp: Column, day: Column | None = None) -> Column:
+    """The stamp as a timestamp, null where its ``stamp_day`` is. Pass that ``day`` if it is known."""
+    day = stamp_day(stamp) if day is None else day
     hours, minutes, seconds = (stamp.substr(start, 2).try_cast("long") for start in (9, 11, 13))
-    midnight = F.unix_date(stamp_day(stamp)).cast("long") * DAY_SECONDS
+    midnight = F.unix_date(day).cast("long") * DAY_SECONDS
     return F.timestamp_seconds(midnight + hours * 3600 + minutes * 60 + seconds)
 
 

@@ -1,6 +1,11 @@
-"""Cleaning and splitting of text."""
+"""Cleaning and splitting of text.
+
+Character classes list their members one by one. Java looks those up in a table, whereas it tests
+a class made of several ranges through a chain of calls that is ten times slower on many cores.
+"""
 
 import re
+import string
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -9,29 +14,32 @@ from pyspark.sql import functions as F
 PLACEHOLDER = " "
 """Stands for the title, description and text of an article whose page could not be scraped."""
 
-# Unicode white space, including no-break spaces and the separators U+001C to U+001F.
-_WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
-_WORD_CHARACTERS = "a-z0-9_"
-
+_LETTERS_AND_DIGITS = string.ascii_letters + string.digits
+_ASCII_WHITE_SPACE = r" \t\n\x0b\f\r"
 
-def split_at_white_space(text: Column) -> Column:
-    """The non-empty tokens between runs of Unicode white space."""
-    return F.regexp_extract_all(text, F.lit(f"[^{_WHITE_SPACE}]+"), 0)
+# White space other than the plain space: Unicode's, which includes no-break spaces, and the
+# separators U+001C to U+001F. The first test lets printable ASCII pass cheaply.
+_UNUSUAL_WHITE_SPACE = r"\P{Print}(?<=[\p{IsWhite_Space}\x1c-\x1f])"
 
 
 def collapse_white_space(text: Column) -> Column:
     """Trim Unicode white space and turn each inner run into one space."""
-    return F.trim(F.regexp_replace(text, f"[{_WHITE_SPACE}]+", " "))
+    return F.trim(F.regexp_replace(F.regexp_replace(text, _UNUSUAL_WHITE_SPACE, " "), "  +", " "))
+
+
+def split_at_white_space(text: Column) -> Column:
+    """The non-empty tokens between runs of Unicode white space."""
+    return F.array_remove(F.split(collapse_white_space(text), " "), "")
 
 
 def strip_special(text: Column) -> Column:
     """Delete everything but ASCII letters, digits and ASCII white space."""
-    return F.regexp_replace(text, r"[^a-zA-Z0-9\s]+", "")
+    return F.regexp_replace(text, f"[^{_LETTERS_AND_DIGITS}{_ASCII_WHITE_SPACE}]", "")
 
 
 def letters_and_digits(text: Column) -> Column:
     """Delete everything but ASCII letters and digits."""
-    return F.regexp_replace(text, "[^a-zA-Z0-9]+", "")
+    return F.regexp_replace(text, f"[^{_LETTERS_AND_DIGITS}]", "")
 
 
 def join_text(*parts: Column | str) -> Column:
@@ -51,7 +59,7 @@ def is_blank(text: Column) -> Column:
 
 def is_word(candidate: str) -> bool:
     """Whether ``terms`` can ever produce this string."""
-    return re.fullmatch(f"[{_WORD_CHARACTERS}]+", candidate) is not None
+    return re.fullmatch("[a-z0-9_]+", candidate) is not None
 
 
 def terms(column: str, stop_words: Iterable[str] = ()) -> Column:
@@ -62,7 +70,7 @@ def terms(column: str, stop_words: Iterable[str] = ()) -> Column:
     """
     dropped = ["", *sorted(filter(is_word, {word.lower() for word in stop_words}))]
     listed = ", ".join(f"'{word}'" for word in dropped)
-    pieces = f"split(lower(coalesce(`{column}`, '')), '[^{_WORD_CHARACTERS}]+')"
+    pieces = f"split(lower(coalesce(`{column}`, '')), '[^{_LETTERS_AND_DIGITS}_]')"
     return F.expr(f"filter({pieces}, piece -> piece NOT IN ({listed}))")
 
 
@@ -70,5 +78,4 @@ def has_word(lower_text: Column, word: str) -> Column:
     """Whether lower-cased text holds ``word`` whole. The substring test spares most rows a regex."""
     if not is_word(word):
         return F.lit(False)
-    whole = f"(?<![{_WORD_CHARACTERS}]){word}(?![{_WORD_CHARACTERS}])"
-    return lower_text.contains(word) & lower_text.rlike(whole)
+    return lower_text.contains(word) & lower_text.rlike(rf"{word}(?<!\w{word})(?!\w)")

@@ -44,24 +44,28 @@ def stage_archives(
     An absent or unreadable archive is only reported, and is tried again when next asked for.
     """
     version = staging.next_version()
-    requests = urls.select(F.col("archive_url").alias("batch_id"), F.lit(False).alias("is_staged"))
-    if not restage:
-        requests = _open_requests(requests.select("batch_id"), staging, origin)
+    batch_ids = urls.select(F.col("archive_url").alias("batch_id"))
+    if restage:
+        requests = batch_ids.withColumn("is_staged", F.lit(False))
+    else:
+        requests = _open_requests(batch_ids, staging, origin)
     with cached(requests):
-        if requests.isEmpty():
+        if not restage and requests.isEmpty():
             return
         wanted = requests.where(~F.col("is_staged")).select(F.col("batch_id").alias("archive_url"))
-        with cached(archives.open_archives(web.archives(wanted))) as blocks:
-            lines = archives.numbered_lines(blocks).withColumnRenamed("archive_url", "batch_id")
-            outcomes = _archive_outcomes(requests, blocks).withColumn("origin", F.lit(origin))
-            _stage_lines(lines, outcomes, web, staging, version, keep_failed=True)
+        with cached(events.parse_lines(archives.unpack(web.archives(wanted)))) as parsed:
+            outcomes = _archive_outcomes(requests, parsed).withColumn("origin", F.lit(origin))
+            articles = _scrape(parsed.withColumnRenamed("archive_url", "batch_id"), web)
+            _log_totals(staging.publish(articles, outcomes, version))
 
 
 def stage_landed_files(lines: DataFrame, web: Web, staging: StagingFolder) -> None:
     """Stage the successfully scraped events of each ``file_name`` that is not staged yet."""
     version = staging.next_version()
-    lines = lines.withColumn("batch_id", F.col("file_name"))
-    with cached(_open_requests(lines.select("batch_id").distinct(), staging, LANDING)) as requests:
+    with (
+        cached(events.parse_lines(lines).withColumnRenamed("file_name", "batch_id")) as parsed,
+        cached(_open_requests(parsed.select("batch_id").distinct(), staging, LANDING)) as requests,
+    ):
         if requests.isEmpty():
             return
         outcomes = requests.withColumns(
@@ -72,8 +76,8 @@ def stage_landed_files(lines: DataFrame, web: Web, staging: StagingFolder) -> No
             }
         )
         new_files = broadcast_if_small(requests.select("batch_id"))
-        new_lines = lines.join(new_files, "batch_id", "left_semi")
-        _stage_lines(new_lines, outcomes, web, staging, version, keep_failed=False)
+        articles = pages.only_scraped(_scrape(parsed.join(new_files, "batch_id", "left_semi"), web))
+        _log_totals(staging.publish(articles, outcomes, version))
 
 
 def store_pages(cleaned_events: DataFrame, web: Web, path: str) -> DataFrame:
@@ -93,8 +97,8 @@ def _open_requests(batch_ids: DataFrame, staging: StagingFolder, origin: str) ->
     )
 
 
-def _archive_outcomes(requests: DataFrame, blocks: DataFrame) -> DataFrame:
-    opened = archives.archive_outcomes(blocks).withColumnRenamed("archive_url", "batch_id")
+def _archive_outcomes(requests: DataFrame, unpacked: DataFrame) -> DataFrame:
+    opened = archives.archive_outcomes(unpacked).withColumnRenamed("archive_url", "batch_id")
     status = (
         F.when(F.col("is_staged"), ALREADY_STAGED)
         .when(F.col("status") == archives.OK, STAGED)
@@ -103,22 +107,15 @@ def _archive_outcomes(requests: DataFrame, blocks: DataFrame) -> DataFrame:
     return requests.join(opened, "batch_id", "left").withColumn("status", status)
 
 
-def _stage_lines(
-    lines: DataFrame,
-    outcomes: DataFrame,
-    web: Web,
-    staging: StagingFolder,
-    version: int,
-    keep_failed: bool,
-) -> None:
-    parsed = events.parse_lines(lines).drop("file_name")
-    with cached(events.clean(parsed, batch="batch_id")) as cleaned:
-        fetches = web.fetches(cleaned.select("source_url").distinct())
-        enriched = pages.enrich(cleaned, pages.page_texts(fetches))
-        articles = enriched if keep_failed else pages.only_scraped(enriched)
-        report = staging.publish(articles, outcomes, version)
+def _scrape(parsed: DataFrame, web: Web) -> DataFrame:
+    """Clean each batch's events and put the text of their pages on them."""
+    narrow = parsed.select("batch_id", "row_idx", "publish_date", *events.EVENT_CELLS)
+    fetches = web.fetches(events.usable(narrow).select("source_url"))
+    return pages.enrich(events.clean(narrow, batch="batch_id"), pages.page_texts(fetches))
+
 
+def _log_totals(report: DataFrame) -> None:
     totals = report.groupBy("status").agg(F.count("*"), F.sum("n_rows"))
     for status, n_batches, n_rows in totals.collect():
         level = logging.INFO if status in (STAGED, ALREADY_STAGED) else logging.WARNING
-        log.log(level, "Staging run %d: %d batches %s, %d rows", version, n_batches, status, n_rows)
+        log.log(level, "%d batches %s, %d rows; see the staging report", n_batches, status, n_rows)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from dateline.models import evaluation
 from dateline.models.features import TextFeatures
-from dateline.models.naive_bayes import SMOOTHING, TopicModel, count_features
+from dateline.models.naive_bayes import SMOOTHING, TopicModel
 from dateline.models.scoring import Classifier
 from dateline.operators import corpus
 from dateline.runtime import materialize
@@ -20,9 +20,7 @@ def train(
 ) -> TopicModel:
     """Fit on the training side, save the model in place of an earlier one, and load it back."""
     rows, _ = corpus.split(training_set)
-    if rows.isEmpty():
-        raise ValueError("There are no texts to train on.")
-    return _save(TopicModel(features, count_features(rows, features), smoothing), model_dir)
+    return _fit_and_save(rows, features, model_dir, smoothing)
 
 
 def train_and_evaluate(
@@ -57,15 +55,15 @@ def retrain(
         rules,
     )
     rows, held_out = corpus.split(training_set)
-    counts = count_features(rows.unionByName(delivered), before.features)
-    after = _save(TopicModel(before.features, counts, before.smoothing), model_dir)
+    after = _fit_and_save(rows.unionByName(delivered), before.features, model_dir, before.smoothing)
 
     compared = Classifier(before).classify(held_out, into="predicted_before")
     return Classifier(after).classify(compared, into="predicted_after").drop("text")
 
 
-def _save(model: TopicModel, model_dir: str) -> TopicModel:
-    model.save(model_dir)
-    saved = TopicModel.load(model.counts.sparkSession, model_dir)
-    log.info("Saved %d classes in %s: %s", len(saved.classes), model_dir, saved.class_sizes)
-    return saved
+def _fit_and_save(
+    rows: DataFrame, features: TextFeatures, model_dir: str, smoothing: float
+) -> TopicModel:
+    model = TopicModel.fit_and_save(rows, features, model_dir, smoothing)
+    log.info("Saved %d classes in %s: %s", len(model.classes), model_dir, model.class_sizes)
+    return model

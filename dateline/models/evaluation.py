@@ -91,7 +91,7 @@ def cross_validate(
     candidates = {f"candidate_{place}": value for place, value in enumerate(smoothings)}
 
     def predict_fold(fold: int) -> DataFrame:
-        model = TopicModel(features, add_up(counts.where(F.col("fold") != fold)))
+        model = TopicModel.from_counts(add_up(counts.where(F.col("fold") != fold)), features)
         return Classifier(model).classify_with(folded.where(F.col("fold") == fold), candidates)
 
     every_fold = rows.sparkSession.range(n_folds).select(F.col("id").cast("int").alias("fold"))

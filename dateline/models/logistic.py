@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dateline.models.features import TextFeatures
 from dateline.models.naive_bayes import MAX_CLASSES
 from dateline.models.store import open_model, saving_model
-from dateline.runtime import collect_at_most
+from dateline.runtime import collect_at_most, materialize
 
 # Every iteration sums a dense gradient of classes by buckets, hence fewer buckets than usual.
 NUM_BUCKETS = 2**13
@@ -40,11 +40,12 @@ class LogisticTopicModel:
         max_iterations: int = MAX_ITERATIONS,
     ) -> "LogisticTopicModel":
         """Learn from ``(category, text)``."""
-        sizes = dict(collect_at_most(rows.groupBy("category").count(), MAX_CLASSES, "classes"))
+        features = TextFeatures(stop_words, num_buckets)
+        examples = materialize(_with_unit_vector(features, rows).select("category", "unit_vector"))
+        sizes = dict(collect_at_most(examples.groupBy("category").count(), MAX_CLASSES, "classes"))
         if not sizes:
             raise ValueError("There are no texts to train on.")
         classes = sorted(sizes)
-        features = TextFeatures(stop_words, num_buckets)
         label = F.array_position(F.lit(classes), F.col("category")) - 1
         learner = LogisticRegression(
             featuresCol="unit_vector",
@@ -53,8 +54,7 @@ class LogisticTopicModel:
             regParam=PENALTY_IN_TEXTS / sum(sizes.values()),
             standardization=False,
         )
-        examples = _with_unit_vector(features, rows).select("unit_vector", label.alias("label"))
-        return cls(features, classes, learner.fit(examples))
+        return cls(features, classes, learner.fit(examples.withColumn("label", label)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LogisticTopicModel":
@@ -65,8 +65,8 @@ class LogisticTopicModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save the challenger. A folder that holds the serving model is refused."""
-        settings = {"classes": self.classes, **asdict(self.features)}
-        with saving_model(spark, path, _KIND, settings) as draft:
+        with saving_model(spark, path, _KIND) as (draft, settings):
+            settings.update(asdict(self.features), classes=self.classes)
             self.regression.save(draft / "regression")
 
     def classify(self, texts: DataFrame) -> DataFrame:

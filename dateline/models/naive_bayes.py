@@ -9,17 +9,19 @@ import math
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dateline.models.features import TextFeatures
 from dateline.models.store import open_model, saving_model
 from dateline.runtime import collect_at_most, materialize
+from dateline.sources.folders import Folder
 
 SMOOTHING = 1.0
 MAX_CLASSES = 10_000
 
 _KIND = "naive_bayes"
+_BYTES_PER_STRING = 64
 
 
 def count_features(rows: DataFrame, features: TextFeatures, *by: str) -> DataFrame:
@@ -51,62 +53,91 @@ def inverse_document_frequency(n_texts: Column, doc_freq: Column) -> Column:
 
 @dataclass(frozen=True, eq=False)
 class TopicModel:
-    """A fitted model. ``dateline.models.scoring`` applies it to texts."""
+    """A fitted model. ``dateline.models.scoring`` applies it to texts.
+
+    ``class_sizes`` has the training texts per class in the order that breaks ties between scores:
+    larger classes first, then by name.
+    """
 
     features: TextFeatures
     counts: DataFrame
+    class_sizes: dict[str, int]
     smoothing: float = SMOOTHING
 
-    def __post_init__(self) -> None:
-        if self.smoothing <= 0:
+    @classmethod
+    def from_counts(
+        cls, counts: DataFrame, features: TextFeatures, smoothing: float = SMOOTHING
+    ) -> "TopicModel":
+        """The model with these ``count_features``, which should be cheap to scan."""
+        if smoothing <= 0:
             raise ValueError("The smoothing must be positive.")
+        sizes = counts.where(F.col("feature").isNull()).select("category", "n_docs")
+        ordered = collect_at_most(sizes.orderBy(F.desc("n_docs"), "category"), MAX_CLASSES, "classes")
+        return cls(features, counts, dict(ordered), smoothing)
 
     @classmethod
     def fit(
         cls, rows: DataFrame, features: TextFeatures, smoothing: float = SMOOTHING
     ) -> "TopicModel":
         """Learn from ``(category, text)``, in one pass."""
-        return cls(features, materialize(count_features(rows, features)), smoothing)
+        return cls.from_counts(materialize(count_features(rows, features)), features, smoothing)
+
+    @classmethod
+    def fit_and_save(
+        cls, rows: DataFrame, features: TextFeatures, path: str, smoothing: float = SMOOTHING
+    ) -> "TopicModel":
+        """Learn straight into ``path`` and load the result, which now replaces any earlier model.
+
+        Jobs that have loaded an earlier one are undisturbed. Without texts nothing is replaced.
+        """
+        spark = rows.sparkSession
+        with saving_model(spark, path, _KIND) as (draft, settings):
+            count_features(rows, features).write.parquet(draft / "counts")
+            model = cls.from_counts(_read_counts(draft, features), features, smoothing)
+            if not model.classes:
+                raise ValueError("There are no texts to train on.")
+            settings.update(asdict(features), smoothing=smoothing, class_sizes=model.class_sizes)
+        return cls.load(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TopicModel":
-        """The newest model saved under ``path``."""
+        """The newest model saved under ``path``, with its text preparation and class names."""
         folder, settings = open_model(spark, path, _KIND)
         features = TextFeatures.from_settings(settings)
-        feature_type = "int" if features.hashed else "string"
-        schema = f"category string, feature {feature_type}, n_uses bigint, n_docs bigint"
-        counts = spark.read.schema(schema).parquet(folder / "counts")
-        return cls(features, counts, settings["smoothing"])
-
-    def save(self, path: str) -> None:
-        """Make this the model that ``load`` finds. Jobs that use an earlier one are undisturbed."""
-        settings = {"smoothing": self.smoothing, **asdict(self.features)}
-        with saving_model(self.counts.sparkSession, path, _KIND, settings) as draft:
-            self.counts.write.parquet(draft / "counts")
-
-    @cached_property
-    def class_sizes(self) -> dict[str, int]:
-        """Training texts per class, in the order that breaks ties: larger first, then by name."""
-        sizes = self.counts.where(F.col("feature").isNull()).select("category", "n_docs")
-        ordered = sizes.orderBy(F.desc("n_docs"), "category")
-        return dict(collect_at_most(ordered, MAX_CLASSES, "classes"))
+        counts = _read_counts(folder, features)
+        return cls(features, counts, settings["class_sizes"], settings["smoothing"])
 
     @property
     def classes(self) -> list[str]:
         """The class names, in the order of all score arrays."""
         return list(self.class_sizes)
 
+    @cached_property
+    def class_names(self) -> Column:
+        """``classes`` as an array column."""
+        return F.lit(self.classes).cast("array<string>")
+
     @property
     def n_texts(self) -> int:
         """The number of training texts, those without terms included."""
         return sum(self.class_sizes.values())
 
-    @cached_property
+    @property
     def n_features(self) -> int:
         """The number of buckets, or the size of the vocabulary."""
-        if self.features.hashed:
-            return self.features.num_buckets
-        return max(1, self.counts.agg(F.count_distinct("feature")).first()[0])
+        return self.features.num_buckets or max(1, self._vocabulary_size.n_terms)
+
+    @property
+    def dense_bytes(self) -> int:
+        """The most memory that the model needs as a matrix of classes by features."""
+        term_bytes = 0 if self.features.hashed else self._vocabulary_size.n_bytes or 0
+        return 8 * len(self.classes) * self.n_features + term_bytes
+
+    @cached_property
+    def _vocabulary_size(self) -> Row:
+        terms = self.counts.select("feature").distinct()
+        n_bytes = F.sum(F.octet_length("feature") + _BYTES_PER_STRING).alias("n_bytes")
+        return terms.agg(F.count("feature").alias("n_terms"), n_bytes).first()
 
     @property
     def unseen_idf(self) -> float:
@@ -150,5 +181,11 @@ class TopicModel:
         )
 
     def _of_class(self, values: list[float]) -> Column:
-        by_name = F.map_from_arrays(F.lit(self.classes), F.lit(values))
+        by_name = F.map_from_arrays(self.class_names, F.lit(values))
         return by_name.cast("map<string, double>")[F.col("category")]
+
+
+def _read_counts(folder: Folder, features: TextFeatures) -> DataFrame:
+    feature_type = "int" if features.hashed else "string"
+    schema = f"category string, feature {feature_type}, n_uses bigint, n_docs bigint"
+    return folder.spark.read.schema(schema).parquet(folder / "counts")

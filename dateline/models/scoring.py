@@ -7,7 +7,6 @@ large corpus, stays a table and is joined to the texts. Both ways give the same
 
 import math
 from collections.abc import Mapping
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -31,8 +30,7 @@ class Classifier:
 
     def __init__(self, model: TopicModel, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
         self.model = model
-        matrix_bytes = 8 * len(model.classes) * model.n_features
-        fits = matrix_bytes + _vocabulary_bytes(model) <= max_broadcast_bytes
+        fits = model.dense_bytes <= max_broadcast_bytes
         self._scorer = _BroadcastScorer(model) if fits else _JoinScorer(model)
 
     @classmethod
@@ -69,12 +67,8 @@ class Classifier:
             .drop("scores", "standings", "best", "others")
         )
 
-    @cached_property
-    def _class_names(self) -> Column:
-        return F.lit(self.model.classes).cast("array<string>")
-
     def _name(self, place: Column) -> Column:
-        return F.get(self._class_names, place)
+        return F.get(self.model.class_names, place)
 
 
 def _standings(scores: str) -> Column:
@@ -85,13 +79,6 @@ def _best_place(standings: str) -> Column:
     return (F.array_position(standings, F.array_max(standings)) - 1).cast("int")
 
 
-def _vocabulary_bytes(model: TopicModel) -> int:
-    if model.features.hashed:
-        return 0
-    vocabulary = model.counts.select("feature").distinct()
-    return vocabulary.agg(F.sum(F.octet_length("feature"))).first()[0] or 0
-
-
 class _ScoreMatrix(NamedTuple):
     """What one occurrence of each known feature adds to each class. Others take the last column."""
 
@@ -112,16 +99,20 @@ class _ScoreMatrix(NamedTuple):
 
 
 class _BroadcastScorer:
+    """Holds the model as a dense matrix, whose size ``Classifier`` has checked."""
+
     def __init__(self, model: TopicModel):
         self.model = model
-        cells = model.weights().select("category", "feature", "idf", "weight_sum").toArrow()
-        columns, known = pd.factorize(cells["feature"].to_numpy())
-        rows = pd.Index(model.classes).get_indexer(cells["category"].to_numpy())
+        place = F.array_position(model.class_names, F.col("category")) - 1
+        counts = model.counts.dropna(subset="feature").withColumn("category", place.cast("short"))
+        cells = counts.select("category", "feature", "n_uses", "n_docs").toArrow()
+        rows, features, n_uses, n_docs = (column.to_numpy() for column in cells.columns)
+        columns, known = pd.factorize(features)
+        idf = np.log((model.n_texts + 1) / (np.bincount(columns, n_docs) + 1))
         self.known_features = pd.Index(known)
-        self.idf = np.full(len(known) + 1, model.unseen_idf)
-        self.idf[columns] = cells["idf"].to_numpy()
-        self.weight_sums = np.zeros((len(model.classes), len(known) + 1))
-        self.weight_sums[rows, columns] = cells["weight_sum"].to_numpy()
+        self.idf = np.append(idf, model.unseen_idf)
+        self.weight_sums = np.zeros((len(model.classes), len(self.idf)))
+        self.weight_sums[rows, columns] = n_uses * idf[columns]
         self._columns: dict[float, Column] = {}
 
     def add_scores(self, texts: DataFrame, smoothings: Mapping[str, float]) -> DataFrame:

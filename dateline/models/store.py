@@ -37,10 +37,11 @@ def open_model(spark: SparkSession, path: str, kind: str) -> tuple[Folder, dict]
 
 
 @contextmanager
-def saving_model(spark: SparkSession, path: str, kind: str, settings: dict) -> Iterator[Folder]:
-    """Give a folder for a model's data. A model only ever succeeds one of its own ``kind``."""
+def saving_model(spark: SparkSession, path: str, kind: str) -> Iterator[tuple[Folder, dict]]:
+    """Give a folder and settings to fill. A model only ever succeeds one of its own ``kind``."""
     if has_model(spark, path):
         open_model(spark, path, kind)
+    settings = {"kind": kind}
     with Folder(spark, path).publish() as draft:
-        yield draft
-        draft.write_json(_SETTINGS, {"kind": kind, **settings})
+        yield draft, settings
+        draft.write_json(_SETTINGS, settings)

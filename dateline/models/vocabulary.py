@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dateline.functions.text import terms
-from dateline.models.features import TextFeatures
+from dateline.models.features import NUM_BUCKETS, TextFeatures
 from dateline.models.naive_bayes import TopicModel, inverse_document_frequency
 from dateline.operators.articles import dated, with_text
 from dateline.operators.ranking import top_per_group
@@ -17,10 +17,12 @@ def tfidf_weights(model: TopicModel, texts: DataFrame, *keep: str) -> DataFrame:
     """Each text's features with their ``doc_freq`` among the training texts and their ``weight``."""
     doc_freqs = model.counts.dropna(subset="feature").groupBy("feature")
     doc_freqs = doc_freqs.agg(F.sum("n_docs").alias("doc_freq"))
+    has_few_features = model.features.hashed and model.n_features <= NUM_BUCKETS
+    lookup = F.broadcast(doc_freqs) if has_few_features else broadcast_if_small(doc_freqs)
     idf = inverse_document_frequency(F.lit(model.n_texts), F.col("doc_freq"))
     return (
         model.features.explode(texts, *keep)
-        .join(broadcast_if_small(doc_freqs), "feature", "left")
+        .join(lookup, "feature", "left")
         .fillna({"doc_freq": 0})
         .select(*keep, "feature", "doc_freq", (F.col("n_terms") * idf).alias("weight"))
     )

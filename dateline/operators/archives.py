@@ -41,7 +41,7 @@ def open_archives(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFr
     only that first block, with its ``status``, the ``problem`` and no ``lines``.
     """
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def open_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, pending_size = [], 0
         for batch in batches:
             for url, content in zip(*batch.columns):
@@ -55,25 +55,32 @@ def open_archives(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFr
             yield pa.RecordBatch.from_pylist(pending, _BLOCK_SCHEMA)
 
     wanted = archives.select("archive_url", "zip_bytes")
-    return wanted.mapInArrow(unpack, from_arrow_schema(_BLOCK_SCHEMA))
+    return wanted.mapInArrow(open_all, from_arrow_schema(_BLOCK_SCHEMA))
 
 
-def numbered_lines(blocks: DataFrame) -> DataFrame:
-    """One row per line of ``open_archives``, stamped with its member's name."""
-    return blocks.select("*", F.posexplode("lines").alias("position", "line")).select(
+def unpack(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """One row per line with its archive's status, or one with a null ``line`` if there is none."""
+    blocks = open_archives(archives, block_bytes)
+    return blocks.select("*", F.posexplode_outer("lines").alias("position", "line")).select(
         "archive_url",
         "file_name",
         stamp_of_file(F.col("file_name")).alias("publish_date"),
-        (F.col("first_row_idx") + F.col("position")).alias("row_idx"),
+        (F.col("first_row_idx") + F.coalesce("position", F.lit(0))).alias("row_idx"),
         "line",
+        "status",
+        "problem",
     )
 
 
-def archive_outcomes(blocks: DataFrame) -> DataFrame:
-    """One row per archive of ``open_archives``: its status, any problem, and its stamp."""
-    return blocks.where(F.col("first_row_idx") == 0).select(
-        "archive_url", "status", "problem", stamp_of_file(F.col("file_name")).alias("publish_date")
-    )
+def numbered_lines(unpacked: DataFrame) -> DataFrame:
+    """The lines among ``unpack``, each stamped with its member's name."""
+    return unpacked.where(F.col("line").isNotNull()).drop("status", "problem")
+
+
+def archive_outcomes(unpacked: DataFrame) -> DataFrame:
+    """One row per archive of ``unpack``: its status, any problem, and its stamp."""
+    firsts = unpacked.where(F.col("row_idx") == 0)
+    return firsts.select("archive_url", "status", "problem", "publish_date")
 
 
 def _blocks(content: bytes | None, block_bytes: int) -> Iterator[dict]:

@@ -45,4 +45,5 @@ def dated(articles: DataFrame) -> DataFrame:
     """The rows with a valid stamp, with ``publish_day`` and ``publish_ts`` added."""
     stamp = F.col("publish_date")
     with_day = articles.withColumn("publish_day", once(stamp_day(stamp)))
-    return with_day.dropna(subset="publish_day").withColumn("publish_ts", stamp_time(stamp))
+    publish_ts = stamp_time(stamp, F.col("publish_day"))
+    return with_day.dropna(subset="publish_day").withColumn("publish_ts", publish_ts)

@@ -1,9 +1,8 @@
 """The training corpora: reading deliveries, applying the label rules, and the held-out split."""
 
-import operator
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,9 +68,11 @@ class LabelRules:
 
     def class_name(self, category: Column) -> Column:
         """The class of a category, or null if it is excluded or has no letter or digit."""
-        excluded = reduce(operator.or_, map(category.contains, self.excluded), F.lit(False))
         merged = (F.when(category.contains(part), name) for part, name in self.merged)
-        return F.when(~excluded, F.coalesce(*merged, null_if_empty(letters_and_digits(category))))
+        name = F.coalesce(*merged, null_if_empty(letters_and_digits(category)))
+        if not self.excluded:
+            return name
+        return F.when(~category.rlike("|".join(map(re.escape, self.excluded))), name)
 
 
 DEFAULT_RULES = LabelRules()
@@ -128,7 +129,7 @@ def training_set(
     from_labelled = labelled.select(
         F.lit("labelled").alias("corpus"),
         "record_id",
-        rules.class_name(F.col("category")).alias("category"),
+        once(rules.class_name(F.col("category"))).alias("category"),
         strip_special(join_text("headline", "short_description")).alias("text"),
     )
     from_war = war.select(

@@ -40,13 +40,17 @@ def parse_lines(lines: DataFrame, positions: Mapping[str, int] = EVENT_CELLS) ->
     )
 
 
+def usable(events: DataFrame) -> DataFrame:
+    """The events that are complete and plausibly located."""
+    return events.where(_is_complete() & ~_has_equal_coordinates())
+
+
 def clean(events: DataFrame, batch: str = "file_name") -> DataFrame:
-    """Keep complete, plausibly located events, and of those the first per URL in each batch.
+    """Keep the first ``usable`` event per URL in each batch.
 
     Copies of a line need no step of their own, as they share their URL.
     """
-    usable = events.where(_is_complete() & ~_has_equal_coordinates())
-    return first_per_key(usable, [batch, "source_url"], ["row_idx"])
+    return first_per_key(usable(events), [batch, "source_url"], ["row_idx"])
 
 
 def drop_reasons(events: DataFrame, batch: str = "file_name") -> DataFrame:

@@ -11,6 +11,7 @@ from dateline.operators.articles import dated
 from dateline.operators.coverage import leading_category
 from dateline.operators.ranking import count_articles
 from dateline.operators.timeline import distinct_times, step_into_day, steps_within_day
+from dateline.runtime import broadcast_if_small, materialize
 
 _WEEK_DAYS = 7
 
@@ -69,10 +70,14 @@ def weekly_leading_category(articles: DataFrame) -> DataFrame:
 def recurring_urls(articles: DataFrame) -> DataFrame:
     """URLs stored under two or more stamps: how often, over which span, and how far apart.
 
-    A URL's rows are first reduced to one per day, so even the busiest URL is no large group.
+    Most URLs occur once, and a cheap pass over their hashes rules those out. The rows of the
+    others are reduced to one per day, so that even the busiest URL is no large group.
     """
+    rows = dated(articles).withColumn("url_hash", F.xxhash64("source_url"))
+    returns = (F.min("publish_ts") < F.max("publish_ts")).alias("returns")
+    candidates = materialize(rows.groupBy("url_hash").agg(returns).where("returns").drop("returns"))
     days = (
-        dated(articles)
+        rows.join(broadcast_if_small(candidates), "url_hash", "left_semi")
         .groupBy("source_url", "publish_day")
         .agg(
             F.count("*").alias("n_rows"),

@@ -1,4 +1,7 @@
-"""Queries behind the dashboards. They count every stored row, replays included."""
+"""Queries behind the dashboards. They count every stored row, replays included.
+
+They read the table ``indexed_articles`` or, if given a workspace instead, its article table.
+"""
 
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
@@ -178,4 +181,7 @@ def discover_subtopics(spark: SparkSession, data_dir: str, *, k: int = 6) -> Dat
 
 
 def _articles(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-    return Tables(spark, data_dir).read("indexed_articles", spread)
+    tables, served = Tables(spark, data_dir), Workspace(spark, data_dir)
+    if not tables.has("indexed_articles") and served.articles.folder.exists():
+        return served.articles.for_dashboards()
+    return tables.read("indexed_articles", spread)

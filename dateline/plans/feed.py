@@ -39,7 +39,7 @@ def unpack_archives(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """The numbered lines of the downloaded exports. Unreadable archives are listed in quarantine."""
-    blocks = archives.open_archives(Tables(spark, data_dir).read("export_archives", spread=True))
-    unreadable = archives.archive_outcomes(blocks).where(F.col("status") != archives.OK)
+    unpacked = archives.unpack(Tables(spark, data_dir).read("export_archives", spread=True))
+    unreadable = archives.archive_outcomes(unpacked).where(F.col("status") != archives.OK)
     set_aside(unreadable, Workspace(spark, output_dir).quarantine("archives"), "unreadable archives")
-    return archives.numbered_lines(blocks)
+    return archives.numbered_lines(unpacked)

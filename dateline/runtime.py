@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 128 << 20
 _HASH_TABLE_BYTES_PER_ROW = 48
+_FILTER_SLOTS = 1 << 22
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,16 +50,36 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure whether ``frame`` is small enough to broadcast. Pass one that is cheap to scan."""
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Change a tuning setting for one block, and give the caller's value back afterwards."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Mark a join side for a broadcast if its measured size allows, else for a shuffle join.
+
+    Measuring scans ``frame``, so it should be stored or cached.
+    """
     row_text = F.concat_ws("", *(F.col(name).cast("string") for name in frame.columns))
     size = frame.agg(F.sum(F.octet_length(row_text) + _HASH_TABLE_BYTES_PER_ROW)).first()[0]
-    return (size or 0) <= MAX_BROADCAST_BYTES
+    return F.broadcast(frame) if (size or 0) <= MAX_BROADCAST_BYTES else frame.hint("merge")
 
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Mark a join side for a broadcast if its measured size allows, else for a shuffle join."""
-    return F.broadcast(frame) if fits_broadcast(frame) else frame.hint("merge")
+def narrow_down(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` occurs in ``wanted`` and few others, without shuffling ``rows``.
+
+    This is a Bloom filter with one hash function. What is broadcast is a set of at most
+    ``_FILTER_SLOTS`` integers however many keys are wanted; more keys only let more rows through.
+    """
+    slot = F.pmod(F.hash(key), F.lit(_FILTER_SLOTS))
+    slots = wanted.select(slot.alias("wanted_slot")).distinct()
+    return rows.join(F.broadcast(slots), slot == F.col("wanted_slot"), "left_semi")
 
 
 def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dateline.functions.stamps import stamp_day, stamp_time
-from dateline.operators.articles import ARTICLE_KEY
+from dateline.operators.articles import ARTICLE_COLUMNS, ARTICLE_KEY
 from dateline.operators.ranking import last_per_key
 from dateline.sources.versioned_table import VersionedTable
 
@@ -37,6 +37,12 @@ class ArticleTable(VersionedTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, _SCHEMA, day_column="publish_day")
 
+    def for_dashboards(self) -> DataFrame:
+        """The articles like ``indexed_articles``. Those that came without an id get a hashed one."""
+        hashed_id = F.xxhash64(*ARTICLE_KEY, "msg_offset", "archive_url")
+        article_id = F.coalesce("article_id", hashed_id).alias("article_id")
+        return self.read().select(article_id, *ARTICLE_COLUMNS)
+
     def merge(self, articles: DataFrame) -> None:
         """Keep the newest row of each article, whatever the order in which its rows are merged.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dateline.functions.records import string_schema
 from dateline.operators.corpus import WAR_SCHEMA, labelled_records, with_content_id
-from dateline.sources.tables import SCHEMAS
+from dateline.sources.tables import SCHEMAS, collect_stop_words, english_stop_words
 
 _CSV = {"multiLine": True, "escape": '"'}
 
@@ -37,5 +37,12 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     return files.select(F.col("_metadata.file_name"), F.col("value").alias("file_text"))
 
 
+def read_stop_words(spark: SparkSession, path: str | None = None) -> tuple[str, ...]:
+    """Stop words from a table or a file with one per line; by default Spark's English ones."""
+    if path is None:
+        return english_stop_words()
+    return collect_stop_words(spark.read.parquet(path) if _is_table(path) else spark.read.text(path))
+
+
 def _is_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")

@@ -7,13 +7,14 @@ with one rename, so a reader sees a result whole or not at all, and a failed job
 import json
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from dateline.runtime import session_setting
+
 VERSION = "version"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -33,6 +34,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def exists(self) -> bool:
+        """Whether there is anything at this path."""
+        return self._files.exists(self._location)
+
     def create(self) -> None:
         """Make the folder unless it exists."""
         self._files.mkdirs(self._location)
@@ -108,12 +113,12 @@ def file_stream(spark: SparkSession, files_per_trigger: int | None = None) -> Da
     return reader.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else reader
 
 
-@contextmanager
-def listing_many_folders(spark: SparkSession) -> Iterator[None]:
+def listing_many_folders(spark: SparkSession) -> AbstractContextManager[None]:
     """List files with one task per core, where Spark would start one for every small folder."""
-    before = spark.conf.get(_LISTING_TASKS)
-    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.set(_LISTING_TASKS, before)
+    cores = spark.sparkContext.defaultParallelism
+    return session_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
+
+
+def writing_many_folders(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep all cores writing even if the rows are few, as the cost is then in opening files."""
+    return session_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")

@@ -80,9 +80,9 @@ def attempt(fetcher: Fetcher, url: str, seconds: float = REQUEST_SECONDS) -> Res
 def request_all(
     urls: DataFrame, fetcher: Fetcher, as_text: bool, seconds: float = REQUEST_SECONDS
 ) -> DataFrame:
-    """Request each ``url``, giving its ``http_status`` and ``body``; both are null on failure.
+    """Request each ``url`` once, giving its ``http_status`` and ``body``; both are null on failure.
 
-    URLs are dealt out by their own hash, not by host, as one publisher may own a large share.
+    URLs are dealt out evenly, not by host, as one publisher may own a large share.
     Every action on the result makes the requests again, so write it down before using it.
     """
     body_type = pa.string() if as_text else pa.binary()
@@ -103,7 +103,7 @@ def request_all(
                     yield pa.RecordBatch.from_pylist(list(pool.map(answer, some)), schema)
 
     tasks = urls.sparkSession.sparkContext.defaultParallelism
-    dealt = urls.select("url").repartition(tasks, "url")
+    dealt = urls.select("url").distinct().repartition(tasks)
     return dealt.mapInArrow(answer_all, from_arrow_schema(schema))
 
 

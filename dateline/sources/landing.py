@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dateline.operators.archives import numbered_lines, open_archives
+from dateline.operators.archives import numbered_lines, unpack
 from dateline.sources.folders import Folder, file_stream
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -23,4 +23,4 @@ def follow_landing_folder(
         F.substring_index("path", "/", -1).alias("file_name"),
         F.posexplode(F.array_remove(F.split(text, r"\r?\n"), "")).alias("row_idx", "line"),
     )
-    return numbered_lines(open_archives(archives)).select(*plain.columns).union(plain)
+    return numbered_lines(unpack(archives)).select(*plain.columns).union(plain)

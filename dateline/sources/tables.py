@@ -3,6 +3,7 @@
 import math
 from itertools import islice
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
 from dateline.runtime import collect_at_most
@@ -39,6 +40,16 @@ _MIN_BYTES_PER_TASK = 256 << 10
 _BYTES_PER_SPLIT = 128 << 20
 
 
+def english_stop_words() -> tuple[str, ...]:
+    """The English function words that come with Spark."""
+    return tuple(sorted(StopWordsRemover.loadDefaultStopWords("english")))
+
+
+def collect_stop_words(words: DataFrame) -> tuple[str, ...]:
+    """A one-column table of stop words as a value that a model can be saved with."""
+    return tuple(sorted(word for (word,) in collect_at_most(words, MAX_STOP_WORDS, "stop words")))
+
+
 class Tables:
     """The input tables in one folder."""
 
@@ -50,6 +61,10 @@ class Tables:
         """Where a table lies."""
         return f"{self.data_dir}/{name}.parquet"
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds a table."""
+        return Folder(self.spark, self.path(name)).exists()
+
     def read(self, name: str, spread: bool = False) -> DataFrame:
         """A table with its declared schema.
 
@@ -69,9 +84,10 @@ class Tables:
         return self._spread(table, name) if spread else table
 
     def stop_words(self) -> tuple[str, ...]:
-        """The words that the text jobs ignore."""
-        rows = collect_at_most(self.read("stop_words"), MAX_STOP_WORDS, "stop words")
-        return tuple(sorted(row.word for row in rows))
+        """The words that the text jobs ignore: the folder's own, or else Spark's English ones."""
+        if not self.has("stop_words"):
+            return english_stop_words()
+        return collect_stop_words(self.read("stop_words"))
 
     def _spread(self, table: DataFrame, name: str) -> DataFrame:
         cores = self.spark.sparkContext.defaultParallelism

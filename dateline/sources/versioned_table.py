@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dateline.runtime import cached
-from dateline.sources.folders import VERSION, Folder, listing_many_folders, version_name
+from dateline.sources.folders import (
+    VERSION,
+    Folder,
+    listing_many_folders,
+    version_name,
+    writing_many_folders,
+)
 
 _NOTE = "_table.json"
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
@@ -185,7 +191,8 @@ class VersionedTable:
             rows.hint("rebalance").write.parquet(draft.path)
             return [name]
         by_day = rows.hint("rebalance", self.day_column)
-        by_day.write.partitionBy(self.day_column).parquet(draft.path)
+        with writing_many_folders(rows.sparkSession):
+            by_day.write.partitionBy(self.day_column).parquet(draft.path)
         return [f"{name}/{day}" for day in draft.names(f"{self.day_column}=*")]
 
 

@@ -7,7 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dateline.runtime import broadcast_if_small, fits_broadcast
+from dateline.runtime import broadcast_if_small, narrow_down
 from dateline.sources.http import REQUEST_SECONDS, Fetcher, http_get, request_all
 from dateline.sources.tables import Tables
 
@@ -15,7 +15,7 @@ _MANIFEST_SECONDS = 600.0
 
 
 class Web(Protocol):
-    """Answers tables of distinct URLs. A URL that it has no row for counts as never requested."""
+    """Answers tables of URLs. A URL that it has no row for counts as never requested."""
 
     def archives(self, urls: DataFrame) -> DataFrame:
         """Rows like ``export_archives`` for these values of ``archive_url``."""
@@ -36,11 +36,8 @@ class RecordedWeb:
         return stored.join(broadcast_if_small(urls), "archive_url", "left_semi")
 
     def fetches(self, urls: DataFrame) -> DataFrame:
-        stored = self.tables.read("page_fetches", self.spread)
-        # Scraping pages that nobody asked for costs less than shuffling all page bodies.
-        if not fits_broadcast(urls):
-            return stored
-        return stored.join(F.broadcast(urls), "source_url", "left_semi")
+        # Scraping some pages that nobody asked for costs less than shuffling all page bodies.
+        return narrow_down(self.tables.read("page_fetches", self.spread), urls, "source_url")
 
 
 @dataclass(frozen=True)

@@ -11,18 +11,18 @@ from tests.support.compare import rows_of
 from tests.support.tables import zipped
 
 
-def open_all(spark, contents, **options):
+def unpack_all(spark, contents, **options):
     rows = [(str(number), content) for number, content in enumerate(contents)]
-    return archives.open_archives(spark.createDataFrame(rows, SCHEMAS["export_archives"]), **options)
+    return archives.unpack(spark.createDataFrame(rows, SCHEMAS["export_archives"]), **options)
 
 
 @pytest.mark.parametrize("block_bytes", [1, 7, 1 << 20])
 def test_lines_do_not_depend_on_where_blocks_end(spark, block_bytes):
     content = "\n\r\né\u2028\x0b\r\n\r\r\nsame\nsame\n\n\n\n\n\n\n\n \nlast\r"
-    blocks = open_all(spark, [zipped(("1.export.CSV", content))], block_bytes=block_bytes)
-    lines = {row["row_idx"]: row["line"] for row in rows_of(archives.numbered_lines(blocks))}
+    unpacked = unpack_all(spark, [zipped(("1.export.CSV", content))], block_bytes=block_bytes)
+    lines = {row["row_idx"]: row["line"] for row in rows_of(archives.numbered_lines(unpacked))}
     assert lines == dict(enumerate(["é\u2028\x0b", "\r", "same", "same", " ", "last\r"]))
-    assert archives.archive_outcomes(blocks).count() == 1
+    assert archives.archive_outcomes(unpacked).count() == 1
 
 
 @pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2])
@@ -31,13 +31,13 @@ def test_a_damaged_archive_gives_all_its_lines_or_none(spark, method):
     whole = zipped(("1.export.CSV", "\n".join(lines)), method=method)
     cut = [whole[:size] for size in range(len(whole))]
     flipped = [whole[:n] + bytes([whole[n] ^ 0x55]) + whole[n + 1 :] for n in range(len(whole))]
-    blocks = open_all(spark, cut + flipped, block_bytes=64)
+    unpacked = unpack_all(spark, cut + flipped, block_bytes=64)
 
-    outcomes = rows_of(archives.archive_outcomes(blocks))
+    outcomes = rows_of(archives.archive_outcomes(unpacked))
     readable = [int(row["archive_url"]) for row in outcomes if row["status"] == archives.OK]
     assert len(outcomes) == 2 * len(whole)
     assert readable and min(readable) >= len(cut)
-    found = [row["line"] for row in rows_of(archives.numbered_lines(blocks))]
+    found = [row["line"] for row in rows_of(archives.numbered_lines(unpacked))]
     assert sorted(found) == sorted(lines * len(readable))
 
 

@@ -128,9 +128,9 @@ def test_cross_validation_reports_empty_folds(spark):
 def test_a_saved_model_predicts_the_same_and_is_replaced_by_the_next(spark, tmp_path, num_buckets):
     features, probes = TextFeatures(("the",), num_buckets), texts(spark, "the vote", "zebra goal")
     first = TopicModel.fit(labelled(spark), features, smoothing=0.5)
-    first.save(tmp_path)
+    TopicModel.fit_and_save(labelled(spark), features, tmp_path, smoothing=0.5)
     in_use = TopicModel.load(spark, tmp_path)
-    TopicModel.fit(labelled(spark, [("NEW", "x")]), features).save(tmp_path)
+    TopicModel.fit_and_save(labelled(spark, [("NEW", "x")]), features, tmp_path)
 
     assert TopicModel.load(spark, tmp_path).classes == ["NEW"]
     assert verdicts(Classifier(in_use), probes) == verdicts(Classifier(first), probes)
@@ -152,7 +152,7 @@ def test_the_challenger_reloads_and_cannot_replace_the_serving_model(spark, tmp_
     assert_same_rows(reloaded.classify(probes), challenger.classify(probes))
     assert reloaded.classify(probes).where("text != ''").first().predicted == "POLITICS"
 
-    TopicModel.fit(labelled(spark), HASHED).save(tmp_path / "serving")
+    TopicModel.fit_and_save(labelled(spark), HASHED, tmp_path / "serving")
     with pytest.raises(ValueError, match="holds a naive_bayes model"):
         challenger.save(spark, tmp_path / "serving")
 
@@ -165,7 +165,7 @@ def test_the_challenger_copes_with_a_single_class(spark):
 
 def test_training_from_json_lines_and_csv_reports_classes_and_accuracy(spark, tmp_path, caplog):
     records = [
-        {"category": category, "headline": f"{text} n{n}", "short_description": None}
+        {"category": category, "headline": f"{text} {category}{n}", "short_description": None}
         for n in range(20)
         for category, text in [*TEXTS[:5], ("TRAVEL", "excluded")]
     ]
