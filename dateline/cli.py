@@ -102,14 +102,15 @@ def catch_up(out: Workspace, args: Arguments) -> None:
 
 def watch(out: Workspace, args: Arguments) -> None:
     """Stage the scraped articles of every export file that lands in a folder."""
-    lines, checkpoint = follow_landing_folder(out.spark, args.landing), out.checkpoint("landing")
-    wait_for(feed.follow_landed_files(lines, _web(out, args), out.staging, checkpoint, _every(args)))
+    lines, web = follow_landing_folder(out.spark, args.landing), _web(out, args)
+    checkpoint = out.checkpoint("landing")
+    wait_for(feed.follow_landed_files(lines, web, out.staging, checkpoint, _every(args)))
 
 
 def forward(out: Workspace, args: Arguments) -> None:
     """Publish every staged line as a message."""
-    checkpoint = out.checkpoint("serving/forwarder")
-    wait_for(*serving.forward(_staged_lines(out, args), _topic(out, args), checkpoint, _every(args)))
+    lines, topic = _staged_lines(out, args), _topic(out, args)
+    wait_for(*serving.forward(lines, topic, out.checkpoint("serving/forwarder"), _every(args)))
 
 
 def score(out: Workspace, args: Arguments) -> None:
@@ -189,6 +190,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="dateline")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     commands.add_parser("list", help="List the ready-made queries.")
+    commands.add_parser("mapping", help="Print the mapping with which to create a search index.")
     query = commands.add_parser("query", help="Show or save the result of a ready-made query.")
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("data_dir", help="the input tables; for dashboard queries also a workspace")
@@ -198,6 +200,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__)
         command.set_defaults(job=job)
         command.add_argument("workspace", help="the folder that holds all output")
+        command.add_argument("--model", help="the model's folder, if not inside the workspace")
         for option in f"{required} {optional}".split():
             command.add_argument(option, required=option in required.split(), **_OPTIONS[option])
     return parser
@@ -210,6 +213,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name:30} {query.__doc__.splitlines()[0]}")
         return
+    if args.command == "mapping":
+        print(json.dumps(search_index.index_mapping(), indent=2))
+        return
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("dateline").setLevel(logging.INFO)
@@ -218,7 +224,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         _run_query(spark, args)
         return
     try:
-        args.job(Workspace(spark, args.workspace), args)
+        args.job(Workspace(spark, args.workspace, args.model), args)
     except ModelNotFoundError as error:
         raise SystemExit(str(error)) from error
 
@@ -244,7 +250,9 @@ def _features(out: Workspace, args: Arguments) -> TextFeatures:
 
 
 def _web(out: Workspace, args: Arguments) -> Web:
-    return RecordedWeb(Tables(out.spark, args.recorded)) if args.recorded else LiveWeb(out / "crawl")
+    if args.recorded:
+        return RecordedWeb(Tables(out.spark, args.recorded))
+    return LiveWeb(out / "crawl")
 
 
 def _manifest(out: Workspace, args: Arguments) -> DataFrame:

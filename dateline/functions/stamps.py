@@ -32,8 +32,13 @@ def stamp_day(stamp: Column) -> Column:
     return F.when(stamp.rlike(_STAMP), iso_day.try_cast("date"))
 
 
+def stamp_day_text(stamp: Column) -> Column:
+    """A valid stamp's day as ``yyyyMMdd``, else null."""
+    return F.when(stamp_day(stamp).isNotNull(), stamp.substr(1, 8))
+
+
 def stamp_time(stamp: Column, day: Column | None = None) -> Column:
-    """The stamp as a timestamp, null where its ``stamp_day`` is. Pass that ``day`` if it is known."""
+    """The stamp as a timestamp, null where its ``stamp_day`` is. Pass that ``day`` if known."""
     day = stamp_day(stamp) if day is None else day
     hours, minutes, seconds = (stamp.substr(start, 2).try_cast("long") for start in (9, 11, 13))
     midnight = F.unix_date(day).cast("long") * DAY_SECONDS

@@ -75,7 +75,7 @@ def terms(column: str, stop_words: Iterable[str] = ()) -> Column:
 
 
 def has_word(lower_text: Column, word: str) -> Column:
-    """Whether lower-cased text holds ``word`` whole. The substring test spares most rows a regex."""
+    """Whether lower-cased text holds ``word`` whole. Most rows fail the cheap first test."""
     if not is_word(word):
         return F.lit(False)
     return lower_text.contains(word) & lower_text.rlike(rf"{word}(?<!\w{word})(?!\w)")

@@ -11,25 +11,24 @@ from dateline.operators.ranking import first_per_key
 from dateline.runtime import broadcast_if_small, cached, materialize
 from dateline.sources.article_table import ArticleTable, as_table_rows
 from dateline.sources.quarantine import set_aside
-from dateline.sources.staging import StagingFolder
 
 
 def load(articles: DataFrame, table: ArticleTable, quarantine_dir: str) -> None:
-    """Merge valid articles into the table, the highest ``article_id`` of each, and set others aside."""
+    """Merge each valid article's highest ``article_id`` into the table; set invalid rows aside."""
     table.create()
     judged = articles.withColumn("reason", refusal_reason())
     set_aside(judged.where(F.col("reason").isNotNull()), quarantine_dir, "invalid articles")
     table.merge(judged.where(F.col("reason").isNull()).drop("reason"))
 
 
-def index_staged(staging: StagingFolder, model_dir: str, table: ArticleTable) -> None:
+def index_staged(staged: DataFrame, model_dir: str, table: ArticleTable) -> None:
     """Classify the staged rows that have a title and a description, and store each once.
 
     The archive is part of the key, as two archives may carry the same stamp.
     """
     classifier = Classifier.load(table.spark, model_dir)
     table.create()
-    scraped = staging.articles().where(~is_blank(F.col("title")) & ~is_blank(F.col("description")))
+    scraped = staged.where(~is_blank(F.col("title")) & ~is_blank(F.col("description")))
     classified = classifier.classify(scraped.withColumnRenamed("batch_id", "archive_url"))
     table.upsert(as_table_rows(messages.locate(classified)), [*ARTICLE_KEY, "archive_url"])
 

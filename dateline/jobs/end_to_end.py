@@ -27,6 +27,8 @@ def feed_to_dashboard(
         if training_set is None or features is None:
             raise ModelNotFoundError(f"There is no model in {workspace.model_dir} and no corpus.")
         training.train(training_set, features, workspace.model_dir)
+    this_run = workspace.staging.next_version()
     ingest.backfill(manifest, web, workspace.staging, period)
-    articles.index_staged(workspace.staging, workspace.model_dir, workspace.articles)
+    staged = workspace.staging.articles(this_run)
+    articles.index_staged(staged, workspace.model_dir, workspace.articles)
     return top_category_per_country(workspace.articles.read())

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dateline.models.features import TextFeatures
@@ -14,6 +14,9 @@ from dateline.runtime import materialize
 SMOOTHINGS = (0.01, 0.1, 1.0)
 N_FOLDS = 3
 
+# Naive Bayes is overconfident, so the useful thresholds crowd just below 1.
+THRESHOLDS = (0.0, 0.6, 0.9, 0.99, 0.9999, 0.999999)
+
 
 def predict(model: TopicModel, held_out: DataFrame) -> DataFrame:
     """Held-out rows with the model's choice as ``predicted`` in place of their ``text``."""
@@ -75,6 +78,27 @@ def precision_and_recall(model: TopicModel, predictions: DataFrame) -> DataFrame
     )
 
 
+def accuracy_by_confidence(
+    model: TopicModel, held_out: DataFrame, thresholds: Sequence[float] = THRESHOLDS
+) -> DataFrame:
+    """For each lowest accepted confidence: the rows that it keeps, and how many are right."""
+    scored = Classifier(model).classify_with_confidence(
+        held_out.withColumnRenamed("category", "true_class")
+    )
+    is_correct = F.col("category") == F.col("true_class")
+
+    def tally(threshold: float) -> Column:
+        is_kept = F.col("confidence") >= threshold
+        return F.struct(
+            F.lit(float(threshold)).alias("min_confidence"),
+            F.count_if(is_kept).alias("n_kept"),
+            F.try_divide(F.count_if(is_kept), F.count("*")).alias("kept_share"),
+            F.try_divide(F.count_if(is_kept & is_correct), F.count_if(is_kept)).alias("accuracy"),
+        )
+
+    return scored.agg(F.array(*map(tally, thresholds)).alias("tallies")).select(F.inline("tallies"))
+
+
 def cross_validate(
     rows: DataFrame,
     features: TextFeatures,

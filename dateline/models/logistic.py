@@ -15,10 +15,10 @@ from dateline.runtime import collect_at_most, materialize
 
 # Every iteration sums a dense gradient of classes by buckets, hence fewer buckets than usual.
 NUM_BUCKETS = 2**13
-MAX_ITERATIONS = 25
+MAX_ITERATIONS = 15
 
 # The L2 penalty weighs as much as this many training texts, so it fades as the corpus grows.
-PENALTY_IN_TEXTS = 0.2
+PENALTY_IN_TEXTS = 0.1
 
 _KIND = "logistic"
 

@@ -72,8 +72,9 @@ class TopicModel:
         if smoothing <= 0:
             raise ValueError("The smoothing must be positive.")
         sizes = counts.where(F.col("feature").isNull()).select("category", "n_docs")
-        ordered = collect_at_most(sizes.orderBy(F.desc("n_docs"), "category"), MAX_CLASSES, "classes")
-        return cls(features, counts, dict(ordered), smoothing)
+        in_tie_order = sizes.orderBy(F.desc("n_docs"), "category")
+        class_sizes = dict(collect_at_most(in_tie_order, MAX_CLASSES, "classes"))
+        return cls(features, counts, class_sizes, smoothing)
 
     @classmethod
     def fit(

@@ -14,7 +14,7 @@ _RANKING_DECIMALS = 6
 
 
 def tfidf_weights(model: TopicModel, texts: DataFrame, *keep: str) -> DataFrame:
-    """Each text's features with their ``doc_freq`` among the training texts and their ``weight``."""
+    """Each text's features with their ``doc_freq`` in training and their ``weight``."""
     doc_freqs = model.counts.dropna(subset="feature").groupBy("feature")
     doc_freqs = doc_freqs.agg(F.sum("n_docs").alias("doc_freq"))
     has_few_features = model.features.hashed and model.n_features <= NUM_BUCKETS

@@ -7,7 +7,7 @@ the counts, so a country or publisher that holds most rows costs no more than an
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dateline.functions.stamps import stamp_day, stamp_time
+from dateline.functions.stamps import stamp_day_text, stamp_time
 from dateline.operators.ranking import (
     count_articles,
     grand_total,
@@ -49,9 +49,11 @@ def country_category_shares(articles: DataFrame) -> DataFrame:
     counts = count_articles(articles, "country_code", "category")
     in_country = F.sum("n_articles").over(Window.partitionBy("country_code"))
     in_category = F.sum("n_articles").over(Window.partitionBy("category"))
-    return counts.withColumns(
-        {"share": F.col("n_articles") / in_country, "world_share": in_category / grand_total(counts)}
-    ).withColumn("lift", F.col("share") / F.col("world_share"))
+    return (
+        counts.withColumn("share", F.col("n_articles") / in_country)
+        .withColumn("world_share", in_category / grand_total(counts))
+        .withColumn("lift", F.col("share") / F.col("world_share"))
+    )
 
 
 def top_hosts(articles: DataFrame, k: int) -> DataFrame:
@@ -111,16 +113,15 @@ def publisher_profiles(articles: DataFrame) -> DataFrame:
 
 def coverage_totals(articles: DataFrame) -> DataFrame:
     """Articles and exact distinct URLs, hosts and places: overall and by country, topic and day."""
-    stamp = F.col("publish_date")
-    day = F.when(stamp_day(stamp).isNotNull(), stamp.substr(1, 8)).otherwise("invalid")
-    facets = articles.withColumns({"all": F.lit("all"), "country": F.col("country_code"), "day": day})
+    facets = {
+        "all": F.lit("all"),
+        "country": F.col("country_code"),
+        "category": F.col("category"),
+        "day": F.coalesce(stamp_day_text(F.col("publish_date")), F.lit("invalid")),
+    }
     return (
-        facets.unpivot(
-            ["source_url", "host", "country_name"],
-            ["all", "country", "category", "day"],
-            "facet",
-            "facet_value",
-        )
+        articles.withColumns(facets)
+        .unpivot(["source_url", "host", "country_name"], list(facets), "facet", "facet_value")
         .groupBy("facet", "facet_value")
         .agg(
             F.count("*").alias("n_articles"),

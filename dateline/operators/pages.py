@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from dateline.functions.markup import page_description, page_title
@@ -21,6 +21,7 @@ NOT_FETCHED = "not_fetched"
 ERROR_TITLES = ("ERROR", "403")
 
 TEXT_COLUMNS = ("title", "description", "text")
+_FETCH_OUTCOMES = (OK, FAILED, NO_METADATA, ERROR_TITLE)
 _FETCH_ORDER = ("fetched_at", "fetch_id")
 
 
@@ -91,15 +92,20 @@ def newest_responses(urls: DataFrame, fetches: DataFrame) -> DataFrame:
 
 def outcomes_by_host(texts: DataFrame) -> DataFrame:
     """Count each publisher's URLs by the outcome of ``page_texts``."""
-    counts = (
-        F.count_if(F.col("outcome") == outcome).alias(f"n_{outcome}")
-        for outcome in (OK, FAILED, NO_METADATA, ERROR_TITLE)
-    )
-    return (
-        texts.groupBy(url_host(F.col("source_url")).alias("host"))
-        .agg(F.count("*").alias("n_urls"), *counts)
-        .withColumn("ok_share", F.col("n_ok") / F.col("n_urls"))
-    )
+    hosts = texts.groupBy(url_host(F.col("source_url")).alias("host"))
+    return _count_outcomes(hosts, "n_urls", _FETCH_OUTCOMES)
+
+
+def outcomes_by_batch(enriched: DataFrame) -> DataFrame:
+    """Count each landed file's enriched events by the outcome of scraping their pages."""
+    batches = enriched.groupBy("file_name")
+    return _count_outcomes(batches, "n_events", (*_FETCH_OUTCOMES, NOT_FETCHED))
+
+
+def _count_outcomes(groups: GroupedData, total: str, outcomes: Sequence[str]) -> DataFrame:
+    counts = (F.count_if(F.col("outcome") == name).alias(f"n_{name}") for name in outcomes)
+    counted = groups.agg(F.count("*").alias(total), *counts)
+    return counted.withColumn("ok_share", F.col("n_ok") / F.col(total))
 
 
 def _if_scraped(value: Column) -> Column:

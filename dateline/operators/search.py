@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dateline.functions.reuse import once
-from dateline.functions.stamps import stamp_day
+from dateline.functions.stamps import stamp_day_text
 from dateline.functions.text import has_word, join_text, terms
 from dateline.operators.ranking import count_articles, top_per_group
 
@@ -28,8 +28,7 @@ def search(articles: DataFrame, words: Iterable[str], match_all: bool = False) -
 
 def facets(articles: DataFrame) -> DataFrame:
     """Articles per country, topic, publisher and day, all counted in one pass."""
-    stamp = F.col("publish_date")
-    day = F.when(stamp_day(stamp).isNotNull(), stamp.substr(1, 8)).alias("day")
+    day = stamp_day_text(F.col("publish_date")).alias("day")
     values = articles.select(F.col("country_code").alias("country"), "category", "host", day)
     stacked = values.unpivot([], values.columns, "facet", "facet_value").dropna()
     return count_articles(stacked, "facet", "facet_value")

@@ -18,8 +18,8 @@ _TRACKED_TERMS = 5_000
 _TERM_COUNT_ERROR = 0.0005
 _SKETCHES_PER_MERGE = 1_000
 
-# A quantile's position is off by at most this fraction of the rows: one in 10,000.
-_QUANTILE_ACCURACY = 10_000
+# A quantile's position is off by at most this fraction of the rows: one in 2,000.
+_QUANTILE_ACCURACY = 2_000
 _DELAY_PERCENTILES = (50, 90, 99)
 
 

@@ -48,8 +48,8 @@ def index_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side of the 85 to 15 split that each row is on, which is the same on any cluster."""
-    side = F.when(corpus.in_training(), "train").otherwise("test")
-    return training_rows(Tables(spark, data_dir), spread=False).drop("text").withColumn("side", side)
+    rows = training_rows(Tables(spark, data_dir), spread=False).drop("text")
+    return rows.withColumn("side", F.when(corpus.in_training(), "train").otherwise("test"))
 
 
 def tokenize_training_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,7 @@ def _scramble(block: str) -> str:
 
 def with_bucket(uses: str) -> str:
     """A relation of ASCII terms with each one's ``bucket``: MurmurHash3 (x86, 32 bits, seed 42)."""
-    block = " + ".join(f"(ascii(term[4 * i + {byte + 1}])::BIGINT << {8 * byte})" for byte in range(4))
+    block = " + ".join(f"(ascii(term[4 * i + {n + 1}])::BIGINT << {8 * n})" for n in range(4))
     return f"""(
 WITH blocks AS (
     SELECT term, [{_scramble("block")} FOR block IN

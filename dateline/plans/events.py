@@ -56,5 +56,10 @@ def scrape_outcomes_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.outcomes_by_host(clean_page_text(spark, data_dir))
 
 
+def scrape_yield_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each batch's events became articles, to spot a scraper that has begun to fail."""
+    return pages.outcomes_by_batch(enrich_events(spark, data_dir))
+
+
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.parse_lines(Tables(spark, data_dir).read("export_lines", spread=True))

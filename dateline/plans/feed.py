@@ -38,8 +38,9 @@ def reconcile_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def unpack_archives(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """The numbered lines of the downloaded exports. Unreadable archives are listed in quarantine."""
+    """The numbered lines of the downloaded exports. Unreadable archives are reported."""
     unpacked = archives.unpack(Tables(spark, data_dir).read("export_archives", spread=True))
     unreadable = archives.archive_outcomes(unpacked).where(F.col("status") != archives.OK)
-    set_aside(unreadable, Workspace(spark, output_dir).quarantine("archives"), "unreadable archives")
+    quarantine = Workspace(spark, output_dir).quarantine("archives")
+    set_aside(unreadable, quarantine, "unreadable archives")
     return archives.numbered_lines(unpacked)

@@ -14,7 +14,8 @@ def training_rows(
     tables: Tables, rules: LabelRules = DEFAULT_RULES, spread: bool = True
 ) -> DataFrame:
     """The training set made from the two corpus tables."""
-    return training_set(tables.read("labelled_news", spread), tables.read("war_news", spread), rules)
+    labelled, war = tables.read("labelled_news", spread), tables.read("war_news", spread)
+    return training_set(labelled, war, rules)
 
 
 def text_features(tables: Tables, num_buckets: int | None = NUM_BUCKETS) -> TextFeatures:

@@ -38,7 +38,7 @@ def train_topic_model(
 def vocabulary_topic_model(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Train and save the topic model on its terms, free of hash collisions, and predict likewise."""
+    """Train and save the topic model without hash collisions, and predict the held-out rows."""
     tables, model_dir = Tables(spark, data_dir), Workspace(spark, output_dir) / "models/vocabulary"
     features = text_features(tables, num_buckets=None)
     return training.train_and_evaluate(training_rows(tables), features, model_dir)
@@ -85,6 +85,15 @@ def class_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.precision_and_recall(model, _predict_held_out(model, rows))
 
 
+def accuracy_by_confidence(
+    spark: SparkSession, data_dir: str, *, thresholds: Sequence[float] = evaluation.THRESHOLDS
+) -> DataFrame:
+    """What filtering by confidence costs and gains on the held-out rows, to choose a threshold."""
+    model, rows = _fit(spark, data_dir)
+    _, held_out = split(rows)
+    return evaluation.accuracy_by_confidence(model, held_out, thresholds)
+
+
 def cross_validate_smoothing(
     spark: SparkSession, data_dir: str, *, smoothings: Sequence[float] = evaluation.SMOOTHINGS
 ) -> DataFrame:

@@ -10,7 +10,7 @@ _HELD_OUT = "(FROM split WHERE side = 'test')"
 def with_model(
     texts: str = _HELD_OUT, train: str = _TRAIN, smoothing: float = 1.0, hashed: bool = True
 ) -> str:
-    """A WITH clause that fits on ``train`` and ends in ``classified``: ``texts`` with predictions."""
+    """A WITH clause that fits on ``train`` and gives the scored ``texts`` as ``classified``."""
     a = f"{smoothing}::DOUBLE"
     featured = with_bucket("uses") if hashed else "(SELECT *, term AS bucket FROM uses)"
     n_buckets = "250000" if hashed else "(SELECT greatest(count(*), 1) FROM doc_freqs)"
@@ -87,6 +87,14 @@ FROM (SELECT name AS category,
                  AS n_correct
       FROM (SELECT DISTINCT category AS name FROM split))"""
 
+ACCURACY_BY_CONFIDENCE = f"""{with_model()}
+SELECT min_confidence, count(*) FILTER (confidence >= min_confidence) AS n_kept,
+       avg((confidence >= min_confidence)::INT) AS kept_share,
+       avg((predicted = category)::INT) FILTER (confidence >= min_confidence) AS accuracy
+FROM (SELECT *, unnest([0, 0.6, 0.9, 0.99, 0.9999, 0.999999]::DOUBLE[]) AS min_confidence
+      FROM classified)
+GROUP BY min_confidence"""
+
 
 def _fold_accuracy(smoothing: float, fold: int) -> str:
     in_fold = f"(record_id % 3 + 3) % 3 = {fold}"

@@ -10,7 +10,7 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # A micro-batch runs dozens of small plans. Without these two, each is compiled again every time.
+    # Every micro-batch runs the same dozens of small plans; these two keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every Column costs several JVM calls each.

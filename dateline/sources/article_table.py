@@ -38,7 +38,7 @@ class ArticleTable(VersionedTable):
         super().__init__(spark, path, _SCHEMA, day_column="publish_day")
 
     def for_dashboards(self) -> DataFrame:
-        """The articles like ``indexed_articles``. Those that came without an id get a hashed one."""
+        """The articles like ``indexed_articles``. Those without an id get a hashed one."""
         hashed_id = F.xxhash64(*ARTICLE_KEY, "msg_offset", "archive_url")
         article_id = F.coalesce("article_id", hashed_id).alias("article_id")
         return self.read().select(article_id, *ARTICLE_COLUMNS)

@@ -41,7 +41,7 @@ def read_stop_words(spark: SparkSession, path: str | None = None) -> tuple[str,
     """Stop words from a table or a file with one per line; by default Spark's English ones."""
     if path is None:
         return english_stop_words()
-    return collect_stop_words(spark.read.parquet(path) if _is_table(path) else spark.read.text(path))
+    return collect_stop_words(spark.read.load(path, "parquet" if _is_table(path) else "text"))
 
 
 def _is_table(path: str) -> bool:

@@ -33,8 +33,21 @@ _REPORT_SCHEMA = (
     "batch_id string, origin string, status string, problem string, publish_date string, "
     "n_rows bigint, n_scraped bigint, n_non_null map<string, bigint>"
 )
-_TSV = {"sep": "\t", "header": True, "escape": '"', "lineSep": "\n", "emptyValue": ""}
-_KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+# Quotes are doubled as in CSV. Spark's defaults would trim spaces and lose NUL characters.
+_TSV = {
+    "sep": "\t",
+    "lineSep": "\n",
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+# The reader allocates its buffers anew for every file, and by default they exceed most batches.
+_SMALL_BUFFERS = {"maxColumns": 64, "inputBufferSize": 16_384}
 
 
 class StagingFolder:
@@ -58,13 +71,13 @@ class StagingFolder:
             self._write_batches(articles, draft / "batches")
             report = outcomes.join(_counts(articles), "batch_id", "left").fillna(0)
             report.to(StructType.fromDDL(_REPORT_SCHEMA)).write.parquet(draft / "report")
-        return self._read_reports(version_name(version))
+        return self._read_reports(version)
 
     def reports(self) -> DataFrame:
         """The reports of all runs, each row with its run's ``version``."""
         if self.folder.latest_version() == 0:
             return self.spark.createDataFrame([], f"{_REPORT_SCHEMA}, {VERSION} int").limit(0)
-        return self._read_reports(f"{VERSION}=*")
+        return self._read_reports(None)
 
     def batches(self) -> DataFrame:
         """Each staged batch as last reported, with all the ``origins`` that have asked for it."""
@@ -73,15 +86,18 @@ class StagingFolder:
         return (
             self.reports()
             .groupBy("batch_id")
-            .agg(F.max_by(details, staged_in).alias("last"), F.collect_set("origin").alias("origins"))
+            .agg(
+                F.max_by(details, staged_in).alias("last"),
+                F.collect_set("origin").alias("origins"),
+            )
             .where(F.col("last").isNotNull())
             .select("batch_id", "last.*", "origins")
         )
 
-    def articles(self) -> DataFrame:
-        """The typed rows of all batches, leaving out the files that a later run has replaced."""
+    def articles(self, version: int | None = None) -> DataFrame:
+        """The typed rows of all runs or of one, without the batches that a later run replaced."""
         current = self.batches().select("batch_id", VERSION, _batch_name().alias("batch"))
-        rows = self._read_batch_files().join(current, [VERSION, "batch"])
+        rows = self._read_batch_files(version).join(current, [VERSION, "batch"])
         return rows.fillna("", subset=[*TEXT_COLUMNS, "publish_date"]).select(
             "batch_id",
             F.col("_c0").cast("long").alias("row_idx"),
@@ -121,31 +137,32 @@ class StagingFolder:
             # The scorer tells a forwarded header from an article by its empty first cell.
             .select(F.col("row_idx").alias(""), *FIELDS[1:], "batch")
             .write.partitionBy("batch")
-            .csv(path, **_TSV, **_KEEP_SPACES)
+            .csv(path, **_TSV)
         )
 
-    def _read_reports(self, versions: str) -> DataFrame:
+    def _read_reports(self, version: int | None) -> DataFrame:
+        path = self.folder / f"{_versions(version)}/report"
         with listing_many_folders(self.spark):
-            rows = self.spark.read.schema(_REPORT_SCHEMA).parquet(self.folder / f"{versions}/report")
+            rows = self.spark.read.schema(_REPORT_SCHEMA).parquet(path)
         return rows.withColumn(VERSION, _from_path(VERSION).cast("int"))
 
-    def _read_batch_files(self) -> DataFrame:
+    def _read_batch_files(self, version: int | None) -> DataFrame:
         if self.folder.latest_version() == 0:
             nothing = self.spark.createDataFrame([], MESSAGE_SCHEMA).limit(0)
             return nothing.withColumns({VERSION: F.lit(0), "batch": F.lit("")})
+        reader = self.spark.read.schema(MESSAGE_SCHEMA).options(**_TSV, **_SMALL_BUFFERS)
+        path = self.folder / f"{_versions(version)}/batches"
         with listing_many_folders(self.spark):
-            rows = self.spark.read.csv(
-                self.folder / f"{VERSION}=*/batches",
-                schema=MESSAGE_SCHEMA,
-                multiLine=True,
-                recursiveFileLookup=True,
-                **_TSV,
-            )
+            rows = reader.csv(path, multiLine=True, recursiveFileLookup=True)
         return rows.withColumns(
             {VERSION: _from_path(VERSION).cast("int"), "batch": _from_path("batch")}
         )
 
 
+def _versions(version: int | None) -> str:
+    return version_name(version) if version else f"{VERSION}=*"
+
+
 def _batch_name() -> Column:
     """A safe folder name. The hash keeps apart two batches whose members bear the same stamp."""
     stamp = letters_and_digits(F.col("publish_date")).substr(1, 14)

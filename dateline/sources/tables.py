@@ -30,14 +30,19 @@ SCHEMAS = {
         "record_id bigint, link string, headline string, category string, "
         "short_description string, authors string, published string"
     ),
-    "war_news": "record_id bigint, headlines string, summary string, press string, published string",
+    "war_news": (
+        "record_id bigint, headlines string, summary string, press string, published string"
+    ),
     "corpus_files": "file_name string, file_text string",
     "stop_words": "word string",
 }
 
 MAX_STOP_WORDS = 100_000
-_MIN_BYTES_PER_TASK = 256 << 10
+
+# Below the first size a shuffle costs more than it gains; the second is Spark's usual split.
+_MIN_BYTES_TO_SPREAD = 4 << 20
 _BYTES_PER_SPLIT = 128 << 20
+_TASKS_PER_SPLIT = 16
 
 
 def english_stop_words() -> tuple[str, ...]:
@@ -93,5 +98,5 @@ class Tables:
         cores = self.spark.sparkContext.defaultParallelism
         sizes = list(islice(Folder(self.spark, self.path(name)).file_sizes(), cores))
         splits = sum(math.ceil(size / _BYTES_PER_SPLIT) for size in sizes)
-        tasks = min(cores, sum(sizes) // _MIN_BYTES_PER_TASK)
-        return table.repartition(tasks) if tasks >= 2 * splits > 0 else table
+        is_worthwhile = sum(sizes) >= _MIN_BYTES_TO_SPREAD and cores >= 2 * splits
+        return table.repartition(min(cores, _TASKS_PER_SPLIT * splits)) if is_worthwhile else table

@@ -75,4 +75,6 @@ class KafkaTopic:
     @staticmethod
     def from_records(records: DataFrame) -> DataFrame:
         """Rows of the Kafka source in the shape of ``article_messages``."""
-        return records.selectExpr("offset AS msg_offset", "timestamp AS sent_at", "value AS payload")
+        return records.selectExpr(
+            "offset AS msg_offset", "timestamp AS sent_at", "value AS payload"
+        )

@@ -11,11 +11,15 @@ from dateline.sources.topics import FolderTopic
 
 
 class Workspace:
-    """An output folder, by default a new one under ``spark.checkpoint.dir``."""
+    """An output folder, by default a new one under ``spark.checkpoint.dir``.
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
+    The serving model lies inside it, unless several workspaces share one ``model_dir``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str | None = None, model_dir: str | None = None):
         self.spark = spark
         self.path = str(path or new_work_folder(spark)).rstrip("/")
+        self.model_dir = model_dir or self / "models/topic"
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -35,11 +39,6 @@ class Workspace:
         """The folder that stands in for the message topic ``articles``."""
         return FolderTopic(self / "topics/articles")
 
-    @property
-    def model_dir(self) -> str:
-        """The serving topic model."""
-        return self / "models/topic"
-
     def checkpoint(self, stream: str) -> str:
         """The checkpoint folder of a stream."""
         return self / f"checkpoints/{stream}"

@@ -51,7 +51,7 @@ def follow_landed_files(
     checkpoint_dir: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Stage the scraped articles of every landed file, once. A file's lines must arrive together."""
+    """Stage the scraped articles of every landed file, once. A file must arrive whole."""
 
     def stage(landed: DataFrame, _: MicroBatch) -> None:
         ingest.stage_landed_files(landed, web, staging)

@@ -27,7 +27,7 @@ def start_batches(
     checkpoint_dir: str,
     every: str | None,
 ) -> StreamingQuery:
-    """Pass each micro-batch to ``handle``. After a crash it gets the last one again, named alike."""
+    """Pass each micro-batch to ``handle``, which after a crash gets the last one again."""
 
     def handle_named(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")

@@ -12,9 +12,9 @@ def spark(tmp_path_factory):
     session = build_session(
         "dateline-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[4]",
             "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with summer time and a half-hour offset exposes any reliance on local time.
             "spark.sql.session.timeZone": "America/St_Johns",

@@ -108,14 +108,14 @@ def _feed() -> dict:
     }
     listed = [*list(archives)[:-1], "20230101234500", "20230231000000", "2023"]
     lines = [f"1 a {export_url(stamp)}" for stamp in listed] + [
-        f" 1 a\x1c{export_url(listed[0])}\r",
+        f"\u00a01\u2003a\x1c{export_url(listed[0])}\r",
         f"{export_url(listed[1])} {export_url(listed[1])}",
         "1 a http://feed.example/20230101000000.EXPORT.CSV.zip export-notes.txt",
         "",
     ]
     bodies = [
         *(f"1 a {export_url(stamp)}\n2 b other" for stamp in [*listed[:7], listed[0], listed[9]]),
-        f"\t1 a　{export_url('20170101000000')}",
+        f"\t1\u00a0a\u3000{export_url('20170101000000')}",
         "Please try again later",
         "too few",
         "",
@@ -141,7 +141,7 @@ def _pages() -> dict:
     early, late = at("2024-01-01"), at("2024-01-02")
     fetches = [
         (URLS[0], late, 200, page("loses the tie", "x")),
-        (URLS[0], late, 404, page(" Big   goal! ", "A 2-1\x1c match &amp; more.")),
+        (URLS[0], late, 404, page(" Big \u00a0 goal! ", "A 2-1\x1c match &amp; more.")),
         (URLS[0], early, 200, page("older", "x")),
         (URLS[1], early, 200, page("403 Forbidden", "senate vote")),
         (URLS[2], early, 200, page("! !", "? ?")),
@@ -170,7 +170,7 @@ def _messages() -> dict:
         {"source_url": "https://user:made-up@WWW.A.example:80/x", "latitude": "abc"},
         {"source_url": "http://a.example/x y", "longitude": " 1e2 ", "country_code": "it"},
         {"source_url": "a.example/x", "title": " ", "description": " ", "text": " "},
-        {"source_url": "http://a_b.example/", "text": "zebra Troops_x King don't"},
+        {"source_url": "http://a_b.example/", "text": "zebra Troops_x \u212aing don't"},
         {"source_url": "http://10.0.0.1/", "country_name": '"Fort ""Q"""', "text": "THE the"},
         {"source_url": "//b.example", "country_name": '"', "latitude": "Infinity"},
         {"source_url": URLS[5], "title": ""},
@@ -187,7 +187,7 @@ def _messages() -> dict:
         b"[" + payload() + b"]",
         *(b"{}", b"null", b"17", b" ", b"", None),
     ]
-    sent = [at("2024-01-01 00:15:00"), at("2024-01-01 00:15:00.000001"), at("2023-12-31 23:59:59.5")]
+    sent = [at("2024-01-01 00:15"), at("2024-01-01 00:15:00.000001"), at("2023-12-31 23:59:59.5")]
     lines = [staged_line(**header | {"_c0": ""}), *(staged_line(**v) for v in variants)]
     lines += ["", "1\tshort", staged_line(source_url=URLS[8]) + "\tsurplus"]
     staged = [("20240101000000.csv", n, "app.news", line) for n, line in enumerate(lines)] + [
@@ -209,11 +209,11 @@ def _articles() -> dict:
         (" ", " "),
         ("", "  "),
         ("\t", " "),
-        ("goal goal Goal", "King İs the team"),
+        ("goal goal Goal", "\u212aing \u0130s the team"),
         ("troops", "border " * 2000),
     ]
-    codes = ["IT", "it", "IT ", "", "NA", "Ａ", "\U0001f30d", "FR", "DE"]
-    categories = ["POLITICS", "CRIME", "crime", "", "Ａ", "\U0001f30d", "CRIME", "WAR"]
+    codes = ["IT", "it", "IT ", "", "NA", "\uff21", "\U0001f30d", "FR", "DE"]
+    categories = ["POLITICS", "CRIME", "crime", "", "\uff21", "\U0001f30d", "CRIME", "WAR"]
     hosts = ["a.example", "A.example", "www.a.example", None, ""]
     rows = [
         article(
@@ -243,8 +243,8 @@ def _corpora() -> dict:
     records = [
         ("SPORTS", "Goal, match!", "the team's goal"),
         ("POLITICS", "Senate vote", None),
-        (" SPORTS ", None, "team\x0bmatch day"),
-        ("POLITICS", "", "don't vote_now King"),
+        (" SPORTS ", None, "team\x0bmatch\u00a0day"),
+        ("POLITICS", "", "don't vote_now \u212aing"),
         ("COMEDY ARTS", None, None),
         ("TRAVEL & STYLE", "excluded", "x"),
         ("LIFESTYLE", "dress", "the " * 50),
@@ -260,15 +260,15 @@ def _corpora() -> dict:
         for n, (category, headline, description) in enumerate(records * 7)
     ]
     labelled += [(n, None, f"rare{n}", f"RARE {n}", None) for n in range(100, 112)]
-    war = [(n, "Troops at the border" if n % 4 else None, "army\r\nshelling") for n in range(-2, 14)]
+    war = [(n, "Troops at the border" if n % 4 else None, "army\r\nraid") for n in range(-2, 14)]
     record = '{"category": "SCIENCE", "headline": "hotel rare100 \\u00e9", "short_description": 17}'
     files = [
         ("a.json", f'{record}\r\n\n  \n{record}\n{record[:-9]}\n{record} x\n[{record}]\n{{}}\n"x"'),
         ("b.json", '{"Category": "X", "headline": "", "meta": {"category": "inner"}}'),
         ("c.JSON", record),
         ("empty.json", ""),
-        ("a.csv", 'Headlines,Summary,Press\r\n"a, ""b""\r\nc",d\\,e,f\r\n\r\nonly\r\n,\r\n"", x \r\n'),
-        ("b.csv", '\nPress,"SUMMARY",headlines\nx,dress dress dress,hotel\nx,dress dress dress,hotel'),
+        ("a.csv", 'Headlines,Summary,P\r\n"a, ""b""\r\nc",d\\,e,f\r\n\r\nonly\r\n,\r\n"", x \r\n'),
+        ("b.csv", '\nPress,"SUMMARY",headlines' + "\nx,dress dress dress,hotel" * 2),
         ("c.csv", "Summary\n \nno headline column\n"),
         ("empty.csv", ""),
     ]

@@ -1,4 +1,4 @@
-"""Plain Python versions of the jobs that SQL cannot state, built on the standard library's parsers."""
+"""Plain Python versions of the jobs that SQL cannot state, using standard parsers."""
 
 import csv
 import io

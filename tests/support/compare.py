@@ -38,7 +38,7 @@ def run_sql(data_dir: str | Path, sql: str, **more_tables: list[dict]) -> list[d
 
 
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:
-    """Both have the same columns in the same order and the same rows, up to floating-point noise."""
+    """Both have the same ordered columns and the same rows, up to floating-point noise."""
     actual, expected = (
         sorted(map(_normal, rows_of(side) if isinstance(side, DataFrame) else side), key=_sort_key)
         for side in (actual, expected)

@@ -16,7 +16,7 @@ def dateline(*arguments):
 
 
 def corpus_options(data_dir):
-    return "--labelled", f"{data_dir}/labelled_news.parquet", "--war", f"{data_dir}/war_news.parquet"
+    return f"--labelled={data_dir}/labelled_news.parquet", f"--war={data_dir}/war_news.parquet"
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):

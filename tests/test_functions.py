@@ -141,11 +141,11 @@ def test_csv_files_read_back_as_written(spark, line_end):
             cells = (draw.choices('ab ,"\\\n\r', k=draw.randint(0, 6)) for _ in range(5))
             writer.writerow(["".join(cell) for cell in cells][: draw.randint(0, 5)])
         files.append({"file_name": f"{number}.csv", "file_text": buffer.getvalue()})
-    files.append({"file_name": "inches.csv", "file_text": 'Headlines,Summary\n5" nail,x\n6" nail,y'})
+    files.append({"file_name": "in.csv", "file_text": 'Headlines,Summary\n5" nail,x\n6" nail,y'})
     assert_same_rows(war_records(spark.createDataFrame(files)), brute_force.war_records(files))
 
 
 def test_a_very_long_csv_cell_is_read_whole(spark):
     cell = 'a ""b"",\n' * 200_000
-    files = spark.createDataFrame([("a.csv", f'Summary\n"{cell}"')], "file_name string, file_text string")
+    files = spark.createDataFrame([{"file_name": "a.csv", "file_text": f'Summary\n"{cell}"'}])
     assert war_records(files).select(F.length("summary")).first()[0] == 7 * 200_000

@@ -29,7 +29,7 @@ CASES = {
         None,
         "D",
     ),
-    f'<head><meta data-name="description" content="x"><metal name="description">{META}': (None, "D"),
+    f'<head><meta data-name="description" content=x><metal name="description">{META}': (None, "D"),
     '<head><meta data-content="x" alt="content=y" name="description" content="D">': (None, "D"),
     f"<head><meta alt='name=\"description\"' content='x'>{META}": (None, "D"),
     f"<head><link title='<title>x</title>{META}</head>'><title>T</title>": ("T", None),
@@ -88,7 +88,7 @@ def test_shuffled_markup_is_read_as_the_standard_library_reads_it(spark):
 
 
 def test_huge_and_hostile_pages_take_linear_time(spark):
-    fillers = ["<link a='b' c=d>", "<", "<!--", "<a ", '<meta name="x" ', "<script>", "</head><head>"]
+    fillers = ["<i a='b' c=d>", "<", "<!--", "<a ", '<meta name="x" ', "<script>", "</head><head>"]
     pages = [f"<head>{filler * 200_000}></script>--><title>T</title>{META}" for filler in fillers]
     started = time.monotonic()
     assert extract(spark, pages) == [("T", "D")] * len(pages)

@@ -28,17 +28,17 @@ def test_each_article_is_passed_on_once_and_unchanged(spark, data_dir):
     assert all(row.items() <= accepted[row["msg_offset"]].items() for row in passed)
 
 
-@pytest.mark.parametrize("days", [(None, None), (date(2024, 1, 7), date(2024, 1, 8))])
-def test_distinct_coverage_is_within_five_percent(spark, data_dir, days):
+@pytest.mark.parametrize(("first", "last"), [(None, None), (date(2024, 1, 7), date(2024, 1, 8))])
+def test_distinct_coverage_is_within_five_percent(spark, data_dir, first, last):
     exact = run_sql(
         data_dir,
         f"""SELECT country_code, count(*) AS n_articles, count(DISTINCT source_url) AS urls,
                    count(DISTINCT host) AS hosts
             FROM {DATED_ARTICLES}
-            WHERE publish_day BETWEEN '{days[0] or date.min}' AND '{days[1] or date.max}'
+            WHERE publish_day BETWEEN '{first or date.min}' AND '{last or date.max}'
             GROUP BY ALL""",
     )
-    result = dashboards.approx_distinct_coverage(spark, data_dir, first_day=days[0], last_day=days[1])
+    result = dashboards.approx_distinct_coverage(spark, data_dir, first_day=first, last_day=last)
     estimates = {row["country_code"]: row for row in rows_of(result)}
     assert len(estimates) == len(exact)
     for truth in exact:

@@ -11,6 +11,8 @@ from tests.support import brute_force
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.tables import read_table, write_table
 
+OUTCOMES = ("ok", "failed", "no_metadata", "error_title")
+
 
 def test_unpack_archives(spark, data_dir):
     expected = [
@@ -72,7 +74,7 @@ def test_scrape_outcomes_by_host(spark, data_dir):
         {
             "host": host,
             "n_urls": tally.total(),
-            **{f"n_{kind}": tally[kind] for kind in ("ok", "failed", "no_metadata", "error_title")},
+            **{f"n_{outcome}": tally[outcome] for outcome in OUTCOMES},
             "ok_share": tally["ok"] / tally.total(),
         }
         for host, tally in tallies.items()
@@ -90,10 +92,25 @@ def test_enrich_events(spark, data_dir, enriched):
     assert_same_rows(events.enrich_events(spark, data_dir), enriched)
 
 
-def test_stream_new_batches(spark, data_dir, enriched):
+def test_scrape_yield_by_batch(spark, data_dir, enriched):
+    tallies = defaultdict(Counter)
+    for row in enriched:
+        tallies[row["file_name"]][row["outcome"]] += 1
     expected = [
-        row for row in enriched if row.pop("outcome") == "ok" and row["title"] and row["description"]
+        {
+            "file_name": file_name,
+            "n_events": tally.total(),
+            **{f"n_{outcome}": tally[outcome] for outcome in (*OUTCOMES, "not_fetched")},
+            "ok_share": tally["ok"] / tally.total(),
+        }
+        for file_name, tally in tallies.items()
     ]
+    assert_same_rows(events.scrape_yield_by_batch(spark, data_dir), expected)
+
+
+def test_stream_new_batches(spark, data_dir, enriched):
+    scraped = [row for row in enriched if row.pop("outcome") == "ok"]
+    expected = [row for row in scraped if row["title"] and row["description"]]
     assert_same_rows(ingest.stream_new_batches(spark, data_dir), expected)
 
 

@@ -1,4 +1,4 @@
-"""Properties of the physical plans that decide whether the queries hold up on large, skewed data."""
+"""What the physical plans must look like for the queries to hold up on large, skewed data."""
 
 import re
 from types import SimpleNamespace
@@ -13,6 +13,7 @@ from dateline.models.naive_bayes import TopicModel
 from dateline.models.scoring import Classifier
 from dateline.operators import maps, similarity
 from dateline.plans import articles, dashboards, events, ingest, messages, models
+from dateline.sources import tables
 from dateline.sources.article_table import ArticleTable
 from dateline.sources.tables import Tables
 from tests.support.compare import assert_same_rows, rows_of
@@ -36,6 +37,7 @@ def shuffled_columns(frame) -> set[str]:
 def tiny_skew_limits(settings):
     settings(
         {
+            "spark.sql.shuffle.partitions": "8",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
@@ -103,6 +105,13 @@ def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, awkward, monk
     assert_same_rows(query(spark, awkward), expected)
 
 
+@pytest.mark.parametrize("query", [events.enrich_events, messages.stream_batch_delay])
+def test_spreading_a_single_file_changes_no_result(spark, awkward, monkeypatch, query):
+    expected = rows_of(query(spark, awkward))
+    monkeypatch.setattr(tables, "_MIN_BYTES_TO_SPREAD", 1)
+    assert_same_rows(query(spark, awkward), expected)
+
+
 def test_a_hot_term_is_split_among_tasks(spark, monkeypatch, tiny_skew_limits):
     monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 0)
     stored = spark.range(0, 30_000, numPartitions=8).selectExpr(

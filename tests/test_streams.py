@@ -143,7 +143,8 @@ def test_staged_files_reach_the_article_table_while_following(spark, sample, tmp
     try:
         staged = rows_of(ingest.backfill_history(spark, sample, output_dir=tmp_path))
         shown = ["publish_date", "source_url", "title", "description", "country_name"]
-        expected = [{c: row[c] for c in shown} for row in staged if row["title"] and row["description"]]
+        complete = [row for row in staged if row["title"] and row["description"]]
+        expected = [{name: row[name] for name in shown} for row in complete]
         deadline = time.monotonic() + 120
         while out.articles.read().count() < len(expected) and time.monotonic() < deadline:
             time.sleep(1)

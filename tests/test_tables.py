@@ -52,7 +52,8 @@ def test_a_repeated_micro_batch_is_appended_once(table):
 
 
 def test_an_upsert_rewrites_only_the_folders_in_which_it_replaces_rows(table):
-    table.append(frame(table, ("a", 1, MONDAY), ("b", 1, MONDAY), ("c", 1, TUESDAY), ("d", 1, None)))
+    rows = [("a", 1, MONDAY), ("b", 1, MONDAY), ("c", 1, TUESDAY), ("d", 1, None)]
+    table.append(frame(table, *rows))
     before = set(table.current_folders())
     table.upsert(frame(table, ("a", 2, MONDAY), ("e", 2, TUESDAY), ("d", 2, None)), ["key"])
     assert content(table) == [("a", 2), ("b", 1), ("c", 1), ("d", 2), ("e", 2)]
@@ -72,8 +73,8 @@ def test_a_failed_change_leaves_the_table_as_it_was(table):
 
 
 def test_compaction_leaves_one_folder_per_day_and_remembers_batches(table):
-    for number in range(3):
-        table.append(frame(table, ("a", number, MONDAY), ("b", number, None)), MicroBatch("x", number))
+    for n in range(3):
+        table.append(frame(table, ("a", n, MONDAY), ("b", n, None)), MicroBatch("x", n))
     before = content(table)
     table.compact()
     table.append(frame(table, ("again", 2, MONDAY)), MicroBatch("x", 2))
@@ -132,7 +133,8 @@ def test_a_purge_changes_no_other_row_and_a_second_removes_nothing(spark, awkwar
 def test_every_message_is_decoded_or_quarantined_with_its_bytes(spark, awkward, tmp_path):
     rejected_messages(spark, awkward, output_dir=tmp_path)
     accepted = {row.msg_offset for row in decode_messages(spark, awkward).collect()}
-    others = [row for row in read_table(awkward, "article_messages") if row["msg_offset"] not in accepted]
+    sent = read_table(awkward, "article_messages")
+    others = [row for row in sent if row["msg_offset"] not in accepted]
     aside = spark.read.parquet(f"{tmp_path}/quarantine/messages")
     assert_same_rows(aside.select("msg_offset", "sent_at", "payload"), others)
 

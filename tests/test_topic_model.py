@@ -98,9 +98,10 @@ def test_a_model_too_large_to_broadcast_scores_the_same(spark, data_dir, num_buc
 def test_ties_go_to_the_smaller_name(spark, broadcast_bytes):
     rows = [("b", "one two three"), ("B", "four five six"), ("a", "seven eight nine")]
     classifier = Classifier(TopicModel.fit(labelled(spark, rows), HASHED), broadcast_bytes)
-    found = verdicts(classifier, texts(spark, "", "zebra", "one two three seven eight nine"))
+    torn = "one two three seven eight nine"
+    found = verdicts(classifier, texts(spark, "", "zebra", torn))
     ranking = {text: (row["category"], row["runner_up"]) for text, row in found.items()}
-    assert ranking == {"": ("B", "a"), "zebra": ("B", "a"), "one two three seven eight nine": ("a", "b")}
+    assert ranking == {"": ("B", "a"), "zebra": ("B", "a"), torn: ("a", "b")}
 
 
 @BOTH_WAYS
@@ -200,6 +201,6 @@ def test_malformed_lines_are_set_aside_with_their_file(spark, awkward, tmp_path)
 
 def test_the_label_rules_can_be_replaced(spark, awkward):
     rules = corpus.LabelRules(excluded=["POLITICS"], merged=[("GREEN", "NATURE")])
-    classes = {row.category: row.class_name for row in map_categories(spark, awkward, rules=rules).collect()}
+    classes = dict(map_categories(spark, awkward, rules=rules).drop("n_records").collect())
     assert (classes["POLITICS"], classes["EVERGREEN"]) == (None, "NATURE")
     assert classes["TRAVEL & STYLE"] == "TRAVELSTYLE"

@@ -29,7 +29,7 @@ def fake_web(answers: dict, request_log):
 
 
 def test_each_page_is_requested_once_and_failures_do_not_stop_the_job(spark, awkward, tmp_path):
-    answers = {URLS[0]: Response(404, "né".encode("latin-1"), "latin-1"), URLS[1]: Response(200, b"")}
+    answers = {URLS[0]: Response(404, b"n\xe9", "latin-1"), URLS[1]: Response(200, b"")}
     web = LiveWeb(f"{tmp_path}/crawl", fake_web(answers, tmp_path / "requests"))
     pages = fetch_pages(spark, awkward, web=web)
     assert dict(pages.where("fetched").drop("fetched").collect()) == {URLS[0]: "né", URLS[1]: ""}
@@ -86,7 +86,7 @@ def test_an_unusable_charset_falls_back_to_utf8(charset):
 
 
 def test_a_poll_can_be_replayed_from_its_offsets():
-    reader = http.PollReader("http://feed.example/last", lambda url, seconds: Response(200, b"1 a u"))
+    reader = http.PollReader("http://feed.example/last", lambda *_: Response(200, b"1 a u"))
     rows, end = reader.read(reader.initialOffset())
     [poll] = rows
     assert (poll[0], poll[2]) == (0, "1 a u")
@@ -96,7 +96,7 @@ def test_a_poll_can_be_replayed_from_its_offsets():
 def test_failed_polls_do_not_stop_the_stream(spark, tmp_path):
     polls = []
     stream = http.poll(spark, "nowhere://feed.example/last")
-    query = start_batches(stream, lambda rows, _: polls.extend(rows.collect()), tmp_path, "1 second")
+    query = start_batches(stream, lambda new, _: polls.extend(new.collect()), tmp_path, "1 second")
     deadline = time.monotonic() + 60
     while len(polls) < 2 and time.monotonic() < deadline:
         query.awaitTermination(0.5)
