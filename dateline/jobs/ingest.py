@@ -19,6 +19,9 @@ BACKFILL = "backfill"
 LIVE = "live"
 LANDING = "landing"
 
+# The log shows this many of a run's batches one by one. The stored report has them all.
+_BATCHES_LOGGED = 96
+
 
 def backfill(
     manifest: DataFrame,
@@ -56,7 +59,7 @@ def stage_archives(
         with cached(events.parse_lines(archives.unpack(web.archives(wanted)))) as parsed:
             outcomes = _archive_outcomes(requests, parsed).withColumn("origin", F.lit(origin))
             articles = _scrape(parsed.withColumnRenamed("archive_url", "batch_id"), web)
-            _log_totals(staging.publish(articles, outcomes, version))
+            _log_report(staging.publish(articles, outcomes, version))
 
 
 def stage_landed_files(lines: DataFrame, web: Web, staging: StagingFolder) -> None:
@@ -77,7 +80,7 @@ def stage_landed_files(lines: DataFrame, web: Web, staging: StagingFolder) -> No
         )
         new_files = broadcast_if_small(requests.select("batch_id"))
         articles = pages.only_scraped(_scrape(parsed.join(new_files, "batch_id", "left_semi"), web))
-        _log_totals(staging.publish(articles, outcomes, version))
+        _log_report(staging.publish(articles, outcomes, version))
 
 
 def store_pages(cleaned_events: DataFrame, web: Web, path: str) -> DataFrame:
@@ -114,7 +117,10 @@ def _scrape(parsed: DataFrame, web: Web) -> DataFrame:
     return pages.enrich(events.clean(narrow, batch="batch_id"), pages.page_texts(fetches))
 
 
-def _log_totals(report: DataFrame) -> None:
+def _log_report(report: DataFrame) -> None:
+    if log.isEnabledFor(logging.INFO):
+        for batch in report.take(_BATCHES_LOGGED):
+            log.info("Batch report: %s", batch.asDict())
     totals = report.groupBy("status").agg(F.count("*"), F.sum("n_rows"))
     for status, n_batches, n_rows in totals.collect():
         level = logging.INFO if status in (STAGED, ALREADY_STAGED) else logging.WARNING

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from dateline.functions.stamps import stamp_of_file
-from dateline.runtime import ship_with_tasks
+from dateline.runtime import expand_evenly, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -60,7 +60,7 @@ def open_archives(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFr
 
 def unpack(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per line with its archive's status, or one with a null ``line`` if there is none."""
-    blocks = open_archives(archives, block_bytes)
+    blocks = expand_evenly(archives, "zip_bytes", lambda some: open_archives(some, block_bytes))
     return blocks.select("*", F.posexplode_outer("lines").alias("position", "line")).select(
         "archive_url",
         "file_name",

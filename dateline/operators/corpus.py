@@ -16,6 +16,7 @@ from dateline.functions.records import (
 )
 from dateline.functions.reuse import once
 from dateline.functions.text import join_text, letters_and_digits, null_if_empty, strip_special
+from dateline.runtime import expand_evenly
 
 LABELLED_SCHEMA = string_schema("category", "headline", "short_description")
 WAR_SCHEMA = string_schema("headlines", "summary")
@@ -80,8 +81,9 @@ DEFAULT_RULES = LabelRules()
 
 def json_lines(files: DataFrame) -> DataFrame:
     """The lines of the ``.json`` deliveries among ``(file_name, file_text)``."""
+    line = F.explode(F.split("file_text", r"\r?\n")).alias("line")
     deliveries = files.where(F.col("file_name").endswith(".json"))
-    return deliveries.select("file_name", F.explode(F.split("file_text", r"\r?\n")).alias("line"))
+    return expand_evenly(deliveries, "file_text", lambda some: some.select("file_name", line))
 
 
 def labelled_records(lines: DataFrame) -> DataFrame:
@@ -105,11 +107,14 @@ def war_records(files: DataFrame) -> DataFrame:
     """
     header = F.transform(csv_cells(F.get("records", 0)), lambda cell: F.lower(cell_value(cell)))
     places = {name: (F.array_position(header, name) - 1).cast("int") for name in WAR_SCHEMA.names}
+
+    def records(some: DataFrame) -> DataFrame:
+        whole = some.select("file_name", once(csv_records(F.col("file_text"))).alias("records"))
+        after_header = F.explode(F.slice("records", 2, F.size("records"))).alias("record")
+        return whole.withColumns(places).select("file_name", *places, after_header)
+
     return (
-        files.where(F.col("file_name").endswith(".csv"))
-        .select("file_name", once(csv_records(F.col("file_text"))).alias("records"))
-        .withColumns(places)
-        .withColumn("record", F.explode(F.slice("records", 2, F.size("records"))))
+        expand_evenly(files.where(F.col("file_name").endswith(".csv")), "file_text", records)
         .withColumn("cells", csv_cells(F.col("record")))
         .select("file_name", *(cell_value(F.get("cells", name)).alias(name) for name in places))
     )

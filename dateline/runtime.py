@@ -3,7 +3,7 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark import cloudpickle
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 128 << 20
+LARGE_FILE_BYTES = 1 << 20
 _HASH_TABLE_BYTES_PER_ROW = 48
 _FILTER_SLOTS = 1 << 22
 
@@ -43,7 +44,10 @@ def materialize(frame: DataFrame) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for one block. Its lineage stays, so lost partitions are recomputed."""
-    frame.persist()
+    # Otherwise even a tiny cached result keeps the cluster's full number of shuffle partitions.
+    may_coalesce = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    with session_setting(frame.sparkSession, may_coalesce, "true"):
+        frame.persist()
     try:
         yield frame
     finally:
@@ -82,6 +86,18 @@ def narrow_down(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(slots), slot == F.col("wanted_slot"), "left_semi")
 
 
+def expand_evenly(
+    files: DataFrame, content: str, expand: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``expand`` files into their pieces, dealing the pieces of large files out among many tasks.
+
+    One task has to take a file apart, but it need not do the costly parsing that follows. The
+    pieces of ordinary files are not shuffled; scanning ``files`` twice is far cheaper than that.
+    """
+    is_large = (F.octet_length(content) > LARGE_FILE_BYTES).eqNullSafe(True)
+    return expand(files.where(~is_large)).union(expand(files.where(is_large)).hint("rebalance"))
+
+
 def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a list that is short by nature, failing rather than cutting it if it is not."""
     rows = frame.limit(limit + 1).collect()

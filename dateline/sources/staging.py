@@ -20,6 +20,7 @@ from dateline.sources.folders import (
     file_stream,
     listing_many_folders,
     version_name,
+    writing_many_folders,
 )
 
 STAGED = "staged"
@@ -27,7 +28,7 @@ ALREADY_STAGED = "already_staged"
 LOG_TAG = "app.log"
 
 # A batch is split into parts at multiples of this row index, so a huge one is written in parallel.
-ROWS_PER_PART = 250_000
+ROWS_PER_PART = 20_000
 
 _REPORT_SCHEMA = (
     "batch_id string, origin string, status string, problem string, publish_date string, "
@@ -128,17 +129,15 @@ class StagingFolder:
         )
 
     def _write_batches(self, articles: DataFrame, path: str) -> None:
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        part = F.floor(F.col("row_idx") / ROWS_PER_PART)
-        (
+        lines = (
             articles.withColumn("batch", _batch_name())
-            .repartition(tasks, "batch", part)
+            .repartition("batch", F.floor(F.col("row_idx") / ROWS_PER_PART))
             .sortWithinPartitions("batch", "row_idx")
             # The scorer tells a forwarded header from an article by its empty first cell.
             .select(F.col("row_idx").alias(""), *FIELDS[1:], "batch")
-            .write.partitionBy("batch")
-            .csv(path, **_TSV)
         )
+        with writing_many_folders(lines.sparkSession):
+            lines.write.partitionBy("batch").csv(path, **_TSV)
 
     def _read_reports(self, version: int | None) -> DataFrame:
         path = self.folder / f"{_versions(version)}/report"

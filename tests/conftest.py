@@ -9,11 +9,13 @@ from tests.support.awkward import write_awkward_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # Hundreds of tiny jobs finish sooner without the JVM's optimising compiler.
+    jvm_options = "-Xmx4g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    os.environ.setdefault("_JAVA_OPTIONS", jvm_options)
     session = build_session(
         "dateline-tests",
         {
             "spark.master": "local[4]",
-            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with summer time and a half-hour offset exposes any reliance on local time.

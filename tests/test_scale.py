@@ -1,6 +1,8 @@
 """What the physical plans must look like for the queries to hold up on large, skewed data."""
 
+import random
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -11,13 +13,13 @@ from dateline.models import vocabulary
 from dateline.models.features import TextFeatures
 from dateline.models.naive_bayes import TopicModel
 from dateline.models.scoring import Classifier
-from dateline.operators import maps, similarity
+from dateline.operators import archives, corpus, maps, similarity
 from dateline.plans import articles, dashboards, events, ingest, messages, models
 from dateline.sources import tables
 from dateline.sources.article_table import ArticleTable
 from dateline.sources.tables import Tables
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.tables import article, articles_frame
+from tests.support.tables import article, articles_frame, zipped
 
 
 def final_plan(frame) -> str:
@@ -112,6 +114,18 @@ def test_spreading_a_single_file_changes_no_result(spark, awkward, monkeypatch,
     assert_same_rows(query(spark, awkward), expected)
 
 
+def test_the_lines_of_a_huge_archive_or_file_are_shared_among_tasks(spark, tiny_skew_limits):
+    lines = "\n".join(random.Random(n).randbytes(100).hex() for n in range(40_000))
+    archive = spark.createDataFrame([("u", zipped(("1.CSV", lines)))], ["archive_url", "zip_bytes"])
+    files = spark.createDataFrame(
+        [("a.json", lines), ("a.csv", f"Summary\n{lines}")], ["file_name", "file_text"]
+    )
+    unpacked = archives.unpack(archive, block_bytes=100_000)
+    for rows in (unpacked, corpus.json_lines(files), corpus.war_records(files)):
+        per_task = Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"])
+        assert per_task.total() == 40_000 and max(per_task.values()) < 20_000
+
+
 def test_a_hot_term_is_split_among_tasks(spark, monkeypatch, tiny_skew_limits):
     monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 0)
     stored = spark.range(0, 30_000, numPartitions=8).selectExpr(
