@@ -17,8 +17,9 @@ from dateline.models.store import ModelNotFoundError
 from dateline.operators.corpus import training_set
 from dateline.plans.catalogue import all_queries
 from dateline.session import build_session
-from dateline.sources import corpora, http, search_index
+from dateline.sources import corpora, http
 from dateline.sources.landing import follow_landing_folder
+from dateline.sources.search_index import SearchIndex, index_mapping
 from dateline.sources.staging import StagingFolder
 from dateline.sources.tables import Tables
 from dateline.sources.topics import KafkaTopic, Topic
@@ -36,7 +37,7 @@ _OPTIONS = {
     "--stop-words": {"help": "one word per line or a .parquet table (default: English)"},
     "--vocabulary": {"action": "store_true", "help": "keep the terms instead of hashing them"},
     "--smoothing": {"type": float, "default": SMOOTHING},
-    "--manifest": {"help": "the URL of the feed's master list"},
+    "--manifest": {"help": "the URL or the path of the feed's master list"},
     "--last-update": {"help": "the URL of the feed's last-update file"},
     "--recorded": {"help": "a folder of input tables to use instead of the web"},
     "--period": {"help": "text that the export URLs contain, such as 202307 (default: today)"},
@@ -162,7 +163,14 @@ def compact(out: Workspace, args: Arguments) -> None:
 
 def export(out: Workspace, args: Arguments) -> None:
     """Write the article table to an Elasticsearch index."""
-    search_index.write_to_index(out.articles.read(), args.nodes, args.index)
+    SearchIndex(args.nodes, args.index).write(out.articles.read())
+
+
+def index(out: Workspace, args: Arguments) -> None:
+    """Classify the published messages straight into an Elasticsearch index."""
+    published, target = _topic(out, args).stream(out.spark), SearchIndex(args.nodes, args.index)
+    checkpoint = out.checkpoint("serving/index")
+    wait_for(serving.index_articles(published, out.model_dir, target, checkpoint, _every(args)))
 
 
 # Each job with its required and its other options.
@@ -182,6 +190,7 @@ _JOBS: list[tuple[Callable[[Workspace, Arguments], None], str, str]] = [
     (purge, "", ""),
     (compact, "", ""),
     (export, "--nodes --index", ""),
+    (index, "--nodes --index", "--kafka --once"),
 ]
 
 
@@ -214,7 +223,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:30} {query.__doc__.splitlines()[0]}")
         return
     if args.command == "mapping":
-        print(json.dumps(search_index.index_mapping(), indent=2))
+        print(json.dumps(index_mapping(), indent=2))
         return
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -260,7 +269,9 @@ def _manifest(out: Workspace, args: Arguments) -> DataFrame:
         return Tables(out.spark, args.recorded).read("feed_manifest")
     if not args.manifest:
         raise SystemExit("Give --manifest or --recorded.")
-    return LiveWeb(out / "crawl").manifest(out.spark, args.manifest)
+    if args.manifest.startswith(("http://", "https://")):
+        return LiveWeb(out / "crawl").manifest(out.spark, args.manifest)
+    return out.spark.read.text(args.manifest).toDF("line")
 
 
 def _polls(out: Workspace, args: Arguments) -> DataFrame:

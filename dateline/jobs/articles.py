@@ -8,7 +8,7 @@ from dateline.models.scoring import Classifier
 from dateline.operators import messages
 from dateline.operators.articles import ARTICLE_KEY, is_failed_scrape, refusal_reason, with_text
 from dateline.operators.ranking import first_per_key
-from dateline.runtime import broadcast_if_small, cached, materialize
+from dateline.runtime import cached, materialize, not_among
 from dateline.sources.article_table import ArticleTable, as_table_rows
 from dateline.sources.quarantine import set_aside
 
@@ -46,10 +46,7 @@ def classify_unseen(
     with cached(as_table_rows(firsts)) as candidates:
         unseen = table.missing(candidates, ARTICLE_KEY)
         if history is not None:
-            # Only the few batches that the messages belong to are shuffled, not the whole history.
-            stamps = broadcast_if_small(candidates.select("publish_date").distinct())
-            known = history.select(*ARTICLE_KEY).join(stamps, "publish_date", "left_semi")
-            unseen = unseen.join(known.distinct(), list(ARTICLE_KEY), "left_anti")
+            unseen = not_among(unseen, history, ARTICLE_KEY)
         added = materialize(messages.locate(classifier.classify(unseen)).drop("text"))
     table.append(added)
     return added

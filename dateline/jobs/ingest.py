@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dateline.functions.stamps import stamp_of_file, today
+from dateline.functions.stamps import today
 from dateline.operators import archives, events, feed, pages
 from dateline.runtime import broadcast_if_small, cached
 from dateline.sources.folders import publish_rows
@@ -63,24 +63,22 @@ def stage_archives(
 
 
 def stage_landed_files(lines: DataFrame, web: Web, staging: StagingFolder) -> None:
-    """Stage the successfully scraped events of each ``file_name`` that is not staged yet."""
+    """Stage the successfully scraped events of each ``file_name`` that is not staged yet.
+
+    A file whose rows name a ``problem``, if there is such a column, is reported as unreadable.
+    """
     version = staging.next_version()
-    with (
-        cached(events.parse_lines(lines).withColumnRenamed("file_name", "batch_id")) as parsed,
-        cached(_open_requests(parsed.select("batch_id").distinct(), staging, LANDING)) as requests,
-    ):
-        if requests.isEmpty():
-            return
-        outcomes = requests.withColumns(
-            {
-                "origin": F.lit(LANDING),
-                "status": F.lit(STAGED),
-                "publish_date": stamp_of_file(F.col("batch_id")),
-            }
-        )
-        new_files = broadcast_if_small(requests.select("batch_id"))
-        articles = pages.only_scraped(_scrape(parsed.join(new_files, "batch_id", "left_semi"), web))
-        _log_report(staging.publish(articles, outcomes, version))
+    problem = F.max("problem") if "problem" in lines.columns else F.lit(None).cast("string")
+    with cached(events.parse_lines(lines).withColumnRenamed("file_name", "batch_id")) as parsed:
+        files = parsed.groupBy("batch_id", "publish_date").agg(problem.alias("problem"))
+        with cached(_open_requests(files, staging, LANDING)) as requests:
+            if requests.isEmpty():
+                return
+            status = F.when(F.col("problem").isNull(), STAGED).otherwise(archives.UNREADABLE)
+            outcomes = requests.withColumns({"origin": F.lit(LANDING), "status": status})
+            new_files = broadcast_if_small(requests.select("batch_id"))
+            enriched = _scrape(parsed.join(new_files, "batch_id", "left_semi"), web)
+            _log_report(staging.publish(pages.only_scraped(enriched), outcomes, version))
 
 
 def store_pages(cleaned_events: DataFrame, web: Web, path: str) -> DataFrame:
@@ -89,14 +87,14 @@ def store_pages(cleaned_events: DataFrame, web: Web, path: str) -> DataFrame:
         return publish_rows(pages.newest_responses(urls, web.fetches(urls)), path)
 
 
-def _open_requests(batch_ids: DataFrame, staging: StagingFolder, origin: str) -> DataFrame:
+def _open_requests(batches: DataFrame, staging: StagingFolder, origin: str) -> DataFrame:
     """The batches that ``origin`` has not settled yet, and whether another has staged them."""
     settled = staging.reports().where(F.col("status").isin(STAGED, ALREADY_STAGED))
     by_batch = settled.groupBy("batch_id").agg(F.bool_or(F.col("origin") == origin).alias("own"))
     return (
-        batch_ids.join(by_batch, "batch_id", "left")
+        batches.join(by_batch, "batch_id", "left")
         .where(~F.col("own").eqNullSafe(True))
-        .select("batch_id", F.col("own").isNotNull().alias("is_staged"))
+        .withColumn("is_staged", F.col("own").isNotNull())
     )
 
 

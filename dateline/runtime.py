@@ -3,7 +3,7 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark import cloudpickle
@@ -75,17 +75,23 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if (size or 0) <= MAX_BROADCAST_BYTES else frame.hint("merge")
 
 
-def narrow_down(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def narrow_down(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
     """All rows whose ``key`` occurs in ``wanted`` and few others, without shuffling ``rows``.
 
     This is a Bloom filter with one hash function. What is broadcast is a set of at most
     ``_FILTER_SLOTS`` integers however many keys are wanted; more keys only let more rows through.
     """
-    slot = F.pmod(F.hash(key), F.lit(_FILTER_SLOTS))
+    slot = F.pmod(F.hash(*key), F.lit(_FILTER_SLOTS))
     slots = wanted.select(slot.alias("wanted_slot")).distinct()
     return rows.join(F.broadcast(slots), slot == F.col("wanted_slot"), "left_semi")
 
 
+def not_among(rows: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is not in a far larger ``history``, of which little is shuffled."""
+    known = narrow_down(history.select(*key), rows, *key).distinct()
+    return rows.join(known, list(key), "left_anti")
+
+
 def expand_evenly(
     files: DataFrame, content: str, expand: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

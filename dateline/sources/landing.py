@@ -1,26 +1,38 @@
-"""A landing folder into which export files are dropped, zipped or not."""
+"""Export files in a folder, zipped or not."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dateline.operators.archives import numbered_lines, unpack
+from dateline.operators.archives import unpack
+from dateline.runtime import expand_evenly
 from dateline.sources.folders import Folder, file_stream
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Rows like ``export_lines``. An unreadable archive gives one row with its ``problem``."""
+    return _lines_of(spark.read.load(path, "binaryFile"))
+
+
 def follow_landing_folder(
     spark: SparkSession, path: str, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A stream like ``export_lines``. All lines of a file arrive in the same micro-batch."""
+    """The same rows as a stream. All lines of a file arrive in the same micro-batch."""
     Folder(spark, path).create()
-    files = file_stream(spark, files_per_trigger).load(path, "binaryFile", _FILE_SCHEMA)
+    return _lines_of(file_stream(spark, files_per_trigger).load(path, "binaryFile", _FILE_SCHEMA))
+
 
-    is_zipped = F.lower("path").endswith(".zip")
-    archives = files.where(is_zipped).selectExpr("path AS archive_url", "content AS zip_bytes")
+def _lines_of(files: DataFrame) -> DataFrame:
+    named = files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
+    is_zipped = F.lower("file_name").endswith(".zip")
+
+    unpacked = unpack(named.where(is_zipped).toDF("archive_url", "zip_bytes")).select(
+        F.coalesce("file_name", "archive_url").alias("file_name"), "row_idx", "line", "problem"
+    )
     text = F.make_valid_utf8(F.col("content").cast("string"))
-    plain = files.where(~is_zipped).select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.posexplode(F.array_remove(F.split(text, r"\r?\n"), "")).alias("row_idx", "line"),
+    lines = F.posexplode(F.array_remove(F.split(text, r"\r?\n"), "")).alias("row_idx", "line")
+    plain = expand_evenly(
+        named.where(~is_zipped), "content", lambda some: some.select("file_name", lines)
     )
-    return numbered_lines(unpack(archives)).select(*plain.columns).union(plain)
+    return unpacked.unionByName(plain, allowMissingColumns=True)

@@ -1,10 +1,13 @@
 """Export of classified articles to Elasticsearch, for dashboards that live there."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dateline.operators.articles import ARTICLE_COLUMNS, ARTICLE_KEY, refusal_reason
 
+_FORMAT = "es"
 _FIELD_TYPES = {
     "title": {"type": "text"},
     "description": {"type": "text"},
@@ -25,11 +28,18 @@ def documents(articles: DataFrame) -> DataFrame:
     return articles.where(refusal_reason().isNull()).select(document_id, *ARTICLE_COLUMNS)
 
 
-def write_to_index(articles: DataFrame, nodes: str, index: str) -> None:
-    """Index articles by key, so a rerun adds nothing. Needs the ``elasticsearch-spark`` package."""
-    options = {
-        "es.nodes": nodes,
-        "es.mapping.id": "document_id",
-        "es.mapping.exclude": "document_id",
-    }
-    documents(articles).write.format("es").options(**options).mode("append").save(index)
+@dataclass(frozen=True)
+class SearchIndex:
+    """An index created with ``index_mapping``. Needs the ``elasticsearch-spark`` package."""
+
+    nodes: str
+    name: str
+
+    def write(self, articles: DataFrame) -> None:
+        """Index articles under their key, so that a replay adds nothing."""
+        options = {
+            "es.nodes": self.nodes,
+            "es.mapping.id": "document_id",
+            "es.mapping.exclude": "document_id",
+        }
+        documents(articles).write.save(self.name, _FORMAT, "append", **options)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dateline.runtime import cached
+from dateline.runtime import cached, narrow_down, not_among
 from dateline.sources.folders import (
     VERSION,
     Folder,
@@ -83,9 +83,8 @@ class VersionedTable:
         self._commit(note, rows, replacing=note.folders)
 
     def missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The rows whose key is not in the table. ``rows`` is scanned twice."""
-        stored = self._scan(self._folders_on_days_of(rows, self._note()))
-        return rows.join(stored.select(*key).distinct(), list(key), "left_anti")
+        """The rows whose key is not in the table. ``rows`` should be cached."""
+        return not_among(rows, self._scan(self._folders_on_days_of(rows, self._note())), key)
 
     def upsert(
         self,
@@ -103,7 +102,7 @@ class VersionedTable:
             self._commit(note, rows)
             return
         with cached(rows):
-            stored = self._scan(self._folders_on_days_of(rows, note))
+            stored = narrow_down(self._scan(self._folders_on_days_of(rows, note)), rows, *key)
             with cached(choose(rows, stored.drop("folder")) if choose else rows) as winners:
                 outdated = stored.join(winners, list(key), "left_semi").select("folder")
                 stale = [row.folder for row in outdated.distinct().collect()]

@@ -11,6 +11,7 @@ from dateline.models.store import require_model
 from dateline.operators import messages
 from dateline.operators.articles import ARTICLE_COLUMNS
 from dateline.sources.article_table import ArticleTable, as_table_rows
+from dateline.sources.search_index import SearchIndex
 from dateline.sources.topics import Topic
 from dateline.sources.versioned_table import MicroBatch
 from dateline.streaming.runner import start, start_batches, wait_for
@@ -77,6 +78,22 @@ def merge_articles(
     return start_batches(raw_messages, merge, checkpoint_dir, every)
 
 
+def index_articles(
+    raw_messages: DataFrame,
+    model_dir: str,
+    index: SearchIndex,
+    checkpoint_dir: str,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Write every accepted message straight to a search index instead of the article table."""
+    classifier = Classifier.load(raw_messages.sparkSession, model_dir)
+
+    def write(arrived: DataFrame, _: MicroBatch) -> None:
+        index.write(classified_articles(arrived, classifier))
+
+    return start_batches(raw_messages, write, checkpoint_dir, every)
+
+
 def serve(
     lines: DataFrame,
     topic: Topic,

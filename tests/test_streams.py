@@ -14,9 +14,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from dateline.models.scoring import Classifier
 from dateline.models.store import ModelNotFoundError
 from dateline.operators import messages as message_operators
+from dateline.operators.articles import refusal_reason
 from dateline.plans import articles, ingest, messages
 from dateline.plans.inputs import serving_model
-from dateline.sources.landing import follow_landing_folder
+from dateline.sources import search_index
+from dateline.sources.landing import follow_landing_folder, read_landing_folder
 from dateline.sources.tables import Tables
 from dateline.sources.topics import KafkaTopic
 from dateline.sources.web import RecordedWeb
@@ -169,9 +171,22 @@ def test_files_are_staged_once_however_late_they_land(spark, awkward, tmp_path):
 
     (landing / "again.zip").write_bytes(zipped(("2.export.CSV", event_line(URLS[5]))))
     (landing / "old.zip").write_bytes(zipped(("1.export.CSV", event_line(URLS[4]))))
+    (landing / "cut.zip").write_bytes(b"PK")
     a_year_ago = time.time() - 365 * 86_400
     os.utime(landing / "old.zip", (a_year_ago, a_year_ago))
     assert work_off() == [("1.export.CSV", 0, "vote"), ("2.export.CSV", 1, "troops")]
+    assert out.staging.reports().where("status = 'unreadable'").first().batch_id == "cut.zip"
+    assert read_landing_folder(spark, str(landing)).dropna(subset="line").count() == 4
+
+
+def test_a_search_index_is_fed_only_what_its_mapping_accepts(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(search_index, "_FORMAT", "parquet")
+    tables, out = Tables(spark, awkward), Workspace(spark, tmp_path)
+    index = search_index.SearchIndex("unused.example", out / "index")
+    stream, model_dir = tables.stream("article_messages"), serving_model(tables, out)
+    wait_for(serving.index_articles(stream, model_dir, index, out.checkpoint("index")))
+    valid = articles.classify_message_stream(spark, awkward).where(refusal_reason().isNull())
+    assert_same_rows(spark.read.parquet(index.name).drop("document_id"), valid.drop("msg_offset"))
 
 
 def test_kafka_records_carry_the_message_under_its_article_s_key(spark):
