@@ -1,15 +1,20 @@
 """What the training texts say about terms: their weights, and which ones they lack."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dateline.functions.text import terms
 from dateline.models.features import NUM_BUCKETS, TextFeatures
 from dateline.models.naive_bayes import TopicModel, inverse_document_frequency
 from dateline.operators.articles import dated, with_text
-from dateline.operators.ranking import top_per_group
-from dateline.runtime import broadcast_if_small, materialize
+from dateline.operators.ranking import grand_total, top_per_group
+from dateline.runtime import broadcast_if_small, fits_broadcast, materialize
 
+# At most a million terms can each have a millionth of all uses. Short ones then fit a broadcast.
+MAX_COMMON_TERMS = 1_000_000
+_MAX_COMMON_LENGTH = 32
+
+_ARTICLE = ("publish_day", "article_id")
 _RANKING_DECIMALS = 6
 
 
@@ -40,21 +45,16 @@ def telling_terms(train: DataFrame, stop_words: tuple[str, ...], k: int) -> Data
 def unseen_term_rate(
     articles: DataFrame, train: DataFrame, stop_words: tuple[str, ...]
 ) -> DataFrame:
-    """Per day: how many term occurrences, and how many whole articles, training never saw.
-
-    The vocabulary is stored first. It is broadcast if it is small; otherwise it meets the terms in
-    a plain shuffle join, in which adaptive execution splits the hot ones.
-    """
+    """Per day: how many term occurrences, and how many whole articles, training never saw."""
     text_terms = terms("text", stop_words)
-    vocabulary = materialize(train.select(F.explode(text_terms).alias("known")).distinct())
-    uses = with_text(dated(articles)).select(
-        "publish_day", "article_id", F.explode_outer(text_terms).alias("term")
-    )
-    per_article = (
-        uses.join(broadcast_if_small(vocabulary), F.col("term") == F.col("known"), "left")
-        .groupBy("publish_day", "article_id")
-        .agg(F.count("term").alias("n_terms"), F.count("known").alias("n_known"))
-    )
+    trained = train.select(F.explode(text_terms).alias("known"))
+    vocabulary = materialize(trained.groupBy("known").agg(F.count("*").alias("n_uses")))
+    uses = with_text(dated(articles)).select(*_ARTICLE, F.explode_outer(text_terms).alias("term"))
+    if fits_broadcast(vocabulary):
+        per_article = _count_known(uses, vocabulary)
+    else:
+        per_article = _count_known_in_two_steps(uses, vocabulary)
+
     n_unseen = F.sum(F.col("n_terms") - F.col("n_known"))
     return per_article.groupBy("publish_day").agg(
         F.count("*").alias("n_articles"),
@@ -63,3 +63,30 @@ def unseen_term_rate(
         F.try_divide(n_unseen, F.sum("n_terms")).alias("unseen_share"),
         F.count_if(F.col("n_known") == 0).alias("n_without_known"),
     )
+
+
+def _count_known(uses: DataFrame, small_vocabulary: DataFrame, *also_by: Column) -> DataFrame:
+    return (
+        uses.join(F.broadcast(small_vocabulary), F.col("term") == F.col("known"), "left")
+        .groupBy(*_ARTICLE, *also_by)
+        .agg(F.count("term").alias("n_terms"), F.count("known").alias("n_known"))
+    )
+
+
+def _count_known_in_two_steps(uses: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Settle the common terms, and with them most occurrences, by broadcast; shuffle the rest.
+
+    If an unseen term is hot, adaptive execution splits it in the second join.
+    """
+    is_common = F.col("n_uses") >= grand_total(vocabulary, "n_uses") / MAX_COMMON_TERMS
+    common = vocabulary.where(is_common & (F.length("known") <= _MAX_COMMON_LENGTH))
+    # An article's settled terms share a key that is no word and that no other article has.
+    settled = F.concat(F.lit("#"), "article_id")
+    open_term = F.coalesce(F.when(F.col("known").isNull(), F.col("term")), settled)
+    n_known = F.when(F.col("known").isNotNull(), F.col("n_terms")).otherwise(F.col("n_known"))
+    return (
+        _count_known(uses, common, open_term.alias("open_term"))
+        .join(vocabulary.hint("merge"), F.col("open_term") == F.col("known"), "left")
+        .groupBy(*_ARTICLE)
+        .agg(F.sum("n_terms").alias("n_terms"), F.sum(n_known).alias("n_known"))
+    )

@@ -65,14 +65,16 @@ def session_setting(spark: SparkSession, key: str, value: str | int) -> Iterator
         spark.conf.set(key, before)
 
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Mark a join side for a broadcast if its measured size allows, else for a shuffle join.
-
-    Measuring scans ``frame``, so it should be stored or cached.
-    """
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Measure whether ``frame`` may be broadcast. It should be stored or cached."""
     row_text = F.concat_ws("", *(F.col(name).cast("string") for name in frame.columns))
     size = frame.agg(F.sum(F.octet_length(row_text) + _HASH_TABLE_BYTES_PER_ROW)).first()[0]
-    return F.broadcast(frame) if (size or 0) <= MAX_BROADCAST_BYTES else frame.hint("merge")
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Mark a join side for a broadcast if its measured size allows, else for a shuffle join."""
+    return F.broadcast(frame) if fits_broadcast(frame) else frame.hint("merge")
 
 
 def narrow_down(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:

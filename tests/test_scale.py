@@ -37,12 +37,14 @@ def shuffled_columns(frame) -> set[str]:
 
 @pytest.fixture
 def tiny_skew_limits(settings):
+    """Scale adaptive execution's sizes down, so that it treats the test's rows as large data."""
     settings(
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         }
     )
 
@@ -126,18 +128,19 @@ def test_the_lines_of_a_huge_archive_or_file_are_shared_among_tasks(spark, tiny_
         assert per_task.total() == 40_000 and max(per_task.values()) < 20_000
 
 
-def test_a_hot_term_is_split_among_tasks(spark, monkeypatch, tiny_skew_limits):
+def test_a_hot_unseen_term_is_split_among_tasks(spark, monkeypatch, tiny_skew_limits):
     monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(vocabulary, "MAX_COMMON_TERMS", 10)
     stored = spark.range(0, 30_000, numPartitions=8).selectExpr(
-        "id AS article_id",
+        "xxhash64(id) AS article_id",
         "'20240101000000' AS publish_date",
-        "'hot' AS title",
+        "'common hot' AS title",
         "concat('w', id) AS description",
     )
-    train = stored.where("article_id < 1000").selectExpr("title || ' ' || description AS text")
+    train = spark.range(1000).selectExpr("concat('common w', id) AS text")
     rate = vocabulary.unseen_term_rate(stored, train, ())
     assert "skew=true" in final_plan(rate)
-    assert rate.first().n_unseen == 29_000
+    assert rate.first().n_unseen == 30_000 + 29_000
 
 
 def test_a_hot_text_is_split_among_tasks_when_scoring_by_join(spark, tiny_skew_limits):
