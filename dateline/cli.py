@@ -148,12 +148,12 @@ def run(out: Workspace, args: Arguments) -> None:
 
 def reclassify(out: Workspace, args: Arguments) -> None:
     """Score all stored articles with the current model."""
-    articles.reclassify(out.articles.read(), out.model_dir, out.articles)
+    articles.reclassify(out.articles, out.model_dir)
 
 
 def purge(out: Workspace, args: Arguments) -> None:
     """Take failed scrapes out of the article table."""
-    articles.purge_blanks(out.articles.read(), out.articles)
+    articles.purge_blanks(out.articles)
 
 
 def compact(out: Workspace, args: Arguments) -> None:

@@ -7,8 +7,9 @@ from dateline.functions.text import is_blank
 from dateline.models.scoring import Classifier
 from dateline.operators import messages
 from dateline.operators.articles import ARTICLE_KEY, is_failed_scrape, refusal_reason, with_text
+from dateline.operators.joins import not_among
 from dateline.operators.ranking import first_per_key
-from dateline.runtime import cached, materialize, not_among
+from dateline.runtime import cached, materialize
 from dateline.sources.article_table import ArticleTable, as_table_rows
 from dateline.sources.quarantine import set_aside
 
@@ -48,20 +49,32 @@ def classify_unseen(
         if history is not None:
             unseen = not_among(unseen, history, ARTICLE_KEY)
         added = materialize(messages.locate(classifier.classify(unseen)).drop("text"))
-    table.append(added)
+    table.upsert(added, ARTICLE_KEY)
     return added
 
 
-def reclassify(articles: DataFrame, model_dir: str, table: ArticleTable) -> None:
-    """Publish ``articles`` as a new table version, scored anew and with their ``old_category``."""
+def reclassify(table: ArticleTable, model_dir: str, articles: DataFrame | None = None) -> None:
+    """Publish a version of the table with new topics, keeping each row's ``old_category``.
+
+    The rows are the table's own, unless other ``articles`` are given to take their place.
+    """
     classifier = Classifier.load(table.spark, model_dir)
-    texts = with_text(articles).withColumn("old_category", F.col("category"))
-    table.replace_all(as_table_rows(classifier.classify(texts)))
 
+    def rescore(current: DataFrame) -> DataFrame:
+        rows = current if articles is None else as_table_rows(articles)
+        return classifier.classify(with_text(rows).withColumn("old_category", F.col("category")))
+
+    table.rewrite(rescore)
 
-def purge_blanks(articles: DataFrame, table: ArticleTable) -> None:
-    """Publish ``articles`` as a new table version without the failed scrapes.
+
+def purge_blanks(table: ArticleTable, articles: DataFrame | None = None) -> None:
+    """Publish a version of the table's own rows, or of other ``articles``, without failed scrapes.
 
     The model gives every blank text its largest class, which distorts all counts by topic.
     """
-    table.replace_all(as_table_rows(articles.where(~is_failed_scrape())))
+
+    def without_blanks(current: DataFrame) -> DataFrame:
+        rows = current if articles is None else as_table_rows(articles)
+        return rows.where(~is_failed_scrape())
+
+    table.rewrite(without_blanks)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from dateline.functions.stamps import today
 from dateline.operators import archives, events, feed, pages
-from dateline.runtime import broadcast_if_small, cached
+from dateline.operators.joins import broadcast_if_small
+from dateline.runtime import cached
 from dateline.sources.folders import publish_rows
 from dateline.sources.staging import ALREADY_STAGED, STAGED, StagingFolder
 from dateline.sources.web import Web

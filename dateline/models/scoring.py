@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from dateline.models.naive_bayes import TopicModel
-from dateline.runtime import MAX_BROADCAST_BYTES, materialize, ship_with_tasks
+from dateline.operators.joins import MAX_BROADCAST_BYTES
+from dateline.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 

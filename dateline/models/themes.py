@@ -18,14 +18,9 @@ from dateline.functions.text import terms
 from dateline.models.features import TextFeatures
 from dateline.models.naive_bayes import MAX_CLASSES
 from dateline.operators.articles import with_text
+from dateline.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small
 from dateline.operators.ranking import count_articles, top_per_group
-from dateline.runtime import (
-    MAX_BROADCAST_BYTES,
-    broadcast_if_small,
-    collect_at_most,
-    materialize,
-    ship_with_tasks,
-)
+from dateline.runtime import collect_at_most, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 

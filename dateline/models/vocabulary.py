@@ -7,8 +7,9 @@ from dateline.functions.text import terms
 from dateline.models.features import NUM_BUCKETS, TextFeatures
 from dateline.models.naive_bayes import TopicModel, inverse_document_frequency
 from dateline.operators.articles import dated, with_text
+from dateline.operators.joins import broadcast_if_small, fits_broadcast
 from dateline.operators.ranking import grand_total, top_per_group
-from dateline.runtime import broadcast_if_small, fits_broadcast, materialize
+from dateline.runtime import materialize
 
 # At most a million terms can each have a millionth of all uses. Short ones then fit a broadcast.
 MAX_COMMON_TERMS = 1_000_000

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from dateline.functions.stamps import stamp_of_file
-from dateline.runtime import expand_evenly, ship_with_tasks
+from dateline.operators.files import expand_evenly
+from dateline.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 

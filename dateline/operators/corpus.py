@@ -16,7 +16,7 @@ from dateline.functions.records import (
 )
 from dateline.functions.reuse import once
 from dateline.functions.text import join_text, letters_and_digits, null_if_empty, strip_special
-from dateline.runtime import expand_evenly
+from dateline.operators.files import expand_evenly
 
 LABELLED_SCHEMA = string_schema("category", "headline", "short_description")
 WAR_SCHEMA = string_schema("headlines", "summary")

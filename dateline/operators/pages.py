@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from dateline.functions.markup import page_description, page_title
 from dateline.functions.places import url_host
 from dateline.functions.text import PLACEHOLDER, collapse_white_space, join_text, strip_special
+from dateline.operators.joins import broadcast_if_small
 from dateline.operators.ranking import last_per_key
-from dateline.runtime import broadcast_if_small, materialize
+from dateline.runtime import materialize
 
 OK = "ok"
 FAILED = "failed"

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from dateline.functions.stamps import as_utc, format_stamp
 from dateline.operators.articles import dated
 from dateline.operators.coverage import leading_category
+from dateline.operators.joins import broadcast_if_small
 from dateline.operators.ranking import count_articles
 from dateline.operators.timeline import distinct_times, step_into_day, steps_within_day
-from dateline.runtime import broadcast_if_small, materialize
+from dateline.runtime import materialize
 
 _WEEK_DAYS = 7
 

@@ -104,7 +104,7 @@ def reclassify_stored_articles(
     """Score the whole history with the current model, and show which articles change topic."""
     tables, out = Tables(spark, data_dir), Workspace(spark, output_dir)
     stored = tables.read("indexed_articles", spread=True)
-    articles.reclassify(stored, serving_model(tables, out), out.articles)
+    articles.reclassify(out.articles, serving_model(tables, out), stored)
     changed = (F.col("category") != F.col("old_category")).alias("changed")
     return out.articles.read().select("article_id", "old_category", "category", changed)
 
@@ -115,7 +115,7 @@ def purge_blank_articles(
     """Write the articles without failed scrapes, and show how those distorted each country."""
     table = Workspace(spark, output_dir).articles
     stored = Tables(spark, data_dir).read("indexed_articles")
-    articles.purge_blanks(stored, table)
+    articles.purge_blanks(table, stored)
     return coverage.purge_effect(before=stored, after=table.read())
 
 

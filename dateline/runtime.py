@@ -1,20 +1,15 @@
-"""Helpers for running on a cluster: the shared folder, reuse of results and checked broadcasts."""
+"""Helpers for running on a cluster: the shared folder, reuse of results and code for tasks."""
 
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-MAX_BROADCAST_BYTES = 128 << 20
-LARGE_FILE_BYTES = 1 << 20
-_HASH_TABLE_BYTES_PER_ROW = 48
-_FILTER_SLOTS = 1 << 22
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -65,47 +60,6 @@ def session_setting(spark: SparkSession, key: str, value: str | int) -> Iterator
         spark.conf.set(key, before)
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure whether ``frame`` may be broadcast. It should be stored or cached."""
-    row_text = F.concat_ws("", *(F.col(name).cast("string") for name in frame.columns))
-    size = frame.agg(F.sum(F.octet_length(row_text) + _HASH_TABLE_BYTES_PER_ROW)).first()[0]
-    return (size or 0) <= MAX_BROADCAST_BYTES
-
-
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Mark a join side for a broadcast if its measured size allows, else for a shuffle join."""
-    return F.broadcast(frame) if fits_broadcast(frame) else frame.hint("merge")
-
-
-def narrow_down(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
-    """All rows whose ``key`` occurs in ``wanted`` and few others, without shuffling ``rows``.
-
-    This is a Bloom filter with one hash function. What is broadcast is a set of at most
-    ``_FILTER_SLOTS`` integers however many keys are wanted; more keys only let more rows through.
-    """
-    slot = F.pmod(F.hash(*key), F.lit(_FILTER_SLOTS))
-    slots = wanted.select(slot.alias("wanted_slot")).distinct()
-    return rows.join(F.broadcast(slots), slot == F.col("wanted_slot"), "left_semi")
-
-
-def not_among(rows: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is not in a far larger ``history``, of which little is shuffled."""
-    known = narrow_down(history.select(*key), rows, *key).distinct()
-    return rows.join(known, list(key), "left_anti")
-
-
-def expand_evenly(
-    files: DataFrame, content: str, expand: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """``expand`` files into their pieces, dealing the pieces of large files out among many tasks.
-
-    One task has to take a file apart, but it need not do the costly parsing that follows. The
-    pieces of ordinary files are not shuffled; scanning ``files`` twice is far cheaper than that.
-    """
-    is_large = (F.octet_length(content) > LARGE_FILE_BYTES).eqNullSafe(True)
-    return expand(files.where(~is_large)).union(expand(files.where(is_large)).hint("rebalance"))
-
-
 def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a list that is short by nature, failing rather than cutting it if it is not."""
     rows = frame.limit(limit + 1).collect()

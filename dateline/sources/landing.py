@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dateline.operators.archives import unpack
-from dateline.runtime import expand_evenly
+from dateline.operators.files import expand_evenly
 from dateline.sources.folders import Folder, file_stream
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dateline.runtime import cached, narrow_down, not_among
+from dateline.operators.joins import narrow_down, not_among
+from dateline.runtime import cached
 from dateline.sources.folders import (
     VERSION,
     Folder,
@@ -77,10 +78,10 @@ class VersionedTable:
         if not note.has_applied(batch):
             self._commit(note, rows, batch=batch)
 
-    def replace_all(self, rows: DataFrame) -> None:
-        """Publish a version that holds just ``rows``, which may be derived from this table."""
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Publish ``change`` of all current rows. It fails if another job adds rows meanwhile."""
         note = self._note()
-        self._commit(note, rows, replacing=note.folders)
+        self._commit(note, change(self._scan(note.folders)), replacing=note.folders)
 
     def missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose key is not in the table. ``rows`` should be cached."""
@@ -94,8 +95,8 @@ class VersionedTable:
     ) -> None:
         """Store rows with distinct keys, in place of any stored rows with these keys.
 
-        ``choose(rows, stored)`` may pick or amend the rows first. Only subfolders in which a row
-        is replaced are written again, so new keys cost no more than an append.
+        If anything is stored, ``choose(rows, stored)`` may first pick or amend the rows. Only
+        subfolders in which a row is replaced are written again, so new keys are just appended.
         """
         note = self._note()
         if not note.folders:

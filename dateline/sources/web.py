@@ -7,7 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dateline.runtime import broadcast_if_small, narrow_down
+from dateline.operators.joins import broadcast_if_small, narrow_down
 from dateline.sources.http import REQUEST_SECONDS, Fetcher, http_get, request_all
 from dateline.sources.tables import Tables
 

@@ -13,7 +13,7 @@ from dateline.models import vocabulary
 from dateline.models.features import TextFeatures
 from dateline.models.naive_bayes import TopicModel
 from dateline.models.scoring import Classifier
-from dateline.operators import archives, corpus, maps, similarity
+from dateline.operators import archives, corpus, joins, maps, similarity
 from dateline.plans import articles, dashboards, events, ingest, messages, models
 from dateline.sources import tables
 from dateline.sources.article_table import ArticleTable
@@ -105,7 +105,7 @@ def test_groups_are_cut_to_their_top_before_the_shuffle(spark, sample, query):
 )
 def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, awkward, monkeypatch, query):
     expected = rows_of(query(spark, awkward))
-    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     assert_same_rows(query(spark, awkward), expected)
 
 
@@ -129,7 +129,7 @@ def test_the_lines_of_a_huge_archive_or_file_are_shared_among_tasks(spark, tiny_
 
 
 def test_a_hot_unseen_term_is_split_among_tasks(spark, monkeypatch, tiny_skew_limits):
-    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(vocabulary, "MAX_COMMON_TERMS", 10)
     stored = spark.range(0, 30_000, numPartitions=8).selectExpr(
         "xxhash64(id) AS article_id",

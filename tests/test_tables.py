@@ -66,12 +66,23 @@ def test_a_failed_change_leaves_the_table_as_it_was(table):
     table.append(frame(table, ("a", 1, MONDAY)))
     rows = frame(table, ("a", 2, MONDAY), ("b", 0, TUESDAY))
     with pytest.raises(PySparkException):
-        table.replace_all(rows.withColumn("value", F.expr("2 div value")))
+        table.rewrite(lambda _: rows.withColumn("value", F.expr("2 div value")))
     assert content(table) == [("a", 1)]
-    table.replace_all(table.read().withColumn("value", F.lit(5)))
+    table.rewrite(lambda current: current.withColumn("value", F.lit(5)))
     assert content(table) == [("a", 5)]
 
 
+def test_a_rewrite_never_loses_rows_that_arrive_meanwhile(table):
+    def slow_change(current):
+        table.append(frame(table, ("late", 1, MONDAY)))
+        return current
+
+    table.append(frame(table, ("a", 1, MONDAY)))
+    with pytest.raises(ConcurrentWriteError):
+        table.rewrite(slow_change)
+    assert content(table) == [("a", 1), ("late", 1)]
+
+
 def test_compaction_leaves_one_folder_per_day_and_remembers_batches(table):
     for n in range(3):
         table.append(frame(table, ("a", n, MONDAY), ("b", n, None)), MicroBatch("x", n))
@@ -126,7 +137,7 @@ def test_a_purge_changes_no_other_row_and_a_second_removes_nothing(spark, awkwar
     kept = [row for row in stored if (row["title"] + row["description"]).strip(" ")]
     plans.purge_blank_articles(spark, awkward, output_dir=tmp_path)
     table = ArticleTable(spark, tmp_path / "articles")
-    jobs.purge_blanks(table.read(), table)
+    jobs.purge_blanks(table)
     assert_same_rows(table.read().select(*stored[0]), kept)
 
 
