@@ -1,4 +1,4 @@
-"""Joins that leave their large side in place. Whatever they broadcast is measured or bounded."""
+"""Joins for large and skewed inputs. Whatever they broadcast is measured or bounded."""
 
 from collections.abc import Sequence
 
@@ -22,6 +22,16 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame) else frame.hint("merge")
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left-join a table with one row per ``key``, splitting any hot key of ``rows`` among tasks.
+
+    Adaptive execution does that only if both sides come straight from a shuffle, but a table that
+    was just grouped by the key would get none. Joining on the key's hash as well gives it one.
+    """
+    rows, table = (side.withColumn("key_hash", F.hash(key)) for side in (rows, table))
+    return rows.join(table, ["key_hash", key], "left").drop("key_hash")
+
+
 def narrow_down(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
     """All rows whose ``key`` occurs in ``wanted`` and few others, without shuffling ``rows``.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dateline.functions.markup import page_description, page_title
 from dateline.functions.places import url_host
 from dateline.functions.text import PLACEHOLDER, collapse_white_space, join_text, strip_special
-from dateline.operators.joins import broadcast_if_small
+from dateline.operators.joins import broadcast_if_small, look_up
 from dateline.operators.ranking import last_per_key
 from dateline.runtime import materialize
 
@@ -60,13 +60,9 @@ def page_texts(fetches: DataFrame, error_titles: Sequence[str] = ERROR_TITLES) -
 
 
 def enrich(events: DataFrame, texts: DataFrame) -> DataFrame:
-    """Put ``page_texts`` on cleaned events. Those without a page keep placeholders.
-
-    Cleaning leaves a URL at most once per batch, so even one that filled the raw feed brings no
-    more rows to this join than there are batches.
-    """
+    """Put ``page_texts`` on cleaned events. Those without a page keep placeholders."""
     defaults = {"outcome": NOT_FETCHED, **dict.fromkeys(TEXT_COLUMNS, PLACEHOLDER)}
-    joined = events.join(texts, "source_url", "left").fillna(defaults)
+    joined = look_up(events, texts, "source_url").fillna(defaults)
     return joined.select(*events.columns, "outcome", *TEXT_COLUMNS)
 
 

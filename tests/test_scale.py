@@ -13,13 +13,14 @@ from dateline.models import vocabulary
 from dateline.models.features import TextFeatures
 from dateline.models.naive_bayes import TopicModel
 from dateline.models.scoring import Classifier
-from dateline.operators import archives, corpus, joins, maps, similarity
+from dateline.operators import archives, corpus, joins, maps, pages, similarity
 from dateline.plans import articles, dashboards, events, ingest, messages, models
 from dateline.sources import tables
 from dateline.sources.article_table import ArticleTable
 from dateline.sources.tables import Tables
+from dateline.sources.versioned_table import VersionedTable
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.tables import article, articles_frame, zipped
+from tests.support.tables import article, articles_frame, page, zipped
 
 
 def final_plan(frame) -> str:
@@ -128,6 +129,24 @@ def test_the_lines_of_a_huge_archive_or_file_are_shared_among_tasks(spark, tiny_
         assert per_task.total() == 40_000 and max(per_task.values()) < 20_000
 
 
+def test_a_url_that_returns_in_every_batch_is_split_among_tasks(spark, settings, tiny_skew_limits):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    cleaned = spark.range(0, 30_000, numPartitions=8).selectExpr(
+        "md5(string(id)) AS file_name", "if(id % 3 = 0, 'hot', string(id)) AS source_url"
+    )
+    fetches = cleaned.selectExpr("source_url", "1L AS fetch_id", "now() AS fetched_at")
+    texts = pages.page_texts(fetches.withColumn("html", F.lit(page("T", "D"))))
+    enriched = pages.enrich(cleaned, texts)
+    assert "skew=true" in final_plan(enriched)
+    assert enriched.where("text = 'T D'").count() == 30_000
+
+
+def test_a_busy_day_is_written_by_many_tasks(spark, tmp_path, tiny_skew_limits):
+    rows = spark.range(0, 30_000, numPartitions=8).selectExpr("id", "DATE '2024-01-01' AS day")
+    VersionedTable(spark, tmp_path, "id bigint, day date", "day").append(rows)
+    assert len(list(tmp_path.glob("version=*/day=2024-01-01/*.parquet"))) == 8
+
+
 def test_a_hot_unseen_term_is_split_among_tasks(spark, monkeypatch, tiny_skew_limits):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(vocabulary, "MAX_COMMON_TERMS", 10)
