@@ -28,8 +28,8 @@ class Folder:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._location.getFileSystem(settings)
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._location.getFileSystem(self._settings)
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -46,11 +46,22 @@ class Folder:
         """The names of the entries that match a glob pattern."""
         return [entry.getPath().getName() for entry in self._matching(pattern)]
 
-    def file_sizes(self) -> Iterator[int]:
-        """The size of each file at or below this path, listed only as far as it is consumed."""
+    def row_group_sizes(self, small_file_bytes: int) -> Iterator[int]:
+        """The bytes of each Parquet row group at or below this path, looked up only as needed.
+
+        A small file counts as one row group without being opened.
+        """
         listing = self._files.listFiles(self._location, True)
         while listing.hasNext():
-            yield listing.next().getLen()
+            file = listing.next()
+            if not file.getPath().getName().endswith(".parquet"):
+                continue
+            if file.getLen() < small_file_bytes:
+                yield file.getLen()
+                continue
+            reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+            for row_group in reader.readFooter(self._settings, file).getBlocks():
+                yield row_group.getCompressedSize()
 
     def read_json(self, name: str) -> dict:
         """Read a small settings file."""

@@ -1,6 +1,5 @@
 """The input tables: one Parquet file or folder each, named ``<table>.parquet``."""
 
-import math
 from itertools import islice
 
 from pyspark.ml.feature import StopWordsRemover
@@ -39,10 +38,10 @@ SCHEMAS = {
 
 MAX_STOP_WORDS = 100_000
 
-# Below the first size a shuffle costs more than it gains; the second is Spark's usual split.
+# A row group is read by one task. Tables with so few, and bytes enough to repay it, are spread.
+_FEW_ROW_GROUPS = 4
 _MIN_BYTES_TO_SPREAD = 4 << 20
-_BYTES_PER_SPLIT = 128 << 20
-_TASKS_PER_SPLIT = 16
+_TASKS_PER_ROW_GROUP = 16
 
 
 def english_stop_words() -> tuple[str, ...]:
@@ -73,8 +72,8 @@ class Tables:
     def read(self, name: str, spread: bool = False) -> DataFrame:
         """A table with its declared schema.
 
-        Ask for ``spread`` ahead of costly work per row: a table with too few files and bytes to
-        occupy all cores is then dealt out among them. A large table is never shuffled for this.
+        Ask for ``spread`` ahead of costly work per row: a table with too few row groups to occupy
+        the cores is then dealt out among them. A large table is never shuffled for this.
         """
         table = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
         return self._spread(table, name) if spread else table
@@ -95,8 +94,9 @@ class Tables:
         return collect_stop_words(self.read("stop_words"))
 
     def _spread(self, table: DataFrame, name: str) -> DataFrame:
+        row_groups = Folder(self.spark, self.path(name)).row_group_sizes(_MIN_BYTES_TO_SPREAD)
+        sizes = list(islice(row_groups, _FEW_ROW_GROUPS + 1))
+        if len(sizes) > _FEW_ROW_GROUPS or sum(sizes) < _MIN_BYTES_TO_SPREAD:
+            return table
         cores = self.spark.sparkContext.defaultParallelism
-        sizes = list(islice(Folder(self.spark, self.path(name)).file_sizes(), cores))
-        splits = sum(math.ceil(size / _BYTES_PER_SPLIT) for size in sizes)
-        is_worthwhile = sum(sizes) >= _MIN_BYTES_TO_SPREAD and cores >= 2 * splits
-        return table.repartition(min(cores, _TASKS_PER_SPLIT * splits)) if is_worthwhile else table
+        return table.repartition(min(cores, _TASKS_PER_ROW_GROUP * len(sizes)))

@@ -20,7 +20,7 @@ from dateline.sources.article_table import ArticleTable
 from dateline.sources.tables import Tables
 from dateline.sources.versioned_table import VersionedTable
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.tables import article, articles_frame, page, zipped
+from tests.support.tables import article, articles_frame, page, write_table, zipped
 
 
 def final_plan(frame) -> str:
@@ -117,6 +117,17 @@ def test_spreading_a_single_file_changes_no_result(spark, awkward, monkeypatch,
     assert_same_rows(query(spark, awkward), expected)
 
 
+@pytest.mark.parametrize(("n_files", "is_shuffled"), [(1, True), (5, False)])
+def test_only_a_table_with_few_row_groups_is_spread(
+    spark, tmp_path, monkeypatch, n_files, is_shuffled
+):
+    monkeypatch.setattr(tables, "_MIN_BYTES_TO_SPREAD", 1)
+    for _ in range(n_files):
+        write_table(tmp_path, "stop_words", [("the",)])
+    plan = final_plan(Tables(spark, tmp_path).read("stop_words", spread=True))
+    assert ("Exchange" in plan) == is_shuffled
+
+
 def test_the_lines_of_a_huge_archive_or_file_are_shared_among_tasks(spark, tiny_skew_limits):
     lines = "\n".join(random.Random(n).randbytes(100).hex() for n in range(40_000))
     archive = spark.createDataFrame([("u", zipped(("1.CSV", lines)))], ["archive_url", "zip_bytes"])
