@@ -26,21 +26,19 @@ _BARE_VALUE = f"[^{_SPACE}>]*+"
 _VALUE = f"""(?:"[^"]*+"?+|'[^']*+'?+|{_BARE_VALUE})"""
 _ATTRIBUTE = f"{_GAP}[^{_SPACE}/>][^{_SPACE}/>=]*+(?:{_EQUALS}{_VALUE})?+"
 _ATTRIBUTES = f"(?:{_ATTRIBUTE})*+{_GAP}"
-_TITLE_TEXT = f"(?:[^<]++|(?!</(?:title|head){_NAME_END})<)*+"
 
-# One piece of a page. Whatever looks like a tag inside a piece is not one.
-_PIECE = "|".join(
+# One piece of markup. Whatever looks like a tag inside a piece is not one.
+_MARKUP = "|".join(
     [
-        r"[^<]++",
         r"<!--.*?(?:-->|\z)",
-        r"<[!?][^>]*+",
-        rf"<script{_NAME_END}{_ATTRIBUTES}.*?(?:</script{_NAME_END}|\z)",
-        rf"<style{_NAME_END}{_ATTRIBUTES}.*?(?:</style{_NAME_END}|\z)",
-        rf"<title{_NAME_END}{_ATTRIBUTES}{_TITLE_TEXT}",
+        r"<[!?][^>]*+>?+",
+        rf"<script{_NAME_END}{_ATTRIBUTES}.*?(?=</script{_NAME_END}|\z)",
+        rf"<style{_NAME_END}{_ATTRIBUTES}.*?(?=</style{_NAME_END}|\z)",
         rf"</?+[a-z][^{_SPACE}/>]*+{_ATTRIBUTES}>?+",
-        r"<",
+        r"</[^>]*+>?+",
     ]
 )
+_PIECE = f"[^<]++|{_MARKUP}|<"
 
 
 def _up_to_first_in_head(element: str) -> str:
@@ -58,7 +56,8 @@ def _up_to_attribute(name: str) -> str:
 
 
 _TITLE_TAG = f"<title{_NAME_END}{_ATTRIBUTES}>"
-_TITLE = f"{_up_to_first_in_head(_TITLE_TAG)}{_TITLE_TAG}({_TITLE_TEXT})"
+_TITLE_CONTENT = f"(?:(?!</(?:title|head){_NAME_END})(?:{_PIECE}))*+"
+_TITLE = f"{_up_to_first_in_head(_TITLE_TAG)}{_TITLE_TAG}({_TITLE_CONTENT})"
 
 _IS_DESCRIPTION = f"""{_EQUALS}(?-i:"description"|'description'|description(?=[{_SPACE}>]))"""
 _DESCRIPTION_TAG = f"<meta{_NAME_END}{_up_to_attribute('name')}{_IS_DESCRIPTION}{_ATTRIBUTES}>"
@@ -70,7 +69,8 @@ _DESCRIPTION = (
 
 def page_title(page: Column) -> Column:
     """The text of the first title element in the head, or null without one."""
-    return decode_entities(_captured(page, _TITLE))
+    content = _captured(page, _TITLE)
+    return decode_entities(F.regexp_replace(content, f"(?is)(?=<)(?:{_MARKUP})", ""))
 
 
 def page_description(page: Column) -> Column:

@@ -29,7 +29,7 @@ def url_host(url: str) -> str:
     """The domain name in a URL that has no illegal character. IPv6 hosts are not covered."""
     label = "[A-Za-z0-9](?:[A-Za-z0-9-]*[A-Za-z0-9])?"
     host = rf"^(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?((?:{label}\.)*{label}\.?)(?::\d*)?(?:[/?#]|$)"
-    return rf"""(CASE WHEN NOT regexp_matches({url}, '[\s"<>\\^`{{|}}]')
+    return rf"""(CASE WHEN NOT regexp_matches({url}, '[\pZ\pC"<>\\^`{{|}}]')
         THEN nullif(regexp_extract({url}, '{host}', 1), '') END)"""
 
 

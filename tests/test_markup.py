@@ -38,6 +38,8 @@ CASES = {
     f"<head><!-- never closed <title>x</title>{META}": (None, None),
     f"<head><script>never closed <title>x</title>{META}": (None, None),
     f"<head><title>a < b</title><title>second</title>{META}": ("a < b", "D"),
+    f"<head><title>open{META}</head>": ("open", "D"),
+    "<head><title>A<!-- </title> --> <b class='>'>bold</b> one</title>": ("A bold one", None),
     "<head><title>open</head><body><svg><title>icon</title>": ("open", None),
     '<head><title>T</title><meta name="description" content="cut': ("T", None),
     "<head><title>&amp;amp; &#8211;&#x27;&nbsp;&apos;&copy &nope; &</title>": (
