@@ -10,8 +10,8 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_KEY = "__end_of_record__"
 
 # A quote protects commas and line breaks only where it opens a cell.
-_QUOTED = r'"(?:[^"]++|"")*+"?+'
-_CSV_CELL = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_CSV_CELL = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 
 
 def string_schema(*names: str) -> StructType:
@@ -39,7 +39,7 @@ def json_object(text: Column, schema: StructType) -> Column:
 
 
 def cell_value(cell: Column) -> Column:
-    """A cell without its enclosing quotes and with doubled quotes made single. Null if empty."""
+    """A staged cell without enclosing quotes, doubled ones made single. Null if empty."""
     inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
     return null_if_empty(F.when(cell.like('"%"'), inner).otherwise(cell))
 
@@ -52,4 +52,12 @@ def csv_records(text: Column) -> Column:
 
 def csv_cells(record: Column) -> Column:
     """The cells of one CSV record, still quoted."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CSV_CELL}),"), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CSV_CELL})"), 1)
+
+
+def csv_value(cell: Column) -> Column:
+    """One of ``csv_cells`` unquoted, or null if empty. The end of a cut file closes a quote."""
+    parts = rf'(?s)\A"({_INSIDE_QUOTES})"?+(.*)'
+    inside, after = (F.regexp_extract(cell, parts, group) for group in (1, 2))
+    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return null_if_empty(F.when(cell.startswith('"'), unquoted).otherwise(cell))

@@ -7,13 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dateline.functions.records import (
-    cell_value,
-    csv_cells,
-    csv_records,
-    json_object,
-    string_schema,
-)
+from dateline.functions.records import csv_cells, csv_records, csv_value, json_object, string_schema
 from dateline.functions.reuse import once
 from dateline.functions.text import join_text, letters_and_digits, null_if_empty, strip_special
 from dateline.operators.files import expand_evenly
@@ -105,7 +99,7 @@ def war_records(files: DataFrame) -> DataFrame:
     Deliveries order their columns as they like, whereas Spark's CSV source applies one order to
     all files. So each field is looked up in its own file's header, ignoring case.
     """
-    header = F.transform(csv_cells(F.get("records", 0)), lambda cell: F.lower(cell_value(cell)))
+    header = F.transform(csv_cells(F.get("records", 0)), lambda cell: F.lower(csv_value(cell)))
     places = {name: (F.array_position(header, name) - 1).cast("int") for name in WAR_SCHEMA.names}
 
     def records(some: DataFrame) -> DataFrame:
@@ -116,7 +110,7 @@ def war_records(files: DataFrame) -> DataFrame:
     return (
         expand_evenly(files.where(F.col("file_name").endswith(".csv")), "file_text", records)
         .withColumn("cells", csv_cells(F.col("record")))
-        .select("file_name", *(cell_value(F.get("cells", name)).alias(name) for name in places))
+        .select("file_name", *(csv_value(F.get("cells", name)).alias(name) for name in places))
     )
 
 

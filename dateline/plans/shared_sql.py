@@ -26,10 +26,12 @@ def coordinate(cell: str) -> str:
 
 
 def url_host(url: str) -> str:
-    """The domain name in a URL that has no illegal character. IPv6 hosts are not covered."""
+    """The domain name in a legal URL. IPv6 hosts are not covered."""
     label = "[A-Za-z0-9](?:[A-Za-z0-9-]*[A-Za-z0-9])?"
-    host = rf"^(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?((?:{label}\.)*{label}\.?)(?::\d*)?(?:[/?#]|$)"
-    return rf"""(CASE WHEN NOT regexp_matches({url}, '[\pZ\pC"<>\\^`{{|}}]')
+    scheme = "[A-Za-z][A-Za-z0-9+.-]*"
+    host = rf"^(?:{scheme}:)?//(?:[^/?#@]*@)?((?:{label}\.)*{label}\.?)(?::\d*)?(?:[/?#]|$)"
+    return rf"""(CASE WHEN NOT regexp_matches({url}, '[\pZ\pC"<>\\^`{{|}}]|#.*#')
+        AND NOT contains(regexp_replace({url}, '%[[:xdigit:]]{{2}}', '', 'g'), '%')
         THEN nullif(regexp_extract({url}, '{host}', 1), '') END)"""
 
 

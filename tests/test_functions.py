@@ -145,6 +145,13 @@ def test_csv_files_read_back_as_written(spark, line_end):
     assert_same_rows(war_records(spark.createDataFrame(files)), brute_force.war_records(files))
 
 
+def test_cut_csv_files_are_read_as_far_as_they_go(spark):
+    # A made-up delivery, cut on purpose at every position.
+    whole = '"Summary",Headlines\n"a, ""b""\nc","d"e\n,"f,g"\n'
+    files = [{"file_name": f"{n}.csv", "file_text": whole[:n]} for n in range(len(whole) + 1)]
+    assert_same_rows(war_records(spark.createDataFrame(files)), brute_force.war_records(files))
+
+
 def test_a_very_long_csv_cell_is_read_whole(spark):
     cell = 'a ""b"",\n' * 200_000
     files = spark.createDataFrame([{"file_name": "a.csv", "file_text": f'Summary\n"{cell}"'}])
