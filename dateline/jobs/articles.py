@@ -23,15 +23,15 @@ def load(articles: DataFrame, table: ArticleTable, quarantine_dir: str) -> None:
 
 
 def index_staged(staged: DataFrame, model_dir: str, table: ArticleTable) -> None:
-    """Classify the staged rows that have a title and a description, and store each once.
+    """Classify the staged rows that have a title and a description, and store them.
 
-    The archive is part of the key, as two archives may carry the same stamp.
+    They replace whatever is stored under their keys, so a rerun adds nothing.
     """
     classifier = Classifier.load(table.spark, model_dir)
     table.create()
     scraped = staged.where(~is_blank(F.col("title")) & ~is_blank(F.col("description")))
     classified = classifier.classify(scraped.withColumnRenamed("batch_id", "archive_url"))
-    table.upsert(as_table_rows(messages.locate(classified)), [*ARTICLE_KEY, "archive_url"])
+    table.upsert(as_table_rows(messages.locate(classified)), ARTICLE_KEY)
 
 
 def classify_unseen(

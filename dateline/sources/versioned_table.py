@@ -93,7 +93,7 @@ class VersionedTable:
         key: Sequence[str],
         choose: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
     ) -> None:
-        """Store rows with distinct keys, in place of any stored rows with these keys.
+        """Store rows in place of all stored rows that have one of their keys.
 
         If anything is stored, ``choose(rows, stored)`` may first pick or amend the rows. Only
         subfolders in which a row is replaced are written again, so new keys are just appended.

@@ -69,6 +69,15 @@ def test_one_command_runs_everything(spark, awkward, tmp_path, capsys):
     assert "|          IT|" in capsys.readouterr().out
 
 
+def test_batch_and_streaming_share_one_table_without_doubling_it(spark, awkward, tmp_path):
+    run = "run", tmp_path, "--recorded", awkward, "--period", "20230101000000"
+    dateline(*run, *corpus_options(awkward))
+    dateline("serve", tmp_path, "--once")
+    dateline(*run)
+    keys = Workspace(spark, tmp_path).articles.read().select("publish_date", "source_url")
+    assert keys.count() == keys.distinct().count() > 0
+
+
 def test_a_landing_folder_is_worked_off(spark, awkward, tmp_path):
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing/1.export.CSV").write_text(event_line(URLS[3]))

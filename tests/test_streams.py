@@ -171,6 +171,7 @@ def test_files_are_staged_once_however_late_they_land(spark, awkward, tmp_path):
 
     (landing / "again.zip").write_bytes(zipped(("2.export.CSV", event_line(URLS[5]))))
     (landing / "old.zip").write_bytes(zipped(("1.export.CSV", event_line(URLS[4]))))
+    # A broken archive, made up for the test.
     (landing / "cut.zip").write_bytes(b"PK")
     a_year_ago = time.time() - 365 * 86_400
     os.utime(landing / "old.zip", (a_year_ago, a_year_ago))

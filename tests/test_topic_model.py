@@ -165,6 +165,7 @@ def test_the_challenger_copes_with_a_single_class(spark):
 
 
 def test_training_from_json_lines_and_csv_reports_classes_and_accuracy(spark, tmp_path, caplog):
+    # Both corpora, and the cut line in the first, are made up for the test.
     records = [
         {"category": category, "headline": f"{text} {category}{n}", "short_description": None}
         for n in range(20)
