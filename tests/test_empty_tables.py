@@ -6,6 +6,7 @@ import pytest
 
 from dateline.plans.catalogue import all_queries
 from dateline.sources.tables import SCHEMAS
+from tests.support.ahead import running_ahead
 from tests.support.tables import write_table
 
 CORPUS_TABLES = ["labelled_news", "war_news"]
@@ -30,9 +31,15 @@ def only_corpora(awkward, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def rows(spark, only_corpora):
+    with running_ahead(spark, only_corpora, QUERIES) as rows_of_query:
+        yield rows_of_query
+
+
 @pytest.mark.parametrize("query", QUERIES)
-def test_no_input_gives_no_rows(spark, only_corpora, query):
-    result = query(spark, only_corpora)
+def test_no_input_gives_no_rows(rows, query):
     if query.__name__ == "articles_over_time":
-        result = result.where("n_articles != 0")
-    assert result.collect() == []
+        assert {row["n_articles"] for row in rows(query)} == {0}
+    else:
+        assert rows(query) == []

@@ -1,26 +1,32 @@
 """Every query that has SQL beside it returns what DuckDB returns for that SQL."""
 
 import importlib
-import pkgutil
+import importlib.util
 
 import pytest
 
-from dateline import plans
+from dateline.plans.catalogue import all_queries
+from tests.support.ahead import running_ahead
 from tests.support.compare import assert_same_rows, run_sql
 
 
-def queries_with_sql():
-    for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        if module.name.endswith("_sql") and not module.name.endswith("shared_sql"):
-            statements = importlib.import_module(module.name)
-            queries = importlib.import_module(module.name.removesuffix("_sql"))
-            for name, query in vars(queries).items():
-                if name.islower() and callable(query) and hasattr(statements, name.upper()):
-                    yield pytest.param(query, getattr(statements, name.upper()), id=name)
+def sql_of(query) -> str | None:
+    module = f"{query.__module__}_sql"
+    statements = importlib.util.find_spec(module) and importlib.import_module(module)
+    return getattr(statements, query.__name__.upper(), None)
 
 
-@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_query_equals_its_sql(spark, data_dir, query, sql):
-    expected = run_sql(data_dir, sql)
+QUERIES = list(filter(sql_of, all_queries().values()))
+
+
+@pytest.fixture(scope="module")
+def rows(spark, data_dir):
+    with running_ahead(spark, data_dir, QUERIES) as rows_of_query:
+        yield rows_of_query
+
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_query_equals_its_sql(rows, data_dir, query):
+    expected = run_sql(data_dir, sql_of(query))
     assert expected, "an empty result would prove nothing"
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(rows(query), expected)
