@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dateline.functions.records import string_schema
 from dateline.functions.text import letters_and_digits
 from dateline.operators.messages import ARTICLE_TAG, FIELDS, MESSAGE_SCHEMA
 from dateline.operators.pages import OK, TEXT_COLUMNS
@@ -149,13 +150,13 @@ class StagingFolder:
         if self.folder.latest_version() == 0:
             nothing = self.spark.createDataFrame([], MESSAGE_SCHEMA).limit(0)
             return nothing.withColumns({VERSION: F.lit(0), "batch": F.lit("")})
-        reader = self.spark.read.schema(MESSAGE_SCHEMA).options(**_TSV, **_SMALL_BUFFERS)
+        as_written = string_schema("", *FIELDS[1:])
+        reader = self.spark.read.schema(as_written).options(**_TSV, **_SMALL_BUFFERS)
         path = self.folder / f"{_versions(version)}/batches"
         with listing_many_folders(self.spark):
             rows = reader.csv(path, multiLine=True, recursiveFileLookup=True)
-        return rows.withColumns(
-            {VERSION: _from_path(VERSION).cast("int"), "batch": _from_path("batch")}
-        )
+        origin = {VERSION: _from_path(VERSION).cast("int"), "batch": _from_path("batch")}
+        return rows.withColumns(origin).toDF(*FIELDS, *origin)
 
 
 def _versions(version: int | None) -> str:
