@@ -83,6 +83,16 @@ def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
     return frame.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def keeping_columns(documents: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``step`` leaves, with its ``text`` and otherwise just the columns they came with.
+
+    The step sees only ``doc_id``, ``text`` and ``source``, so its result columns replace nothing.
+    """
+    shown = "doc_id", "text", "source"
+    names = [name if name in shown else unused_name() for name in documents.columns]
+    return step(documents.toDF(*names)).select(*names).toDF(*documents.columns)
+
+
 def _slices(column: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
     column = column.field(0) if pa.types.is_struct(column.type) else column
     measure = pc.list_value_length if pa.types.is_nested(column.type) else pc.binary_length

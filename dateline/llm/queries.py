@@ -3,7 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dateline.llm import minhash, substring_dedup, suffix_dedup
+from dateline.llm import bpe, licenses, mixing
+from dateline.llm.minhash import near_duplicates
+from dateline.llm.quality_classifier import fit_quality_model, score_quality
+from dateline.llm.quality_rules import apply_quality_rules
+from dateline.llm.statistics import REPETITION_COUNTS
+from dateline.llm.substring_dedup import remove_repeated_windows
+from dateline.llm.suffix_dedup import remove_repeated_bytes
+from dateline.llm.token_counts import count_tokens, read_unigram_scores
+from dateline.llm.vocabularies import tokenizer_file
+
+BPE_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
+
+# Sources in code point order take these weights in turn, and share 150% of the corpus's words.
+MIX_WEIGHTS = 5, 2, 1
+MIX_OPTIONS = {"total_share": 1.5, "max_copies": 2}
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -11,9 +26,32 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that the mix takes of each document, and its source's size and target."""
+    weight = mixing.cycling_weights(*MIX_WEIGHTS)
+    plan = mixing.plan_mix(read_documents(spark, data_dir), weight, **MIX_OPTIONS)
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's repetition counts and compression ratio, and whether the rules keep it."""
+    return apply_quality_rules(read_documents(spark, data_dir)).select(
+        "doc_id", *REPETITION_COUNTS, "base_failed", "kept", "reason", "ratio"
+    )
+
+
+def unigram_token_counts(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's words, and its tokens under a unigram model of 32,000 pieces."""
+    scores = read_unigram_scores(tokenizer_file(PIECE_FILE, tokenizer_dir))
+    counted = count_tokens(read_documents(spark, data_dir), scores)
+    return counted.select("doc_id", "n_words", "n_tokens")
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses as 50-byte strings of earlier ones, and a digest of the rest."""
-    return suffix_dedup.remove_repeated_bytes(read_documents(spark, data_dir)).select(
+    return remove_repeated_bytes(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         "n_removed",
@@ -22,18 +60,65 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's exact base notices, and its labels and spans with all fuzzy ones included."""
+    base = F.filter("notices", lambda match: match["base"])
+    spans = F.transform("notices", lambda m: F.concat_ws(":", m["label"], m["start"], m["end"]))
+    return licenses.scan_licenses(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        _count(base).alias("n_base"),
+        F.array_min(base["word"]).alias("first_word"),
+        F.array_max(base["word"]).alias("last_word"),
+        F.array_join(licenses.labels_of(base), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+        F.array_join(spans, ",").alias("spans"),
+    )
+
+
+def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of BPE tokens, with digests of its ids and of their decoded text."""
+    return encode_and_decode(read_documents(spark, data_dir), tokenizer_dir).drop("token_ids")
+
+
+def encode_and_decode(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The columns of ``token_digests`` and then the ``token_ids``, for any documents."""
+    code = bpe.BytePairCode.from_file(tokenizer_file(BPE_FILE, tokenizer_dir))
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return bpe.decode(bpe.encode(documents, code), code).select(
+        "doc_id",
+        _count("token_ids").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"),
+        "token_ids",
+    )
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies, which share 80% of their word pairs link by link."""
-    classes = minhash.near_duplicates(read_documents(spark, data_dir), shingle_words=2)
+    classes = near_duplicates(read_documents(spark, data_dir), shingle_words=2)
     return classes.select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses as 13-word windows of earlier ones, and a digest of the rest."""
-    return substring_dedup.remove_repeated_windows(read_documents(spark, data_dir)).select(
+    return remove_repeated_windows(read_documents(spark, data_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str, max_examples: int = 30_000) -> DataFrame:
+    """Each document's quality score, by rules learnt from the ``labels`` that are not held out.
+
+    A quarter of the ids is held out. The fit sees at most ``max_examples`` of the other labels.
+    """
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    documents = read_documents(spark, data_dir)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out)
+    scored = score_quality(documents, fit_quality_model(documents, labels, max_examples))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def _count(array: Column | str) -> Column:
     return F.size(array).cast("long")
