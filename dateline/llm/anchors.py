@@ -13,21 +13,23 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dateline.llm import arrays, exchange
-from dateline.llm.batches import lists_of, rebatched, text_bytes
+from dateline.llm.batches import lists_of, rebatched, struct_of, text_bytes
 from dateline.llm.texts import Texts
 
-PASSAGES = "doc_id long, variant int, start int, home long, totals array<int>, text binary"
 # A passage is cut into overlapping parts with about so many strings.
 PASSAGE_BYTES = 1 << 16
 
-_STRETCH = [("start", "<i4"), ("count", "<i4")]
-_SIGHTING = np.dtype([*exchange.ADDRESS, *_STRETCH, ("check", "<u4"), ("hot", "?")])
+_STRETCH = [*exchange.ADDRESS, ("start", "<i4"), ("count", "<i4")]
+_SIGHTING = np.dtype([*_STRETCH, ("check", "<u4"), ("hot", "?")])
 _SHARED = np.dtype([*_STRETCH, ("total", "<i4"), ("home", "<i8")])
+_PASSAGE_LISTS = (
+    "doc_id long, variant int, "
+    "items array<struct<start: int, size: long, home: long, totals: array<int>>>"
+)
 
-# An anchor with so many stretches in one batch is spread over all buckets and not counted.
-_HOT_FROM = 8
 _SEED_BYTES = 7
 
 
@@ -68,89 +70,83 @@ def stretches(texts: Texts, length: int) -> Stretches:
     return Stretches(np.searchsorted(texts.offsets, starts, "right") - 1, starts, counts, anchors)
 
 
-def candidate_passages(documents: DataFrame, length: int, n_buckets: int) -> DataFrame:
+def candidate_passages(documents: DataFrame, length: int, n_buckets: int, crowd: int) -> DataFrame:
     """Passages that hold every occurrence of every string that two documents share.
 
-    ``totals`` tells for each stretch of a passage how many stretches in the corpus have its anchor,
-    or 0 if they were not counted. ``home`` is the earliest document with most of its anchors, so
-    that passages with the same home tend to be alike. A passage that very many documents share has
-    as many homes as there are buckets.
+    A row has the address of its document, its ``start`` there and its ``text``. ``totals`` tells for
+    each of its stretches how many in the corpus have that anchor. ``home`` is the earliest document
+    with most of its anchors, so that passages with the same home tend to be alike.
+
+    An anchor of more than about ``crowd`` stretches is *hot*. Its documents are dealt into parts of
+    that size with a home each, and its total is given as 0.
     """
-    shared = (
-        exchange.addressed_texts(documents)
-        .mapInArrow(partial(_sightings, length, n_buckets), exchange.PARCELS)
-        .groupBy("bucket")
-        .applyInArrow(_shared_stretches, exchange.MARKS)
-    )
-    marked, marks = exchange.deliver(documents, shared)
-    marked = marked.select(
-        *exchange.address_columns(), text_bytes().alias("text"), marks.alias("marks")
+    texts = exchange.addressed_texts(documents)
+    hot = exchange.HotKeys.find(texts, lambda some: stretches(some, length).anchors, crowd)
+    sightings = texts.mapInArrow(partial(_sightings, length, hot, n_buckets), exchange.PARCELS)
+    shared = exchange.in_buckets(sightings, partial(_shared_stretches, n_buckets), exchange.PARCELS)
+    lists = exchange.in_buckets(shared, partial(_passage_lists, length), _PASSAGE_LISTS)
+
+    marked, passages = exchange.deliver(documents, lists)
+    # An inner explode would change this join's shuffle of the texts, which the caller uses again.
+    passages = marked.select(
+        *exchange.address_columns(), text_bytes().alias("text"), F.inline_outer(passages)
     )
-    return marked.mapInArrow(partial(_passages, length), PASSAGES)
+    text = F.substring("text", F.col("start") + 1, F.col("size"))
+    return passages.dropna(subset="start").withColumn("text", text).drop("size")
 
 
 def _sightings(
-    length: int, n_buckets: int, batches: Iterator[pa.RecordBatch]
+    length: int, hot: exchange.HotKeys, n_buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in rebatched(batches, "text"):
         texts = Texts.of(batch["text"])
         rows, starts, counts, anchors = stretches(texts, length)
-        _, firsts, numbers, frequency = np.unique_all(anchors)
-        hot = frequency[numbers] >= _HOT_FROM
-        address = exchange.addresses(batch, rows)
+        address, parts = exchange.addresses(batch, rows), hot.parts_of(anchors)
         records = exchange.new_records(
             _SIGHTING,
             **address,
             start=starts - texts.offsets[rows],
             count=counts,
             check=anchors >> np.uint64(32),
-            hot=hot,
+            hot=parts > 1,
         )
-        # One sighting of a hot anchor stays, to tell its bucket that there are others elsewhere.
-        keys = np.where(hot, address["doc_id"].view(np.uint64), anchors)
-        keys[firsts] = anchors[firsts]
-        yield exchange.pack(exchange.bucket_of(keys, n_buckets), records)
-
-
-def _shared_stretches(parcels: pa.Table) -> pa.Table:
-    seen = exchange.concatenate([part for part, _ in exchange.unpack(parcels, _SIGHTING)])
-    seen = seen.take(np.argsort(seen["check"]))
-    firsts, sizes = arrays.runs(seen["check"])
-    home = np.minimum.reduceat(seen["doc_id"], firsts)
-    hot = np.logical_or.reduceat(seen["hot"], firsts)
-    is_shared = hot | (np.maximum.reduceat(seen["doc_id"], firsts) > home)
-
-    rows = np.flatnonzero(np.repeat(is_shared, sizes))
-    anchor = arrays.owners_of(sizes)[rows]
-    marks = exchange.new_records(
+        salted = anchors + arrays.scramble(address["doc_id"]) % parts
+        yield exchange.pack(exchange.bucket_of(salted, n_buckets), records)
+
+
+def _shared_stretches(n_buckets: int, parcels: pa.Table) -> pa.RecordBatch:
+    seen, _ = exchange.unpack(parcels, _SIGHTING)
+    order = np.argsort(seen["check"])
+    firsts, sizes = arrays.runs(seen["check"][order])
+    home = np.minimum.reduceat(seen["doc_id"][order], firsts)
+    hot = np.logical_or.reduceat(seen["hot"][order], firsts)
+    is_shared = hot | (np.maximum.reduceat(seen["doc_id"][order], firsts) > home)
+
+    anchor = np.empty(len(seen), np.int32)
+    anchor[order] = arrays.owners_of(sizes)
+    rows = np.flatnonzero(is_shared[anchor])
+    shared = exchange.new_records(
         _SHARED,
-        start=seen["start"][rows],
-        count=seen["count"][rows],
-        total=np.where(hot, 0, sizes)[anchor],
-        home=home[anchor],
+        **{name: seen[name][rows] for name, _ in _STRETCH},
+        total=np.where(hot, 0, sizes)[anchor[rows]],
+        home=home[anchor[rows]],
     )
-    return exchange.address_marks(marks, **exchange.addresses(seen, rows))
-
-
-def _passages(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # Unmarked rows are dropped only here, so that this join and the last can share one shuffle.
-    for batch in rebatched((batch.drop_null() for batch in batches), "text"):
-        texts = Texts.of(batch["text"])
-        rows, marks = exchange.read_marks(batch["marks"], _SHARED)
-        starts, order = np.unique(texts.offsets[rows] + marks["start"], return_index=True)
-        rows, marks = rows[order], marks.take(order)
-
-        skipped = starts - arrays.offsets_of(marks["count"])[:-1]
-        firsts, n_stretches = arrays.runs(rows, skipped, marks["start"] // PASSAGE_BYTES)
-        sizes = np.add.reduceat(marks["count"], firsts) + length - 1
-        passages = Texts(texts.data[arrays.ranges(starts[firsts], sizes)], arrays.offsets_of(sizes))
-        by_home = np.lexsort((marks["home"], arrays.owners_of(n_stretches)))
-        yield pa.record_batch(
-            {
-                **exchange.addresses(batch, rows[firsts]),
-                "start": marks["start"][firsts],
-                "home": marks["home"][by_home[firsts + n_stretches // 2]],
-                "totals": lists_of(marks["total"].copy(), n_stretches),
-                "text": passages.to_arrow().cast(pa.binary()),
-            }
-        )
+    return exchange.send_back(shared, n_buckets)
+
+
+def _passage_lists(length: int, parcels: pa.Table) -> pa.RecordBatch:
+    shared, rows = exchange.by_address(exchange.unpack(parcels, _SHARED)[0])
+    # Repeated rows have one address, and have each reported the same stretches.
+    distinct, _ = arrays.runs(rows, shared["start"])
+    shared, rows = shared.take(distinct), rows[distinct]
+
+    skipped = shared["start"] - arrays.offsets_of(shared["count"])[:-1]
+    firsts, n_stretches = arrays.runs(rows, skipped, shared["start"] // PASSAGE_BYTES)
+    by_home = np.lexsort((shared["home"], arrays.owners_of(n_stretches)))
+    passages = struct_of(
+        start=shared["start"][firsts],
+        size=np.add.reduceat(shared["count"], firsts, dtype=np.int64) + length - 1,
+        home=shared["home"][by_home[firsts + n_stretches // 2]],
+        totals=lists_of(shared["total"].copy(), n_stretches),
+    )
+    return exchange.list_per_address(shared.take(firsts), passages)

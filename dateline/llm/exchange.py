@@ -2,13 +2,14 @@
 
 Passage deduplication makes a record for every few words. As Spark rows these would weigh several
 times the corpus, so the records that one batch has for one bucket travel as one compressed *parcel*.
-What a bucket finds returns as *marks*, addressed to a row by ``doc_id`` and ``variant``. The variant
-is a hash of the text, which tells rows with the same ``doc_id`` apart.
+What a bucket finds returns in the same way, to buckets of documents. A row's *address* is its
+``doc_id`` and its ``variant``, a hash of the text that tells rows with the same ``doc_id`` apart.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +17,50 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dateline.llm.arrays import offsets_of, owners_of, runs, scramble
-from dateline.llm.batches import text_bytes, unused_name
+from dateline.llm.arrays import covered, merge_spans, owners_of, runs, scramble
+from dateline.llm.batches import lists_of, rebatched, struct_of, text_bytes, unused_name
 from dateline.llm.texts import Texts
 
 ADDRESS = [("doc_id", "<i8"), ("variant", "<i4")]
-SPAN = np.dtype([("start", "<i4"), ("end", "<i4")])
-
 PARCELS = "bucket long, records binary, strings binary"
-MARKS = "doc_id long, variant int, marks binary"
+
+_SPAN = np.dtype([*ADDRESS, ("start", "<i4"), ("length", "<i4")])
+
+# Hot keys are told from a sample in which the least hot is expected so many times.
+_SIGHTINGS_IN_SAMPLE = 16
+# So many of the hottest travel with the tasks, in 8 MB.
+_MOST_HOT_KEYS = 1 << 19
+
+
+class HotKeys(NamedTuple):
+    """Sorted keys that are too frequent for one bucket, and into how many parts each should go."""
+
+    keys: np.ndarray
+    parts: np.ndarray
+
+    @classmethod
+    def find(cls, texts: DataFrame, keys_of: Callable[[Texts], np.ndarray], most: int) -> "HotKeys":
+        """Estimate which keys occur over ``most`` times. This only steers the load, never a result."""
+
+        def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in rebatched(batches, "text"):
+                keys, counts = np.unique(keys_of(Texts.of(batch["text"])), return_counts=True)
+                yield pa.record_batch({"key": keys.view(np.int64), "n": counts})
+
+        share = min(_SIGHTINGS_IN_SAMPLE / max(most, 1), 1.0)
+        counts = texts.select("text").sample(share, seed=0).mapInArrow(counted, "key long, n long")
+        loads = counts.groupBy("key").agg((F.sum("n") / (share * max(most, 1))).alias("load"))
+        hottest = loads.where("load > 1").orderBy(F.desc("load")).limit(_MOST_HOT_KEYS).toArrow()
+        keys, order = np.unique(hottest["key"].to_numpy().view(np.uint64), return_index=True)
+        # With powers of two, the parts of keys that occur together fall on the same documents.
+        return cls(keys, 1 << np.ceil(np.log2(hottest["load"].to_numpy()[order])).astype(np.uint64))
+
+    def parts_of(self, keys: np.ndarray) -> np.ndarray:
+        """The number of parts for each key: 1 unless it is hot."""
+        if not len(self.keys):
+            return np.ones_like(keys)
+        found = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[found] == keys, self.parts[found], 1)
 
 
 def addressed_texts(documents: DataFrame) -> DataFrame:
@@ -92,40 +128,70 @@ def pack(
     )
 
 
-def unpack(parcels: pa.Table, dtype: np.dtype) -> Iterator[tuple[np.ndarray, bytes]]:
-    """The records of each parcel, and the concatenated bytes of their strings."""
+def unpack(parcels: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, Sequence[bytes]]:
+    """The records of all parcels in their order, and for each parcel the bytes of its strings."""
     decompress = zstandard.ZstdDecompressor().decompress
-    for records, strings in zip(parcels["records"].to_pylist(), parcels["strings"].to_pylist()):
-        planes = np.frombuffer(decompress(records), np.uint8).reshape(dtype.itemsize, -1)
-        yield np.frombuffer(planes.T.tobytes(), dtype), decompress(strings) if strings else b""
+    planes = (np.frombuffer(decompress(part), np.uint8) for part in parcels["records"].to_pylist())
+    records = b"".join(part.reshape(dtype.itemsize, -1).T.tobytes() for part in planes)
+    strings = [decompress(part) if part else b"" for part in parcels["strings"].to_pylist()]
+    return np.frombuffer(records, dtype), strings
 
 
-def concatenate(parts: list[np.ndarray]) -> np.ndarray:
-    """Join arrays of the same records; NumPy's own way compares their fields again for each."""
-    return np.frombuffer(b"".join(part.tobytes() for part in parts), parts[0].dtype)
+def in_buckets(parcels: DataFrame, work: Callable[[pa.Table], pa.RecordBatch], returns: str) -> DataFrame:
+    """Run ``work`` on the parcels of each bucket."""
+    return parcels.groupBy("bucket").applyInArrow(lambda bucket: pa.table(work(bucket)), returns)
 
 
-def address_marks(marks: np.ndarray, doc_id: np.ndarray, variant: np.ndarray) -> pa.Table:
-    """One row of ``MARKS`` for each address, with the bytes of its marks."""
-    order = np.lexsort((variant, doc_id))
-    starts, counts = runs(doc_id[order], variant[order])
-    packed = Texts(marks.take(order).view(np.uint8), offsets_of(counts * marks.itemsize))
-    first = order[starts]
-    marks = packed.to_arrow().cast(pa.binary())
-    return pa.table({"doc_id": doc_id[first], "variant": variant[first], "marks": marks})
+def send_back(records: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    """Parcels that take records to the buckets of their documents."""
+    return pack(bucket_of(records["doc_id"] ^ records["variant"], n_buckets), records)
 
 
-def deliver(documents: DataFrame, marks: DataFrame) -> tuple[DataFrame, Column]:
-    """Join each document to the list of its marks; gives the frame and that column of it."""
-    names = doc_id, variant, gathered = [unused_name() for _ in range(3)]
-    marks = marks.groupBy("doc_id", "variant").agg(F.collect_list("marks")).toDF(*names)
+def by_address(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The records in the order of address and ``start``, and a number for each address."""
+    records = records.take(np.lexsort((records["start"], records["variant"], records["doc_id"])))
+    return records, owners_of(runs(records["doc_id"], records["variant"])[1]).astype(np.int64)
+
+
+def list_per_address(records: np.ndarray, items: pa.Array) -> pa.RecordBatch:
+    """For records in the order of their addresses, each address with the list of their ``items``."""
+    firsts, counts = runs(records["doc_id"], records["variant"])
+    return pa.record_batch({**addresses(records, firsts), "items": lists_of(items, counts)})
+
+
+def deliver(documents: DataFrame, lists: DataFrame) -> tuple[DataFrame, Column]:
+    """Join each document to its row of ``list_per_address``; gives the frame and that column of it."""
+    names = doc_id, variant, items = [unused_name() for _ in range(3)]
     own_id, own_variant = address_columns()
     same_row = (own_id == F.col(doc_id)) & (own_variant == F.col(variant))
-    return documents.join(marks, same_row, "left").drop(doc_id, variant), F.col(gathered)
+    return documents.join(lists.toDF(*names), same_row, "left").drop(doc_id, variant), F.col(items)
+
+
+def merged_spans(**fields: np.ndarray) -> np.ndarray:
+    """Records of the union of each address's spans, from address, ``start`` and ``length``."""
+    spans, numbers = by_address(new_records(_SPAN, **fields))
+    places = numbers << 32 | spans["start"]
+    starts, ends = merge_spans(places, places + spans["length"])
+    spans = spans.take(np.searchsorted(places, starts))
+    spans["length"] = ends - starts
+    return spans
+
+
+def deliver_spans(documents: DataFrame, parcels: DataFrame) -> tuple[DataFrame, Column]:
+    """``deliver`` the spans that were sent back, with those that overlap or touch made one."""
+
+    def gather(bucket: pa.Table) -> pa.RecordBatch:
+        spans, _ = unpack(bucket, _SPAN)
+        spans = merged_spans(**{name: spans[name] for name in _SPAN.names})
+        ends = spans["start"] + spans["length"]
+        return list_per_address(spans, struct_of(start=spans["start"], end=ends))
+
+    returns = "doc_id long, variant int, items array<struct<start: int, end: int>>"
+    return deliver(documents, in_buckets(parcels, gather, returns))
 
 
-def read_marks(gathered: pa.ListArray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The row of each mark in a column made by ``deliver``, and the marks."""
-    packed = Texts.of(gathered.flatten())
-    rows = owners_of(gathered.value_lengths().fill_null(0).to_numpy())
-    return np.repeat(rows, packed.lengths // dtype.itemsize), packed.data.view(dtype)
+def span_mask(spans: pa.ListArray, offsets: np.ndarray) -> np.ndarray:
+    """A mask of the elements that delivered spans cover, for rows that start at ``offsets``."""
+    first = np.repeat(offsets[:-1], spans.value_lengths().fill_null(0).to_numpy())
+    starts, ends = (first + edges.to_numpy() for edges in spans.flatten().flatten())
+    return covered(offsets[-1], starts, ends)

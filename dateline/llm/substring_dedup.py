@@ -24,10 +24,6 @@ from dateline.llm.texts import Texts, Words, number_strings
 # A super-k-mer: its first word in the document, its windows, and the bytes of its string.
 _SUPER_K_MER = np.dtype([*exchange.ADDRESS, ("start", "<i4"), ("windows", "<i4"), ("size", "<i4")])
 
-# A batch reports a minimiser from so many occurrences on. So many of the busiest may be split.
-_REPORTED_FROM = 4
-_MOST_SPLIT = 1 << 18
-
 
 def remove_repeated_windows(
     documents: DataFrame, window: int = 13, minimiser: int = 3, bucket_bytes: int = 2 << 20
@@ -44,16 +40,14 @@ def remove_repeated_windows(
     if not 1 <= minimiser <= window:
         raise ValueError("A minimiser must have at least one word and fit into a window.")
     texts = exchange.addressed_texts(documents)
-    n_buckets = exchange.bucket_count(documents, exchange.corpus_bytes(documents), bucket_bytes)
-    scheme = _Scheme(window, minimiser)
+    size, scheme = exchange.corpus_bytes(documents), _Scheme(window, minimiser)
+    n_buckets = exchange.bucket_count(documents, size, bucket_bytes)
+    n_returns = exchange.bucket_count(documents, size, 8 * bucket_bytes)
     # A super-k-mer has roughly ten bytes for each word of a window.
-    hot = _hot_minimisers(texts, scheme, bucket_bytes // (10 * window))
-    marks = (
-        texts.mapInArrow(partial(_parcels, scheme, hot, n_buckets), exchange.PARCELS)
-        .groupBy("bucket")
-        .applyInArrow(lambda parcels: _repeats_in_bucket(parcels, window), exchange.MARKS)
-    )
-    marked, spans = exchange.deliver(documents, marks)
+    hot = exchange.HotKeys.find(texts, scheme.super_k_mer_keys, bucket_bytes // (10 * window))
+    parcels = texts.mapInArrow(partial(_parcels, scheme, hot, n_buckets), exchange.PARCELS)
+    lost = exchange.in_buckets(parcels, partial(_repeats, window, n_returns), exchange.PARCELS)
+    marked, spans = exchange.deliver_spans(documents, lost)
     cut = batch_function(_cut_words, "n_words long, n_removed long, kept_text binary")
     result = with_fields(marked, cut(F.struct(text_bytes(), spans))).drop(spans)
     return result.withColumn("kept_text", F.col("kept_text").cast("string"))
@@ -68,26 +62,14 @@ class _Scheme:
         candidates = arrays.window_hashes(word_hashes, self.minimiser)
         return arrays.sliding_minimum(candidates, self.window - self.minimiser + 1)
 
-
-def _hot_minimisers(texts: DataFrame, scheme: _Scheme, least: int) -> np.ndarray:
-    """The minimisers of ``least`` super-k-mers or more, which would overfill their buckets."""
-
-    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rebatched(batches, "text"):
-            words = Words(Texts.of(batch["text"]))
-            keys = scheme.minimisers(words.hashes())[words.window_starts(scheme.window)]
-            firsts, _ = arrays.runs(keys, arrays.owners_of(words.window_counts(scheme.window)))
-            keys, counts = np.unique(keys[firsts].view(np.int64), return_counts=True)
-            yield pa.record_batch({"key": keys, "n": counts}).filter(counts >= _REPORTED_FROM)
-
-    counts = texts.select("text").mapInArrow(frequent, "key long, n long")
-    totals = counts.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    busiest = totals.orderBy(F.desc("n"), "key").limit(_MOST_SPLIT)
-    return np.array([row.key for row in busiest.collect()], np.int64).view(np.uint64)
+    def super_k_mer_keys(self, texts: Texts) -> np.ndarray:
+        words = Words(texts)
+        keys = self.minimisers(words.hashes())[words.window_starts(self.window)]
+        return keys[arrays.runs(keys, arrays.owners_of(words.window_counts(self.window)))[0]]
 
 
 def _parcels(
-    scheme: _Scheme, hot: np.ndarray, n_buckets: int, batches: Iterator[pa.RecordBatch]
+    scheme: _Scheme, hot: exchange.HotKeys, n_buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in rebatched(batches, "text", 4 << 20):
         words = Words(Texts.of(batch["text"]))
@@ -96,8 +78,9 @@ def _parcels(
 
         # The windows of a hot minimiser go by their own hash, which equal windows share as well.
         keys = scheme.minimisers(hashes)[starts]
-        own_keys = arrays.window_hashes(hashes, scheme.window)[starts]
-        keys = np.where(np.isin(keys, hot), own_keys, keys)
+        firsts, n_windows = arrays.runs(keys)
+        is_hot = np.repeat(hot.parts_of(keys[firsts]) > 1, n_windows)
+        keys[is_hot] = arrays.window_hashes(hashes, scheme.window)[starts[is_hot]]
 
         firsts, n_windows = arrays.runs(keys, rows)
         keys, starts, rows = keys[firsts], starts[firsts], rows[firsts]
@@ -127,9 +110,8 @@ def _held_earlier(strings: pa.Array, doc_ids: np.ndarray) -> np.ndarray:
     return doc_ids > earliest[numbers]
 
 
-def _repeats_in_bucket(parcels: pa.Table, window: int) -> pa.Table:
-    parts, strings = zip(*exchange.unpack(parcels, _SUPER_K_MER))
-    records = exchange.concatenate(parts)
+def _repeats(window: int, n_returns: int, parcels: pa.Table) -> pa.RecordBatch:
+    records, strings = exchange.unpack(parcels, _SUPER_K_MER)
     data = np.frombuffer(b"".join(strings), np.uint8)
     words = Words(Texts(data, arrays.offsets_of(records["size"])))
     rows, (numbers, _) = words.rows(), words.numbered()
@@ -144,17 +126,14 @@ def _repeats_in_bucket(parcels: pa.Table, window: int) -> pa.Table:
     owners = np.concatenate([rows[starts], settled])
     skipped = np.concatenate([starts - words.offsets[rows[starts]], np.zeros_like(settled)])
     n_windows = np.concatenate([n_windows, records["windows"][settled]])
-    start = records["start"][owners] + skipped
-    spans = exchange.new_records(exchange.SPAN, start=start, end=start + n_windows + window - 1)
-    return exchange.address_marks(spans, **exchange.addresses(records, owners))
+    address, start = exchange.addresses(records, owners), records["start"][owners] + skipped
+    spans = exchange.merged_spans(**address, start=start, length=n_windows + window - 1)
+    return exchange.send_back(spans, n_returns)
 
 
 def _cut_words(marked: pa.StructArray) -> pa.StructArray:
     words = Words(Texts.of(marked.field(0)))
-    rows, spans = exchange.read_marks(marked.field(1), exchange.SPAN)
-    first_word = words.offsets[rows]
-    removed = arrays.covered(len(words), first_word + spans["start"], first_word + spans["end"])
-    kept = np.flatnonzero(~removed)
+    kept = np.flatnonzero(~exchange.span_mask(marked.field(1), words.offsets))
     n_kept = np.diff(np.searchsorted(kept, words.offsets))
     return struct_of(
         n_words=words.counts, n_removed=words.counts - n_kept, kept_text=words.joined(kept, n_kept)

@@ -21,24 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dateline.llm import anchors, arrays, exchange, suffix_arrays
-from dateline.llm.batches import (
-    batch_function,
-    lists_of,
-    rebatched,
-    struct_of,
-    text_bytes,
-    with_fields,
-)
+from dateline.llm.batches import batch_function, rebatched, struct_of, text_bytes, with_fields
 from dateline.llm.texts import Texts
 
 # Strings that a shard passes on. ``lost`` counts consecutive ones that it found in an earlier
 # document. If that is 0, the record asks about one string: a new one, or that of the record before.
 _FINDING = np.dtype([*exchange.ADDRESS, ("start", "<i4"), ("lost", "<i4"), ("new", "?")])
 
-_RESULT = (
-    "n_bytes long, n_removed long, removed_spans array<struct<start: long, end: long>>, "
-    "kept_bytes binary, kept_text binary"
-)
+# An anchor is hot if its passages would overfill a shard even with so few bytes each.
+_SHORT_PASSAGE = 512
 
 
 def remove_repeated_bytes(
@@ -59,20 +50,25 @@ def remove_repeated_bytes(
     if not 1 <= shard_bytes <= suffix_arrays.MAX_SHARD_BYTES:
         raise ValueError(f"shard_bytes must be from 1 to {suffix_arrays.MAX_SHARD_BYTES}.")
     size = exchange.corpus_bytes(documents)
-    anchor_buckets = exchange.bucket_count(documents, size, 16 * shard_bytes)
-    merge_buckets = exchange.bucket_count(documents, size, 4 * shard_bytes)
-    marks = (
-        anchors.candidate_passages(documents, min_length, anchor_buckets)
-        .repartition(anchor_buckets, "home")
+    n_buckets = exchange.bucket_count(documents, size, 16 * shard_bytes)
+    n_merges = exchange.bucket_count(documents, size, 4 * shard_bytes)
+    crowd = shard_bytes // _SHORT_PASSAGE
+    findings = (
+        anchors.candidate_passages(documents, min_length, n_buckets, crowd)
+        .repartition(n_buckets, "home")
         .sortWithinPartitions("home")
-        .mapInArrow(partial(_search_shards, min_length, shard_bytes, merge_buckets), exchange.PARCELS)
-        .groupBy("bucket")
-        .applyInArrow(lambda parcels: _merge_shards(parcels, min_length), exchange.MARKS)
+        .mapInArrow(partial(_search_shards, min_length, shard_bytes, n_merges), exchange.PARCELS)
     )
-    marked, spans = exchange.deliver(documents, marks)
-    cut = batch_function(_cut_bytes, _RESULT)
-    result = with_fields(marked, cut(F.struct(text_bytes(), spans))).drop(spans)
-    return result.withColumn("kept_text", F.col("kept_text").cast("string"))
+    merge = partial(_merge_shards, min_length, n_buckets)
+    lost = exchange.in_buckets(findings, merge, exchange.PARCELS)
+    marked, spans = exchange.deliver_spans(documents, lost)
+    returns = "n_bytes long, n_removed long, kept_bytes binary, kept_text binary"
+    result = with_fields(marked, batch_function(_cut_bytes, returns)(F.struct(text_bytes(), spans)))
+    finished = {
+        "kept_text": F.col("kept_text").cast("string"),
+        "removed_spans": F.coalesce(spans, F.array()),
+    }
+    return result.withColumns(finished).drop(spans)
 
 
 def _search_shards(
@@ -95,6 +91,8 @@ class _Shard:
         self.passages, self.length = passages, length
         self.texts = Texts.of(passages["text"])
         self.rows = arrays.owners_of(self.texts.lengths)
+        self.stretches = anchors.stretches(self.texts, length)
+        self.totals = passages["totals"].flatten().to_numpy()
 
     def sorted_strings(self) -> tuple[np.ndarray, np.ndarray]:
         """The positions of all strings in suffix order, and a number that equal strings share."""
@@ -106,26 +104,32 @@ class _Shard:
 
     def may_occur_elsewhere(self) -> np.ndarray:
         """A mask of the strings whose anchor is more frequent in the corpus than in this shard."""
-        _, starts, counts, hashes = anchors.stretches(self.texts, self.length)
+        _, starts, counts, hashes = self.stretches
         _, numbers, here = np.unique(hashes, return_inverse=True, return_counts=True)
-        elsewhere = here[numbers] != self.passages["totals"].flatten().to_numpy()
+        elsewhere = here[numbers] != self.totals
         return arrays.covered(len(self.rows), starts[elsewhere], (starts + counts)[elsewhere])
 
     def losses(self, positions: np.ndarray, n_buckets: int) -> pa.RecordBatch:
         """Parcels that report the strings at ascending positions as lost."""
         firsts, counts = arrays.runs(positions - np.arange(len(positions)), self.rows[positions])
-        records = self._findings(positions[firsts], lost=counts, new=False)
-        return exchange.pack(exchange.bucket_of(records["doc_id"], n_buckets), records)
+        losses = self._findings(positions[firsts], lost=counts, new=False)
+        return exchange.send_back(losses, n_buckets)
 
     def questions(self, positions: np.ndarray, numbers: np.ndarray, n_buckets: int) -> pa.RecordBatch:
-        """Parcels with sorted runs of the given strings, each distinct string in them once."""
+        """Parcels with sorted runs of the given strings, each distinct string in them once.
+
+        Strings go by their anchor, so that overlapping ones are compressed together. Those of a hot
+        anchor go by their whole content.
+        """
         firsts, counts = arrays.runs(numbers)
         new = np.zeros(len(positions), bool)
         new[firsts] = True
         contents = sliding_window_view(self.texts.data, self.length)[positions[firsts]]
         strings = Texts(contents.ravel(), arrays.offsets_of(new * self.length)).to_arrow()
         hashes = np.einsum("ij,j->i", contents, arrays.scramble(np.arange(self.length)))
-        buckets = np.repeat(exchange.bucket_of(hashes, n_buckets), counts)
+        stretch = np.searchsorted(self.stretches.starts, positions[firsts], "right") - 1
+        keys = np.where(self.totals[stretch] > 0, self.stretches.anchors[stretch], hashes)
+        buckets = np.repeat(exchange.bucket_of(keys, n_buckets), counts)
         return exchange.pack(buckets, self._findings(positions, lost=0, new=new), strings)
 
     def _findings(self, positions: np.ndarray, **fields) -> np.ndarray:
@@ -135,9 +139,8 @@ class _Shard:
         return exchange.new_records(_FINDING, **address, start=start, **fields)
 
 
-def _merge_shards(parcels: pa.Table, length: int) -> pa.Table:
-    parts, strings = zip(*exchange.unpack(parcels, _FINDING))
-    findings = exchange.concatenate(parts)
+def _merge_shards(length: int, n_buckets: int, parcels: pa.Table) -> pa.RecordBatch:
+    findings, strings = exchange.unpack(parcels, _FINDING)
     lost = findings["lost"].copy()
 
     if sorted_runs := [np.frombuffer(run, f"S{length}") for run in strings if run]:
@@ -149,24 +152,17 @@ def _merge_shards(parcels: pa.Table, length: int) -> pa.Table:
         lost[asks] = held_earlier[np.cumsum(findings["new"][asks]) - 1]
 
     rows = np.flatnonzero(lost)
-    start = findings["start"][rows]
-    spans = exchange.new_records(exchange.SPAN, start=start, end=start + lost[rows] + length - 1)
-    return exchange.address_marks(spans, **exchange.addresses(findings, rows))
+    address, start = exchange.addresses(findings, rows), findings["start"][rows]
+    spans = exchange.merged_spans(**address, start=start, length=lost[rows] + length - 1)
+    return exchange.send_back(spans, n_buckets)
 
 
 def _cut_bytes(marked: pa.StructArray) -> pa.StructArray:
     texts = Texts.of(marked.field(0))
-    rows, spans = exchange.read_marks(marked.field(1), exchange.SPAN)
-    first_byte = texts.offsets[rows]
-    removed = arrays.covered(len(texts.data), first_byte + spans["start"], first_byte + spans["end"])
-
-    starts, ends = texts.spans(removed)
-    n_spans = np.diff(np.searchsorted(starts, texts.offsets))
-    first_byte = np.repeat(texts.offsets[:-1], n_spans)
+    removed = exchange.span_mask(marked.field(1), texts.offsets)
     return struct_of(
         n_bytes=texts.lengths,
         n_removed=texts.count(removed),
-        removed_spans=lists_of(struct_of(start=starts - first_byte, end=ends - first_byte), n_spans),
         kept_bytes=_without(texts, removed),
         kept_text=_without(texts, _whole_characters(texts, removed)),
     )
