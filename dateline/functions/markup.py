@@ -30,8 +30,9 @@ _ATTRIBUTES = f"(?:{_ATTRIBUTE})*+{_GAP}"
 # One piece of markup. Whatever looks like a tag inside a piece is not one.
 _MARKUP = "|".join(
     [
-        r"<!--.*?(?:-->|\z)",
+        r"<!--(?:-?>|.*?(?:-->|\z))",
         r"<[!?][^>]*+>?+",
+        rf"<(?:script|style){_NAME_END}(?:{_ATTRIBUTE})*+[{_SPACE}/]++(?<=/)>",
         rf"<script{_NAME_END}{_ATTRIBUTES}.*?(?=</script{_NAME_END}|\z)",
         rf"<style{_NAME_END}{_ATTRIBUTES}.*?(?=</style{_NAME_END}|\z)",
         rf"</?+[a-z][^{_SPACE}/>]*+{_ATTRIBUTES}>?+",

@@ -1,5 +1,7 @@
 """Strict readers for the text formats in which records arrive: JSON objects and CSV."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -8,6 +10,13 @@ from dateline.functions.text import null_if_empty
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_KEY = "__end_of_record__"
+_END_VALUE = secrets.token_hex(16)
+
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER_OR_NESTED_VALUE = r'"\s*+:\s*+[-0-9\[{]'
+_BRACKET_OR_BETWEEN = rf'[\[\]{{}}]|(?:{_JSON_STRING}|[^"\[\]{{}}]++)++'
+_UP_TO_NUMBER = rf'\G((?:{_JSON_STRING}|[^"0-9-]++)*+)([0-9.eE+-]++)'
+_JSON_ESCAPES = {"\\": r"\\", '"': r"\"", "\n": r"\n", "\r": r"\r", "\t": r"\t"}
 
 # A quote protects commas and line breaks only where it opens a cell.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
@@ -23,19 +32,52 @@ def json_object(text: Column, schema: StructType) -> Column:
     """A struct with the fields of ``schema``, or null unless the text is exactly one JSON object.
 
     ``from_json`` alone ignores whatever follows the first object. So the text is read as the first
-    element of an array whose second is a marker, which is found only if nothing came in between.
+    element of an array whose second is a random marker, which is found only if nothing came between.
+
+    A value that is no string is its own text. Since ``from_json`` would respell ``41.90`` as
+    ``41.9``, the few objects with numbers or nested values are read again with those in quotes.
     """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_KEY}":""}}]}}'))
     item = StructType([*schema.fields, StructField(_END_KEY, StringType())])
     wrapper = string_schema("damage").add("items", ArrayType(item))
-
-    def first_if_whole(parsed: Column) -> Column:
-        items = parsed["items"]
-        marked = (F.size(items) == 2) & F.get(items, 1)[_END_KEY].isNotNull()
-        return F.when(marked & parsed["damage"].isNull(), F.get(items, 0))
-
-    parsed = F.from_json(wrapped, wrapper, _STRICT_JSON | {"columnNameOfCorruptRecord": "damage"})
-    return F.get(F.transform(F.array(parsed), first_if_whole), 0)
+    opening, ending = F.lit('{"items":['), F.lit(f',{{"{_END_KEY}":"{_END_VALUE}"}}]}}')
+
+    def parse(reading: Column) -> Column:
+        options = _STRICT_JSON | {"columnNameOfCorruptRecord": "damage"}
+        return F.from_json(F.concat(opening, reading, ending), wrapper, options)
+
+    def last_if_whole(parsed: Column) -> Column:
+        items = parsed[0]["items"]
+        marked = (F.size(items) == 2) & (F.get(items, 1)[_END_KEY] == _END_VALUE)
+        last = F.get(F.element_at(parsed, -1)["items"], 0)
+        return F.when(marked & parsed[0]["damage"].isNull(), last)
+
+    unusual = text.rlike(_NUMBER_OR_NESTED_VALUE)
+    readings = F.when(unusual, F.array(text, _with_quoted_values(text))).otherwise(F.array(text))
+    return F.get(F.transform(F.array(F.transform(readings, parse)), last_if_whole), 0)
+
+
+def _with_quoted_values(text: Column) -> Column:
+    """A JSON object with its own numbers, arrays and objects turned into strings."""
+
+    def append(state: Column, token: Column) -> Column:
+        opens, closes = token.isin("[", "{"), token.isin("]", "}")
+        level = state["depth"] + opens.cast("int")
+        escaped = token
+        for character, escape in _JSON_ESCAPES.items():
+            escaped = F.replace(escaped, F.lit(character), F.lit(escape))
+        piece = (
+            F.when(level < 2, F.regexp_replace(token, _UP_TO_NUMBER, '$1"$2"'))
+            .when((level == 2) & opens, F.concat(F.lit('"'), token))
+            .when((level == 2) & closes, F.concat(token, F.lit('"')))
+            .otherwise(escaped)
+        )
+        return progress(level - closes.cast("int"), F.concat(state["done"], piece))
+
+    def progress(depth: Column, done: Column) -> Column:
+        return F.struct(depth.alias("depth"), done.alias("done"))
+
+    tokens = F.regexp_extract_all(text, F.lit(_BRACKET_OR_BETWEEN), 0)
+    return F.aggregate(tokens, progress(F.lit(0), F.lit("")), append)["done"]
 
 
 def cell_value(cell: Column) -> Column:

@@ -101,6 +101,9 @@ def test_json_values(spark):
         '{"a": 17, "b": true}': ("17", "true"),
         '{"a": {"b":[1,"x"]}}': ('{"b":[1,"x"]}', None),
         '{"A": "x", "b": ""}': (None, ""),
+        '{"a": 41.90, "b":0.00001}': ("41.90", "0.00001"),
+        '{"a" : 1e999, "c": "1 {[ \\" 2", "b": -0}': ("1e999", "-0"),
+        '{"a": [ 1.50,\n{"k": "]\\\\\\""} ], "b": "7"}': ('[ 1.50,\n{"k": "]\\\\\\""} ]', "7"),
     }
     assert read_json(spark, list(expected)) == list(expected.values())
 
@@ -111,6 +114,7 @@ def test_json_must_be_exactly_one_object(spark):
     samples = [whole[:n] for n in range(len(whole) + 1)]
     samples += [whole[:n] + c + whole[n + 1 :] for n in range(len(whole)) for c in '"\\,}]\tx']
     samples += [whole + tail for tail in (" x", "]", "] x", "}", ",", whole, f",{whole}]")]
+    samples += [whole + ',{"__end_of_record__":""}]} junk', '{"a": [1,]}', '{"a": 1.}']
     samples += [f"[{whole}]", "{'a': 'x'}", '{"a": 01}', '{"a": 1,}', "null", "1", '""', "[]"]
 
     def is_object(sample):

@@ -35,6 +35,9 @@ CASES = {
     f"<head><link title='<title>x</title>{META}</head>'><title>T</title>": ("T", None),
     f"<!-- <head> --><title>x</title><head><!-- </head>{META} --><title>T</title>": ("T", None),
     f"<head><script>'</head><title>x</title>'</script><style>{META}</style><title>T": ("T", None),
+    f"<head><!--><title>T</title><!--->{META}": ("T", "D"),
+    f'<head><script src="a.js"/><title>T</title><style />{META}': ("T", "D"),
+    f"<head><script src=a.js/><title>x</title></script>{META}": (None, "D"),
     f"<head><!-- never closed <title>x</title>{META}": (None, None),
     f"<head><script>never closed <title>x</title>{META}": (None, None),
     f"<head><title>a < b</title><title>second</title>{META}": ("a < b", "D"),
