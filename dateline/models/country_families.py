@@ -19,7 +19,7 @@ def cluster_countries(articles: DataFrame, n_clusters: int) -> DataFrame:
     fewer clusters only if there are fewer distinct profiles.
     """
     counts = materialize(count_articles(articles, "country_code", "category"))
-    topics = collect_at_most(counts.select("category").distinct(), MAX_CLASSES, "categories")
+    topics = collect_at_most(counts.select("category").distinct(), MAX_CLASSES, "classes")
     per_topic = F.map_from_entries(F.collect_list(F.struct("category", "n_articles")))
     shares = F.transform(
         F.lit(sorted(row.category for row in topics)).cast("array<string>"),

@@ -1,21 +1,25 @@
 """A challenger to the topic model: multinomial logistic regression on hashed terms."""
 
+import logging
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import Normalizer
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dateline.models.features import TextFeatures
+from dateline.models.features import NUM_BUCKETS, TextFeatures
 from dateline.models.naive_bayes import MAX_CLASSES
 from dateline.models.store import open_model, saving_model
 from dateline.runtime import collect_at_most, materialize
 
-# Every iteration sums a dense gradient of classes by buckets, hence fewer buckets than usual.
-NUM_BUCKETS = 2**13
-MAX_ITERATIONS = 15
+log = logging.getLogger(__name__)
+
+# Training ends when the loss has settled to this share. The iterations only guard against a runaway.
+TOLERANCE = 1e-4
+MAX_ITERATIONS = 1_000
 
 # The L2 penalty weighs as much as this many training texts, so it fades as the corpus grows.
 PENALTY_IN_TEXTS = 0.1
@@ -25,11 +29,12 @@ _KIND = "logistic"
 
 @dataclass(frozen=True, eq=False)
 class LogisticTopicModel:
-    """A fitted regression with its text preparation and class names."""
+    """A fitted regression with its text preparation and class names, and whether it converged."""
 
     features: TextFeatures
     classes: list[str]
-    regression: LogisticRegressionModel
+    regression: PipelineModel
+    converged: bool
 
     @classmethod
     def fit(
@@ -37,48 +42,65 @@ class LogisticTopicModel:
         rows: DataFrame,
         stop_words: tuple[str, ...],
         num_buckets: int = NUM_BUCKETS,
+        tolerance: float = TOLERANCE,
         max_iterations: int = MAX_ITERATIONS,
     ) -> "LogisticTopicModel":
-        """Learn from ``(category, text)``."""
+        """Learn from ``(category, text)`` until the loss settles, with a warning if it does not.
+
+        Every iteration sums a dense gradient, so only the buckets that training uses get a column.
+        Scaling to unit length keeps very long texts from dominating.
+        """
         features = TextFeatures(stop_words, num_buckets)
-        examples = materialize(_with_unit_vector(features, rows).select("category", "unit_vector"))
+        examples = materialize(_with_buckets(features, rows).select("category", "buckets"))
         sizes = dict(collect_at_most(examples.groupBy("category").count(), MAX_CLASSES, "classes"))
         if not sizes:
             raise ValueError("There are no texts to train on.")
         classes = sorted(sizes)
         label = F.array_position(F.lit(classes), F.col("category")) - 1
-        learner = LogisticRegression(
-            featuresCol="unit_vector",
-            family="multinomial",
-            maxIter=max_iterations,
-            regParam=PENALTY_IN_TEXTS / sum(sizes.values()),
-            standardization=False,
-        )
-        return cls(features, classes, learner.fit(examples.withColumn("label", label)))
+        stages = [
+            CountVectorizer(inputCol="buckets", outputCol="vector", vocabSize=num_buckets),
+            Normalizer(inputCol="vector", outputCol="unit_vector"),
+            LogisticRegression(
+                featuresCol="unit_vector",
+                family="multinomial",
+                tol=tolerance,
+                maxIter=max_iterations,
+                regParam=PENALTY_IN_TEXTS / sum(sizes.values()),
+                standardization=False,
+            ),
+        ]
+        regression = Pipeline(stages=stages).fit(examples.withColumn("label", label))
+        converged = regression.stages[-1].summary.totalIterations < max_iterations
+        if not converged:
+            log.warning("The regression has not converged after %d iterations", max_iterations)
+        return cls(features, classes, regression, converged)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LogisticTopicModel":
         """The newest challenger saved under ``path``."""
         folder, settings = open_model(spark, path, _KIND)
-        regression = LogisticRegressionModel.load(folder / "regression")
-        return cls(TextFeatures.from_settings(settings), settings["classes"], regression)
+        features = TextFeatures.from_settings(settings)
+        regression = PipelineModel.load(folder / "regression")
+        return cls(features, settings["classes"], regression, settings["converged"])
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save the challenger. A folder that holds the serving model is refused."""
         with saving_model(spark, path, _KIND) as (draft, settings):
-            settings.update(asdict(self.features), classes=self.classes)
+            settings.update(asdict(self.features), classes=self.classes, converged=self.converged)
             self.regression.save(draft / "regression")
 
     def classify(self, texts: DataFrame) -> DataFrame:
         """Add the most probable class as ``predicted`` and its probability as ``confidence``."""
-        return self.regression.transform(_with_unit_vector(self.features, texts)).select(
+        return self.regression.transform(_with_buckets(self.features, texts)).select(
             *texts.columns,
             F.get(F.lit(self.classes), F.col("prediction").cast("int")).alias("predicted"),
             F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
         )
 
 
-def _with_unit_vector(features: TextFeatures, texts: DataFrame) -> DataFrame:
-    """Scaling to unit length keeps very long texts from dominating the gradient."""
-    scaling = Normalizer(inputCol="vector", outputCol="unit_vector")
-    return scaling.transform(features.with_vector(texts))
+def _with_buckets(features: TextFeatures, texts: DataFrame) -> DataFrame:
+    """Add ``buckets``: the name of each bucket of the text, as often as its terms occur."""
+    repeated = F.zip_with(
+        "features", "counts", lambda bucket, n: F.array_repeat(bucket.cast("string"), n.cast("int"))
+    )
+    return features.with_bag(texts).withColumn("buckets", F.flatten(repeated))

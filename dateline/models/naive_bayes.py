@@ -130,9 +130,16 @@ class TopicModel:
 
     @property
     def dense_bytes(self) -> int:
-        """The most memory that the model needs as a matrix of classes by features."""
-        term_bytes = 0 if self.features.hashed else self._vocabulary_size.n_bytes or 0
-        return 8 * len(self.classes) * self.n_features + term_bytes
+        """The memory that the model needs as a matrix of classes by the features it has seen."""
+        seen = self._vocabulary_size
+        return 8 * len(self.classes) * (seen.n_terms + 1) + (seen.n_bytes or 0)
+
+    def fits_in(self, n_bytes: int) -> bool:
+        """Whether that matrix is small enough. Nothing is counted if it is so with all buckets."""
+        per_bucket = 8 * len(self.classes) + 2 * _BYTES_PER_STRING
+        if self.features.hashed and per_bucket * (self.n_features + 1) <= n_bytes:
+            return True
+        return self.dense_bytes <= n_bytes
 
     @cached_property
     def _vocabulary_size(self) -> Row:

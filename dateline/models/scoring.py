@@ -1,8 +1,8 @@
 """Applying the topic model to texts.
 
 A model whose matrix of classes by features is small enough is broadcast, and scoring needs no
-shuffle and also works on a streaming DataFrame. A larger one, such as an open vocabulary over a
-large corpus, stays a table and is joined to the texts. Both ways give the same scores.
+shuffle. A larger one, such as an open vocabulary over a large corpus, stays a table and is joined to
+the texts. Both ways give the same scores, and both take streaming DataFrames too.
 """
 
 import math
@@ -25,13 +25,16 @@ ship_with_tasks(__name__)
 # Scores that agree to this many decimals are ties, whatever order their terms were added in.
 _TIE_DECIMALS = 9
 
+# The joined terms of a stream are summed in so many groups per shuffle partition.
+_GROUPS_PER_PARTITION = 16
+
 
 class Classifier:
     """Scores the ``text`` column of any number of DataFrames, preparing the model only once."""
 
     def __init__(self, model: TopicModel, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
         self.model = model
-        fits = model.dense_bytes <= max_broadcast_bytes
+        fits = model.fits_in(max_broadcast_bytes)
         self._scorer = _BroadcastScorer(model) if fits else _JoinScorer(model)
 
     @classmethod
@@ -152,25 +155,72 @@ class _JoinScorer:
         )
 
     def add_scores(self, texts: DataFrame, smoothings: Mapping[str, float]) -> DataFrame:
-        keyed = texts.drop(*smoothings).withColumn("text_id", F.sha2(F.concat_ws("", "text"), 256))
+        texts = texts.drop(*smoothings)
+        if texts.isStreaming:
+            return self._add_to_stream(texts, smoothings)
+        keyed = texts.withColumn("text_id", _text_id())
         bags = self.model.features.with_bag(keyed.select("text_id", "text").distinct())
         cells = F.inline_outer(F.arrays_zip("features", "counts")).alias("feature", "n_terms")
-        scores = (
-            bags.select("text_id", cells)
-            .join(self.table.hint("merge"), "feature", "left")
-            .groupBy("text_id")
-            .agg(*(self._scores(smoothing).alias(name) for name, smoothing in smoothings.items()))
-        )
-        return keyed.join(materialize(scores).hint("merge"), "text_id").drop("text_id")
-
-    def _scores(self, smoothing: float) -> Column:
+        sums = (F.array(*map(F.sum, self._shares(s))).alias(name) for name, s in smoothings.items())
+        scores = self._joined(bags.select("text_id", cells)).groupBy("text_id").agg(*sums)
+        scores = materialize(self._with_priors(scores, smoothings))
+        return keyed.join(scores.hint("merge"), "text_id").drop("text_id")
+
+    def _add_to_stream(self, texts: DataFrame, smoothings: Mapping[str, float]) -> DataFrame:
+        """An aggregation would make the stream stateful, so groups of rows are summed in Arrow.
+
+        Each row travels as one more cell beside those of its terms. It is grouped by all of its
+        columns, which spreads a text that many rows have.
+        """
+        partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        group = F.pmod(F.xxhash64(F.to_json("row")), _GROUPS_PER_PARTITION * partitions)
+        rows = texts.select(F.struct("*").alias("row"), "text", _text_id().alias("text_id"))
+        bags = self.model.features.with_bag(rows.withColumn("group", group))
+        padded = F.arrays_zip("features", F.array_append("counts", 0.0))
+        cells = bags.select("group", "text_id", "row", F.inline(padded).alias("feature", "n_terms"))
+        cells = cells.withColumn("row", F.when(F.col("feature").isNull(), F.col("row")))
+
+        shares = (F.array(*self._shares(s)).alias(name) for name, s in smoothings.items())
+        cells = self._joined(cells).select("group", "text_id", "row", *shares)
+        schema = cells.select("row", *smoothings).schema.toNullable()
+        summed = cells.groupBy("group").applyInArrow(_sum_per_row, schema)
+        return self._with_priors(summed.select("row.*", *smoothings), smoothings)
+
+    def _joined(self, cells: DataFrame) -> DataFrame:
+        return cells.join(self.table.hint("merge"), "feature", "left")
+
+    def _shares(self, smoothing: float) -> list[Column]:
+        """What one cell of a text adds to the score of each class."""
         model = self.model
         weight = F.coalesce("n_terms", F.lit(0)) * F.coalesce("idf", F.lit(model.unseen_idf))
-        scores = []
-        for name, prior, total in zip(
-            model.classes, model.log_priors(smoothing), model.total_weights
-        ):
+        shares = []
+        for name, total in zip(model.classes, model.total_weights):
             weight_sum = F.coalesce(F.col("weight_sums")[name], F.lit(0))
             likelihood = (weight_sum + smoothing) / (total + smoothing * model.n_features)
-            scores.append(prior + F.sum(weight * F.ln(likelihood)))
-        return F.array(*scores)
+            shares.append(weight * F.ln(likelihood))
+        return shares
+
+    def _with_priors(self, sums: DataFrame, smoothings: Mapping[str, float]) -> DataFrame:
+        def scores(name: str, smoothing: float) -> Column:
+            priors = F.lit(self.model.log_priors(smoothing))
+            return F.zip_with(priors, name, lambda prior, total: prior + total)
+
+        return sums.withColumns({name: scores(name, s) for name, s in smoothings.items()})
+
+
+def _text_id() -> Column:
+    return F.sha2(F.concat_ws("", "text"), 256)
+
+
+def _sum_per_row(cells: pa.Table) -> pa.Table:
+    """Each row with the sums of its text's cells, which are here once for every row that has it."""
+    texts, _ = pd.factorize(cells["text_id"].to_numpy())
+    is_row = cells["row"].is_valid().to_numpy()
+    copies = np.bincount(texts[is_row])
+    summed = {"row": cells["row"].filter(is_row)}
+    for name in cells.drop_columns(["group", "text_id", "row"]).column_names:
+        shares = cells[name].combine_chunks().flatten().to_numpy().reshape(len(cells), -1)
+        sums = np.zeros((len(copies), shares.shape[1]))
+        np.add.at(sums, texts, shares)
+        summed[name] = list((sums / copies[:, None])[texts[is_row]])
+    return pa.table(summed)

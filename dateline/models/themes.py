@@ -2,20 +2,24 @@
 
 All categories are clustered in the same passes. A pass broadcasts the centres, assigns articles
 where they lie and shuffles only sums per centre, so articles never move and a category that holds
-most of them is no bottleneck.
+most of them is no bottleneck. A centre has a value only for the *cells* of its category: the buckets
+that the category's articles use.
 """
 
+import logging
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dateline.functions.text import terms
-from dateline.models.features import TextFeatures
+from dateline.models.features import NUM_BUCKETS, TextFeatures
 from dateline.models.naive_bayes import MAX_CLASSES
 from dateline.operators.articles import with_text
 from dateline.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small
@@ -23,12 +27,11 @@ from dateline.operators.ranking import count_articles, top_per_group
 from dateline.runtime import collect_at_most, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
+log = logging.getLogger(__name__)
 
 NO_THEME = 0
 """The ``theme_id`` of articles that share no term with any theme, such as failed scrapes."""
 
-NUM_BUCKETS = 2**13
-MAX_PASSES = 10
 LABEL_TERMS = 5
 
 # Categories are taken in groups whose centres fit a broadcast.
@@ -37,25 +40,42 @@ MAX_CENTRE_CELLS = MAX_BROADCAST_BYTES // 8
 # The first pass tries this many centres per theme, as two anchor words may mean the same theme.
 _ANCHORS_PER_THEME = 4
 
-# The passes end when the articles' total similarity to their centres grows by less than this.
-_MIN_GAIN = 0.01
+# A cell's key holds its category's place above its bucket.
+_BUCKET_BITS = 32
 
 
-def discover_themes(articles: DataFrame, stop_words: tuple[str, ...], n_themes: int) -> DataFrame:
+@dataclass(frozen=True)
+class ThemeSearch:
+    """The width of the term space, and when the passes end.
+
+    They end when the articles' total similarity to their centres grows by no more than the share
+    ``tolerance``. ``max_passes`` only guards against a runaway, and reaching it is logged.
+    """
+
+    num_buckets: int = NUM_BUCKETS
+    tolerance: float = 1e-4
+    max_passes: int = 1_000
+
+
+def discover_themes(
+    articles: DataFrame,
+    stop_words: tuple[str, ...],
+    n_themes: int,
+    search: ThemeSearch = ThemeSearch(),
+) -> DataFrame:
     """Give each article one of up to ``n_themes`` themes of its category, numbered from 1.
 
     ``similarity`` is the cosine between the article and its theme's centre. ``theme_terms`` lists
     the terms that set the theme apart within its category, and ``theme_articles`` is its size.
     """
     texts = with_text(articles).select("article_id", "category", "text")
-    bags = materialize(TextFeatures(stop_words, NUM_BUCKETS).with_bag(texts))
-    sizes = sorted(collect_at_most(count_articles(bags, "category"), MAX_CLASSES, "categories"))
+    bags = materialize(TextFeatures(stop_words, search.num_buckets).with_bag(texts))
     buckets = bags.select("category", F.explode("features").alias("bucket"))
-    doc_freqs = materialize(count_articles(buckets, "category", "bucket"))
+    overall = F.sum("n_articles").over(Window.partitionBy("bucket")).alias("overall")
+    doc_freqs = materialize(count_articles(buckets, "category", "bucket").select("*", overall))
 
-    at_once = max(1, MAX_CENTRE_CELLS // (_ANCHORS_PER_THEME * n_themes * NUM_BUCKETS))
-    groups = [dict(sizes[start : start + at_once]) for start in range(0, len(sizes) or 1, at_once)]
-    clustered = (_cluster(bags, doc_freqs, group, n_themes) for group in groups)
+    groups = _groups(bags, doc_freqs, MAX_CENTRE_CELLS // (_ANCHORS_PER_THEME * n_themes))
+    clustered = (_cluster(bags, doc_freqs, group, n_themes, search) for group in groups)
     assigned = reduce(DataFrame.union, clustered)
 
     themes = materialize(_describe(assigned, stop_words))
@@ -69,49 +89,68 @@ class _Entries(NamedTuple):
 
     n_articles: int
     article: np.ndarray
-    category: np.ndarray
-    bucket: np.ndarray
+    cell: np.ndarray
     weight: np.ndarray
 
     @classmethod
     def of(
-        cls, place: pa.Array, features: pa.Array, counts: pa.Array, idf: np.ndarray
+        cls, place: pa.Array, features: pa.Array, counts: pa.Array, keys: np.ndarray, idf: np.ndarray
     ) -> "_Entries":
         article = np.repeat(np.arange(len(features)), features.value_lengths().to_numpy())
-        category, bucket = place.to_numpy()[article], features.flatten().to_numpy()
-        weight = (1 + np.log(counts.flatten().to_numpy())) * idf[category, bucket]
+        wanted = place.to_numpy()[article] << _BUCKET_BITS | features.flatten().to_numpy()
+        cell = np.searchsorted(keys, wanted)
+        weight = (1 + np.log(counts.flatten().to_numpy())) * idf[cell]
         weight /= np.sqrt(np.bincount(article, weight**2))[article]
-        return cls(len(features), article, category, bucket, weight)
+        return cls(len(features), article, cell, weight)
 
     def nearest(self, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each article's nearest centre within its own category, and the cosine with it."""
-        products = (theme[self.category, self.bucket] * self.weight for theme in centres)
+        products = (theme[self.cell] * self.weight for theme in centres)
         cosines = np.array([np.bincount(self.article, p, self.n_articles) for p in products], float)
         return cosines.argmax(axis=0), cosines.max(axis=0)
 
 
+def _groups(bags: DataFrame, doc_freqs: DataFrame, max_cells: int) -> list[dict[str, int]]:
+    """The categories with their articles, in groups of one, or of up to ``max_cells`` cells."""
+    sizes, n_cells = (
+        dict(collect_at_most(count_articles(rows, "category"), MAX_CLASSES, "classes"))
+        for rows in (bags, doc_freqs)
+    )
+    groups, used = [{}], 0
+    for category in sorted(sizes):
+        if groups[-1] and used + n_cells.get(category, 0) > max_cells:
+            groups, used = [*groups, {}], 0
+        groups[-1][category] = sizes[category]
+        used += n_cells.get(category, 0)
+    return groups
+
+
 def _cluster(
-    bags: DataFrame, doc_freqs: DataFrame, sizes: dict[str, int], n_themes: int
+    bags: DataFrame, doc_freqs: DataFrame, sizes: dict[str, int], n_themes: int, search: ThemeSearch
 ) -> DataFrame:
     """Add ``theme_id`` and ``similarity`` to the articles of the categories in ``sizes``.
 
-    Centres and their sums are arrays of themes by categories by buckets.
+    Centres and their sums are arrays of themes by cells, with the cells of a category together.
     """
     members = _with_place(bags, sizes)
-    idf, anchors = _start(doc_freqs, sizes, _ANCHORS_PER_THEME * n_themes)
-    sums = _merge_closest(_sum_by_nearest_centre(members, idf, anchors), n_themes)
-    for _ in range(MAX_PASSES):
-        previous_fit = np.linalg.norm(sums, axis=2).sum()
-        sums = _sum_by_nearest_centre(members, idf, _unit_length(sums))
-        if np.linalg.norm(sums, axis=2).sum() <= previous_fit * (1 + _MIN_GAIN):
+    keys, idf, anchors = _start(doc_freqs, sizes, _ANCHORS_PER_THEME * n_themes)
+    places = keys >> _BUCKET_BITS
+    sums = _merge_closest(_sum_by_nearest_centre(members, keys, idf, anchors), places, n_themes)
+    centres, fit = _unit_length(sums, places)
+    for _ in range(search.max_passes):
+        previous_fit = fit
+        centres, fit = _unit_length(_sum_by_nearest_centre(members, keys, idf, centres), places)
+        if fit <= previous_fit * (1 + search.tolerance):
             break
+    else:
+        log.warning("The themes have not converged after %d passes", search.max_passes)
 
-    shared = bags.sparkSession.sparkContext.broadcast((idf, _unit_length(sums)))
+    shared = bags.sparkSession.sparkContext.broadcast((keys, idf, centres))
 
     @F.arrow_udf("theme_id int, similarity double")
     def theme_of(place: pa.Array, features: pa.Array, counts: pa.Array) -> pa.Array:
-        idf, centres = shared.value
-        nearest, cosine = _Entries.of(place, features, counts, idf).nearest(centres)
+        keys, idf, centres = shared.value
+        nearest, cosine = _Entries.of(place, features, counts, keys, idf).nearest(centres)
         theme_id = np.where(cosine > 0, nearest + 1, NO_THEME).astype(np.int32)
         return pa.StructArray.from_arrays([theme_id, cosine], ["theme_id", "similarity"])
 
@@ -126,31 +165,35 @@ def _with_place(rows: DataFrame, sizes: dict[str, int]) -> DataFrame:
     return placed.where(F.col("place") >= 0)
 
 
+def _cell_key() -> Column:
+    return (F.shiftleft("place", _BUCKET_BITS) + F.col("bucket")).alias("key")
+
+
 def _start(
     doc_freqs: DataFrame, sizes: dict[str, int], n_anchors: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each category's own IDF weights, and first centres that consist of one anchor bucket each.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The cells' sorted keys, their IDF within the category, and centres of one anchor cell each.
 
     A good anchor divides its category evenly and is used little in the other categories.
     """
-    cell = F.col("place") * NUM_BUCKETS + F.col("bucket")
-    in_category = _with_place(doc_freqs, sizes).select(cell, "n_articles")
-    doc_freq = _sum_cells(in_category, (len(sizes), NUM_BUCKETS))
-    overall_doc_freq = _sum_cells(doc_freqs.select("bucket", "n_articles"), (NUM_BUCKETS,))
+    cells = _with_place(doc_freqs, sizes).select(_cell_key(), "n_articles", "overall")
+    keys, doc_freq, overall = (column.to_numpy() for column in cells.toArrow().sort_by("key"))
+    places = keys >> _BUCKET_BITS
+    size = np.array(list(sizes.values()), float)[places]
+    merit = doc_freq * (size + 1 - doc_freq) * doc_freq / (overall + 1)
 
-    size = np.array(list(sizes.values()))[:, None]
-    merit = doc_freq * (size + 1 - doc_freq) * doc_freq / (overall_doc_freq + 1)
-    anchors = np.argsort(-merit, axis=1, kind="stable")[:, :n_anchors]
-    centres = np.zeros((n_anchors, len(sizes), NUM_BUCKETS), bool)
-    np.put_along_axis(centres, anchors.T[:, :, None], True, axis=2)
-    return np.log((size + 2) / (doc_freq + 1)), centres
+    best_first = np.lexsort((-merit, places))
+    rank = np.arange(len(keys)) - np.searchsorted(places, places)
+    centres = np.zeros((n_anchors, len(keys)), bool)
+    centres[rank[rank < n_anchors], best_first[rank < n_anchors]] = True
+    return keys, np.log((size + 2) / (doc_freq + 1)), centres
 
 
-def _merge_closest(sums: np.ndarray, n_themes: int) -> np.ndarray:
+def _merge_closest(sums: np.ndarray, places: np.ndarray, n_themes: int) -> np.ndarray:
     """Reduce each category's clusters to ``n_themes``, always by the merge that loses least fit."""
-    merged = np.zeros((n_themes, *sums.shape[1:]))
-    for place in range(sums.shape[1]):
-        clusters = sums[sums[:, place].any(axis=1), place]
+    merged = np.zeros((n_themes, len(places)))
+    for start, end in pairwise([0, *np.cumsum(np.bincount(places))]):
+        clusters = sums[sums[:, start:end].any(axis=1), start:end]
         products = clusters @ clusters.T
         membership = np.eye(len(clusters))
         while len(membership) > n_themes:
@@ -161,45 +204,41 @@ def _merge_closest(sums: np.ndarray, n_themes: int) -> np.ndarray:
             best = np.argmin(np.sqrt(squares[a]) + np.sqrt(squares[b]) - together)
             membership[a[best]] += membership[b[best]]
             membership = np.delete(membership, b[best], axis=0)
-        merged[: len(membership), place] = membership @ clusters
+        merged[: len(membership), start:end] = membership @ clusters
     return merged
 
 
-def _unit_length(sums: np.ndarray) -> np.ndarray:
-    lengths = np.linalg.norm(sums, axis=2, keepdims=True)
-    return sums / np.where(lengths > 0, lengths, 1)
+def _unit_length(sums: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, float]:
+    """The centres, and the total length of their sums: the articles' total similarity to them."""
+    lengths = np.sqrt([np.bincount(places, theme**2) for theme in sums])
+    return sums / np.where(lengths > 0, lengths, 1)[:, places], lengths.sum()
 
 
-def _sum_by_nearest_centre(members: DataFrame, idf: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    shared = members.sparkSession.sparkContext.broadcast((idf, centres))
+def _sum_by_nearest_centre(
+    members: DataFrame, keys: np.ndarray, idf: np.ndarray, centres: np.ndarray
+) -> np.ndarray:
+    shared = members.sparkSession.sparkContext.broadcast((keys, idf, centres))
 
     def add_up_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        idf, centres = shared.value
+        keys, idf, centres = shared.value
         sums = np.zeros(centres.size)
         for batch in batches:
-            entries = _Entries.of(*batch.columns, idf)
+            entries = _Entries.of(*batch.columns, keys, idf)
             nearest, cosine = entries.nearest(centres)
-            position = (nearest[entries.article], entries.category, entries.bucket)
             weight = np.where(cosine[entries.article] > 0, entries.weight, 0)
-            np.add.at(sums, np.ravel_multi_index(position, centres.shape), weight)
-        cells = np.flatnonzero(sums)
-        yield pa.record_batch({"cell": cells, "value": sums[cells]})
+            np.add.at(sums, nearest[entries.article] * len(keys) + entries.cell, weight)
+        filled = np.flatnonzero(sums)
+        yield pa.record_batch({"position": filled, "value": sums[filled]})
 
     vectors = members.select("place", "features", "counts")
-    partial_sums = vectors.mapInArrow(add_up_partition, "cell bigint, value double")
-    sums = _sum_cells(partial_sums, centres.shape)
+    partial_sums = vectors.mapInArrow(add_up_partition, "position bigint, value double")
+    totals = partial_sums.groupBy("position").sum("value").toArrow()
     shared.unpersist()
+    sums = np.zeros(centres.shape)
+    np.put(sums, totals[0].to_numpy(), totals[1].to_numpy())
     return sums
 
 
-def _sum_cells(cells: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
-    """Sum pairs of flat index and value on the cluster, and fetch them as an array of ``shape``."""
-    totals = cells.toDF("cell", "value").groupBy("cell").sum("value").toArrow()
-    dense = np.zeros(shape)
-    np.put(dense, totals[0].to_numpy(), totals[1].to_numpy())
-    return dense
-
-
 def _describe(assigned: DataFrame, stop_words: tuple[str, ...]) -> DataFrame:
     """Each theme's size, and the terms that many of its articles and few others have."""
     theme = ["category", "theme_id"]

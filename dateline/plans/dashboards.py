@@ -9,6 +9,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from dateline.functions.places import MapView
+from dateline.functions.stamps import as_utc
 from dateline.models import country_families, themes
 from dateline.operators import coverage, maps, search, similarity, sketches, trends
 from dateline.sources.folders import publish_rows
@@ -79,7 +80,8 @@ def articles_over_time(
     bucket: timedelta = timedelta(hours=1),
 ) -> DataFrame:
     """The articles per hour, or per other bucket, of a UTC time range."""
-    return trends.articles_over_time(_articles(spark, data_dir), start, end, bucket)
+    days = as_utc(start).date(), as_utc(end).date()
+    return trends.articles_over_time(_articles(spark, data_dir, days=days), start, end, bucket)
 
 
 def category_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,14 +176,26 @@ def approx_distinct_coverage(
     return sketches.estimate_coverage(stored, first_day, last_day)
 
 
-def discover_subtopics(spark: SparkSession, data_dir: str, *, k: int = 6) -> DataFrame:
+def discover_subtopics(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = 6,
+    num_buckets: int = themes.ThemeSearch.num_buckets,
+    tolerance: float = themes.ThemeSearch.tolerance,
+    max_passes: int = themes.ThemeSearch.max_passes,
+) -> DataFrame:
     """Every article's theme among up to ``k`` found in its category, to suggest new classes."""
-    stop_words = Tables(spark, data_dir).stop_words()
-    return themes.discover_themes(_articles(spark, data_dir, spread=True), stop_words, k)
+    articles, stop_words = _articles(spark, data_dir, True), Tables(spark, data_dir).stop_words()
+    how = themes.ThemeSearch(num_buckets, tolerance, max_passes)
+    return themes.discover_themes(articles, stop_words, k, how)
 
 
-def _articles(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+def _articles(
+    spark: SparkSession, data_dir: str, spread: bool = False, days: tuple[date, date] | None = None
+) -> DataFrame:
+    """All articles, or at least those from the first to the last of ``days``."""
     tables, served = Tables(spark, data_dir), Workspace(spark, data_dir)
     if not tables.has("indexed_articles") and served.articles.folder.exists():
-        return served.articles.for_dashboards()
+        return served.articles.for_dashboards(days)
     return tables.read("indexed_articles", spread)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dateline.jobs import training
 from dateline.models import evaluation, vocabulary
-from dateline.models.logistic import LogisticTopicModel
+from dateline.models.features import NUM_BUCKETS
+from dateline.models.logistic import MAX_ITERATIONS, TOLERANCE, LogisticTopicModel
 from dateline.models.naive_bayes import TopicModel
 from dateline.operators.corpus import split
 from dateline.plans.inputs import serving_model, text_features, training_rows
@@ -45,12 +46,19 @@ def vocabulary_topic_model(
 
 
 def logistic_topic_model(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    num_buckets: int = NUM_BUCKETS,
+    tolerance: float = TOLERANCE,
+    max_iterations: int = MAX_ITERATIONS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Train and save a logistic regression beside the topic model, and predict the same rows."""
     tables = Tables(spark, data_dir)
     train, held_out = split(training_rows(tables))
-    challenger = LogisticTopicModel.fit(train, tables.stop_words())
+    stop_words = tables.stop_words()
+    challenger = LogisticTopicModel.fit(train, stop_words, num_buckets, tolerance, max_iterations)
     challenger.save(spark, Workspace(spark, output_dir) / "models/challenger")
     return challenger.classify(held_out).drop("text")
 

@@ -61,10 +61,16 @@ def session_setting(spark: SparkSession, key: str, value: str | int) -> Iterator
 
 
 def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
-    """Collect a list that is short by nature, failing rather than cutting it if it is not."""
+    """Collect a list that is short by nature, failing rather than cutting it if it is not.
+
+    A session setting named after the list, such as ``spark.dateline.max.stop_words``, takes the
+    place of ``limit``. So any job, query or command can be allowed a longer one.
+    """
+    setting = f"spark.dateline.max.{what.replace(' ', '_')}"
+    limit = int(frame.sparkSession.conf.get(setting, str(limit)))
     rows = frame.limit(limit + 1).collect()
     if len(rows) > limit:
-        raise ValueError(f"Expected at most {limit} {what}, but found more.")
+        raise ValueError(f"Expected at most {limit} {what}. Raise {setting} to allow more.")
     return rows
 
 

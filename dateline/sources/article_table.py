@@ -1,5 +1,7 @@
 """The typed table of classified articles, which the dashboards read."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,11 +39,15 @@ class ArticleTable(VersionedTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, _SCHEMA, day_column="publish_day")
 
-    def for_dashboards(self) -> DataFrame:
-        """The articles like ``indexed_articles``. Those without an id get a hashed one."""
+    def for_dashboards(self, days: tuple[date, date] | None = None) -> DataFrame:
+        """The articles like ``indexed_articles``. Those without an id get a hashed one.
+
+        With a first and a last day in ``days``, no file of another day is opened.
+        """
         hashed_id = F.xxhash64(*ARTICLE_KEY, "msg_offset", "archive_url")
         article_id = F.coalesce("article_id", hashed_id).alias("article_id")
-        return self.read().select(article_id, *ARTICLE_COLUMNS)
+        rows = self.read().where(F.col("publish_day").between(*days) if days else F.lit(True))
+        return rows.select(article_id, *ARTICLE_COLUMNS)
 
     def merge(self, articles: DataFrame) -> None:
         """Keep the newest row of each article, whatever the order in which its rows are merged.

@@ -16,7 +16,7 @@ from dateline.models.naive_bayes import TopicModel
 from dateline.models.scoring import Classifier
 from dateline.models.store import ModelNotFoundError
 from dateline.operators import corpus
-from dateline.plans import models
+from dateline.plans import dashboards, models
 from dateline.plans.corpus import map_categories, read_labelled_files
 from dateline.plans.inputs import text_features, training_rows
 from dateline.sources import corpora
@@ -205,3 +205,11 @@ def test_the_label_rules_can_be_replaced(spark, awkward):
     classes = dict(map_categories(spark, awkward, rules=rules).drop("n_records").collect())
     assert (classes["POLITICS"], classes["EVERGREEN"]) == (None, "NATURE")
     assert classes["TRAVEL & STYLE"] == "TRAVELSTYLE"
+
+
+def test_training_runs_to_convergence_and_says_when_it_cannot(spark, sample, caplog):
+    assert LogisticTopicModel.fit(labelled(spark), ("the",)).converged
+    assert "not converged" not in caplog.text
+    assert not LogisticTopicModel.fit(labelled(spark), ("the",), max_iterations=2).converged
+    dashboards.discover_subtopics(spark, sample, max_passes=1)
+    assert "regression has not converged" in caplog.text and "themes have not converged" in caplog.text
