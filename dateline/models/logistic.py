@@ -17,7 +17,7 @@ from dateline.runtime import collect_at_most, materialize
 
 log = logging.getLogger(__name__)
 
-# Training ends when the loss has settled to this share. The iterations only guard against a runaway.
+# Training ends when the loss has settled to this share. The iteration limit only stops a runaway.
 TOLERANCE = 1e-4
 MAX_ITERATIONS = 1_000
 

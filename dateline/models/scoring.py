@@ -1,8 +1,8 @@
 """Applying the topic model to texts.
 
 A model whose matrix of classes by features is small enough is broadcast, and scoring needs no
-shuffle. A larger one, such as an open vocabulary over a large corpus, stays a table and is joined to
-the texts. Both ways give the same scores, and both take streaming DataFrames too.
+shuffle. A larger one, such as an open vocabulary over a large corpus, stays a table and is joined
+to the texts. Both ways give the same scores, and both take streaming DataFrames too.
 """
 
 import math
@@ -14,6 +14,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType
 
 from dateline.models.naive_bayes import TopicModel
@@ -183,7 +184,8 @@ class _JoinScorer:
         shares = (F.array(*self._shares(s)).alias(name) for name, s in smoothings.items())
         cells = self._joined(cells).select("group", "text_id", "row", *shares)
         schema = cells.select("row", *smoothings).schema.toNullable()
-        summed = cells.groupBy("group").applyInArrow(_sum_per_row, schema)
+        types = to_arrow_schema(schema)
+        summed = cells.groupBy("group").applyInArrow(lambda t: _sum_per_row(t).cast(types), schema)
         return self._with_priors(summed.select("row.*", *smoothings), smoothings)
 
     def _joined(self, cells: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 All categories are clustered in the same passes. A pass broadcasts the centres, assigns articles
 where they lie and shuffles only sums per centre, so articles never move and a category that holds
-most of them is no bottleneck. A centre has a value only for the *cells* of its category: the buckets
-that the category's articles use.
+most of them is no bottleneck. A centre has a value only for the *cells* of its category: the
+buckets that the category's articles use.
 """
 
 import logging
@@ -94,7 +94,12 @@ class _Entries(NamedTuple):
 
     @classmethod
     def of(
-        cls, place: pa.Array, features: pa.Array, counts: pa.Array, keys: np.ndarray, idf: np.ndarray
+        cls,
+        place: pa.Array,
+        features: pa.Array,
+        counts: pa.Array,
+        keys: np.ndarray,
+        idf: np.ndarray,
     ) -> "_Entries":
         article = np.repeat(np.arange(len(features)), features.value_lengths().to_numpy())
         wanted = place.to_numpy()[article] << _BUCKET_BITS | features.flatten().to_numpy()

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 128 << 20
 _HASH_TABLE_BYTES_PER_ROW = 48
-_FILTER_SLOTS = 1 << 21
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -32,18 +31,30 @@ def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return rows.join(table, ["key_hash", key], "left").drop("key_hash")
 
 
-def narrow_down(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
-    """All rows whose ``key`` occurs in ``wanted`` and few others, without shuffling ``rows``.
+def narrow_down(
+    rows: DataFrame, wanted: DataFrame, column: str, exactly: bool = False
+) -> DataFrame:
+    """The rows whose text ``column`` has a value that ``wanted`` has, without shuffling ``rows``.
 
-    This is a Bloom filter with one hash function. What is broadcast is a set of at most
-    ``_FILTER_SLOTS`` integers however many keys are wanted; more keys only let more rows through.
+    The range of the values reaches the file reader, and the values are broadcast. If they are too
+    many for that, only the range applies and other rows remain, unless ``exactly`` asks for a join.
     """
-    slot = F.pmod(F.hash(*key), F.lit(_FILTER_SLOTS))
-    slots = wanted.select(slot.alias("wanted_slot")).distinct()
-    return rows.join(F.broadcast(slots), slot == F.col("wanted_slot"), "left_semi")
+    values = wanted.select(column).distinct()
+    n_bytes = F.sum(F.octet_length(column) + _HASH_TABLE_BYTES_PER_ROW)
+    # The ends are fetched as bytes, which keeps them exact even if they are not valid UTF-8.
+    lowest, highest = F.min(column).cast("binary"), F.max(column).cast("binary")
+    size, *ends = values.agg(n_bytes, lowest, highest).first()
+    in_range = rows.where(F.col(column).between(*(F.lit(end).cast("string") for end in ends)))
+    if (size or 0) <= MAX_BROADCAST_BYTES:
+        return in_range.join(F.broadcast(values), column, "left_semi")
+    return in_range.join(values.hint("merge"), column, "left_semi") if exactly else in_range
 
 
 def not_among(rows: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is not in a far larger ``history``, of which little is shuffled."""
-    known = narrow_down(history.select(*key), rows, *key).distinct()
+    """The rows whose key is not in a far larger ``history``.
+
+    The key's first column should have few values, as a stamp has. Only history with one of the
+    rows' values there is shuffled, however many keys there are.
+    """
+    known = narrow_down(history.select(*key), rows, key[0]).distinct()
     return rows.join(known, list(key), "left_anti")

@@ -15,6 +15,10 @@ from pyspark.sql.streaming import DataStreamReader
 from dateline.runtime import session_setting
 
 VERSION = "version"
+_SIGNPOSTS = "_versions"
+
+FILES_PER_TRIGGER = 1_000
+"""The files in one micro-batch, unless a caller says otherwise. Further ones wait for the next."""
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -38,14 +42,22 @@ class Folder:
         """Whether there is anything at this path."""
         return self._files.exists(self._location)
 
-    def create(self) -> None:
-        """Make the folder unless it exists."""
-        self._files.mkdirs(self._location)
+    def create(self, name: str = "") -> None:
+        """Make the folder, or one inside it, unless it exists."""
+        self._files.mkdirs(self._child(name))
 
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob pattern."""
         return [entry.getPath().getName() for entry in self._matching(pattern)]
 
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes of the files that match a glob pattern, by their paths inside the folder."""
+        depth = pattern.count("/") + 1
+        return {
+            "/".join(file.getPath().toString().split("/")[-depth:]): file.getLen()
+            for file in self._matching(pattern)
+        }
+
     def row_group_sizes(self, small_file_bytes: int) -> Iterator[int]:
         """The bytes of each Parquet row group at or below this path, looked up only as needed.
 
@@ -80,9 +92,20 @@ class Folder:
             stream.close()
 
     def latest_version(self) -> int:
-        """The number of the newest published version, or 0 if there is none."""
-        versions = self._matching(f"{VERSION}=*")
-        return int(versions[-1].getPath().getName().partition("=")[2]) if versions else 0
+        """The number of the newest published version, or 0 if there is none.
+
+        Each version leaves a signpost, ``_versions/000/012/345``, so three short listings lead to
+        the newest however many there are. A job may have died before setting its own.
+        """
+        digits = []
+        for _ in range(3):
+            digits += self._last_name("/".join([_SIGNPOSTS, *digits, "*"]))
+        if len(digits) < 3:
+            digits = [name.partition("=")[2] for name in self._last_name(f"{VERSION}=*")]
+        version = int("".join(digits) or 0)
+        while self._files.exists(self._child(version_name(version + 1))):
+            version += 1
+        return version
 
     @contextmanager
     def publish(self, version: int | None = None) -> Iterator["Folder"]:
@@ -96,6 +119,11 @@ class Folder:
         # A rename that loses a race puts the draft inside the winner, where it stays hidden.
         if not renamed or self._files.exists(self._child(f"{target}/{draft}")):
             raise ConcurrentWriteError(f"{self / target} was published by another job.")
+        self.create(f"{_SIGNPOSTS}/{target[-9:-6]}/{target[-6:-3]}/{target[-3:]}")
+
+    def _last_name(self, pattern: str) -> list[str]:
+        entries = self._matching(pattern)
+        return [entries[-1].getPath().getName()] if entries else []
 
     def _child(self, name: str):
         return self._location.suffix(f"/{name}")
@@ -118,7 +146,7 @@ def publish_rows(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder / version_name(version))
 
 
-def file_stream(spark: SparkSession, files_per_trigger: int | None = None) -> DataStreamReader:
+def file_stream(spark: SparkSession, files_per_trigger: int | None) -> DataStreamReader:
     """A stream reader that takes every new file. Spark's default skips those over a week old."""
     reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else reader

@@ -2,9 +2,11 @@
 
 Overwriting Parquet in place loses rows if the job dies halfway, and an append that a stream
 repeats after a restart doubles them. So each change writes only its new rows, as the next
-version of the folder, together with a note of which earlier subfolders still count:
+version of the folder, with a new list of current files for each month that it touches. A short note
+tells which version has the list of each month:
 
     articles/version=000000007/publish_day=2024-01-31/part-*.parquet
+    articles/version=000000007/_files-2024-01.json
     articles/version=000000007/_table.json
 """
 
@@ -30,6 +32,13 @@ from dateline.sources.folders import (
 _NOTE = "_table.json"
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
+# The small files that so many changes have left on one day are merged, to keep lookups short.
+CHANGES_PER_MERGE = 16
+_SMALL_FILE_BYTES = 4 << 20
+
+Files = dict[str, int]
+"""Paths inside the table's folder, each with the size of its file."""
+
 
 class MicroBatch(NamedTuple):
     """Names one micro-batch of one stream, the same way before and after a restart."""
@@ -42,7 +51,7 @@ class MicroBatch(NamedTuple):
 class _Note:
     schema: str
     version: int = 0
-    folders: list[str] = field(default_factory=list)
+    months: dict[str, int] = field(default_factory=dict)
     last_batches: dict[str, int] = field(default_factory=dict)
 
     def has_applied(self, batch: MicroBatch | None) -> bool:
@@ -52,8 +61,8 @@ class _Note:
 class VersionedTable:
     """A typed table, stored by ``day_column`` if it has one. One job writes to it at a time.
 
-    A change reads only the days that its rows fall on, so its cost does not grow with history.
-    Keys must therefore determine the day.
+    A change reads only the days that its rows fall on, and writes again only the files in which it
+    replaces a row. A key must therefore determine the day, and should begin with its coarsest part.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, day_column: str | None = None):
@@ -69,23 +78,25 @@ class VersionedTable:
             self._commit(note, rows=None)
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The rows of a version, by default the newest. Filters on the day prune folders."""
-        return self._scan(self._note(version).folders).drop("folder")
+        """The rows of a version, by default the newest. Filters on the day prune files."""
+        return self._scan(self._files(self._note(version))).drop("file")
 
     def append(self, rows: DataFrame, batch: MicroBatch | None = None) -> None:
         """Add rows, unless they are a ``batch`` that the table has already taken."""
         note = self._note()
         if not note.has_applied(batch):
-            self._commit(note, rows, batch=batch)
+            self._change(note, rows, batch=batch)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
         """Publish ``change`` of all current rows. It fails if another job adds rows meanwhile."""
         note = self._note()
-        self._commit(note, change(self._scan(note.folders)), replacing=note.folders)
+        files = self._files(note)
+        self._change(note, change(self._scan(files)), replacing=files)
 
     def missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose key is not in the table. ``rows`` should be cached."""
-        return not_among(rows, self._scan(self._folders_on_days_of(rows, self._note())), key)
+        files = self._files_on_days_of(rows, self._note())
+        return not_among(rows, self._scan(files), key) if files else rows
 
     def upsert(
         self,
@@ -95,21 +106,23 @@ class VersionedTable:
     ) -> None:
         """Store rows in place of all stored rows that have one of their keys.
 
-        If anything is stored, ``choose(rows, stored)`` may first pick or amend the rows. Only
-        subfolders in which a row is replaced are written again, so new keys are just appended.
+        If anything is stored on their days, ``choose(rows, stored)`` may first pick or amend them.
         """
         note = self._note()
-        if not note.folders:
-            self._commit(note, rows)
+        if not note.months:
+            self._change(note, rows)
             return
         with cached(rows):
-            stored = narrow_down(self._scan(self._folders_on_days_of(rows, note)), rows, *key)
-            with cached(choose(rows, stored.drop("folder")) if choose else rows) as winners:
-                outdated = stored.join(winners, list(key), "left_semi").select("folder")
-                stale = [row.folder for row in outdated.distinct().collect()]
+            if not (files := self._files_on_days_of(rows, note)):
+                self._change(note, rows)
+                return
+            stored = narrow_down(self._scan(files), rows, key[0])
+            with cached(choose(rows, stored.drop("file")) if choose else rows) as winners:
+                outdated = stored.join(winners, list(key), "left_semi").select("file")
+                stale = [row.file for row in outdated.distinct().collect()]
                 survivors = self._scan(stale).join(winners, list(key), "left_anti")
                 merged = self._typed(survivors).union(self._typed(winners))
-                self._commit(note, merged, replacing=stale)
+                self._change(note, merged, replacing=stale)
 
     def accumulate(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: MicroBatch
@@ -118,25 +131,29 @@ class VersionedTable:
         note = self._note()
         if note.has_applied(batch):
             return
-        if not note.folders:
-            self._commit(note, rows, batch=batch)
+        if not note.months:
+            self._change(note, rows, batch=batch)
             return
         with cached(rows):
-            touched = self._folders_on_days_of(rows, note)
+            touched = self._files_on_days_of(rows, note)
             both = self._typed(self._scan(touched)).union(self._typed(rows))
-            self._commit(note, combine(both), replacing=touched, batch=batch)
+            self._change(note, combine(both), replacing=touched, batch=batch)
 
     def compact(self) -> None:
-        """Rewrite each day that many small changes have spread over several subfolders."""
+        """Rewrite each day that many changes have spread over several subfolders."""
         note = self._note()
-        per_day = Counter(map(_day_part, note.folders))
-        scattered = [folder for folder in note.folders if per_day[_day_part(folder)] > 1]
-        if scattered:
+        files = self._files(note)
+        per_day = Counter({_subfolder(path): _day(path) for path in files}.values())
+        if scattered := [path for path in files if per_day[_day(path)] > 1]:
             self._commit(note, self._scan(scattered), replacing=scattered)
 
+    def current_files(self) -> list[str]:
+        """The data files that the newest version reads. All others serve only older versions."""
+        return [self.folder / path for path in sorted(self._files(self._note()))]
+
     def current_folders(self) -> list[str]:
-        """The subfolders that the newest version reads. Rows elsewhere serve only older ones."""
-        return [self.folder / name for name in self._note().folders]
+        """The subfolders that hold the ``current_files``."""
+        return sorted(set(map(_subfolder, self.current_files())))
 
     def _note(self, version: int | None = None) -> _Note:
         schema = self.schema.simpleString()
@@ -148,27 +165,45 @@ class VersionedTable:
             raise ValueError(f"{self.folder.path} holds {note.schema}, not {schema}.")
         return note
 
+    def _files(self, note: _Note, months: Collection[str] | None = None) -> Files:
+        files = {}
+        for month, version in note.months.items():
+            if months is None or month in months:
+                files |= self.folder.read_json(f"{version_name(version)}/{_list_name(month)}")
+        return files
+
+    def _files_on_days_of(self, rows: DataFrame, note: _Note) -> Files:
+        if not (self.day_column and note.months):
+            return self._files(note)
+        found = rows.select(F.col(self.day_column).cast("string")).distinct().collect()
+        days = {day or _NO_DAY for (day,) in found}
+        files = self._files(note, set(map(_month, days)))
+        return {path: size for path, size in files.items() if _day(path) in days}
+
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names).to(self.schema)
 
-    def _scan(self, folders: Collection[str]) -> DataFrame:
-        """The rows in some subfolders, each with the name of its ``folder``."""
-        if not folders:
+    def _scan(self, files: Collection[str]) -> DataFrame:
+        """The rows in some files, each with the path of its ``file``."""
+        if not files:
             nothing = self.spark.createDataFrame([], self.schema).limit(0)
-            return nothing.withColumn("folder", F.lit(""))
+            return nothing.withColumn("file", F.lit(""))
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
         with listing_many_folders(self.spark):
-            rows = reader.parquet(*(self.folder / name for name in folders))
+            rows = reader.parquet(*(self.folder / path for path in files))
         depth = "/[^/]+" if self.day_column else ""
-        folder = F.regexp_extract("_metadata.file_path", rf"({VERSION}=\d+{depth})/[^/]+$", 1)
-        return rows.select(*self.schema.names, folder.alias("folder"))
+        file = F.regexp_extract("_metadata.file_path", rf"({VERSION}=\d+{depth}/[^/]+)$", 1)
+        return rows.select(*self.schema.names, file.alias("file"))
 
-    def _folders_on_days_of(self, rows: DataFrame, note: _Note) -> list[str]:
-        if not (self.day_column and note.folders):
-            return note.folders
-        days = rows.select(F.col(self.day_column).cast("string")).distinct().collect()
-        wanted = {f"{self.day_column}={day or _NO_DAY}" for (day,) in days}
-        return [folder for folder in note.folders if _day_part(folder) in wanted]
+    def _change(self, base: _Note, rows: DataFrame, **details) -> None:
+        """Commit, then merge the earlier small files of any day that it has left with too many."""
+        with writing_many_folders(rows.sparkSession):
+            note, listed = self._commit(base, rows, **details)
+        own = version_name(note.version)
+        small = [path for path, size in listed.items() if size < _SMALL_FILE_BYTES and path < own]
+        per_day = Counter({_subfolder(path): _day(path) for path in small}.values())
+        if crowded := [path for path in small if per_day[_day(path)] >= CHANGES_PER_MERGE]:
+            self._commit(note, self._scan(crowded), replacing=crowded)
 
     def _commit(
         self,
@@ -176,25 +211,44 @@ class VersionedTable:
         rows: DataFrame | None,
         replacing: Collection[str] = (),
         batch: MicroBatch | None = None,
-    ) -> None:
-        version = base.version + 1
-        folders = sorted(set(base.folders).difference(replacing))
-        last_batches = {**base.last_batches, **dict([batch] if batch else [])}
+    ) -> tuple[_Note, Files]:
+        """Publish the next version. Gives its note, and the current files of the touched months."""
+        version, gone = base.version + 1, set(replacing)
         with self.folder.publish(version) as draft:
-            if rows is not None:
-                folders += self._write(self._typed(rows), draft, version_name(version))
-            draft.write_json(_NOTE, asdict(_Note(base.schema, version, folders, last_batches)))
-
-    def _write(self, rows: DataFrame, draft: Folder, name: str) -> list[str]:
+            written = {} if rows is None else self._write(self._typed(rows), draft, version)
+            lists = {_month(_day(path)): {} for path in [*written, *gone]}
+            before = self._files(base, lists)
+            listed = {path: size for path, size in before.items() if path not in gone} | written
+            for path, size in listed.items():
+                lists[_month(_day(path))][path] = size
+            for month, files in lists.items():
+                draft.write_json(_list_name(month), files)
+            last_batches = {**base.last_batches, **dict([batch] if batch else [])}
+            months = base.months | dict.fromkeys(lists, version)
+            note = _Note(base.schema, version, months, last_batches)
+            draft.write_json(_NOTE, asdict(note))
+        return note, listed
+
+    def _write(self, rows: DataFrame, draft: Folder, version: int) -> Files:
         # Rebalancing gathers quiet days into few files and splits a busy one among many tasks.
-        if self.day_column is None:
-            rows.hint("rebalance").write.parquet(draft.path)
-            return [name]
-        by_day = rows.hint("rebalance", self.day_column)
-        with writing_many_folders(rows.sparkSession):
-            by_day.write.partitionBy(self.day_column).parquet(draft.path)
-        return [f"{name}/{day}" for day in draft.names(f"{self.day_column}=*")]
+        by_day = [self.day_column] if self.day_column else []
+        rows.hint("rebalance", *by_day).write.parquet(draft.path, partitionBy=by_day)
+        sizes = draft.sizes("*=*/*.parquet" if by_day else "*.parquet")
+        return {f"{version_name(version)}/{path}": size for path, size in sizes.items()}
+
+
+def _subfolder(path: str) -> str:
+    return path.rpartition("/")[0]
+
+
+def _day(path: str) -> str:
+    _, *day_folder, _ = path.split("/")
+    return day_folder[0].partition("=")[2] if day_folder else _NO_DAY
+
+
+def _month(day: str) -> str:
+    return day.rpartition("-")[0] or "undated"
 
 
-def _day_part(folder: str) -> str:
-    return folder.partition("/")[2]
+def _list_name(month: str) -> str:
+    return f"_files-{month}.json"
