@@ -4,6 +4,7 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +19,12 @@ from dateline.operators.corpus import training_set
 from dateline.plans.catalogue import all_queries
 from dateline.session import build_session
 from dateline.sources import corpora, http
+from dateline.sources.folders import FILES_PER_TRIGGER
 from dateline.sources.landing import follow_landing_folder
 from dateline.sources.search_index import SearchIndex, index_mapping
-from dateline.sources.staging import StagingFolder
+from dateline.sources.staging import StagedFiles, StagingFolder
 from dateline.sources.tables import Tables
-from dateline.sources.topics import KafkaTopic, Topic
+from dateline.sources.topics import MESSAGES_PER_TRIGGER, KafkaTopic, Topic
 from dateline.sources.web import LiveWeb, RecordedWeb, Web
 from dateline.sources.workspace import Workspace
 from dateline.streaming import feed, serving, summaries
@@ -47,6 +49,10 @@ _OPTIONS = {
     "--keep-repeats": {"action": "store_true", "help": "append all messages instead of merging"},
     "--summary": {"choices": ["hourly", "delays", "leaders"]},
     "--once": {"action": "store_true", "help": "stop when the waiting input is done"},
+    "--files-per-trigger": {"type": int, "default": FILES_PER_TRIGGER, "help": "others wait"},
+    "--messages-per-trigger": {"type": int, "default": MESSAGES_PER_TRIGGER, "help": "for Kafka"},
+    "--archives-per-commit": {"type": int, "default": ingest.ARCHIVES_PER_COMMIT},
+    "--save": {"help": "a new folder for the whole result as Parquet"},
     "--nodes": {"help": "Elasticsearch nodes"},
     "--index": {"help": "the Elasticsearch index"},
 }
@@ -55,6 +61,7 @@ _OPTIONS = {
 _PARAMETER_READERS = {
     "period": str,
     "category": str,
+    "model_dir": str,
     "output_dir": str,
     "words": lambda text: text.split(","),
     "view": lambda text: MapView(*map(float, text.split(","))),
@@ -84,8 +91,9 @@ def retrain(out: Workspace, args: Arguments) -> None:
 
 
 def backfill(out: Workspace, args: Arguments) -> None:
-    """Stage a period of the feed, replacing what an earlier run staged for it."""
-    ingest.backfill(_manifest(out, args), _web(out, args), out.staging, args.period)
+    """Stage a period of the feed, replacing a finished earlier run or continuing a broken one."""
+    manifest, web = _manifest(out, args), _web(out, args)
+    ingest.backfill(manifest, web, out.staging, args.period, args.archives_per_commit)
 
 
 def follow(out: Workspace, args: Arguments) -> None:
@@ -95,16 +103,16 @@ def follow(out: Workspace, args: Arguments) -> None:
 
 
 def catch_up(out: Workspace, args: Arguments) -> None:
-    """Stage the missing batches of a period, then every export that the feed announces."""
+    """Stage the missing batches of a period, and every export that is announced from now on."""
     sources = _manifest(out, args), _polls(out, args), _web(out, args)
-    checkpoint, every = out.checkpoint("polls"), _poll_every(args)
-    wait_for(feed.backfill_and_follow(*sources, out.staging, checkpoint, args.period, every))
+    how = args.period, _poll_every(args), args.archives_per_commit
+    wait_for(feed.backfill_and_follow(*sources, out.staging, out.checkpoint("polls"), *how))
 
 
 def watch(out: Workspace, args: Arguments) -> None:
     """Stage the scraped articles of every export file that lands in a folder."""
-    lines, web = follow_landing_folder(out.spark, args.landing), _web(out, args)
-    checkpoint = out.checkpoint("landing")
+    lines = follow_landing_folder(out.spark, args.landing, args.files_per_trigger)
+    web, checkpoint = _web(out, args), out.checkpoint("landing")
     wait_for(feed.follow_landed_files(lines, web, out.staging, checkpoint, _every(args)))
 
 
@@ -142,8 +150,10 @@ def run(out: Workspace, args: Arguments) -> None:
     can_train = args.labelled and args.war
     corpus = (_training_set(out, args), _features(out, args)) if can_train else ()
     manifest, web = _manifest(out, args), _web(out, args)
-    leaders = end_to_end.feed_to_dashboard(manifest, web, out, args.period, *corpus)
-    leaders.orderBy("country_total", ascending=False).show()
+    leaders = end_to_end.feed_to_dashboard(
+        manifest, web, out, args.period, *corpus, archives_per_commit=args.archives_per_commit
+    )
+    _deliver(leaders.orderBy("country_total", ascending=False), args.save, max_rows=None)
 
 
 def reclassify(out: Workspace, args: Arguments) -> None:
@@ -163,34 +173,38 @@ def compact(out: Workspace, args: Arguments) -> None:
 
 def export(out: Workspace, args: Arguments) -> None:
     """Write the article table to an Elasticsearch index."""
-    SearchIndex(args.nodes, args.index).write(out.articles.read())
+    _search_index(out, args).write(out.articles.read())
 
 
 def index(out: Workspace, args: Arguments) -> None:
     """Classify the published messages straight into an Elasticsearch index."""
-    published, target = _topic(out, args).stream(out.spark), SearchIndex(args.nodes, args.index)
+    published, target = _topic(out, args).stream(out.spark), _search_index(out, args)
     checkpoint = out.checkpoint("serving/index")
     wait_for(serving.index_articles(published, out.model_dir, target, checkpoint, _every(args)))
 
 
+_STREAM_OPTIONS = "--once --files-per-trigger"
+_TOPIC_OPTIONS = f"{_STREAM_OPTIONS} --kafka --messages-per-trigger"
+_PERIOD_OPTIONS = "--manifest --recorded --period --archives-per-commit"
+
 # Each job with its required and its other options.
 _JOBS: list[tuple[Callable[[Workspace, Arguments], None], str, str]] = [
     (train, "--labelled --war", "--stop-words --vocabulary --smoothing"),
     (retrain, "--labelled --war --deliveries", ""),
-    (backfill, "", "--manifest --recorded --period"),
-    (follow, "", "--last-update --recorded --once"),
-    (catch_up, "", "--manifest --last-update --recorded --period --once"),
-    (watch, "--landing", "--recorded --once"),
-    (forward, "", "--staging --kafka --once"),
-    (score, "", "--kafka --keep-repeats --once"),
-    (serve, "", "--staging --kafka --once"),
-    (summarise, "--summary", "--kafka --once"),
-    (run, "", "--manifest --recorded --period --labelled --war --stop-words --vocabulary"),
+    (backfill, "", _PERIOD_OPTIONS),
+    (follow, "", f"--last-update --recorded {_STREAM_OPTIONS}"),
+    (catch_up, "", f"{_PERIOD_OPTIONS} --last-update {_STREAM_OPTIONS}"),
+    (watch, "--landing", f"--recorded {_STREAM_OPTIONS}"),
+    (forward, "", f"--staging {_TOPIC_OPTIONS}"),
+    (score, "", f"--keep-repeats {_TOPIC_OPTIONS}"),
+    (serve, "", f"--staging {_TOPIC_OPTIONS}"),
+    (summarise, "--summary", _TOPIC_OPTIONS),
+    (run, "", f"{_PERIOD_OPTIONS} --labelled --war --stop-words --vocabulary --save"),
     (reclassify, "", ""),
     (purge, "", ""),
     (compact, "", ""),
     (export, "--nodes --index", ""),
-    (index, "--nodes --index", "--kafka --once"),
+    (index, "--nodes --index", _TOPIC_OPTIONS),
 ]
 
 
@@ -199,12 +213,13 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="dateline")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     commands.add_parser("list", help="List the ready-made queries.")
-    commands.add_parser("mapping", help="Print the mapping with which to create a search index.")
+    commands.add_parser("mapping", help="Print the mapping with which a search index is created.")
     query = commands.add_parser("query", help="Show or save the result of a ready-made query.")
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("data_dir", help="the input tables; for dashboard queries also a workspace")
     query.add_argument("parameters", nargs="*", metavar="parameter=value")
-    query.add_argument("--save", help="a new folder for the whole result as Parquet")
+    query.add_argument("--save", **_OPTIONS["--save"])
+    query.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")
     for job, required, optional in _JOBS:
         command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__)
         command.set_defaults(job=job)
@@ -242,14 +257,25 @@ def _run_query(spark: SparkSession, args: Arguments) -> None:
     pairs = (parameter.split("=", 1) for parameter in args.parameters)
     parameters = {name: _PARAMETER_READERS.get(name, json.loads)(text) for name, text in pairs}
     result = all_queries()[args.name](spark, args.data_dir, **parameters)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(truncate=60)
+    _deliver(result, args.save, args.rows)
+
+
+def _deliver(result: DataFrame, save: str | None, max_rows: int | None) -> None:
+    """Save a result, or show it and say so if that is not all of it."""
+    if save:
+        result.write.parquet(save)
+        return
+    n_rows = result.count()
+    shown = n_rows if max_rows is None else min(n_rows, max_rows)
+    result.show(shown, truncate=60)
+    if shown < n_rows:
+        print(f"These are {shown} of {n_rows} rows. Use --rows to see more, or --save for all.")
 
 
 def _training_set(out: Workspace, args: Arguments) -> DataFrame:
-    labelled = corpora.read_labelled_corpus(out.spark, args.labelled)
+    labelled = corpora.read_labelled_corpus(
+        out.spark, args.labelled, out.quarantine("corpus_lines")
+    )
     return training_set(labelled, corpora.read_war_corpus(out.spark, args.war))
 
 
@@ -276,18 +302,25 @@ def _manifest(out: Workspace, args: Arguments) -> DataFrame:
 
 def _polls(out: Workspace, args: Arguments) -> DataFrame:
     if args.recorded:
-        return Tables(out.spark, args.recorded).stream("feed_polls")
+        return Tables(out.spark, args.recorded).stream("feed_polls", False, args.files_per_trigger)
     if not args.last_update:
         raise SystemExit("Give --last-update or --recorded.")
     return http.poll(out.spark, args.last_update)
 
 
-def _staged_lines(out: Workspace, args: Arguments) -> DataFrame:
-    return (StagingFolder(out.spark, args.staging) if args.staging else out.staging).follow()
+def _staged_lines(out: Workspace, args: Arguments) -> StagedFiles:
+    staging = StagingFolder(out.spark, args.staging) if args.staging else out.staging
+    return staging.follow(args.files_per_trigger)
 
 
 def _topic(out: Workspace, args: Arguments) -> Topic:
-    return KafkaTopic(args.kafka) if args.kafka else out.topic
+    if args.kafka:
+        return KafkaTopic(args.kafka, messages_per_trigger=args.messages_per_trigger)
+    return replace(out.topic, files_per_trigger=args.files_per_trigger)
+
+
+def _search_index(out: Workspace, args: Arguments) -> SearchIndex:
+    return SearchIndex(args.nodes, args.index, out.quarantine("search_index"))
 
 
 def _every(args: Arguments) -> str | None:

@@ -32,7 +32,8 @@ def json_object(text: Column, schema: StructType) -> Column:
     """A struct with the fields of ``schema``, or null unless the text is exactly one JSON object.
 
     ``from_json`` alone ignores whatever follows the first object. So the text is read as the first
-    element of an array whose second is a random marker, which is found only if nothing came between.
+    element of an array whose second is a random marker, which is found only if nothing came
+    between.
 
     A value that is no string is its own text. Since ``from_json`` would respell ``41.90`` as
     ``41.9``, the few objects with numbers or nested values are read again with those in quotes.

@@ -22,12 +22,11 @@ def load(articles: DataFrame, table: ArticleTable, quarantine_dir: str) -> None:
     table.merge(judged.where(F.col("reason").isNull()).drop("reason"))
 
 
-def index_staged(staged: DataFrame, model_dir: str, table: ArticleTable) -> None:
+def index_staged(staged: DataFrame, classifier: Classifier, table: ArticleTable) -> None:
     """Classify the staged rows that have a title and a description, and store them.
 
     They replace whatever is stored under their keys, so a rerun adds nothing.
     """
-    classifier = Classifier.load(table.spark, model_dir)
     table.create()
     scraped = staged.where(~is_blank(F.col("title")) & ~is_blank(F.col("description")))
     classified = classifier.classify(scraped.withColumnRenamed("batch_id", "archive_url"))
@@ -53,28 +52,29 @@ def classify_unseen(
     return added
 
 
-def reclassify(table: ArticleTable, model_dir: str, articles: DataFrame | None = None) -> None:
-    """Publish a version of the table with new topics, keeping each row's ``old_category``.
+def reclassify(table: ArticleTable, model_dir: str) -> None:
+    """Publish a version of the table with new topics."""
+    table.rewrite(lambda current: reclassified(current, model_dir))
 
-    The rows are the table's own, unless other ``articles`` are given to take their place.
-    """
-    classifier = Classifier.load(table.spark, model_dir)
 
-    def rescore(current: DataFrame) -> DataFrame:
-        rows = current if articles is None else as_table_rows(articles)
-        return classifier.classify(with_text(rows).withColumn("old_category", F.col("category")))
+def reclassified(articles: DataFrame, model_dir: str) -> DataFrame:
+    """The articles with the saved model's topics, and their former ones as ``old_category``."""
+    classifier = Classifier.load(articles.sparkSession, model_dir)
+    return classifier.classify(with_text(articles).withColumn("old_category", F.col("category")))
 
-    table.rewrite(rescore)
 
+def purge_blanks(table: ArticleTable) -> None:
+    """Publish a version of the table without failed scrapes."""
+    table.rewrite(without_blanks)
 
-def purge_blanks(table: ArticleTable, articles: DataFrame | None = None) -> None:
-    """Publish a version of the table's own rows, or of other ``articles``, without failed scrapes.
 
-    The model gives every blank text its largest class, which distorts all counts by topic.
-    """
+def without_blanks(articles: DataFrame) -> DataFrame:
+    """Drop failed scrapes. The model gives them its largest class, which distorts all counts."""
+    return articles.where(~is_failed_scrape())
 
-    def without_blanks(current: DataFrame) -> DataFrame:
-        rows = current if articles is None else as_table_rows(articles)
-        return rows.where(~is_failed_scrape())
 
-    table.rewrite(without_blanks)
+def publish_copy(articles: DataFrame, path: str) -> DataFrame:
+    """Store articles as the whole next version of a table of their own, and read them back."""
+    copy = ArticleTable(articles.sparkSession, path)
+    copy.rewrite(lambda _: as_table_rows(articles))
+    return copy.read()

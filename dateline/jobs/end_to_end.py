@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from dateline.jobs import articles, ingest, training
 from dateline.models.features import TextFeatures
+from dateline.models.scoring import Classifier
 from dateline.models.store import ModelNotFoundError, has_model
 from dateline.operators.coverage import top_category_per_country
 from dateline.sources.web import Web
@@ -17,18 +18,22 @@ def feed_to_dashboard(
     period: str | None = None,
     training_set: DataFrame | None = None,
     features: TextFeatures | None = None,
+    archives_per_commit: int = ingest.ARCHIVES_PER_COMMIT,
 ) -> DataFrame:
     """Stage a period, classify it into the article table, and answer from that table.
 
-    A model is trained first only if the workspace has none, and only then are ``training_set``
-    and ``features`` needed. A rerun adds no articles.
+    A model is trained first only if the workspace has none, and only then are ``training_set`` and
+    ``features`` needed. Each group of archives is classified as soon as it is staged. A rerun adds
+    no articles.
     """
     if not has_model(workspace.spark, workspace.model_dir):
         if training_set is None or features is None:
             raise ModelNotFoundError(f"There is no model in {workspace.model_dir} and no corpus.")
         training.train(training_set, features, workspace.model_dir)
-    this_run = workspace.staging.next_version()
-    ingest.backfill(manifest, web, workspace.staging, period)
-    staged = workspace.staging.articles(this_run)
-    articles.index_staged(staged, workspace.model_dir, workspace.articles)
+    classifier = Classifier.load(workspace.spark, workspace.model_dir)
+
+    def classify(version: int) -> None:
+        articles.index_staged(workspace.staging.articles(version), classifier, workspace.articles)
+
+    ingest.backfill(manifest, web, workspace.staging, period, archives_per_commit, classify)
     return top_category_per_country(workspace.articles.read())

@@ -1,6 +1,8 @@
 """Ingest: from exports through cleaning and scraping to staged batches."""
 
+import hashlib
 import logging
+from collections.abc import Callable, Collection, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +11,8 @@ from dateline.functions.stamps import today
 from dateline.operators import archives, events, feed, pages
 from dateline.operators.joins import broadcast_if_small
 from dateline.runtime import cached
-from dateline.sources.folders import publish_rows
-from dateline.sources.staging import ALREADY_STAGED, STAGED, StagingFolder
+from dateline.sources.folders import Folder, publish_rows, version_name
+from dateline.sources.staging import ALREADY_STAGED, STAGED, StagingFolder, batch_day, days_of
 from dateline.sources.web import Web
 
 log = logging.getLogger(__name__)
@@ -20,8 +22,8 @@ BACKFILL = "backfill"
 LIVE = "live"
 LANDING = "landing"
 
-# The log shows this many of a run's batches one by one. The stored report has them all.
-_BATCHES_LOGGED = 96
+ARCHIVES_PER_COMMIT = 960
+"""Ten days of the feed: what a job caches at a time, and the most work that a crash can undo."""
 
 
 def backfill(
@@ -29,38 +31,57 @@ def backfill(
     web: Web,
     staging: StagingFolder,
     period: str | None = None,
-    restage: bool = True,
+    archives_per_commit: int = ARCHIVES_PER_COMMIT,
+    after_commit: Callable[[int], object] = lambda version: None,
 ) -> None:
     """Stage the listed exports whose URL contains ``period``, by default today's ``yyyyMMdd``.
 
-    A rerun replaces the period's batches and leaves all others. Without ``restage`` it stages
-    only the batches that are still missing.
+    A rerun replaces the period's batches and leaves all others. But if the period's last run did
+    not end, it is continued after its last commit. ``after_commit`` gets each version of the run,
+    and after a crash those again that it may have missed.
     """
-    urls = feed.exports_in_period(manifest, period or today())
-    stage_archives(urls, web, staging, BACKFILL, restage)
+    period = period or today()
+    run = _BackfillRun(staging, period)
+    for version in range(run.first_version, staging.next_version()):
+        after_commit(version)
+    urls = feed.exports_in_period(manifest, period)
+    for version in commits(urls, web, staging, BACKFILL, run.first_version, archives_per_commit):
+        after_commit(version)
+    run.finish()
 
 
-def stage_archives(
-    urls: DataFrame, web: Web, staging: StagingFolder, origin: str, restage: bool = False
-) -> None:
-    """Stage each distinct ``archive_url`` as one batch. Failed scrapes stay, with placeholders.
+def stage_archives(urls: DataFrame, web: Web, staging: StagingFolder, origin: str) -> list[int]:
+    """Stage the archives that are still missing, and return the versions that this made."""
+    return list(commits(urls, web, staging, origin))
+
 
-    An absent or unreadable archive is only reported, and is tried again when next asked for.
+def commits(
+    urls: DataFrame,
+    web: Web,
+    staging: StagingFolder,
+    origin: str,
+    since: int = 1,
+    archives_per_commit: int = ARCHIVES_PER_COMMIT,
+) -> Iterator[int]:
+    """Stage each distinct ``archive_url`` as one batch, group by group, and give each new version.
+
+    What was staged in version ``since`` or later is left alone. Failed scrapes stay, with
+    placeholders. An absent or unreadable archive is only reported, and is tried again when next
+    asked for.
     """
-    version = staging.next_version()
-    batch_ids = urls.select(F.col("archive_url").alias("batch_id"))
-    if restage:
-        requests = batch_ids.withColumn("is_staged", F.lit(False))
-    else:
-        requests = _open_requests(batch_ids, staging, origin)
-    with cached(requests):
-        if not restage and requests.isEmpty():
-            return
-        wanted = requests.where(~F.col("is_staged")).select(F.col("batch_id").alias("archive_url"))
-        with cached(events.parse_lines(archives.unpack(web.archives(wanted)))) as parsed:
-            outcomes = _archive_outcomes(requests, parsed).withColumn("origin", F.lit(origin))
-            articles = _scrape(parsed.withColumnRenamed("archive_url", "batch_id"), web)
-            _log_report(staging.publish(articles, outcomes, version))
+    with cached(urls.select(F.col("archive_url").alias("batch_id"))) as batches:
+        for group, days in _groups(batches, archives_per_commit):
+            version = staging.next_version()
+            with cached(_open_requests(group, days, staging, origin, since)) as requests:
+                if requests.isEmpty():
+                    continue
+                wanted = requests.where("NOT is_staged").selectExpr("batch_id AS archive_url")
+                with cached(events.parse_lines(archives.unpack(web.archives(wanted)))) as parsed:
+                    outcomes = _archive_outcomes(requests, parsed, origin)
+                    articles = _scrape(parsed.withColumnRenamed("archive_url", "batch_id"), web)
+                    report = staging.publish(articles, outcomes, days, version)
+            _log_report(report, staging.report_path(version))
+            yield version
 
 
 def stage_landed_files(lines: DataFrame, web: Web, staging: StagingFolder) -> None:
@@ -72,14 +93,16 @@ def stage_landed_files(lines: DataFrame, web: Web, staging: StagingFolder) -> No
     problem = F.max("problem") if "problem" in lines.columns else F.lit(None).cast("string")
     with cached(events.parse_lines(lines).withColumnRenamed("file_name", "batch_id")) as parsed:
         files = parsed.groupBy("batch_id", "publish_date").agg(problem.alias("problem"))
-        with cached(_open_requests(files, staging, LANDING)) as requests:
+        days = days_of(files)
+        with cached(_open_requests(files, days, staging, LANDING)) as requests:
             if requests.isEmpty():
                 return
             status = F.when(F.col("problem").isNull(), STAGED).otherwise(archives.UNREADABLE)
             outcomes = requests.withColumns({"origin": F.lit(LANDING), "status": status})
             new_files = broadcast_if_small(requests.select("batch_id"))
             enriched = _scrape(parsed.join(new_files, "batch_id", "left_semi"), web)
-            _log_report(staging.publish(pages.only_scraped(enriched), outcomes, version))
+            report = staging.publish(pages.only_scraped(enriched), outcomes, days, version)
+    _log_report(report, staging.report_path(version))
 
 
 def store_pages(cleaned_events: DataFrame, web: Web, path: str) -> DataFrame:
@@ -88,9 +111,44 @@ def store_pages(cleaned_events: DataFrame, web: Web, path: str) -> DataFrame:
         return publish_rows(pages.newest_responses(urls, web.fetches(urls)), path)
 
 
-def _open_requests(batches: DataFrame, staging: StagingFolder, origin: str) -> DataFrame:
+class _BackfillRun:
+    """Notes in the staging folder where a period's run began, and when it has ended."""
+
+    def __init__(self, staging: StagingFolder, period: str):
+        name = hashlib.sha256(period.encode()).hexdigest()[:16]
+        self._journal = Folder(staging.spark, staging.folder / f"_backfills/{name}")
+        entry = self._journal.latest_version()
+        last = self._journal.read_json(f"{version_name(entry)}/run.json") if entry else {}
+        self.first_version = last.get("open_since") or staging.next_version()
+        self._note({"period": period, "open_since": self.first_version})
+
+    def finish(self) -> None:
+        self._note({"open_since": None})
+
+    def _note(self, state: dict) -> None:
+        with self._journal.publish() as draft:
+            draft.write_json("run.json", state)
+
+
+def _groups(batches: DataFrame, size: int) -> Iterator[tuple[DataFrame, list[str]]]:
+    """Runs of whole days, oldest first, with up to ``size`` batches unless one day has more."""
+    runs, filled = [], size
+    for day, n_batches in sorted(days_of(batches).items()):
+        if filled + n_batches > size:
+            runs.append([])
+            filled = 0
+        runs[-1].append(day)
+        filled += n_batches
+    for days in runs:
+        yield batches.where(batch_day().between(days[0], days[-1])), days
+
+
+def _open_requests(
+    batches: DataFrame, days: Collection[str], staging: StagingFolder, origin: str, since: int = 1
+) -> DataFrame:
     """The batches that ``origin`` has not settled yet, and whether another has staged them."""
-    settled = staging.reports().where(F.col("status").isin(STAGED, ALREADY_STAGED))
+    reports = staging.reports(staging.versions_on(days, since))
+    settled = reports.where(F.col("status").isin(STAGED, ALREADY_STAGED))
     by_batch = settled.groupBy("batch_id").agg(F.bool_or(F.col("origin") == origin).alias("own"))
     return (
         batches.join(by_batch, "batch_id", "left")
@@ -99,28 +157,29 @@ def _open_requests(batches: DataFrame, staging: StagingFolder, origin: str) -> D
     )
 
 
-def _archive_outcomes(requests: DataFrame, unpacked: DataFrame) -> DataFrame:
+def _archive_outcomes(requests: DataFrame, unpacked: DataFrame, origin: str) -> DataFrame:
     opened = archives.archive_outcomes(unpacked).withColumnRenamed("archive_url", "batch_id")
     status = (
         F.when(F.col("is_staged"), ALREADY_STAGED)
         .when(F.col("status") == archives.OK, STAGED)
         .otherwise(F.coalesce("status", F.lit(archives.ABSENT)))
     )
-    return requests.join(opened, "batch_id", "left").withColumn("status", status)
+    outcomes = requests.join(opened, "batch_id", "left")
+    return outcomes.withColumns({"status": status, "origin": F.lit(origin)})
 
 
 def _scrape(parsed: DataFrame, web: Web) -> DataFrame:
     """Clean each batch's events and put the text of their pages on them."""
     narrow = parsed.select("batch_id", "row_idx", "publish_date", *events.EVENT_CELLS)
-    fetches = web.fetches(events.usable(narrow).select("source_url"))
-    return pages.enrich(events.clean(narrow, batch="batch_id"), pages.page_texts(fetches))
+    texts = web.page_texts(events.usable(narrow).select("source_url"))
+    return pages.enrich(events.clean(narrow, batch="batch_id"), texts)
 
 
-def _log_report(report: DataFrame) -> None:
+def _log_report(report: DataFrame, path: str) -> None:
     if log.isEnabledFor(logging.INFO):
-        for batch in report.take(_BATCHES_LOGGED):
+        for batch in report.toLocalIterator():
             log.info("Batch report: %s", batch.asDict())
     totals = report.groupBy("status").agg(F.count("*"), F.sum("n_rows"))
     for status, n_batches, n_rows in totals.collect():
         level = logging.INFO if status in (STAGED, ALREADY_STAGED) else logging.WARNING
-        log.log(level, "%d batches %s, %d rows; see the staging report", n_batches, status, n_rows)
+        log.log(level, "%d batches %s, %d rows; see %s", n_batches, status, n_rows, path)

@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Iterator
+from typing import IO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -61,7 +62,16 @@ def open_archives(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFr
 
 def unpack(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per line with its archive's status, or one with a null ``line`` if there is none."""
-    blocks = expand_evenly(archives, "zip_bytes", lambda some: open_archives(some, block_bytes))
+    return lines_of(even_blocks(archives, block_bytes))
+
+
+def even_blocks(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``open_archives``, with the blocks of large archives dealt out among many tasks."""
+    return expand_evenly(archives, "zip_bytes", lambda some: open_archives(some, block_bytes))
+
+
+def lines_of(blocks: DataFrame) -> DataFrame:
+    """The rows of ``unpack`` from blocks."""
     return blocks.select("*", F.posexplode_outer("lines").alias("position", "line")).select(
         "archive_url",
         "file_name",
@@ -89,7 +99,7 @@ def _blocks(content: bytes | None, block_bytes: int) -> Iterator[dict]:
         yield {"status": FAILED, "problem": "the download failed"}
         return
     try:
-        archive, member = _verified_first_member(content, block_bytes)
+        file_name, stream = _verified_first_member(content, block_bytes)
     except MemoryError:
         raise
     except Exception as damage:
@@ -97,9 +107,9 @@ def _blocks(content: bytes | None, block_bytes: int) -> Iterator[dict]:
         yield {"status": UNREADABLE, "problem": ascii(damage)}
         return
 
-    readable = {"status": OK, "file_name": member.filename}
+    readable = {"status": OK, "file_name": file_name}
     n_lines = 0
-    with archive.open(member) as stream:
+    with stream:
         while block := stream.read(block_bytes) + stream.readline():
             text = block.decode("utf-8", "replace").replace("\r\n", "\n")
             if lines := list(filter(None, text.split("\n"))):
@@ -109,15 +119,17 @@ def _blocks(content: bytes | None, block_bytes: int) -> Iterator[dict]:
         yield {**readable, "lines": []}
 
 
-def _verified_first_member(
-    content: bytes, block_bytes: int
-) -> tuple[zipfile.ZipFile, zipfile.ZipInfo]:
-    """Read the member through once, as its checksum is known to be right only at the end."""
+def _verified_first_member(content: bytes, block_bytes: int) -> tuple[str, IO[bytes]]:
+    """Read the member through, as its checksum is known to be right only at the end.
+
+    Only a member that is larger than a block has to be inflated a second time.
+    """
     archive = zipfile.ZipFile(io.BytesIO(content))
     if not archive.infolist():
         raise zipfile.BadZipFile("The archive has no member")
     member = archive.infolist()[0]
     with archive.open(member) as stream:
+        first_block, is_all = stream.read(block_bytes), True
         while stream.read(block_bytes):
-            pass
-    return archive, member
+            is_all = False
+    return member.filename, io.BytesIO(first_block) if is_all else archive.open(member)

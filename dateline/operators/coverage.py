@@ -112,23 +112,31 @@ def publisher_profiles(articles: DataFrame) -> DataFrame:
 
 
 def coverage_totals(articles: DataFrame) -> DataFrame:
-    """Articles and exact distinct URLs, hosts and places: overall and by country, topic and day."""
+    """Articles and exact distinct URLs, hosts and places: overall and by country, topic and day.
+
+    Each distinct value is shuffled once, with the set of facets that it occurs in, and then counts
+    as one for each of them. That set is no larger than the result.
+    """
+    day = F.coalesce(stamp_day_text(F.col("publish_date")), F.lit("invalid"))
+    rows = articles.withColumns({"country": F.col("country_code"), "day": day})
+    overall = F.struct(F.lit("all").alias("facet"), F.lit("all").alias("facet_value"))
     facets = {
-        "all": F.lit("all"),
-        "country": F.col("country_code"),
-        "category": F.col("category"),
-        "day": F.coalesce(stamp_day_text(F.col("publish_date")), F.lit("invalid")),
+        name: F.struct(F.lit(name).alias("facet"), F.col(name).alias("facet_value"))
+        for name in ("country", "category", "day")
     }
+    sizes = count_articles(rows, *facets)
+    sizes = sizes.select("n_articles", F.inline(F.array(overall, *facets.values())))
+
+    kinds = {"n_urls": "source_url", "n_hosts": "host", "n_places": "country_name"}
+    values = rows.select(*facets, F.posexplode(F.array(*kinds.values())).alias("kind", "value"))
+    occurs_in = F.concat(F.array(overall), *map(F.collect_set, facets.values())).alias("facets")
+    distinct = values.dropna(subset="value").groupBy("kind", "value").agg(occurs_in)
+
+    counts = (F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(kinds))
     return (
-        articles.withColumns(facets)
-        .unpivot(["source_url", "host", "country_name"], list(facets), "facet", "facet_value")
+        sizes.unionByName(distinct.select("kind", F.inline("facets")), allowMissingColumns=True)
         .groupBy("facet", "facet_value")
-        .agg(
-            F.count("*").alias("n_articles"),
-            F.count_distinct("source_url").alias("n_urls"),
-            F.count_distinct("host").alias("n_hosts"),
-            F.count_distinct("country_name").alias("n_places"),
-        )
+        .agg(F.sum("n_articles").alias("n_articles"), *counts)
     )
 
 

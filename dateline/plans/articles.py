@@ -3,6 +3,8 @@
 Those that need a model use the one saved in ``output_dir``, and train it first if there is none.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from dateline.models.scoring import Classifier
 from dateline.operators import coverage, messages
 from dateline.operators.articles import ARTICLE_COLUMNS
 from dateline.plans.inputs import serving_model
+from dateline.sources.folders import FILES_PER_TRIGGER
 from dateline.sources.tables import Tables
 from dateline.sources.workspace import Workspace
 from dateline.streaming import serving, summaries
@@ -29,32 +32,48 @@ def prediction_confidence(
 
 
 def classify_message_stream(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files_per_trigger: int | None = FILES_PER_TRIGGER,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Classify the message stream and append it, with location and host, to the article table."""
     tables, out = Tables(spark, data_dir), Workspace(spark, output_dir)
-    stream, model_dir = tables.stream("article_messages", spread=True), serving_model(tables, out)
+    stream = tables.stream("article_messages", spread=True, files_per_trigger=files_per_trigger)
+    model_dir = serving_model(tables, out)
     wait_for(serving.append_articles(stream, model_dir, out.articles, out.checkpoint("append")))
     return out.articles.read().select("msg_offset", *ARTICLE_COLUMNS)
 
 
 def staged_files_to_index(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files_per_trigger: int | None = FILES_PER_TRIGGER,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Carry staged lines through messages and the model into a table with each article once."""
     tables, out = Tables(spark, data_dir), Workspace(spark, output_dir)
-    lines, model_dir = tables.stream("staged_lines", spread=True), serving_model(tables, out)
-    wait_for(*serving.serve(lines, out.topic, model_dir, out.articles, out.checkpoint("serving")))
+    lines = tables.stream("staged_lines", spread=True, files_per_trigger=files_per_trigger)
+    model_dir = serving_model(tables, out)
+    topic = replace(out.topic, files_per_trigger=files_per_trigger)
+    wait_for(*serving.serve(lines, topic, model_dir, out.articles, out.checkpoint("serving")))
     return out.articles.read().select(*ARTICLE_COLUMNS)
 
 
 def stream_top_category(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files_per_trigger: int | None = FILES_PER_TRIGGER,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Keep each country's leading topic current while the message stream is classified."""
     tables, out = Tables(spark, data_dir), Workspace(spark, output_dir)
     summary = summaries.country_leaders(Classifier.load(spark, serving_model(tables, out)))
-    wait_for(summary.keep_current(tables.stream("article_messages", spread=True), out))
+    stream = tables.stream("article_messages", spread=True, files_per_trigger=files_per_trigger)
+    wait_for(summary.keep_current(stream, out))
     return summary.table(out).read().drop("counts")
 
 
@@ -69,11 +88,16 @@ def load_article_table(
 
 
 def upsert_articles(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files_per_trigger: int | None = FILES_PER_TRIGGER,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Merge the message stream into the stored articles, so that newer scrapes replace older."""
     tables, out = Tables(spark, data_dir), Workspace(spark, output_dir)
-    stream, model_dir = tables.stream("article_messages", spread=True), serving_model(tables, out)
+    stream = tables.stream("article_messages", spread=True, files_per_trigger=files_per_trigger)
+    model_dir = serving_model(tables, out)
     out.articles.merge(tables.read("indexed_articles"))
     wait_for(serving.merge_articles(stream, model_dir, out.articles, out.checkpoint("merge")))
     action = (
@@ -99,30 +123,47 @@ def classify_unseen_articles(
 
 
 def reclassify_stored_articles(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Score the whole history with the current model, and show which articles change topic."""
+    """Score the whole history with the current model, and show which articles change topic.
+
+    The result is a version of the table ``reclassified_articles``; the served one is not touched.
+    It is an error to name a ``model_dir`` that holds no model.
+    """
     tables, out = Tables(spark, data_dir), Workspace(spark, output_dir)
     stored = tables.read("indexed_articles", spread=True)
-    articles.reclassify(out.articles, serving_model(tables, out), stored)
+    rescored = articles.reclassified(stored, model_dir or serving_model(tables, out))
+    copy = articles.publish_copy(rescored, out / "reclassified_articles")
     changed = (F.col("category") != F.col("old_category")).alias("changed")
-    return out.articles.read().select("article_id", "old_category", "category", changed)
+    return copy.select("article_id", "old_category", "category", changed)
 
 
 def purge_blank_articles(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the articles without failed scrapes, and show how those distorted each country."""
-    table = Workspace(spark, output_dir).articles
+    """Write the articles without failed scrapes, and show how those distorted each country.
+
+    They become a version of the table ``purged_articles``; the served one is not touched.
+    """
+    path = Workspace(spark, output_dir) / "purged_articles"
     stored = Tables(spark, data_dir).read("indexed_articles")
-    articles.purge_blanks(table, stored)
-    return coverage.purge_effect(before=stored, after=table.read())
+    copy = articles.publish_copy(articles.without_blanks(stored), path)
+    return coverage.purge_effect(before=stored, after=copy)
 
 
 def refresh_daily_counts(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files_per_trigger: int | None = FILES_PER_TRIGGER,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Keep the articles per day, country and topic up to date, late arrivals included."""
     summary, out = summaries.daily_counts(), Workspace(spark, output_dir)
-    wait_for(summary.keep_current(Tables(spark, data_dir).stream("indexed_articles"), out))
+    stream = Tables(spark, data_dir).stream("indexed_articles", files_per_trigger=files_per_trigger)
+    wait_for(summary.keep_current(stream, out))
     return summary.table(out).read()

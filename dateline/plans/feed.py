@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dateline.operators import archives, feed
+from dateline.sources.folders import publish_rows
 from dateline.sources.quarantine import set_aside
 from dateline.sources.tables import Tables
 from dateline.sources.workspace import Workspace
@@ -39,8 +40,10 @@ def unpack_archives(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """The numbered lines of the downloaded exports. Unreadable archives are reported."""
-    unpacked = archives.unpack(Tables(spark, data_dir).read("export_archives", spread=True))
-    unreadable = archives.archive_outcomes(unpacked).where(F.col("status") != archives.OK)
-    quarantine = Workspace(spark, output_dir).quarantine("archives")
-    set_aside(unreadable, quarantine, "unreadable archives")
-    return archives.numbered_lines(unpacked)
+    out = Workspace(spark, output_dir)
+    blocks = archives.even_blocks(Tables(spark, data_dir).read("export_archives", spread=True))
+    stored = publish_rows(blocks, out / "unpacked")
+    unreadable = archives.lines_of(stored.where(F.col("status") != archives.OK))
+    quarantine = out.quarantine("archives")
+    set_aside(archives.archive_outcomes(unreadable), quarantine, "unreadable archives")
+    return archives.numbered_lines(archives.lines_of(stored))

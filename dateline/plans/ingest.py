@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dateline.jobs import end_to_end, ingest
 from dateline.plans.inputs import text_features, training_rows
+from dateline.sources.folders import FILES_PER_TRIGGER
 from dateline.sources.tables import Tables
 from dateline.sources.web import RecordedWeb
 from dateline.sources.workspace import Workspace
@@ -16,32 +17,47 @@ ALL_HISTORY = "20"
 
 
 def backfill_history(
-    spark: SparkSession, data_dir: str, *, period: str = ALL_HISTORY, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: str = ALL_HISTORY,
+    archives_per_commit: int = ingest.ARCHIVES_PER_COMMIT,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Stage a period of the feed: from the master list through archives, cleaning and scraping."""
     tables, staging = Tables(spark, data_dir), Workspace(spark, output_dir).staging
-    ingest.backfill(tables.read("feed_manifest"), RecordedWeb(tables), staging, period)
+    manifest, web = tables.read("feed_manifest"), RecordedWeb(tables)
+    ingest.backfill(manifest, web, staging, period, archives_per_commit)
     return staging.articles().withColumnRenamed("batch_id", "archive_url")
 
 
 def follow_live_feed(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files_per_trigger: int | None = FILES_PER_TRIGGER,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Stage every export that the stream of polls announces, once."""
     tables, out = Tables(spark, data_dir), Workspace(spark, output_dir)
-    polls = tables.stream("feed_polls")
+    polls = tables.stream("feed_polls", files_per_trigger=files_per_trigger)
     wait_for(feed.follow_polls(polls, RecordedWeb(tables), out.staging, out.checkpoint("polls")))
     return out.staging.articles().withColumnRenamed("batch_id", "archive_url")
 
 
 def backfill_and_follow(
-    spark: SparkSession, data_dir: str, *, period: str = "2023", output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: str = "2023",
+    archives_per_commit: int = ingest.ARCHIVES_PER_COMMIT,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Stage a period and the live feed into one folder, and tell what each batch gave."""
     tables, out = Tables(spark, data_dir), Workspace(spark, output_dir)
     manifest, polls = tables.read("feed_manifest"), tables.stream("feed_polls")
-    web, checkpoint = RecordedWeb(tables), out.checkpoint("polls")
-    wait_for(feed.backfill_and_follow(manifest, polls, web, out.staging, checkpoint, period))
+    route = manifest, polls, RecordedWeb(tables), out.staging, out.checkpoint("polls")
+    wait_for(feed.backfill_and_follow(*route, period, archives_per_commit=archives_per_commit))
     return (
         out.staging.batches()
         .where(F.col("n_rows") > 0)
@@ -61,7 +77,9 @@ def stream_new_batches(
 ) -> DataFrame:
     """Stage the successfully scraped articles of every landed file once, however late it lands."""
     tables, out = Tables(spark, data_dir), Workspace(spark, output_dir)
-    lines, web = tables.stream("export_lines", spread=True), RecordedWeb(tables)
+    # A limit on Parquet files could part the lines of one landed file, which must arrive whole.
+    lines = tables.stream("export_lines", spread=True, files_per_trigger=None)
+    web = RecordedWeb(tables)
     wait_for(feed.follow_landed_files(lines, web, out.staging, out.checkpoint("landing")))
     staged = out.staging.articles().withColumnRenamed("batch_id", "file_name")
     leading = ["file_name", "row_idx", "publish_date"]
@@ -69,7 +87,12 @@ def stream_new_batches(
 
 
 def feed_to_dashboard(
-    spark: SparkSession, data_dir: str, *, period: str = ALL_HISTORY, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: str = ALL_HISTORY,
+    archives_per_commit: int = ingest.ARCHIVES_PER_COMMIT,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The leading topic in each country, all the way from the raw feed and the corpora."""
     tables = Tables(spark, data_dir)
@@ -80,4 +103,5 @@ def feed_to_dashboard(
         period,
         training_rows(tables),
         text_features(tables),
+        archives_per_commit,
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dateline.functions.stamps import stamp_time
 from dateline.operators import messages, sketches
+from dateline.sources.folders import FILES_PER_TRIGGER
 from dateline.sources.quarantine import set_aside
 from dateline.sources.tables import Tables
 from dateline.sources.workspace import Workspace
@@ -18,11 +19,15 @@ def profile_staged_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forward_staged_files(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files_per_trigger: int | None = FILES_PER_TRIGGER,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Publish every staged line as a JSON message, and show the messages as the topic has them."""
-    out = Workspace(spark, output_dir)
-    lines = Tables(spark, data_dir).stream("staged_lines", spread=True)
+    tables, out = Tables(spark, data_dir), Workspace(spark, output_dir)
+    lines = tables.stream("staged_lines", spread=True, files_per_trigger=files_per_trigger)
     wait_for(*serving.forward(lines, out.topic, out.checkpoint("serving/forwarder")))
     return messages.parse(out.topic.read(spark)).select(
         F.col("msg_offset").alias("read_id"),
@@ -59,32 +64,46 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_unique_articles(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files_per_trigger: int | None = FILES_PER_TRIGGER,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Pass each article of the message stream on once, however late it is repeated."""
     out = Workspace(spark, output_dir)
     table = unique.unique_articles_table(spark, out / "unique_articles")
-    wait_for(unique.pass_on_once(_stream(spark, data_dir), table, out.checkpoint("unique")))
+    stream = _stream(spark, data_dir, files_per_trigger)
+    wait_for(unique.pass_on_once(stream, table, out.checkpoint("unique")))
     return table.read().drop("publish_day")
 
 
 def stream_hourly_country_counts(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files_per_trigger: int | None = FILES_PER_TRIGGER,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Keep a rolling one-hour message count per country, moving with every 15-minute batch."""
     summary, out = summaries.hourly_country_counts(), Workspace(spark, output_dir)
-    wait_for(summary.keep_current(_stream(spark, data_dir), out))
+    wait_for(summary.keep_current(_stream(spark, data_dir, files_per_trigger), out))
     return summary.table(out).read().drop("window_day")
 
 
 def stream_batch_delay(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files_per_trigger: int | None = FILES_PER_TRIGGER,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Monitor whether each batch reaches the message topic before the next one is due."""
     summary, out = summaries.batch_delays(), Workspace(spark, output_dir)
-    wait_for(summary.keep_current(_stream(spark, data_dir), out))
+    wait_for(summary.keep_current(_stream(spark, data_dir, files_per_trigger), out))
     return summary.table(out).read().drop("publish_day")
 
 
-def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir).stream("article_messages", spread=True)
+def _stream(spark: SparkSession, data_dir: str, files_per_trigger: int | None) -> DataFrame:
+    tables = Tables(spark, data_dir)
+    return tables.stream("article_messages", spread=True, files_per_trigger=files_per_trigger)

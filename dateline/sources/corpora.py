@@ -4,18 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dateline.functions.records import string_schema
-from dateline.operators.corpus import WAR_SCHEMA, labelled_records, with_content_id
+from dateline.operators.corpus import WAR_SCHEMA, labelled_records, malformed_lines, with_content_id
+from dateline.runtime import new_work_folder
+from dateline.sources.quarantine import set_aside
 from dateline.sources.tables import SCHEMAS, collect_stop_words, english_stop_words
 
 _CSV = {"multiLine": True, "escape": '"'}
 
 
-def read_labelled_corpus(spark: SparkSession, path: str) -> DataFrame:
-    """The labelled corpus from a table or from JSON Lines. Malformed lines are skipped."""
+def read_labelled_corpus(
+    spark: SparkSession, path: str, quarantine_dir: str | None = None
+) -> DataFrame:
+    """The labelled corpus from a table or from JSON Lines.
+
+    Malformed lines are set aside in ``quarantine_dir``, by default a new work folder.
+    """
     if _is_table(path):
         return spark.read.schema(SCHEMAS["labelled_news"]).parquet(path)
-    lines = spark.read.text(path, lineSep="\n").toDF("line")
-    return with_content_id(labelled_records(lines))
+    lines = spark.read.text(path, lineSep="\n").selectExpr("_metadata.file_name", "value AS line")
+    quarantine_dir = quarantine_dir or new_work_folder(spark)
+    set_aside(malformed_lines(lines), quarantine_dir, "malformed corpus lines")
+    return with_content_id(labelled_records(lines.select("line")))
 
 
 def read_war_corpus(spark: SparkSession, path: str) -> DataFrame:

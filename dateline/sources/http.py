@@ -1,12 +1,14 @@
 """HTTP requests made from Spark tasks, and a stream that polls one URL."""
 
 import contextlib
+import json
+import math
 import threading
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, as_completed, wait
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -16,14 +18,18 @@ from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from dateline.runtime import ship_with_tasks
+from dateline.runtime import materialize, ship_with_tasks
 from dateline.sources.tables import SCHEMAS
 
 ship_with_tasks(__name__)
 
 REQUEST_SECONDS = 30.0
 REQUESTS_PER_TASK = 32
-_RESPONSES_IN_MEMORY = 512
+
+# A lost task repeats at most so many requests.
+URLS_PER_TASK = 2_000
+# Finished answers are handed on at this weight; a task holds only these and the open ones.
+FLUSH_BYTES = 8 << 20
 
 
 class Response(NamedTuple):
@@ -48,18 +54,13 @@ Fetcher = Callable[[str, float], Response]
 
 def http_get(url: str, seconds: float) -> Response:
     """GET a URL. Only HTTP and HTTPS are spoken, as URLs from a feed must not reach local files."""
-    deadline = time.monotonic() + seconds
-    try:
-        reply = _web_only_opener().open(url, timeout=seconds)
-    except urllib.error.HTTPError as error_page:
-        reply = error_page
-    with reply:
-        chunks = []
-        while chunk := reply.read1(1 << 16):
-            if time.monotonic() > deadline:
-                raise TimeoutError(url)
-            chunks.append(chunk)
-        return Response(reply.status, b"".join(chunks), reply.headers.get_content_charset())
+    return _send(urllib.request.Request(url), seconds)
+
+
+def http_put_json(url: str, content: dict) -> Response:
+    """PUT a JSON document."""
+    body, headers = json.dumps(content).encode(), {"Content-Type": "application/json"}
+    return _send(urllib.request.Request(url, body, headers, method="PUT"), REQUEST_SECONDS)
 
 
 def attempt(fetcher: Fetcher, url: str, seconds: float = REQUEST_SECONDS) -> Response | None:
@@ -96,14 +97,19 @@ def request_all(
         return {"url": url, "http_status": response.status, "body": body}
 
     def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(REQUESTS_PER_TASK) as pool:
-            for batch in batches:
-                for start in range(0, len(batch), _RESPONSES_IN_MEMORY):
-                    some = batch.column(0).slice(start, _RESPONSES_IN_MEMORY).to_pylist()
-                    yield pa.RecordBatch.from_pylist(list(pool.map(answer, some)), schema)
-
-    tasks = urls.sparkSession.sparkContext.defaultParallelism
-    dealt = urls.select("url").distinct().repartition(tasks)
+        finished, size = [], 0
+        for row in _concurrently(answer, (url for b in batches for url in b["url"].to_pylist())):
+            finished.append(row)
+            size += len(row.get("body", ""))
+            if size >= FLUSH_BYTES:
+                yield pa.RecordBatch.from_pylist(finished, schema)
+                finished, size = [], 0
+        if finished:
+            yield pa.RecordBatch.from_pylist(finished, schema)
+
+    distinct = materialize(urls.select("url").distinct())
+    cores = urls.sparkSession.sparkContext.defaultParallelism
+    dealt = distinct.repartition(max(cores, math.ceil(distinct.count() / URLS_PER_TASK)))
     return dealt.mapInArrow(answer_all, from_arrow_schema(schema))
 
 
@@ -143,6 +149,33 @@ class PollReader(SimpleDataSourceStreamReader):
         return iter([(end["poll_id"], datetime.fromtimestamp(end["polled_at"], UTC), end["body"])])
 
 
+def _concurrently(work: Callable[[str], dict], urls: Iterable[str]) -> Iterator[dict]:
+    """The results as they come. A new request starts only when an earlier result has been taken."""
+    with ThreadPoolExecutor(REQUESTS_PER_TASK) as pool:
+        running = set()
+        for url in urls:
+            if len(running) == REQUESTS_PER_TASK:
+                done, running = wait(running, return_when=FIRST_COMPLETED)
+                yield from (request.result() for request in done)
+            running.add(pool.submit(work, url))
+        yield from (request.result() for request in as_completed(running))
+
+
+def _send(request: urllib.request.Request, seconds: float) -> Response:
+    deadline = time.monotonic() + seconds
+    try:
+        reply = _web_only_opener().open(request, timeout=seconds)
+    except urllib.error.HTTPError as error_page:
+        reply = error_page
+    with reply:
+        chunks = []
+        while chunk := reply.read1(1 << 16):
+            if time.monotonic() > deadline:
+                raise TimeoutError(request.full_url)
+            chunks.append(chunk)
+        return Response(reply.status, b"".join(chunks), reply.headers.get_content_charset())
+
+
 def _web_only_opener() -> urllib.request.OpenerDirector:
     opener = urllib.request.OpenerDirector()
     for handler in (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dateline.operators.archives import unpack
 from dateline.operators.files import expand_evenly
-from dateline.sources.folders import Folder, file_stream
+from dateline.sources.folders import FILES_PER_TRIGGER, Folder, file_stream
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -16,7 +16,7 @@ def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def follow_landing_folder(
-    spark: SparkSession, path: str, files_per_trigger: int | None = None
+    spark: SparkSession, path: str, files_per_trigger: int | None = FILES_PER_TRIGGER
 ) -> DataFrame:
     """The same rows as a stream. All lines of a file arrive in the same micro-batch."""
     Folder(spark, path).create()

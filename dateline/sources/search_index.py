@@ -1,13 +1,19 @@
 """Export of classified articles to Elasticsearch, for dashboards that live there."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dateline.operators.articles import ARTICLE_COLUMNS, ARTICLE_KEY, refusal_reason
+from dateline.sources.http import Response, http_put_json
+from dateline.sources.quarantine import set_aside
 
 _FORMAT = "es"
+_DEFAULT_PORT = 9200
+_ALREADY_THERE = "resource_already_exists_exception"
 _FIELD_TYPES = {
     "title": {"type": "text"},
     "description": {"type": "text"},
@@ -30,16 +36,38 @@ def documents(articles: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """An index created with ``index_mapping``. Needs the ``elasticsearch-spark`` package."""
+    """An index on comma-separated ``nodes``. Writing needs the ``elasticsearch-spark`` package."""
 
     nodes: str
     name: str
+    quarantine_dir: str
+    put: Callable[[str, dict], Response] = http_put_json
+
+    def create(self) -> None:
+        """Create the index with ``index_mapping``. An existing one is left alone."""
+        answer = self.put(f"{_address(self.nodes.split(',')[0])}/{self.name}", index_mapping())
+        if answer.status >= 300 and _ALREADY_THERE not in answer.text():
+            raise ConnectionError(f"The index {self.name} could not be created: {answer.text()}")
 
     def write(self, articles: DataFrame) -> None:
-        """Index articles under their key, so that a replay adds nothing."""
+        """Index articles under their key, so that a replay adds nothing; set invalid ones aside.
+
+        The index is created first, as one that arises from its first document has no map points.
+        """
+        self.create()
         options = {
             "es.nodes": self.nodes,
             "es.mapping.id": "document_id",
             "es.mapping.exclude": "document_id",
         }
+        refused = articles.withColumn("reason", refusal_reason()).dropna(subset="reason")
+        if not refused.isEmpty():
+            set_aside(refused, self.quarantine_dir, "articles that the index would refuse")
         documents(articles).write.save(self.name, _FORMAT, "append", **options)
+
+
+def _address(node: str) -> str:
+    """A node's URL, with the scheme and the port that the connector assumes where it names none."""
+    url = node.strip().rstrip("/")
+    url = url if "://" in url else f"http://{url}"
+    return url if urlsplit(url).port else f"{url}:{_DEFAULT_PORT}"

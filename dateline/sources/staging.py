@@ -4,18 +4,26 @@ A run's files and its report appear together, so the reports always tell what is
 
     staging/version=000000003/batches/batch=20240101001500-<hash>/part-*.csv
     staging/version=000000003/report/part-*.parquet
+
+An empty folder such as ``staging/_days/20240101/3`` says which reports concern the batches of a
+day, so that looking a batch up does not read all history.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable, Collection
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dateline.functions.records import string_schema
-from dateline.functions.text import letters_and_digits
+from dateline.functions.text import letters_and_digits, null_if_empty
+from dateline.operators.joins import broadcast_if_small
 from dateline.operators.messages import ARTICLE_TAG, FIELDS, MESSAGE_SCHEMA
 from dateline.operators.pages import OK, TEXT_COLUMNS
 from dateline.runtime import cached
 from dateline.sources.folders import (
+    FILES_PER_TRIGGER,
     VERSION,
     Folder,
     file_stream,
@@ -31,6 +39,8 @@ LOG_TAG = "app.log"
 # A batch is split into parts at multiples of this row index, so a huge one is written in parallel.
 ROWS_PER_PART = 20_000
 
+_DAYS = "_days"
+
 _REPORT_SCHEMA = (
     "batch_id string, origin string, status string, problem string, publish_date string, "
     "n_rows bigint, n_scraped bigint, n_non_null map<string, bigint>"
@@ -51,6 +61,15 @@ _TSV = {
 # The reader allocates its buffers anew for every file, and by default they exceed most batches.
 _SMALL_BUFFERS = {"maxColumns": 64, "inputBufferSize": 16_384}
 
+_WHOLE_FILES = {"wholetext": True, "pathGlobFilter": "*.{csv,log}", "recursiveFileLookup": True}
+
+
+class StagedFiles(NamedTuple):
+    """A stream of files, and how a micro-batch becomes lines from a first ``read_id`` on."""
+
+    stream: DataFrame
+    lines: Callable[[DataFrame, int], DataFrame]
+
 
 class StagingFolder:
     """Staged batches, each named by a ``batch_id``: its archive's URL or its landed file's name."""
@@ -63,30 +82,49 @@ class StagingFolder:
         """The version that a run starting now will publish, unless another is faster."""
         return self.folder.latest_version() + 1
 
-    def publish(self, articles: DataFrame, outcomes: DataFrame, version: int) -> DataFrame:
+    def publish(
+        self, articles: DataFrame, outcomes: DataFrame, days: Collection[str], version: int
+    ) -> DataFrame:
         """Stage enriched events as the newest state of their batches, and return the run's report.
 
         ``outcomes`` has a row for every batch that the run was asked for, with its ``batch_id``,
         ``origin``, ``status``, ``problem`` and ``publish_date``. The report adds the counts.
+        ``days`` are the ``days_of`` these batches.
         """
         with self.folder.publish(version) as draft, cached(articles):
             self._write_batches(articles, draft / "batches")
             report = outcomes.join(_counts(articles), "batch_id", "left").fillna(0)
             report.to(StructType.fromDDL(_REPORT_SCHEMA)).write.parquet(draft / "report")
-        return self._read_reports(version)
+            for day in days:
+                self.folder.create(f"{_DAYS}/{day}/{version}")
+        return self.reports([version])
 
-    def reports(self) -> DataFrame:
-        """The reports of all runs, each row with its run's ``version``."""
-        if self.folder.latest_version() == 0:
+    def reports(self, versions: Collection[int] | None = None) -> DataFrame:
+        """The reports of all runs or of some, each row with its run's ``version``."""
+        paths = self._parts_of(versions, "report")
+        if not paths:
             return self.spark.createDataFrame([], f"{_REPORT_SCHEMA}, {VERSION} int").limit(0)
-        return self._read_reports(None)
+        with listing_many_folders(self.spark):
+            rows = self.spark.read.schema(_REPORT_SCHEMA).parquet(*paths)
+        return rows.withColumn(VERSION, _from_path(VERSION).cast("int"))
+
+    def versions_on(self, days: Collection[str], since: int = 1) -> list[int]:
+        """The versions from ``since`` on whose reports may mention a batch of these days."""
+        if not (published := range(since, self.next_version())):
+            return []
+        noted = (name for day in days for name in self.folder.names(f"{_DAYS}/{day}/*"))
+        return sorted(version for version in set(map(int, noted)) if version in published)
 
-    def batches(self) -> DataFrame:
+    def report_path(self, version: int) -> str:
+        """Where a run's whole report lies."""
+        return self.folder / f"{version_name(version)}/report"
+
+    def batches(self, versions: Collection[int] | None = None) -> DataFrame:
         """Each staged batch as last reported, with all the ``origins`` that have asked for it."""
         staged_in = F.when(F.col("status") == STAGED, F.col(VERSION))
         details = F.struct(VERSION, "publish_date", "n_rows", "n_scraped", "n_non_null")
         return (
-            self.reports()
+            self.reports(versions)
             .groupBy("batch_id")
             .agg(
                 F.max_by(details, staged_in).alias("last"),
@@ -97,9 +135,10 @@ class StagingFolder:
         )
 
     def articles(self, version: int | None = None) -> DataFrame:
-        """The typed rows of all runs or of one, without the batches that a later run replaced."""
-        current = self.batches().select("batch_id", VERSION, _batch_name().alias("batch"))
-        rows = self._read_batch_files(version).join(current, [VERSION, "batch"])
+        """The typed rows of one run, or of all without the batches that a later run replaced."""
+        versions = None if version is None else [version]
+        current = self.batches(versions).select("batch_id", VERSION, _batch_name().alias("batch"))
+        rows = self._read_batch_files(versions).join(current, [VERSION, "batch"])
         return rows.fillna("", subset=[*TEXT_COLUMNS, "publish_date"]).select(
             "batch_id",
             F.col("_c0").cast("long").alias("row_idx"),
@@ -112,22 +151,54 @@ class StagingFolder:
             "publish_date",
         )
 
-    def follow(self, files_per_trigger: int | None = None) -> DataFrame:
-        """A stream of every line of the ``.csv`` and ``.log`` files at any depth of the folder.
+    def follow(self, files_per_trigger: int | None = FILES_PER_TRIGGER) -> StagedFiles:
+        """The ``.csv`` and ``.log`` files at any depth of the folder, for the forwarder."""
+        self.folder.create()
+        files = file_stream(self.spark, files_per_trigger).text(self.folder.path, **_WHOLE_FILES)
+        return StagedFiles(_described(files), self._lines)
 
-        ``read_id`` is the time of the line's file, so a batch that is staged again ranks higher.
-        """
+    def lines(self) -> DataFrame:
+        """The lines of those files as they are now, like ``staged_lines``."""
         self.folder.create()
-        lines = file_stream(self.spark, files_per_trigger).text(
-            self.folder.path, lineSep="\n", pathGlobFilter="*.{csv,log}", recursiveFileLookup=True
+        return self._lines(_described(self.spark.read.text(self.folder.path, **_WHOLE_FILES)), 0)
+
+    def _lines(self, files: DataFrame, first_id: int) -> DataFrame:
+        """The lines of all files but those of batches that a later run has replaced.
+
+        Ids rise with version, file time and line. A file takes as many ids as it has bytes, so that
+        one row per file is enough to hand them out.
+        """
+        listing = files.drop("value")
+        in_order = Window.orderBy(VERSION, "file_modification_time", "file_path")
+        first_of_file = first_id + F.sum("file_size").over(in_order) - F.col("file_size")
+        starts = self._current(listing).select("file_path", first_of_file.alias("first_id"))
+
+        lines = F.split(F.regexp_replace("value", r"\r?\n?\z", ""), r"\r?\n")
+        tag = F.when(F.col("file_name").endswith(".csv"), ARTICLE_TAG).otherwise(LOG_TAG)
+        return (
+            files.join(broadcast_if_small(starts), "file_path")
+            .select("first_id", "file_name", F.posexplode(lines).alias("line_no", "line"))
+            .select(
+                (F.col("first_id") + F.col("line_no")).alias("read_id"),
+                "file_name",
+                F.col("line_no").cast("long"),
+                tag.alias("record_tag"),
+                "line",
+            )
         )
-        file_name = F.col("_metadata.file_name")
-        return lines.select(
-            F.unix_micros("_metadata.file_modification_time").alias("read_id"),
-            file_name.alias("file_name"),
-            F.when(file_name.endswith(".csv"), ARTICLE_TAG).otherwise(LOG_TAG).alias("record_tag"),
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
+
+    def _current(self, listing: DataFrame) -> DataFrame:
+        """Only runs after the oldest of these files can have replaced any; usually none exists."""
+        (oldest,) = listing.agg(F.min(VERSION)).first()
+        later_versions = range(oldest + 1, self.next_version()) if oldest else ()
+        if not later_versions:
+            return listing
+        later = self.batches(later_versions).select(
+            F.md5("batch_id").alias("later_hash"), F.col(VERSION).alias("later_version")
         )
+        same_batch = F.col("batch_hash") == F.col("later_hash")
+        replaced = same_batch & (F.col(VERSION) < F.col("later_version"))
+        return listing.join(later, replaced, "left_anti")
 
     def _write_batches(self, articles: DataFrame, path: str) -> None:
         lines = (
@@ -140,27 +211,50 @@ class StagingFolder:
         with writing_many_folders(lines.sparkSession):
             lines.write.partitionBy("batch").csv(path, **_TSV)
 
-    def _read_reports(self, version: int | None) -> DataFrame:
-        path = self.folder / f"{_versions(version)}/report"
-        with listing_many_folders(self.spark):
-            rows = self.spark.read.schema(_REPORT_SCHEMA).parquet(path)
-        return rows.withColumn(VERSION, _from_path(VERSION).cast("int"))
-
-    def _read_batch_files(self, version: int | None) -> DataFrame:
-        if self.folder.latest_version() == 0:
+    def _read_batch_files(self, versions: Collection[int] | None) -> DataFrame:
+        paths = self._parts_of(versions, "batches")
+        if not paths:
             nothing = self.spark.createDataFrame([], MESSAGE_SCHEMA).limit(0)
             return nothing.withColumns({VERSION: F.lit(0), "batch": F.lit("")})
         as_written = string_schema("", *FIELDS[1:])
         reader = self.spark.read.schema(as_written).options(**_TSV, **_SMALL_BUFFERS)
-        path = self.folder / f"{_versions(version)}/batches"
         with listing_many_folders(self.spark):
-            rows = reader.csv(path, multiLine=True, recursiveFileLookup=True)
+            rows = reader.csv(paths, multiLine=True, recursiveFileLookup=True)
         origin = {VERSION: _from_path(VERSION).cast("int"), "batch": _from_path("batch")}
         return rows.withColumns(origin).toDF(*FIELDS, *origin)
 
+    def _parts_of(self, versions: Collection[int] | None, part: str) -> list[str]:
+        if versions is None:
+            return [self.folder / f"{VERSION}=*/{part}"] if self.folder.latest_version() else []
+        return [self.folder / f"{version_name(version)}/{part}" for version in versions]
 
-def _versions(version: int | None) -> str:
-    return version_name(version) if version else f"{VERSION}=*"
+
+def batch_day() -> Column:
+    """The day that the file name in ``batch_id`` begins with. Other names share 256 hash values."""
+    dated = F.regexp_extract("batch_id", r"(?:\A|/)([0-9]{8})[^/]*\z", 1)
+    return F.when(dated != "", dated).otherwise(F.md5(F.concat_ws("", "batch_id")).substr(1, 2))
+
+
+def days_of(batches: DataFrame) -> dict[str, int]:
+    """The number of batches on each ``batch_day``."""
+    return dict(batches.groupBy(batch_day()).count().collect())
+
+
+def _described(files: DataFrame) -> DataFrame:
+    """Whole files with their metadata. A part of a batch is named after the batch as well."""
+    own = rf"/{VERSION}=([0-9]+)/batches/batch=([^/]*-([0-9a-f]{{32}}))/[^/]+\z"
+    version, batch, batch_hash = (
+        null_if_empty(F.regexp_extract("_metadata.file_path", own, group)) for group in (1, 2, 3)
+    )
+    return files.select(
+        "value",
+        "_metadata.file_path",
+        "_metadata.file_size",
+        "_metadata.file_modification_time",
+        F.concat_ws("/", batch, "_metadata.file_name").alias("file_name"),
+        version.cast("int").alias(VERSION),
+        batch_hash.alias("batch_hash"),
+    )
 
 
 def _batch_name() -> Column:

@@ -1,12 +1,15 @@
 """The input tables: one Parquet file or folder each, named ``<table>.parquet``."""
 
+import logging
 from itertools import islice
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
 from dateline.runtime import collect_at_most
-from dateline.sources.folders import Folder, file_stream
+from dateline.sources.folders import FILES_PER_TRIGGER, Folder, file_stream
+
+log = logging.getLogger(__name__)
 
 SCHEMAS = {
     "feed_manifest": "line_no bigint, line string",
@@ -79,7 +82,7 @@ class Tables:
         return self._spread(table, name) if spread else table
 
     def stream(
-        self, name: str, spread: bool = False, files_per_trigger: int | None = None
+        self, name: str, spread: bool = False, files_per_trigger: int | None = FILES_PER_TRIGGER
     ) -> DataFrame:
         """A table as a stream: the files that it has, then those that are added to it."""
         reader = file_stream(self.spark, files_per_trigger).schema(SCHEMAS[name])
@@ -90,6 +93,9 @@ class Tables:
     def stop_words(self) -> tuple[str, ...]:
         """The words that the text jobs ignore: the folder's own, or else Spark's English ones."""
         if not self.has("stop_words"):
+            log.warning(
+                "%s is absent, so Spark's English stop words apply", self.path("stop_words")
+            )
             return english_stop_words()
         return collect_stop_words(self.read("stop_words"))
 

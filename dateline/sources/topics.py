@@ -5,18 +5,25 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from dateline.operators.articles import ARTICLE_KEY
-from dateline.sources.folders import Folder, file_stream
+from dateline.sources.folders import FILES_PER_TRIGGER, Folder, file_stream, version_name
 from dateline.sources.tables import SCHEMAS
+from dateline.sources.versioned_table import MicroBatch
+
+MESSAGES_PER_TRIGGER = 10_000_000
+
+_NOTE = "_topic.json"
 
 
 class Topic(Protocol):
     """A durable stream of article messages."""
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer for a stream with ``read_id``, ``payload`` and the message's own fields."""
+    def next_offset(self, spark: SparkSession) -> int:
+        """A ``read_id`` from which on all are unused, if the topic takes its offsets from those."""
+
+    def publish(self, messages: DataFrame, last_id: int, batch: MicroBatch) -> None:
+        """Publish rows with a ``read_id`` up to ``last_id``, a ``payload`` and its fields."""
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """A stream like ``article_messages``, from the earliest message."""
@@ -24,25 +31,47 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages as Parquet files. Spark's file sink publishes each of them exactly once."""
+    """Messages as Parquet files. Each micro-batch becomes a version of the folder, exactly once."""
 
     path: str
-    files_per_trigger: int | None = None
-
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
+    files_per_trigger: int | None = FILES_PER_TRIGGER
+
+    def next_offset(self, spark: SparkSession) -> int:
+        return self._note(Folder(spark, self.path))["next_offset"]
+
+    def publish(self, messages: DataFrame, last_id: int, batch: MicroBatch) -> None:
+        folder = Folder(messages.sparkSession, self.path)
+        note = self._note(folder)
+        if batch.number <= note["last_batches"].get(batch.stream_id, -1):
+            return
+        note = {
+            "version": note["version"] + 1,
+            "next_offset": max(note["next_offset"], last_id + 1),
+            "last_batches": note["last_batches"] | dict([batch]),
+        }
         rows = messages.select(
             F.col("read_id").alias("msg_offset"), F.current_timestamp().alias("sent_at"), "payload"
         )
-        return rows.writeStream.format("parquet").option("path", self.path)
+        with folder.publish(note["version"]) as draft:
+            rows.write.parquet(draft.path)
+            draft.write_json(_NOTE, note)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         Folder(spark, self.path).create()
-        reader = file_stream(spark, self.files_per_trigger)
-        return reader.schema(SCHEMAS["article_messages"]).parquet(self.path)
+        reader = file_stream(spark, self.files_per_trigger).schema(SCHEMAS["article_messages"])
+        return reader.parquet(self.path, recursiveFileLookup=True)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages published so far."""
-        return spark.read.schema(SCHEMAS["article_messages"]).parquet(self.path)
+        Folder(spark, self.path).create()
+        reader = spark.read.schema(SCHEMAS["article_messages"])
+        return reader.parquet(self.path, recursiveFileLookup=True)
+
+    @staticmethod
+    def _note(folder: Folder) -> dict:
+        if version := folder.latest_version():
+            return folder.read_json(f"{version_name(version)}/{_NOTE}")
+        return {"version": 0, "next_offset": 0, "last_batches": {}}
 
 
 @dataclass(frozen=True)
@@ -54,11 +83,14 @@ class KafkaTopic:
 
     servers: str
     name: str = "articles"
-    messages_per_trigger: int | None = None
+    messages_per_trigger: int | None = MESSAGES_PER_TRIGGER
+
+    def next_offset(self, spark: SparkSession) -> int:
+        return 0
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        writer = self.to_records(messages).writeStream.format("kafka")
-        return writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.name)
+    def publish(self, messages: DataFrame, last_id: int, batch: MicroBatch) -> None:
+        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
+        self.to_records(messages).write.format("kafka").options(**options).save()
 
     def stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)

@@ -7,7 +7,10 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dateline.operators.joins import broadcast_if_small, narrow_down
+from dateline.operators import pages
+from dateline.operators.joins import narrow_down
+from dateline.runtime import new_work_folder
+from dateline.sources.folders import publish_rows
 from dateline.sources.http import REQUEST_SECONDS, Fetcher, http_get, request_all
 from dateline.sources.tables import Tables
 
@@ -23,22 +26,38 @@ class Web(Protocol):
     def fetches(self, urls: DataFrame) -> DataFrame:
         """Rows like ``page_fetches`` for at least these values of ``source_url``."""
 
+    def page_texts(self, urls: DataFrame) -> DataFrame:
+        """The scraped ``pages.page_texts`` of those fetches."""
+
 
-@dataclass(frozen=True)
 class RecordedWeb:
     """The tables ``export_archives`` and ``page_fetches``, standing in for the web."""
 
-    tables: Tables
-    spread: bool = True
+    def __init__(self, tables: Tables, spread: bool = True):
+        self.tables, self.spread = tables, spread
+        self._fetch_files: set[str] | None = None
+        self._all_texts: DataFrame | None = None
 
     def archives(self, urls: DataFrame) -> DataFrame:
         stored = self.tables.read("export_archives", self.spread)
-        return stored.join(broadcast_if_small(urls), "archive_url", "left_semi")
+        return narrow_down(stored, urls, "archive_url", exactly=True)
 
     def fetches(self, urls: DataFrame) -> DataFrame:
         # Scraping some pages that nobody asked for costs less than shuffling all page bodies.
         return narrow_down(self.tables.read("page_fetches", self.spread), urls, "source_url")
 
+    def page_texts(self, urls: DataFrame) -> DataFrame:
+        """A job that asks a second time will go on asking. So all pages are then scraped into a
+        narrow table, and no page body is read again until the recorded files change."""
+        stored = self.tables.read("page_fetches", self.spread)
+        if (files := set(stored.inputFiles())) != self._fetch_files:
+            self._fetch_files, self._all_texts = files, None
+            return pages.page_texts(self.fetches(urls))
+        if self._all_texts is None:
+            folder = new_work_folder(stored.sparkSession)
+            self._all_texts = publish_rows(pages.page_texts(stored), folder)
+        return narrow_down(self._all_texts, urls, "source_url")
+
 
 @dataclass(frozen=True)
 class LiveWeb:
@@ -65,6 +84,9 @@ class LiveWeb:
             F.col("body").alias("html"),
         )
 
+    def page_texts(self, urls: DataFrame) -> DataFrame:
+        return pages.page_texts(self.fetches(urls))
+
     def manifest(self, spark: SparkSession, url: str) -> DataFrame:
         """The lines of the master list. Unlike a page, it is an error not to get it."""
         urls = spark.range(1).select(F.lit(url))

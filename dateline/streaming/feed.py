@@ -7,12 +7,14 @@ repeated micro-batch stages nothing twice, and it does not matter who reaches a
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from dateline.functions.stamps import today
 from dateline.jobs import ingest
-from dateline.operators.feed import announcements
+from dateline.operators.feed import announcements, exports_in_period
+from dateline.sources.folders import Folder, version_name
 from dateline.sources.staging import StagingFolder
 from dateline.sources.versioned_table import MicroBatch
 from dateline.sources.web import Web
-from dateline.streaming.runner import start_batches
+from dateline.streaming.runner import POLL_INTERVAL, start_batches, stop_when_idle
 
 
 def follow_polls(
@@ -38,9 +40,30 @@ def backfill_and_follow(
     checkpoint_dir: str,
     period: str | None = None,
     every: str | None = None,
+    archives_per_commit: int = ingest.ARCHIVES_PER_COMMIT,
 ) -> StreamingQuery:
-    """Stage the missing batches of a period, by default today, and then follow the polls."""
-    ingest.backfill(manifest, web, staging, period, restage=False)
+    """Stage the missing batches of a period, by default today, and follow the polls from the start.
+
+    A poll shows only the newest export, so polling must not wait for the backfill. While that runs,
+    the stream just notes what is announced, and those exports are staged between its commits.
+    """
+    announced = _Announced(Folder(staging.spark, f"{checkpoint_dir}/announced"))
+    urls = announcements(polls).select("archive_url")
+    listener = start_batches(urls, announced.note, checkpoint_dir, every or POLL_INTERVAL)
+
+    def stage_announced() -> None:
+        if (news := announced.take()) is not None:
+            ingest.stage_archives(news, web, staging, ingest.LIVE)
+
+    try:
+        listed = exports_in_period(manifest, period or today())
+        for _ in ingest.commits(listed, web, staging, ingest.BACKFILL, 1, archives_per_commit):
+            if not listener.isActive:
+                break
+            stage_announced()
+    finally:
+        stop_when_idle(listener)
+    stage_announced()
     return follow_polls(polls, web, staging, checkpoint_dir, every)
 
 
@@ -57,3 +80,21 @@ def follow_landed_files(
         ingest.stage_landed_files(landed, web, staging)
 
     return start_batches(lines, stage, checkpoint_dir, every)
+
+
+class _Announced:
+    """Stored announcements, handed from the stream to the job that stages. They outlive a crash."""
+
+    def __init__(self, folder: Folder):
+        self._folder, self._taken = folder, 0
+
+    def note(self, urls: DataFrame, _: MicroBatch) -> None:
+        with self._folder.publish() as draft:
+            urls.distinct().write.parquet(draft.path)
+
+    def take(self) -> DataFrame | None:
+        """The distinct URLs noted since the last call, if there are any notes."""
+        versions = range(self._taken + 1, self._folder.latest_version() + 1)
+        self._taken += len(versions)
+        paths = [self._folder / version_name(version) for version in versions]
+        return self._folder.spark.read.parquet(*paths).distinct() if paths else None

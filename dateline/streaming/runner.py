@@ -4,6 +4,7 @@ Every streaming job takes a ``checkpoint_dir`` and an interval ``every``. Withou
 works off what has arrived and stops; with one it keeps following. Both use the same checkpoint.
 """
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -36,6 +37,16 @@ def start_batches(
     return start(stream.writeStream.foreachBatch(handle_named), checkpoint_dir, every)
 
 
+def stop_when_idle(query: StreamingQuery, patience_seconds: float = 120) -> None:
+    """Stop a stream, if possible between two micro-batches. If it has failed, raise its error."""
+    deadline = time.monotonic() + patience_seconds
+    while not query.awaitTermination(0.05) and time.monotonic() < deadline:
+        status = query.status
+        if not status["isTriggerActive"] and not status["message"].startswith("Initializing"):
+            break
+    query.stop()
+
+
 def wait_for(*queries: StreamingQuery) -> None:
     """Wait until all streams have ended. If one fails, stop the others and raise its error."""
     running = list(queries)

@@ -1,7 +1,8 @@
 """Serving: the forwarder turns staged lines into messages, and the scorer those into articles."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,15 +11,17 @@ from dateline.models.scoring import Classifier
 from dateline.models.store import require_model
 from dateline.operators import messages
 from dateline.operators.articles import ARTICLE_COLUMNS
+from dateline.runtime import cached
 from dateline.sources.article_table import ArticleTable, as_table_rows
 from dateline.sources.search_index import SearchIndex
+from dateline.sources.staging import StagedFiles
 from dateline.sources.topics import Topic
 from dateline.sources.versioned_table import MicroBatch
-from dateline.streaming.runner import start, start_batches, wait_for
+from dateline.streaming.runner import start_batches, wait_for
 
 
 def forward(
-    lines: DataFrame,
+    lines: DataFrame | StagedFiles,
     topic: Topic,
     checkpoint_dir: str,
     every: str | None = None,
@@ -26,16 +29,25 @@ def forward(
 ) -> list[StreamingQuery]:
     """Publish every article line as a JSON message, and print all other records as JSON.
 
-    The tasks print to their own consoles. Spark's console sink would gather each micro-batch on
-    one machine and show only its first rows.
+    ``lines`` is a stream like ``staged_lines``, or ``StagingFolder.follow()``. The other records
+    reach the console of the submitting process one partition at a time, in blocks of lines. Spark's
+    console sink would gather a whole micro-batch there, and show only its first rows.
     """
-    articles = messages.encode(messages.split_staged_lines(lines.where(messages.is_article_line())))
-    others = lines.where(~messages.is_article_line()).select(F.to_json(F.struct("*")).alias("json"))
-    printer = others.writeStream.foreach(lambda record: console(record.json))
-    return [
-        start(topic.writer(articles), f"{checkpoint_dir}/topic", every),
-        start(printer, f"{checkpoint_dir}/console", every),
-    ]
+    source = lines if isinstance(lines, StagedFiles) else StagedFiles(lines, lambda rows, _: rows)
+
+    def pass_on(arrived: DataFrame, batch: MicroBatch) -> None:
+        is_article = messages.is_article_line()
+        with cached(arrived):
+            read = source.lines(arrived, topic.next_offset(arrived.sparkSession))
+            last_article = F.max(F.when(is_article, F.col("read_id")))
+            last_id, n_others = read.agg(last_article, F.count_if(~is_article)).first()
+            if n_others:
+                _print_as_json(read.where(~is_article), console)
+            if last_id is not None:
+                encoded = messages.encode(messages.split_staged_lines(read.where(is_article)))
+                topic.publish(encoded, last_id, batch)
+
+    return [start_batches(source.stream, pass_on, checkpoint_dir, every)]
 
 
 def classified_articles(raw_messages: DataFrame, classifier: Classifier) -> DataFrame:
@@ -95,7 +107,7 @@ def index_articles(
 
 
 def serve(
-    lines: DataFrame,
+    lines: DataFrame | StagedFiles,
     topic: Topic,
     model_dir: str,
     table: ArticleTable,
@@ -110,3 +122,13 @@ def serve(
     published = topic.stream(table.spark)
     scorer = merge_articles(published, model_dir, table, f"{checkpoint_dir}/scorer", every)
     return [*forwarder, scorer]
+
+
+def _print_as_json(records: DataFrame, console: Callable[[str], object]) -> None:
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"block": ["\n".join(batch[0].to_pylist())]})
+
+    written = records.select(F.to_json(F.struct("*")).alias("json")).hint("rebalance")
+    for (block,) in written.mapInArrow(blocks, "block string").toLocalIterator():
+        console(block)

@@ -35,6 +35,11 @@ def test_a_query_takes_parameters(spark, awkward, tmp_path):
     assert [row.n_articles for row in result] == expected
 
 
+def test_a_preview_says_how_much_it_leaves_out(spark, sample, capsys):
+    dateline("query", "top_hosts", sample, "k=30", "--rows", 2)
+    assert "These are 2 of 30 rows" in capsys.readouterr().out
+
+
 def test_serving_without_a_model_ends_with_a_clear_message(spark, tmp_path):
     with pytest.raises(SystemExit, match="Train one first"):
         dateline("serve", tmp_path, "--once")

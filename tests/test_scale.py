@@ -14,11 +14,12 @@ from dateline.models.features import TextFeatures
 from dateline.models.naive_bayes import TopicModel
 from dateline.models.scoring import Classifier
 from dateline.operators import archives, corpus, joins, maps, pages, similarity
-from dateline.plans import articles, dashboards, events, ingest, messages, models
+from dateline.plans import articles, dashboards, events, feed, ingest, messages, models
 from dateline.sources import tables
 from dateline.sources.article_table import ArticleTable
 from dateline.sources.tables import Tables
 from dateline.sources.versioned_table import VersionedTable
+from dateline.sources.web import RecordedWeb
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import article, articles_frame, page, write_table, zipped
 
@@ -65,6 +66,45 @@ def test_a_day_filter_prunes_the_article_table(spark, awkward, tmp_path):
     assert re.search(r"PartitionFilters: \[[^\]]*2024-01-08", final_plan(one_day))
 
 
+def test_a_time_range_prunes_the_days_of_a_workspace(spark, awkward, tmp_path, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    articles.load_article_table(spark, awkward, output_dir=tmp_path)
+    plan = final_plan(dashboards.articles_over_time(spark, tmp_path))
+    assert re.search(r"PartitionFilters: \[[^\]]*publish_day#\d+ <= 2024-02-26", plan)
+
+
+def test_archives_are_not_unpacked_again_for_the_result(spark, awkward):
+    assert "MapInArrow" not in final_plan(feed.unpack_archives(spark, awkward))
+
+
+def test_coverage_totals_do_not_multiply_rows_by_facets(spark, awkward):
+    assert "Expand" not in final_plan(dashboards.coverage_totals(spark, awkward))
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [1 << 27, 0])
+def test_only_history_with_incoming_stamps_is_looked_at(spark, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    incoming, history = (
+        spark.range(n_rows).selectExpr(f"string(id % {n_stamps}) AS stamp", "string(id) AS url")
+        for n_rows, n_stamps in [(3_000_000, 2), (10_000, 10)]
+    )
+    assert joins.narrow_down(history, incoming, "stamp").count() == 2_000
+
+
+def test_a_follower_reads_recorded_page_bodies_no_more_than_twice(spark, awkward):
+    web, urls = RecordedWeb(Tables(spark, awkward)), events.clean_events(spark, awkward)
+    first, _, third = (web.page_texts(urls) for _ in range(3))
+    assert "html" in final_plan(first) and "html" not in final_plan(third)
+    assert_same_rows(third, first)
+
+
+def test_a_model_is_measured_by_the_features_that_it_has_seen(spark):
+    rows = spark.range(68).selectExpr("string(id) AS category", "concat('w', id) AS text")
+    model = TopicModel.fit(rows, TextFeatures(()))
+    assert model.dense_bytes < 50_000
+    assert "Exchange" not in final_plan(Classifier(model).classify(rows))
+
+
 def test_page_bodies_and_raw_lines_are_never_shuffled(spark, sample):
     columns = shuffled_columns(events.enrich_events(spark, sample))
     assert "source_url" in columns and not columns & {"html", "line", "cells"}
@@ -198,10 +238,12 @@ def test_a_hotspot_may_wind_across_the_whole_map(spark):
     assert named.distinct().collect() == [(-170, 0, len(snake), len(snake))]
 
 
-def test_a_list_that_should_be_short_is_never_cut_silently(spark):
+def test_a_list_that_should_be_short_is_never_cut_silently(spark, settings):
     assert len(runtime.collect_at_most(spark.range(3), 3, "classes")) == 3
     with pytest.raises(ValueError, match="at most 3 classes"):
         runtime.collect_at_most(spark.range(4), 3, "classes")
+    settings({"spark.dateline.max.classes": "4"})
+    assert len(runtime.collect_at_most(spark.range(4), 3, "classes")) == 4
 
 
 def test_work_folders_lie_in_the_shared_folder(spark, settings):

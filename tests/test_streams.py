@@ -5,12 +5,14 @@ import os
 import random
 import shutil
 import time
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from dateline.models.naive_bayes import TopicModel
 from dateline.models.scoring import Classifier
 from dateline.models.store import ModelNotFoundError
 from dateline.operators import messages as message_operators
@@ -18,6 +20,7 @@ from dateline.operators.articles import refusal_reason
 from dateline.plans import articles, ingest, messages
 from dateline.plans.inputs import serving_model
 from dateline.sources import search_index
+from dateline.sources.http import Response
 from dateline.sources.landing import follow_landing_folder, read_landing_folder
 from dateline.sources.tables import Tables
 from dateline.sources.topics import KafkaTopic
@@ -104,6 +107,16 @@ def test_one_run_may_take_many_micro_batches(spark, awkward, tmp_path):
     assert_same_rows(summary.table(out).read(), articles.refresh_daily_counts(spark, awkward))
 
 
+def test_a_limit_per_trigger_defers_input_and_drops_none(spark, awkward, tmp_path):
+    data_dir = tmp_path / "data"
+    list(deliveries(awkward, data_dir, "staged_lines", "read_id", n_parts=3))
+    result = messages.forward_staged_files(
+        spark, data_dir, files_per_trigger=1, output_dir=tmp_path
+    )
+    assert len(list(tmp_path.glob("topics/articles/version=*"))) == 3
+    assert_same_rows(result, messages.forward_staged_files(spark, awkward))
+
+
 def test_other_records_go_to_the_console_as_json(spark, awkward, tmp_path):
     screen = tmp_path / "screen.txt"
 
@@ -126,9 +139,10 @@ def test_nothing_starts_without_a_saved_model(spark, awkward, tmp_path):
     assert not spark.streams.active and not any(tmp_path.iterdir())
 
 
-def test_the_classifier_works_on_a_streaming_frame(spark, awkward, tmp_path):
+@pytest.mark.parametrize("max_broadcast_bytes", [1 << 27, 0])
+def test_the_classifier_works_on_a_streaming_frame(spark, awkward, tmp_path, max_broadcast_bytes):
     tables, out = Tables(spark, awkward), Workspace(spark, tmp_path)
-    classifier = Classifier.load(spark, serving_model(tables, out))
+    classifier = Classifier(TopicModel.load(spark, serving_model(tables, out)), max_broadcast_bytes)
     stream = serving.classified_articles(tables.stream("article_messages"), classifier)
     writer = stream.writeStream.format("parquet").option("path", out / "scored")
     wait_for(start(writer, out.checkpoint("scored"), every=None))
@@ -183,11 +197,32 @@ def test_files_are_staged_once_however_late_they_land(spark, awkward, tmp_path):
 def test_a_search_index_is_fed_only_what_its_mapping_accepts(spark, awkward, tmp_path, monkeypatch):
     monkeypatch.setattr(search_index, "_FORMAT", "parquet")
     tables, out = Tables(spark, awkward), Workspace(spark, tmp_path)
-    index = search_index.SearchIndex("unused.example", out / "index")
+    requests = []
+
+    # A stand-in for the search server, which answers as that would.
+    def put(url, mapping):
+        requests.append((url, mapping, Path(out / "index").exists()))
+        exists = Response(400, b'{"error": {"type": "resource_already_exists_exception"}}')
+        return exists if len(requests) > 1 else Response(200, b"{}")
+
+    index = search_index.SearchIndex("a.example,b.example", out / "index", out / "refused", put)
     stream, model_dir = tables.stream("article_messages"), serving_model(tables, out)
     wait_for(serving.index_articles(stream, model_dir, index, out.checkpoint("index")))
-    valid = articles.classify_message_stream(spark, awkward).where(refusal_reason().isNull())
-    assert_same_rows(spark.read.parquet(index.name).drop("document_id"), valid.drop("msg_offset"))
+    assert requests == [
+        (f"http://a.example:9200/{index.name}", search_index.index_mapping(), False)
+    ]
+
+    classified = articles.classify_message_stream(spark, awkward).withColumn(
+        "reason", refusal_reason()
+    )
+    valid = classified.where("reason IS NULL").drop("msg_offset", "reason")
+    assert_same_rows(spark.read.parquet(index.name).drop("document_id"), valid)
+    refused = spark.read.parquet(out / "refused").drop("version")
+    assert_same_rows(refused, classified.where("reason IS NOT NULL"))
+
+    index.create()
+    with pytest.raises(ConnectionError, match="forbidden"):
+        replace(index, put=lambda *_: Response(403, b"forbidden")).write(valid)
 
 
 def test_kafka_records_carry_the_message_under_its_article_s_key(spark):

@@ -8,9 +8,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from dateline.jobs import articles as jobs
+from dateline.models.store import ModelNotFoundError
 from dateline.plans import articles as plans
 from dateline.plans.messages import decode_messages, rejected_messages
-from dateline.sources import search_index
+from dateline.sources import search_index, versioned_table
 from dateline.sources.article_table import ArticleTable
 from dateline.sources.folders import ConcurrentWriteError, Folder
 from dateline.sources.tables import Tables
@@ -92,6 +93,55 @@ def test_compaction_leaves_one_folder_per_day_and_remembers_batches(table):
     assert (content(table), len(table.current_folders())) == (before, 2)
 
 
+def test_an_upsert_leaves_the_other_files_of_a_day_alone(table, settings):
+    settings({"spark.sql.files.maxRecordsPerFile": "10"})
+    table.append(frame(table, *((f"key {n}", 1, MONDAY) for n in range(50))))
+    before = set(table.current_files())
+    table.upsert(frame(table, ("key 7", 2, MONDAY)), ["key"])
+    assert (len(before), len(before.difference(table.current_files()))) == (5, 1)
+    assert content(table) == sorted((f"key {n}", 1 + (n == 7)) for n in range(50))
+
+
+def test_a_late_commit_opens_and_writes_no_more_than_an_early_one(table, monkeypatch):
+    def cost_of_replacing(day: date) -> list[int]:
+        table.append(frame(table, (str(day), 1, day)))
+        sizes = []
+        with monkeypatch.context() as patch:
+            scan, read, write = VersionedTable._scan, Folder.read_json, Folder.write_json
+            patch.setattr(VersionedTable, "_scan", lambda t, f: sizes.append(len(f)) or scan(t, f))
+            patch.setattr(Folder, "read_json", lambda *a: sizes.append(len(read(*a))) or read(*a))
+            patch.setattr(Folder, "write_json", lambda *a: sizes.append(len(a[2])) or write(*a))
+            table.upsert(frame(table, (str(day), 2, day)), ["key"])
+        return sizes
+
+    early = cost_of_replacing(date(2020, 1, 1))
+    for month in range(1, 7):
+        table.append(frame(table, *(("other", 0, date(2021, month, day)) for day in range(1, 6))))
+    assert cost_of_replacing(date(2022, 1, 1)) == early
+
+
+def test_many_small_changes_leave_few_files_on_a_day(table, monkeypatch):
+    monkeypatch.setattr(versioned_table, "CHANGES_PER_MERGE", 3)
+    for n in range(8):
+        table.append(frame(table, ("a", n, None)), MicroBatch("x", n))
+        assert len(table.current_files()) <= 3
+    assert content(table) == [("a", n) for n in range(8)]
+
+
+def test_the_newest_version_is_found_without_listing_all(spark, tmp_path, monkeypatch):
+    folder, patterns = Folder(spark, tmp_path), []
+    for version in (999, 1_002_003):
+        with folder.publish(version) as draft:
+            draft.create()
+    (tmp_path / "version=001002004").mkdir()
+    matching = Folder._matching
+    monkeypatch.setattr(
+        Folder, "_matching", lambda f, glob: patterns.append(glob) or matching(f, glob)
+    )
+    assert folder.latest_version() == 1_002_004
+    assert all(pattern.startswith("_versions/") for pattern in patterns)
+
+
 def test_the_slower_of_two_writers_fails(spark, tmp_path):
     folder = Folder(spark, tmp_path)
     with pytest.raises(ConcurrentWriteError), folder.publish() as slow:
@@ -136,11 +186,22 @@ def test_a_purge_changes_no_other_row_and_a_second_removes_nothing(spark, awkwar
     stored = read_table(awkward, "indexed_articles")
     kept = [row for row in stored if (row["title"] + row["description"]).strip(" ")]
     plans.purge_blank_articles(spark, awkward, output_dir=tmp_path)
-    table = ArticleTable(spark, tmp_path / "articles")
+    table = ArticleTable(spark, tmp_path / "purged_articles")
     jobs.purge_blanks(table)
     assert_same_rows(table.read().select(*stored[0]), kept)
 
 
+def test_purging_and_reclassifying_a_history_leave_streamed_articles(spark, awkward, tmp_path):
+    streamed = rows_of(plans.classify_message_stream(spark, awkward, output_dir=tmp_path))
+    plans.purge_blank_articles(spark, awkward, output_dir=tmp_path)
+    rescored = plans.reclassify_stored_articles(spark, awkward, output_dir=tmp_path)
+    assert rescored.count() == len(read_table(awkward, "indexed_articles"))
+    served = ArticleTable(spark, tmp_path / "articles").read()
+    assert_same_rows(served.select(*streamed[0]), streamed)
+    with pytest.raises(ModelNotFoundError):
+        plans.reclassify_stored_articles(spark, awkward, model_dir=f"{tmp_path}/nothing")
+
+
 def test_every_message_is_decoded_or_quarantined_with_its_bytes(spark, awkward, tmp_path):
     rejected_messages(spark, awkward, output_dir=tmp_path)
     accepted = {row.msg_offset for row in decode_messages(spark, awkward).collect()}

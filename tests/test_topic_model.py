@@ -212,4 +212,5 @@ def test_training_runs_to_convergence_and_says_when_it_cannot(spark, sample, cap
     assert "not converged" not in caplog.text
     assert not LogisticTopicModel.fit(labelled(spark), ("the",), max_iterations=2).converged
     dashboards.discover_subtopics(spark, sample, max_passes=1)
-    assert "regression has not converged" in caplog.text and "themes have not converged" in caplog.text
+    assert "regression has not converged" in caplog.text
+    assert "themes have not converged" in caplog.text

@@ -57,6 +57,16 @@ def test_a_backfill_can_take_everything_from_the_web(spark, tmp_path):
         web.manifest(spark, "http://feed.example/wrong")
 
 
+def test_tasks_are_sized_by_urls_and_flush_by_bytes(spark, monkeypatch):
+    monkeypatch.setattr(http, "URLS_PER_TASK", 50)
+    monkeypatch.setattr(http, "FLUSH_BYTES", 100)
+    urls = spark.range(600).selectExpr("string(id) AS url")
+    answers = http.request_all(urls, lambda url, _: Response(200, 10 * url.encode()), as_text=True)
+    rows = answers.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(row.body for row in rows) == sorted(10 * str(n) for n in range(600))
+    assert len({row.task for row in rows}) == 12
+
+
 def test_a_stalled_request_is_given_up():
     started = time.monotonic()
     assert http.attempt(lambda url, seconds: time.sleep(5), "http://a.example/", 0.1) is None
