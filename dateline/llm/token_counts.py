@@ -8,6 +8,7 @@ for all words that pass through it. A word's count is that of the node where it
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +27,9 @@ _UNKNOWN_PENALTY = 10.0
 _CODE_POINT_BITS = 21
 _NO_STATE, _ROOT = 0, 1
 
+# So few words no longer repay array operations, however long they are.
+_FEW_WORDS = 16
+
 
 def read_unigram_scores(path: str | Path) -> dict[str, float]:
     """The ordinary pieces of a SentencePiece model with their log probabilities.
@@ -47,9 +51,9 @@ def read_unigram_scores(path: str | Path) -> dict[str, float]:
 def count_tokens(documents: DataFrame, scores: Mapping[str, float]) -> DataFrame:
     """Add ``n_words`` and ``n_tokens``, the pieces in the likeliest segmentation of each word.
 
-    ``scores`` gives each piece's log probability. A word is a run of anything but ASCII white space,
-    with ``WORD_START`` before it. A character that is no piece counts as its UTF-8 bytes. Of equally
-    likely segmentations, the one with the longest last piece is taken.
+    ``scores`` gives each piece's log probability. A word is a run of anything but ASCII white
+    space, with ``WORD_START`` before it. A character that is no piece counts as its UTF-8 bytes. Of
+    equally likely segmentations, the one with the longest last piece is taken.
 
     A text without words, or none, has no tokens. Each row is counted on its own, without a shuffle.
     """
@@ -62,6 +66,7 @@ def count_tokens(documents: DataFrame, scores: Mapping[str, float]) -> DataFrame
 class _Pieces:
     """The vocabulary as an automaton whose states are the beginnings of pieces."""
 
+    transitions: dict[int, int]
     edges: np.ndarray
     targets: np.ndarray
     scores: np.ndarray
@@ -79,7 +84,7 @@ class _Pieces:
         of_states = np.full(_ROOT + 1 + len(transitions), -np.inf)
         of_states[finals] = list(scores.values())
         edges, targets = np.array(sorted(transitions.items())).T.copy()
-        return cls(edges, targets, of_states, min(scores.values()) - _UNKNOWN_PENALTY)
+        return cls(transitions, edges, targets, of_states, min(scores.values()) - _UNKNOWN_PENALTY)
 
     def advance(self, states: np.ndarray, characters: np.ndarray) -> np.ndarray:
         """The state after one more character."""
@@ -109,6 +114,25 @@ class _Level:
     def token_counts(self, nodes: np.ndarray) -> np.ndarray:
         return self.counts[self.offsets[nodes + 1] - 1]
 
+    def count_below(self, pieces: _Pieces, node: int, characters: list[int]) -> int:
+        """The token count at the end of one unbranched path, by the same steps as ``children``."""
+        own = slice(self.offsets[node], self.offsets[node + 1])
+        beginnings = [
+            *zip(*(part[own].tolist() for part in (self.states, self.scores, self.counts)))
+        ]
+        for character in characters:
+            moved = [
+                (pieces.transitions.get(state << _CODE_POINT_BITS | character, _NO_STATE), *rest)
+                for state, *rest in beginnings
+            ]
+            ends = [(score + pieces.scores.item(state), count + 1) for state, score, count in moved]
+            if ends[-1][0] == -np.inf:
+                _, score, count = moved[-1]
+                ends[-1] = score + pieces.unknown_score, count + len(chr(character).encode())
+            beginnings = [beginning for beginning in moved if beginning[0] != _NO_STATE]
+            beginnings.append((_ROOT, *max(ends, key=itemgetter(0))))
+        return beginnings[-1][2]
+
     def children(self, pieces: _Pieces, parents: np.ndarray, characters: np.ndarray) -> "_Level":
         widths = np.diff(self.offsets)[parents]
         inherited, node = arrays.ranges(self.offsets[parents], widths), arrays.owners_of(widths)
@@ -150,11 +174,14 @@ def _terminal_counts(pieces: _Pieces, words: Texts) -> np.ndarray:
     level = _Level.root().children(pieces, np.array([0]), np.array([ord(WORD_START)]))
     counts = np.zeros(len(words), np.int64)
     pending, positions, nodes = np.arange(len(words)), offsets[:-1], np.zeros_like(counts)
-    while len(pending):
+    while len(pending) > _FEW_WORDS:
         edges = nodes << _CODE_POINT_BITS | characters[positions]
         edges, nodes = np.unique(edges, return_inverse=True)
         level = level.children(pieces, *np.divmod(edges, 1 << _CODE_POINT_BITS))
         ended = positions + 1 == offsets[pending + 1]
         counts[pending[ended]] = level.token_counts(nodes[ended])
         pending, positions, nodes = pending[~ended], positions[~ended] + 1, nodes[~ended]
+    for word, position, node in zip(pending, positions, nodes):
+        rest = characters[position : offsets[word + 1]].tolist()
+        counts[word] = level.count_below(pieces, node, rest)
     return counts
