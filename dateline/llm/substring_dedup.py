@@ -3,8 +3,8 @@
 A window's *minimiser* is the smallest hash among its short word sequences. Equal windows have equal
 minimisers and neighbouring windows mostly do too, so a run of windows with one minimiser travels to
 that minimiser's bucket as one string, a *super-k-mer*. That moves each word about three times where
-sending windows would move it thirteen times. The bucket sorts its windows and so counts them exactly.
-The scheme is that of k-mer counters for genomes (Deorowicz and others, "KMC 2", 2015).
+sending windows would move it thirteen times. The bucket sorts its windows and so counts them
+exactly. The scheme is that of k-mer counters for genomes (Deorowicz and others, "KMC 2", 2015).
 """
 
 from collections.abc import Iterator
@@ -45,7 +45,9 @@ def remove_repeated_windows(
     n_returns = exchange.bucket_count(documents, size, 8 * bucket_bytes)
     # A super-k-mer has roughly ten bytes for each word of a window.
     hot = exchange.HotKeys.find(texts, scheme.super_k_mer_keys, bucket_bytes // (10 * window))
-    parcels = texts.mapInArrow(partial(_parcels, scheme, hot, n_buckets), exchange.PARCELS)
+    # What a batch settles depends on its rows, so a repeated task must form the same batches.
+    in_order = texts.sortWithinPartitions("doc_id", "variant")
+    parcels = in_order.mapInArrow(partial(_parcels, scheme, hot, n_buckets), exchange.PARCELS)
     lost = exchange.in_buckets(parcels, partial(_repeats, window, n_returns), exchange.PARCELS)
     marked, spans = exchange.deliver_spans(documents, lost)
     cut = batch_function(_cut_words, "n_words long, n_removed long, kept_text binary")

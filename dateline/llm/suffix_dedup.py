@@ -1,11 +1,12 @@
 """Removing byte strings that an earlier document has, with suffix arrays of shards.
 
-1. Passages that may repeat (see ``anchors``) are dealt to shards of a fixed size, alike ones together.
+1. Passages that may repeat (see ``anchors``) are dealt to shards of a fixed size, alike ones
+   together.
 2. Each shard builds its suffix array and common prefixes. A run of long common prefixes is one
    string, and all documents in the run but the earliest lose it.
-3. What the earliest keeps may still be in another shard. Unless the shard has all occurrences of the
-   string's anchor, the string goes to a bucket in suffix order, and there the sorted runs of all
-   shards are merged by binary search.
+3. What the earliest keeps may still be in another shard. Unless the shard has all occurrences of
+   the string's anchor, the string goes to a bucket in suffix order, and there the sorted runs of
+   all shards are merged by binary search.
 
 The result does not depend on how passages are dealt, so a large group of copies simply fills many
 shards, each of which passes its strings on once.
@@ -42,8 +43,8 @@ def remove_repeated_bytes(
     lacks the remains of any character that a span cuts through.
 
     A text shorter than ``min_length`` loses nothing. Rows with the same ``doc_id`` do not act on
-    each other. A row without ``doc_id`` neither loses bytes nor takes any from others. A text of any
-    length is spread over shards; ``shard_bytes`` only affects the cost.
+    each other. A row without ``doc_id`` neither loses bytes nor takes any from others. A text of
+    any length is spread over shards; ``shard_bytes`` only affects the cost.
     """
     if not 1 <= min_length <= anchors.PASSAGE_BYTES:
         raise ValueError(f"min_length must be from 1 to {anchors.PASSAGE_BYTES}.")
@@ -56,7 +57,8 @@ def remove_repeated_bytes(
     findings = (
         anchors.candidate_passages(documents, min_length, n_buckets, crowd)
         .repartition(n_buckets, "home")
-        .sortWithinPartitions("home")
+        # A total order, so that a repeated task cuts the same shards.
+        .sortWithinPartitions("home", "doc_id", "variant", "start")
         .mapInArrow(partial(_search_shards, min_length, shard_bytes, n_merges), exchange.PARCELS)
     )
     merge = partial(_merge_shards, min_length, n_buckets)
@@ -115,7 +117,9 @@ class _Shard:
         losses = self._findings(positions[firsts], lost=counts, new=False)
         return exchange.send_back(losses, n_buckets)
 
-    def questions(self, positions: np.ndarray, numbers: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    def questions(
+        self, positions: np.ndarray, numbers: np.ndarray, n_buckets: int
+    ) -> pa.RecordBatch:
         """Parcels with sorted runs of the given strings, each distinct string in them once.
 
         Strings go by their anchor, so that overlapping ones are compressed together. Those of a hot
