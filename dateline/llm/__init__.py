@@ -1,8 +1,8 @@
 """Operators that prepare a text corpus for training a language model.
 
-Each takes a DataFrame of documents, with ``doc_id`` and ``text`` at least, and returns its rows with
-result columns added. An input column that has the name of a result column is replaced; all others
-pass through. A null text counts as an empty one, and an empty table gives an empty result.
+Each takes a DataFrame of documents, with ``doc_id`` and ``text`` at least, and returns its rows
+with result columns added. An input column that has the name of a result column is replaced; all
+others pass through. A null text counts as an empty one, and an empty table gives an empty result.
 """
 
 from dateline.runtime import ship_with_tasks

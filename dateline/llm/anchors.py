@@ -73,9 +73,9 @@ def stretches(texts: Texts, length: int) -> Stretches:
 def candidate_passages(documents: DataFrame, length: int, n_buckets: int, crowd: int) -> DataFrame:
     """Passages that hold every occurrence of every string that two documents share.
 
-    A row has the address of its document, its ``start`` there and its ``text``. ``totals`` tells for
-    each of its stretches how many in the corpus have that anchor. ``home`` is the earliest document
-    with most of its anchors, so that passages with the same home tend to be alike.
+    A row has the address of its document, its ``start`` there and its ``text``. ``totals`` tells
+    for each of its stretches how many in the corpus have that anchor. ``home`` is the earliest
+    document with most of its anchors, so that passages with the same home tend to be alike.
 
     An anchor of more than about ``crowd`` stretches is *hot*. Its documents are dealt into parts of
     that size with a home each, and its total is given as 0.

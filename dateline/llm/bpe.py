@@ -155,6 +155,8 @@ def _require_plain_byte_level(definition: dict) -> None:
         or splitter.get("add_prefix_space")
         or not splitter.get("use_regex", True)
         or any(model.get(option) for option in model_options)
-        or any(token.get(option) for token in definition["added_tokens"] for option in token_options)
+        or any(
+            token.get(option) for token in definition["added_tokens"] for option in token_options
+        )
     ):
         raise ValueError("Only plain byte-level BPE is supported, without normaliser or affixes.")

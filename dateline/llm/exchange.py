@@ -1,9 +1,10 @@
 """Sending pieces of documents to buckets, and the findings back to the documents.
 
 Passage deduplication makes a record for every few words. As Spark rows these would weigh several
-times the corpus, so the records that one batch has for one bucket travel as one compressed *parcel*.
-What a bucket finds returns in the same way, to buckets of documents. A row's *address* is its
-``doc_id`` and its ``variant``, a hash of the text that tells rows with the same ``doc_id`` apart.
+times the corpus, so the records that one batch has for one bucket travel as one compressed
+*parcel*. What a bucket finds returns in the same way, to buckets of documents. A row's *address* is
+its ``doc_id`` and its ``variant``, a hash of the text that tells rows with the same ``doc_id``
+apart.
 """
 
 import math
@@ -40,7 +41,7 @@ class HotKeys(NamedTuple):
 
     @classmethod
     def find(cls, texts: DataFrame, keys_of: Callable[[Texts], np.ndarray], most: int) -> "HotKeys":
-        """Estimate which keys occur over ``most`` times. This only steers the load, never a result."""
+        """Estimate which keys occur over ``most`` times. This steers the load, not the result."""
 
         def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in rebatched(batches, "text"):
@@ -106,7 +107,7 @@ def addresses(source: pa.RecordBatch | np.ndarray, rows: np.ndarray) -> dict[str
 def pack(
     buckets: np.ndarray, records: np.ndarray, strings: pa.Array | None = None
 ) -> pa.RecordBatch:
-    """One parcel for each bucket with its records in their order, and the bytes of their strings."""
+    """One parcel for each bucket, with its records in order and the bytes of their strings."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     starts, _ = runs(buckets[order])
     bounds = np.append(starts, len(order))
@@ -137,7 +138,9 @@ def unpack(parcels: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, Sequence[byt
     return np.frombuffer(records, dtype), strings
 
 
-def in_buckets(parcels: DataFrame, work: Callable[[pa.Table], pa.RecordBatch], returns: str) -> DataFrame:
+def in_buckets(
+    parcels: DataFrame, work: Callable[[pa.Table], pa.RecordBatch], returns: str
+) -> DataFrame:
     """Run ``work`` on the parcels of each bucket."""
     return parcels.groupBy("bucket").applyInArrow(lambda bucket: pa.table(work(bucket)), returns)
 
@@ -154,13 +157,13 @@ def by_address(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def list_per_address(records: np.ndarray, items: pa.Array) -> pa.RecordBatch:
-    """For records in the order of their addresses, each address with the list of their ``items``."""
+    """For records sorted by address, each address with the list of its ``items``."""
     firsts, counts = runs(records["doc_id"], records["variant"])
     return pa.record_batch({**addresses(records, firsts), "items": lists_of(items, counts)})
 
 
 def deliver(documents: DataFrame, lists: DataFrame) -> tuple[DataFrame, Column]:
-    """Join each document to its row of ``list_per_address``; gives the frame and that column of it."""
+    """Join each document to its ``list_per_address``; gives the frame and the lists' column."""
     names = doc_id, variant, items = [unused_name() for _ in range(3)]
     own_id, own_variant = address_columns()
     same_row = (own_id == F.col(doc_id)) & (own_variant == F.col(variant))

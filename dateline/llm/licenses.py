@@ -83,7 +83,7 @@ _RESULT = (
 
 
 def scan_licenses(documents: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataFrame:
-    """Add the ``notices`` in each text, their distinct ``labels``, the best ``score`` and ``n_words``.
+    """Add ``n_words``, the ``notices`` found, their distinct ``labels`` and the best ``score``.
 
     Words are runs of digits, ASCII letters of either case and anything beyond ASCII; what stands
     between them does not matter. A match has its ``label``, the number of its first ``word``, the

@@ -1,9 +1,9 @@
 """Mixing sources to target weights by systematic sampling, in Spark's own functions only.
 
-Each source gets a target number of words, and so each of its documents an expected number of copies.
-Laid end to end from one random offset, the expectations cover a stretch of the number line, and a
-document is taken once for each integer in its part. Documents are laid out by size, so that a source
-misses its target by less than the size of its largest document.
+Each source gets a target number of words, and so each of its documents an expected number of
+copies. Laid end to end from one random offset, the expectations cover a stretch of the number line,
+and a document is taken once for each integer in its part. Documents are laid out by size, so that a
+source misses its target by less than the size of its largest document.
 """
 
 from collections.abc import Mapping
@@ -43,7 +43,8 @@ def plan_mix(
 
     The sources share ``total_share`` of all words by ``weight``, an expression over ``source``. A
     target stops at ``max_copies`` times its source's size, and the excess is shared among the
-    others. Also adds ``size`` (words), ``source_size``, ``target`` and ``taken`` (words with repeats).
+    others. Also adds ``size`` (words), ``source_size``, ``target`` and ``taken`` (words with
+    repeats).
 
     A null source is a source of its own. A source without words or weight gets nothing. Repeated
     rows count separately. The result depends on ``seed``, but not on partitioning or row order.
@@ -100,8 +101,8 @@ def _source_targets(
     full = F.coalesce(F.sum(ceiling).over(filling.rowsBetween(first, -1)), F.lit(0))
     level = F.try_divide(budget - full, F.sum("weight").over(filling.rowsBetween(0, last)))
     highest = F.coalesce(F.max("level").over(filling.rowsBetween(first, last)), F.lit(0.0))
-    sources = sources.withColumn("level", level)
-    sources = sources.withColumn("target", F.least(ceiling.cast("double"), highest * F.col("weight")))
+    target = F.least(ceiling.cast("double"), highest * F.col("weight"))
+    sources = sources.withColumn("level", level).withColumn("target", target)
 
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     offset = F.pmod(F.xxhash64(F.lit(seed), "source"), 10**9) / 10**9
@@ -120,13 +121,12 @@ def _block_starts(blocks: DataFrame, sources: DataFrame) -> DataFrame:
     blocks = blocks.join(sources, F.col("block.source").eqNullSafe(F.col("source")))
     size_class = F.floor(F.log2(F.col("block.size") + 1) * _SIZE_CLASSES_PER_DOUBLING)
     length = F.col("n").cast("decimal(15,0)") * F.col("expected").cast("decimal(22,12)")
-    blocks = blocks.withColumns(
-        {"class": F.struct("source", size_class.alias("sizes")), "length": length.cast(_EXPECTATION)}
-    )
+    own_class = F.struct("source", size_class.alias("sizes"))
+    blocks = blocks.withColumns({"class": own_class, "length": length.cast(_EXPECTATION)})
     classes = blocks.groupBy("class").agg(F.sum("length").cast(_EXPECTATION).alias("length"))
-    classes = classes.select("class", _sum_before("length", ["class.source"], ["class"]).alias("base"))
+    base = _sum_before("length", ["class.source"], ["class"]).alias("base")
     start = F.col("offset") + F.col("base") + _sum_before("length", ["class"], ["block"])
-    return blocks.join(classes, "class").select(
+    return blocks.join(classes.select("class", base), "class").select(
         "block", "source_size", "target", "expected", start.alias("start")
     )
 

@@ -1,7 +1,7 @@
 """Cutting texts into the pre-tokens of a byte-level tokenizer, for a whole batch at once.
 
-A pre-token is an English contraction such as ``'ll``; a run of letters, of numbers or of other signs,
-with one space before it if there is one; or a run of white space.
+A pre-token is an English contraction such as ``'ll``; a run of letters, of numbers or of other
+signs, with one space before it if there is one; or a run of white space.
 """
 
 import re

@@ -77,7 +77,9 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's number of BPE tokens, with digests of its ids and of their decoded text."""
     return encode_and_decode(read_documents(spark, data_dir), tokenizer_dir).drop("token_ids")
 

@@ -49,7 +49,9 @@ class RuleEnsemble:
 
     def probability(self, features: Mapping[str, Column]) -> Column:
         """The model as one expression over feature columns."""
-        terms = (F.when(_holds(rule, features), w).otherwise(0.0) for rule, w in self.weights.items())
+        terms = (
+            F.when(_holds(rule, features), w).otherwise(0.0) for rule, w in self.weights.items()
+        )
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
     def __str__(self) -> str:
@@ -66,7 +68,7 @@ def fit_rule_ensemble(
     penalty: float = 5e-4,
     seed: int = 0,
 ) -> RuleEnsemble:
-    """Fit to labels of 0 and 1. ``penalty`` weighs the sum of absolute weights against the mean loss.
+    """Fit to labels of 0 and 1, minimising the mean loss plus ``penalty`` per unit of weight.
 
     Without both labels, or without any split, the model is the smoothed share of ones.
     """
@@ -79,7 +81,9 @@ def fit_rule_ensemble(
         by_examples.setdefault(np.packbits(_holds(rule, features)).tobytes(), rule)
     if not (rules := list(by_examples.values())):
         return RuleEnsemble(prior, {})
-    intercept, *weights = lasso_logistic([_holds(rule, features) for rule in rules], labels, penalty)
+    intercept, *weights = lasso_logistic(
+        [_holds(rule, features) for rule in rules], labels, penalty
+    )
     return RuleEnsemble(intercept, {rule: weight for rule, weight in zip(rules, weights) if weight})
 
 
@@ -118,10 +122,14 @@ def lasso_logistic(
 class _Booster:
     """Gradient boosting on binned features, run only for the paths of its trees."""
 
-    def __init__(self, features: Mapping[str, np.ndarray], labels: np.ndarray, prior: float, seed: int):
+    def __init__(
+        self, features: Mapping[str, np.ndarray], labels: np.ndarray, prior: float, seed: int
+    ):
         self.features, self.labels = features, labels
         self.thresholds = {name: _thresholds(values) for name, values in features.items()}
-        self.bins = {name: np.searchsorted(self.thresholds[name], features[name]) for name in features}
+        self.bins = {
+            name: np.searchsorted(self.thresholds[name], features[name]) for name in features
+        }
         self.log_odds = np.full(len(labels), prior)
         self.random = np.random.default_rng(seed)
 
@@ -149,7 +157,9 @@ class _Booster:
             side = rows[condition.holds(self.features)[rows]]
             yield from self._grow(rule, side, moments, offered, depth)
 
-    def _best_split(self, name: str, rows: np.ndarray, moments: np.ndarray) -> tuple[float, str, float]:
+    def _best_split(
+        self, name: str, rows: np.ndarray, moments: np.ndarray
+    ) -> tuple[float, str, float]:
         """``moments`` has each row's residual, its curvature and a 1."""
         thresholds, bins = np.append(self.thresholds[name], np.inf), self.bins[name][rows]
         low = np.cumsum([np.bincount(bins, values, len(thresholds)) for values in moments], axis=1)
@@ -164,7 +174,9 @@ def _thresholds(values: np.ndarray) -> np.ndarray:
     """Cuts halfway between neighbouring values: at the quantiles, and in the widest gaps."""
     distinct = np.unique(values)
     quantiles = np.quantile(values, np.arange(_BINS) / _BINS, method="lower")
-    places = np.union1d(np.searchsorted(distinct, quantiles), np.argsort(np.diff(distinct))[-_BINS:])
+    places = np.union1d(
+        np.searchsorted(distinct, quantiles), np.argsort(np.diff(distinct))[-_BINS:]
+    )
     places = places[places + 1 < len(distinct)]
     return (distinct[places] + distinct[places + 1]) / 2
 

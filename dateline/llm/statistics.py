@@ -28,7 +28,7 @@ class TextCounts:
     def __init__(self, texts: Texts):
         self.texts, self.words = texts, Words(texts)
         self.rows = self.words.rows()
-        # A word's number is its own in each text, so that nothing repeats from one text to the next.
+        # A word has another number in each text, so that nothing repeats across texts.
         self.numbers = self.rows.astype(np.int64) << 32 | self.words.numbered()[0]
 
     def repetition(self) -> dict[str, np.ndarray]:

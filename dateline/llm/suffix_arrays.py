@@ -1,4 +1,4 @@
-"""The suffix array of one shard, its common prefixes, and the merging of several shards' suffixes."""
+"""The suffix array of one shard, its common prefixes, and the merging of shards' suffixes."""
 
 import numpy as np
 

@@ -53,8 +53,11 @@ ROWS = [row for row in odd_rows() if len(row[1] or "") < 5000]
 
 
 def on_table(operator, rows, *extra: str):
-    columns = {name: F.lit("mine") for name in ("source", *extra)}
-    return lambda spark, _: operator(frame_of(spark, rows).withColumns(columns))
+    def run(spark, _):
+        columns = dict.fromkeys(["source", *extra], F.lit("mine"))
+        return operator(frame_of(spark, rows).withColumns(columns))
+
+    return run
 
 
 RUNS = {

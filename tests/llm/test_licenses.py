@@ -46,7 +46,8 @@ def test_base_places_equal_plain_word_matching(spark, data_root, tmp_path):
     ]
     rows = [*odd_rows(), *enumerate(tricky), *table_rows(data_root / "sf0.001")]
     frame_of(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
-    found, expected = rows_of(queries.license_notices(spark, tmp_path)), [base_findings(*r) for r in rows]
+    found = rows_of(queries.license_notices(spark, tmp_path))
+    expected = [base_findings(*row) for row in rows]
     assert_same_rows([{name: row[name] for name in expected[0]} for row in found], expected)
     for row in found:
         assert {*row["base_labels"].split(",")} <= {"", *row["labels"].split(",")}

@@ -18,7 +18,9 @@ from tests.llm import plain
 from tests.llm.corpora import crowded_rows, frame_of, odd_rows, table_rows
 from tests.support.compare import assert_same_rows
 
-repetitive_bytes = st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"abaab", b"a" * 20]), min_size=1)
+repetitive_bytes = st.lists(
+    st.sampled_from([b"\0", b"a", b"\xff", b"abaab", b"a" * 20]), min_size=1
+)
 
 
 def two_letter_rows():
@@ -72,7 +74,9 @@ def test_repeated_bytes_go_however_the_shards_are_cut(spark, rows, length, shard
 
 
 def test_a_match_never_crosses_documents_and_needs_the_full_length(spark):
-    rows = [(1, "a" * 20 + "b" * 29), (2, "c" * 30), (3, "b" * 29 + "c" * 30), (4, "a" * 20 + "b" * 30)]
+    rows = [
+        (1, "a" * 20 + "b" * 29), (2, "c" * 30), (3, "b" * 29 + "c" * 30), (4, "a" * 20 + "b" * 30)
+    ]
     assert {row.n_removed for row in remove_repeated_bytes(frame_of(spark, rows)).collect()} == {0}
 
 

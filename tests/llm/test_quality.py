@@ -47,8 +47,11 @@ def test_style_counts_by_hand():
 def test_odd_rows_get_their_counts_and_base_verdicts(spark):
     expected = [{"doc_id": doc_id, **plain.base_statistics(text)} for doc_id, text in odd_rows()]
     for row in expected:
-        row["base_failed"] = row["n_words"] < 20 or 100 * row["n_repeat_words"] > 30 * row["n_words"]
-    assert_same_rows(apply_quality_rules(frame_of(spark, odd_rows())).select(*expected[0]), expected)
+        n_words = row["n_words"]
+        row["base_failed"] = n_words < 20 or 100 * row["n_repeat_words"] > 30 * n_words
+    assert_same_rows(
+        apply_quality_rules(frame_of(spark, odd_rows())).select(*expected[0]), expected
+    )
 
 
 def test_each_kind_of_junk_goes_for_its_own_reason(spark):
@@ -113,7 +116,8 @@ def test_held_out_labels_are_predicted_and_never_learnt(spark, sample, tmp_path)
     scores = {row["doc_id"]: row for row in rows_of(queries.quality_scores(spark, sample))}
     assert len(scores) == len(table_rows(sample))
     assert [row for row in labels if scores[row["doc_id"]]["held_out"]] == held_out
-    assert np.mean([scores[row["doc_id"]]["predicted"] == row["quality"] for row in held_out]) > 0.95
+    hits = [scores[row["doc_id"]]["predicted"] == row["quality"] for row in held_out]
+    assert np.mean(hits) > 0.95
 
     for row in held_out:
         row["quality"] = 1 - row["quality"]
