@@ -41,20 +41,20 @@ def batch_function(
 
     def in_slices(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            for start, length in _slices(column, batch_size):
+            for start, length in slices(column, batch_size):
                 yield function(column.slice(start, length)).cast(arrow_type)
 
     return F.arrow_udf(in_slices, spark_type)
 
 
 def rebatched(
-    batches: Iterable[pa.RecordBatch], column: str, batch_bytes: int = BATCH_BYTES
+    batches: Iterable[pa.RecordBatch], column: str, batch_size: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that are filled up to ``batch_bytes`` of one binary column."""
+    """The same rows in batches of up to ``batch_size`` bytes or elements of a column."""
     pending = None
     for batch in filter(len, batches):
         batch = batch if pending is None else pa.concat_batches([pending, batch])
-        *full, pending = (batch.slice(*part) for part in _slices(batch[column], batch_bytes))
+        *full, pending = (batch.slice(*part) for part in slices(batch[column], batch_size))
         yield from full
     if pending is not None:
         yield pending
@@ -84,7 +84,7 @@ def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
 
 
 def keeping_columns(documents: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The rows that ``step`` leaves, with its ``text`` and otherwise just the columns they came with.
+    """The rows that ``step`` leaves, with its ``text`` and their own other columns.
 
     The step sees only ``doc_id``, ``text`` and ``source``, so its result columns replace nothing.
     """
@@ -93,7 +93,8 @@ def keeping_columns(documents: DataFrame, step: Callable[[DataFrame], DataFrame]
     return step(documents.toDF(*names)).select(*names).toDF(*documents.columns)
 
 
-def _slices(column: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
+def slices(column: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
+    """Start and length of consecutive slices with up to ``limit`` bytes or elements, or one row."""
     column = column.field(0) if pa.types.is_struct(column.type) else column
     measure = pc.list_value_length if pa.types.is_nested(column.type) else pc.binary_length
     offsets = offsets_of(measure(column).fill_null(0).to_numpy() + 1)

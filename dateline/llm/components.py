@@ -1,32 +1,43 @@
 """Connected components of a table of links, without gathering the graph anywhere."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dateline.operators.joins import look_up
 from dateline.runtime import materialize
 
 LINKS = "node long, parent long"
 
+_NODES_PER_FOREST = 500_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """One row ``(node, parent)`` per linked node but the smallest of its component, its parent.
 
     ``links`` has the same two columns, in any direction. Large-star and small-star steps alternate
     (Kiveris and others, "Connected components in MapReduce and beyond", 2014) until every component
-    is a star. A step is a minimum and a join, so a node with very many links is no burden.
+    is a star. A step is a minimum and a join, so a node with very many links is no burden. Each
+    task first turns the links that it holds into stars, which saves steps.
     """
-    links = materialize(_directed(links, "node", "parent").distinct())
+    links = materialize(links.hint("rebalance").mapInArrow(_local_stars, LINKS))
     while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)))
     return links
 
 
 class LocalForest:
-    """Union-find over the few nodes that one task compares."""
+    """Union-find over a bounded number of nodes inside one task."""
 
     def __init__(self):
         self._parents: dict[int, int] = {}
 
+    def __len__(self) -> int:
+        return len(self._parents)
+
     def root(self, node: int) -> int:
         """The smallest node that ``node`` is connected to."""
         path = []
@@ -48,9 +59,21 @@ class LocalForest:
         return [(node, self.root(node)) for node in self._parents]
 
 
-def _directed(links: DataFrame, one: str, other: str) -> DataFrame:
-    ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")
-    return links.where(F.col(one) != F.col(other)).select(*ends)
+def links_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
+    """Pairs of nodes as rows of ``LINKS``."""
+    nodes, parents = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.record_batch({"node": nodes, "parent": parents})
+
+
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    forest = LocalForest()
+    for batch in batches:
+        for one, other in zip(batch["node"].to_pylist(), batch["parent"].to_pylist()):
+            forest.link(one, other)
+        if len(forest) >= _NODES_PER_FOREST:
+            yield links_batch(forest.stars())
+            forest = LocalForest()
+    yield links_batch(forest.stars())
 
 
 def _lowest_parents(links: DataFrame) -> DataFrame:
@@ -60,14 +83,14 @@ def _lowest_parents(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours on to its smallest neighbour."""
     grandparents = _lowest_parents(links).withColumnRenamed("node", "parent")
-    moved = links.join(grandparents, "parent", "left")
+    moved = look_up(links, grandparents, "parent")
     return moved.select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     mover = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-    moved = links.join(_lowest_parents(links), "node")
+    moved = look_up(links, _lowest_parents(links), "node")
     return moved.select(mover.alias("node"), F.col("lowest").alias("parent")).distinct()
 
 

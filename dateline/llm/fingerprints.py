@@ -3,8 +3,8 @@
 A walk over a text writes down its current character at every step, and then stays or moves on by a
 coin that depends only on the step and that character. All texts share the coins, so two walks that
 an edit has put out of step soon meet again and stay together (Chakraborty, Goldenberg and Koucký,
-2016). A fingerprint is a sample of the steps of several walks. Bands of its samples find candidates,
-and the edit distance verifies them (Zhang and Zhang, "EmbedJoin", 2017).
+2016). A fingerprint is a sample of the steps of several walks. Bands of its samples find
+candidates, and the edit distance verifies them (Zhang and Zhang, "EmbedJoin", 2017).
 """
 
 from collections import defaultdict
@@ -19,7 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dateline.llm import arrays, linking
-from dateline.llm.batches import batch_function, lists_of, struct_of, valid_text_bytes, with_fields
+from dateline.llm.batches import (
+    batch_function,
+    lists_of,
+    struct_of,
+    unused_name,
+    valid_text_bytes,
+    with_fields,
+)
 from dateline.llm.edit_distance import bounded_edit_distance
 from dateline.llm.exchange import address_columns
 from dateline.llm.texts import Texts, number_strings
@@ -117,11 +124,11 @@ def fingerprint_texts(
     compare_with: Mapping[str, Column | str] | None = None,
     embedding: EditEmbedding = EditEmbedding(),
 ) -> DataFrame:
-    """Add each whole text's ``fingerprint`` in hexadecimal, and compare it with other texts of its row.
+    """Add each whole text's hexadecimal ``fingerprint``, and compare it with others in its row.
 
-    For each name in ``compare_with`` this adds ``<name>_fingerprint``, ``near_<name>`` (the share of
-    equal samples), ``<name>_bands`` (equal bands) and ``<name>_edits``: the edit distance if a band
-    is equal and the texts prove similar, else null.
+    For each name in ``compare_with`` this adds ``<name>_fingerprint``, ``near_<name>`` (the share
+    of equal samples), ``<name>_bands`` (equal bands) and ``<name>_edits``: the edit distance if a
+    band is equal and the texts prove similar, else null.
 
     Equal texts have equal fingerprints and the likeness 1; those of null and empty texts are zeros.
     """
@@ -150,14 +157,11 @@ def similar_documents(
         documents.select(*address_columns(), content.alias("content"), sketch.alias("sketch"))
     )
     keys = batch_function(method.posting_keys, "array<long>", 1 << 20)("sketch")
-    postings = nodes.select("node", F.posexplode_outer(keys).alias("band", "key"))
-    earlier = F.slice(F.lit(list(range(embedding.bands))).cast("array<short>"), 1, F.col("band"))
-    shared = postings.groupBy("key").count().where("count > 1")
-    postings = postings.join(shared, "key").select(
-        "key", "node", earlier.alias("earlier"), F.lit(0).alias("oddness")
-    )
+    postings = nodes.select("node", F.explode_outer(keys).alias("key"), F.lit(0).alias("oddness"))
     classes = linking.link_classes(documents, nodes, postings, method, block_size)
-    return linking.with_components(documents, content, classes)
+    names = same_content, component = unused_name(), unused_name()
+    joined = documents.join(classes.toDF(*names), content == F.col(same_content), "left")
+    return linking.with_verdict(joined, component).drop(*names)
 
 
 @dataclass(frozen=True)
@@ -171,17 +175,15 @@ class _Banding:
         keys = self._keys(Texts.of(sketches))
         return lists_of(keys.ravel(), np.full(len(keys), self.embedding.bands))
 
-    def screen(
-        self, sketches: Texts, earlier: pa.ListArray, left: np.ndarray, right: np.ndarray
-    ) -> np.ndarray:
-        is_earlier, alive = linking.slot_mask(earlier, self.embedding.bands), np.arange(len(left))
-        for keys in self._keys(sketches).T[is_earlier.any(axis=0)]:
-            alive = alive[keys[left[alive]] != keys[right[alive]]]
-        return alive
+    def screen(self, sketches: Texts, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        share_a_band = np.zeros(len(left), bool)
+        for keys in self._keys(sketches).T:
+            share_a_band |= keys[left] == keys[right]
+        return np.flatnonzero(share_a_band)
 
     def confirmer(self, texts: pa.Array) -> Callable[[int, int], bool]:
-        texts = texts.to_pylist()
-        return lambda one, other: self.embedding.verified_edits(texts[one], texts[other]) is not None
+        texts, edits = texts.to_pylist(), self.embedding.verified_edits
+        return lambda one, other: edits(texts[one], texts[other]) is not None
 
     def _keys(self, sketches: Texts) -> np.ndarray:
         return self.embedding.band_keys(sketches.data.reshape(len(sketches), -1))

@@ -4,10 +4,11 @@ A similarity method describes each distinct content, a *node*, by a sketch and p
 keys. Nodes in one posting list are candidates; the method screens them by their sketches and
 confirms them on their texts. Only connectedness matters, so the work goes in two passes:
 
-1. Every node is compared with the leader of each of its lists. That joins a group of near copies
-   with about as many comparisons as it has members.
-2. In each list, the nodes that are still outside their leader's class are compared with all others,
-   block against block, so no link is lost. A pair is left to the first list that holds it.
+1. Every node is compared with the leader of each of its lists, whose *follower* it is. That joins a
+   group of near copies with about as many comparisons as it has members.
+2. Followers that are still outside their leader's class are compared with all its other followers,
+   block against block. So any two nodes of a list end up compared or connected, and no link is
+   lost.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,42 +20,31 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dateline.llm.arrays import owners_of
-from dateline.llm.batches import text_bytes, unused_name
-from dateline.llm.components import LINKS, LocalForest, connected_components
+from dateline.llm import arrays
+from dateline.llm.batches import lists_of, rebatched, text_bytes
+from dateline.llm.components import LINKS, LocalForest, connected_components, links_batch
 from dateline.llm.exchange import address_columns
 from dateline.llm.texts import Texts
+from dateline.operators.joins import look_up
 from dateline.runtime import materialize
 
-# The addresses of so many candidates, some 50 MB in memory, are broadcast; more are joined.
-MAX_BROADCAST_NODES = 500_000
+# Up to this measured size, a list of wanted sketches or texts is broadcast instead of joined.
+MAX_BROADCAST_BYTES = 32 << 20
+_BYTES_PER_ROW = 144
 
-_JOBS = "tile string, nodes array<long>, classes array<long>, pairs binary"
+_SEATS = "tile string, seat short, class long, doc_id long, variant int, partners array<short>"
 
 
 class Similarity(Protocol):
     """The two tests of a similarity method, run inside tasks."""
 
-    def screen(
-        self, sketches: Texts, earlier: pa.ListArray, left: np.ndarray, right: np.ndarray
-    ) -> np.ndarray:
-        """The indices of the pairs of sketches that are worth confirming.
-
-        ``earlier`` lists for each sketch the slots of the keys that come before the current one.
-        A pair that agrees in such a slot belongs to another list and does not pass.
-        """
+    def screen(self, sketches: Texts, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The ascending indices of the pairs of sketches that are worth confirming."""
 
     def confirmer(self, texts: pa.Array) -> Callable[[int, int], bool]:
         """The exact test of whether two of these texts are similar."""
 
 
-def slot_mask(earlier: pa.ListArray, n_slots: int) -> np.ndarray:
-    """Lists of slots as the rows of a boolean matrix."""
-    mask = np.zeros((len(earlier), n_slots), bool)
-    mask[owners_of(earlier.value_lengths().to_numpy()), earlier.flatten().to_numpy()] = True
-    return mask
-
-
 def distinct_nodes(sketched: DataFrame) -> DataFrame:
     """One stored row for each ``content``, with a ``node`` number and its earliest row's columns.
 
@@ -63,9 +53,8 @@ def distinct_nodes(sketched: DataFrame) -> DataFrame:
     """
     earliest = F.min(F.struct("doc_id", "variant", "sketch")).alias("earliest")
     contents = sketched.where("doc_id IS NOT NULL").groupBy("content").agg(earliest)
-    # Numbered only once the rows are stored, so that a repeated task gives the same numbers.
-    stored = materialize(contents.select("content", "earliest.*"))
-    return stored.withColumn("node", F.monotonically_increasing_id()).where("content IS NOT NULL")
+    node = F.monotonically_increasing_id().alias("node")
+    return materialize(contents.select("content", "earliest.*", node)).where("content IS NOT NULL")
 
 
 def link_classes(
@@ -77,45 +66,30 @@ def link_classes(
 ) -> DataFrame:
     """``(content, component_id)`` for all nodes: the smallest ``doc_id`` that links lead to.
 
-    ``postings`` has ``key``, ``node``, ``earlier`` (see ``Similarity.screen``) and ``oddness``; the
-    least odd node of a list leads it. A task compares two blocks of about ``block_size`` nodes.
+    ``postings`` has ``key``, ``node`` and ``oddness``; the least odd node of a list leads it. A
+    *tile* compares two blocks of about ``block_size`` nodes, whose texts must fit into one row.
     """
-    lists = postings.groupBy("key").agg(
-        F.min(F.struct("oddness", "node"))["node"].alias("leader"), F.count("*").alias("length")
-    )
-    postings = materialize(postings.drop("oddness").join(lists.where("length > 1"), "key"))
-    candidates = _candidates(documents, nodes.join(postings.select("node").distinct(), "node"))
-    compare = partial(_links_in_tiles, candidates, similarity)
+    leader = F.min(F.struct("oddness", "node"))["node"].alias("leader")
+    led = look_up(postings, postings.groupBy("key").agg(leader), "key")
+    followers = materialize(led.where("node != leader").select("leader", "node").distinct())
+    involved = followers.select(F.explode(F.array("leader", "node")).alias("node")).distinct()
+    candidates = materialize(nodes.drop("content").join(_measured(involved), "node"))
+    compare = partial(_links_in_tiles, documents, candidates, similarity)
 
-    classes = connected_components(compare(_leader_tiles(postings, block_size)))
-    further = materialize(compare(_remaining_tiles(postings, classes, block_size)))
-    if further.count():
-        classes = connected_components(classes.union(further))
+    classes = connected_components(compare(_leader_tiles(followers, block_size)))
+    further = compare(_remaining_tiles(followers, classes, block_size))
+    classes = connected_components(classes.union(further))
 
     members = _with_class(nodes.select("content", "doc_id", "node"), classes, "node", "class")
     smallest = members.groupBy("class").agg(F.min("doc_id").alias("component_id"))
-    return members.join(smallest, "class").select("content", "component_id")
+    return look_up(members, smallest, "class").select("content", "component_id")
 
 
-def with_components(documents: DataFrame, content: Column, classes: DataFrame) -> DataFrame:
-    """Add ``component_id`` from ``link_classes``, and ``kept`` for the rows that have that id."""
-    key, found = unused_name(), unused_name()
+def with_verdict(documents: DataFrame, found: str) -> DataFrame:
+    """Add ``component_id``, the one in column ``found`` or else the row's own id, and ``kept``."""
     doc_id = F.col("doc_id").cast("long")
-    joined = documents.join(classes.toDF(key, found), content == F.col(key), "left")
     component = F.when(doc_id.isNotNull(), F.coalesce(found, doc_id))
-    results = {"component_id": component, "kept": component.eqNullSafe(doc_id)}
-    return joined.withColumns(results).drop(key, found)
-
-
-def _candidates(documents: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The stored ``node``, ``sketch`` and ``text`` of the given nodes."""
-    nodes = materialize(nodes.select("node", "doc_id", "variant", "sketch"))
-    wanted = nodes.drop("sketch")
-    if wanted.count() <= MAX_BROADCAST_NODES:
-        wanted = F.broadcast(wanted)
-    texts = documents.select(*address_columns(), text_bytes().alias("text"))
-    texts = texts.join(wanted, ["doc_id", "variant"]).select("node", "text")
-    return materialize(texts.dropDuplicates(["node"]).join(nodes.select("node", "sketch"), "node"))
+    return documents.withColumns({"component_id": component, "kept": component.eqNullSafe(doc_id)})
 
 
 def _with_class(frame: DataFrame, classes: DataFrame, node: str, name: str) -> DataFrame:
@@ -127,98 +101,117 @@ def _blocks(count: Column, block_size: int) -> Column:
     return F.ceil(count / block_size)
 
 
-def _leader_tiles(postings: DataFrame, block_size: int) -> DataFrame:
+def _measured(rows: DataFrame, extra_bytes: Column | int = 0) -> DataFrame:
+    """Mark a narrow join side for a broadcast if its size allows, else for a shuffle."""
+    (size,) = rows.agg(F.sum(F.lit(_BYTES_PER_ROW) + extra_bytes)).first()
+    return F.broadcast(rows) if (size or 0) <= MAX_BROADCAST_BYTES else rows.hint("merge")
+
+
+def _leader_tiles(followers: DataFrame, block_size: int) -> DataFrame:
     """Tiles that hold a leader on the left and a block of its followers on the right."""
-    followers = postings.where("node != leader").select("leader", "node").distinct()
     sizes = followers.groupBy("leader").agg(_blocks(F.count("*"), block_size).alias("blocks"))
     tile = F.concat_ws(":", "leader", F.pmod(F.xxhash64("node"), "blocks")).alias("tile")
-    seats = F.posexplode(F.array("leader", "node")).alias("side", "node")
-    members = followers.join(sizes, "leader").select(tile, seats)
-    return members.withColumns({"class": F.col("node"), "earlier": F.array().cast("array<short>")})
+    sides = F.posexplode(F.array("leader", "node")).alias("side", "node")
+    members = look_up(followers, sizes, "leader").select(tile, sides)
+    return members.distinct().withColumn("class", F.col("node"))
 
 
-def _remaining_tiles(postings: DataFrame, classes: DataFrame, block_size: int) -> DataFrame:
-    """Tiles for each block of a list's outsiders against itself and every later block.
+def _remaining_tiles(followers: DataFrame, classes: DataFrame, block_size: int) -> DataFrame:
+    """Tiles for each block of a leader's outsiders against itself and every later block.
 
     The outsiders' blocks are numbered first, then those of the leader's class, which need not meet
     each other. The leader itself has met everybody.
     """
-    members = _with_class(postings.where("length > 2 AND node != leader"), classes, "node", "class")
+    members = _with_class(followers, classes, "node", "class")
     members = _with_class(members, classes, "leader", "leading_class")
     outside = F.col("class") != F.col("leading_class")
-    shapes = members.groupBy("key").agg(
+    shapes = members.groupBy("leader").agg(
+        F.count("*").alias("n_followers"),
         _blocks(F.count_if(outside), block_size).alias("outer"),
         _blocks(F.count_if(~outside), block_size).alias("inner"),
     )
     outer, inner, salt = F.col("outer"), F.col("inner"), F.xxhash64("node")
+    members = look_up(members, shapes, "leader").where((outer > 0) & (F.col("n_followers") > 1))
+
     block = F.when(outside, F.pmod(salt, outer)).otherwise(outer + F.pmod(salt, inner))
-    partners = F.sequence(F.lit(0), F.when(outside, outer + inner).otherwise(outer) - 1)
-    seats = members.join(shapes.where(outer > 0), "key").select(
-        "key", "node", "class", "earlier", block.alias("block"), F.explode(partners).alias("other")
-    )
-    tile = F.concat_ws(":", "key", F.least("block", "other"), F.greatest("block", "other"))
+    others = F.sequence(F.lit(0), F.when(outside, outer + inner).otherwise(outer) - 1)
+    members = members.select("*", block.alias("block"), F.explode(others).alias("other"))
+    tile = F.concat_ws(":", "leader", F.least("block", "other"), F.greatest("block", "other"))
     side = F.when(F.col("block") != F.col("other"), (F.col("block") > F.col("other")).cast("int"))
-    return seats.select(tile.alias("tile"), side.alias("side"), "node", "class", "earlier")
+    return members.select(tile.alias("tile"), side.alias("side"), "node", "class")
 
 
-def _links_in_tiles(candidates: DataFrame, similarity: Similarity, members: DataFrame) -> DataFrame:
+def _links_in_tiles(
+    documents: DataFrame, candidates: DataFrame, similarity: Similarity, members: DataFrame
+) -> DataFrame:
     """Confirmed links that span what is connected in each tile.
 
-    A member's ``side`` is 0 or 1, or null in a tile that compares one block with itself.
+    A member's ``side`` is 0 or 1, or null in a tile that compares one block with itself. Only those
+    in a pair that passes the screen keep a *seat*, and have their texts fetched.
     """
-    member = F.struct("side", "node", "class", "earlier", "sketch")
-    tiles = (
-        members.distinct()
-        .join(candidates.drop("text"), "node")
-        .groupBy("tile")
-        .agg(F.collect_list(member).alias("members"))
-    )
-    jobs = tiles.mapInArrow(partial(_screen_tiles, similarity), _JOBS)
-    # A job's pairs ride along with its first node while the texts are fetched.
-    seats = jobs.select("*", F.posexplode("nodes").alias("seat", "node")).select(
-        "tile",
-        "seat",
-        "node",
-        F.col("classes")[F.col("seat")].alias("class"),
-        F.when(F.col("seat") == 0, F.col("pairs")).alias("pairs"),
-    )
-    seated = F.collect_list(F.struct("seat", "class", "pairs", "text")).alias("seats")
-    filled = seats.join(candidates.drop("sketch"), "node").groupBy("tile").agg(seated)
-    return filled.select("seats").mapInArrow(partial(_confirm_jobs, similarity), LINKS)
+    member = F.struct("side", "node", "class", "doc_id", "variant", "sketch")
+    sketched = members.join(candidates, "node")
+    tiles = sketched.groupBy("tile").agg(F.collect_list(member).alias("all"))
+    seats = materialize(tiles.mapInArrow(partial(_screen_tiles, similarity), _SEATS))
+    seats = _measured(seats, F.octet_length("tile") + 2 * F.size("partners"))
+
+    texts = documents.select(*address_columns(), text_bytes().alias("text"))
+    seated = F.collect_set(F.struct("seat", "class", "partners", "text")).alias("all")
+    filled = texts.join(seats, ["doc_id", "variant"]).groupBy("tile").agg(seated)
+    return filled.mapInArrow(partial(_confirm_tiles, similarity), LINKS)
+
+
+def _members_in_order(tiles: pa.RecordBatch, *order: str) -> tuple[np.ndarray, pa.RecordBatch]:
+    """The members of some tiles, tile by tile, each with the number of its tile."""
+    numbers = arrays.owners_of(tiles["all"].value_lengths().to_numpy())
+    members = pa.RecordBatch.from_struct_array(tiles["all"].flatten())
+    members = members.append_column("number", pa.array(numbers))
+    return numbers, members.sort_by([(name, "ascending") for name in ("number", *order)])
 
 
 def _screen_tiles(
     similarity: Similarity, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        jobs = []
-        for tile, members in zip(batch["tile"].to_pylist(), batch["members"]):
-            by_node = members.values.take(np.argsort(members.values.field("node").to_numpy()))
-            side, nodes, classes, earlier, sketches = by_node.flatten()
-            nodes, classes = nodes.to_numpy(), classes.to_numpy()
-            rank = nodes if side.null_count else side.to_numpy()
-            pairs = np.argwhere((rank[:, None] < rank) & (classes[:, None] != classes))
-            pairs = pairs[similarity.screen(Texts.of(sketches), earlier, *pairs.T)]
-            if len(pairs):
-                needed, seats = np.unique(pairs, return_inverse=True)
-                job = {"tile": tile, "nodes": nodes[needed], "classes": classes[needed]}
-                jobs.append({**job, "pairs": seats.astype("<u2").tobytes()})
-        if jobs:
-            yield pa.RecordBatch.from_pylist(jobs)
-
-
-def _confirm_jobs(
+    for tiles in rebatched(batches, "all", 1024):
+        numbers, members = _members_in_order(tiles, "side", "node")
+        places, classes = np.arange(len(members)), members["class"].to_numpy()
+
+        # A member meets all that follow its own side in its tile. Without sides, each is its own.
+        sides = members["side"].fill_null(-1).to_numpy()
+        firsts, sizes = arrays.runs(numbers, np.where(sides < 0, places, sides))
+        after_side = np.repeat(firsts + sizes, sizes)
+        n_partners = np.searchsorted(numbers, numbers, "right") - after_side
+        pairs = np.stack([arrays.owners_of(n_partners), arrays.ranges(after_side, n_partners)])
+        pairs = pairs[:, classes[pairs[0]] != classes[pairs[1]]]
+
+        left, right = pairs[:, similarity.screen(Texts.of(members["sketch"]), *pairs)]
+        seats = (places - np.searchsorted(numbers, numbers)).astype(np.int16)
+        seated = {
+            "tile": tiles["tile"].take(numbers),
+            "seat": seats,
+            **{name: members[name] for name in ("class", "doc_id", "variant")},
+            "partners": lists_of(seats[right], np.bincount(left, minlength=len(members))),
+        }
+        yield pa.record_batch(seated).take(np.union1d(left, right))
+
+
+def _confirm_tiles(
     similarity: Similarity, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        forest = LocalForest()
-        for job in batch["seats"]:
-            seats = job.values.take(np.argsort(job.values.field("seat").to_numpy()))
-            _, classes, pairs, texts = seats.flatten()
-            classes, similar = classes.to_pylist(), similarity.confirmer(texts)
-            for left, right in np.frombuffer(pairs[0].as_py(), "<u2").reshape(-1, 2).tolist():
-                one, other = classes[left], classes[right]
-                if forest.root(one) != forest.root(other) and similar(left, right):
-                    forest.link(one, other)
-        links = np.array(forest.stars(), np.int64).reshape(-1, 2)
-        yield pa.record_batch({"node": links[:, 0], "parent": links[:, 1]})
+    """Pairs that are connected already are skipped. Each tile has a forest of its own, so that a
+    repeated task gives the same links however its tiles are batched."""
+    for tiles in rebatched(batches, "all", 128):
+        numbers, members = _members_in_order(tiles, "seat")
+        seats, classes = members["seat"].to_pylist(), members["class"].to_pylist()
+        similar, links = similarity.confirmer(members["text"]), []
+        for first, size in zip(*arrays.runs(numbers)):
+            forest, places = LocalForest(), range(first, first + size)
+            place_of = {seats[place]: place for place in places}
+            for left in places:
+                partners = members["partners"][left].values.to_numpy().tolist()
+                for right in map(place_of.get, partners):
+                    one, other = classes[left], classes[right]
+                    if forest.root(one) != forest.root(other) and similar(left, right):
+                        forest.link(one, other)
+            links += forest.stars()
+        yield links_batch(links)

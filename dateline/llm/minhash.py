@@ -9,26 +9,67 @@ for the candidates, and only as long as a candidate can still reach the threshol
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dateline.llm import arrays, linking
-from dateline.llm.batches import batch_function, lists_of, struct_of, text_bytes, unused_name
-from dateline.llm.exchange import address_columns
-from dateline.llm.texts import Texts, Words, number_strings
-
+from dateline.llm import arrays, exchange, linking
+from dateline.llm.batches import (
+    batch_function,
+    rebatched,
+    slices,
+    struct_of,
+    text_bytes,
+    unused_name,
+)
+from dateline.llm.texts import Texts, Words
+from dateline.runtime import materialize
+
+# A posting's key holds a value above its coordinate. Its length is that of its list, once known.
+_POSTING = np.dtype([("node", "<i8"), ("key", "<u8"), ("length", "<i8")])
 _COORDINATE_BITS = 12
+_POSTINGS_PER_BUCKET = 1 << 20
+_LONGEST_COUNTED_LIST = 1 << 14
+
 _PROBED_AT_ONCE = 32
+_SIGNED_AT_ONCE = 1 << 19
+
+
+def near_duplicates(documents: DataFrame, shingle_words: int = 5, **options) -> DataFrame:
+    """Group documents whose sets of word shingles are similar, as ``similar_rows`` defines it.
+
+    Words are compared with A to Z in lower case. A text with fewer words than a shingle is one
+    shingle. Adds ``n_shingles``, ``component_id`` (the smallest ``doc_id`` that links lead to) and
+    ``kept`` (whether that is the row's own).
+
+    A text without words is linked with nothing. Rows with the same ``doc_id`` are each judged by
+    their own text. A row without ``doc_id`` is linked with nothing, has no component and is kept.
+    """
+    names = row, size, component = [unused_name() for _ in range(3)]
+    found = similar_rows(documents, shingle_words, **options).toDF(*names)
+    joined = documents.withColumn(row, _row_key()).join(found, row, "left")
+    sized = joined.withColumn("n_shingles", F.col(size))
+    return linking.with_verdict(sized, component).drop(*names)
+
+
+def without_near_duplicates(documents: DataFrame, shingle_words: int = 5, **options) -> DataFrame:
+    """The rows that ``near_duplicates`` keeps; of those equal in id and text, just one."""
+    row, rank = unused_name(), unused_name()
+    found = similar_rows(documents, shingle_words, **options)
+    later = found.where("component_id < row.doc_id").select(F.col("row").alias(row))
+    repeats = Window.partitionBy(row).orderBy(F.to_json(F.struct("*").dropFields("text")))
+    ranked = documents.withColumn(row, _row_key()).withColumn(rank, F.row_number().over(repeats))
+    return ranked.where(F.col(rank) == 1).join(later, row, "left_anti").drop(row, rank)
 
 
-def near_duplicates(
+def similar_rows(
     documents: DataFrame,
     shingle_words: int = 5,
     min_percent: int = 80,
@@ -36,16 +77,11 @@ def near_duplicates(
     miss_rate: float = 1e-6,
     block_size: int = 256,
 ) -> DataFrame:
-    """Group documents whose sets of word shingles overlap by ``min_percent`` of their union.
+    """``n_shingles`` and any ``component_id`` for each distinct ``row``: an id and a text's hash.
 
-    Words are compared with A to Z in lower case. A text with fewer words than a shingle is one
-    shingle. Adds ``n_shingles``, ``component_id`` (the smallest ``doc_id`` that links lead to) and
-    ``kept`` (whether that is the row's own). Every link is confirmed on the full sets. The match
-    threshold is set so that a pair exactly at the limit is missed with probability ``miss_rate``
-    at most, and a closer pair far more rarely.
-
-    A text without words is linked with nothing. Rows with the same ``doc_id`` are each judged by
-    their own text. A row without ``doc_id`` is linked with nothing, has no component and is kept.
+    Two sets are linked if they share ``min_percent`` of their union, which is confirmed on the full
+    sets. The match threshold is set so that a pair exactly at that limit is missed with probability
+    ``miss_rate`` at most, and a closer pair far more rarely. ``block_size`` only affects the cost.
     """
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("A shingle needs a word, and min_percent must be from 1 to 100.")
@@ -54,16 +90,14 @@ def near_duplicates(
     threshold = match_threshold(coordinates, min_percent / 100, miss_rate)
     method = _MinHash(shingle_words, min_percent, coordinates, threshold)
 
-    sign = batch_function(method.signed_sets, "content binary, sketch binary", 1 << 19)
-    signed = documents.select(*address_columns(), sign(text_bytes()).alias("set"))
-    nodes = linking.distinct_nodes(signed.select("doc_id", "variant", "set.*"))
+    returns = "content binary, n_shingles long, sketch binary"
+    signature = batch_function(method.signed_sets, returns, _SIGNED_AT_ONCE)(text_bytes())
+    signed = documents.select(_row_key(), *exchange.address_columns(), signature.alias("set"))
+    signed = materialize(signed.select("row", "doc_id", "variant", "set.*"))
+    nodes = linking.distinct_nodes(signed)
     classes = linking.link_classes(documents, nodes, _prefixes(nodes, method), method, block_size)
-
-    name = unused_name()
-    describe = batch_function(method.described_sets, "content binary, n_shingles long")
-    described = documents.withColumn(name, describe(text_bytes()))
-    described = described.withColumn("n_shingles", F.col(name)["n_shingles"])
-    return linking.with_components(described, F.col(name)["content"], classes).drop(name)
+    rows = signed.select("content", "row", "n_shingles").distinct()
+    return rows.join(classes, "content", "left").drop("content")
 
 
 def match_threshold(coordinates: int, similarity: float, miss_rate: float) -> int:
@@ -79,22 +113,55 @@ def match_threshold(coordinates: int, similarity: float, miss_rate: float) -> in
     return max(sum(total <= miss_rate for total in at_most), 1)
 
 
+def _row_key() -> Column:
+    return F.struct("doc_id", F.xxhash64("text").alias("text")).alias("row")
+
+
 def _prefixes(nodes: DataFrame, method: "_MinHash") -> DataFrame:
-    """Each node's postings in its shortest lists, without the lists that hold only itself."""
-    keys = batch_function(method.posting_keys, "array<long>")
-    postings = nodes.select("node", F.explode_outer(keys("sketch")).alias("key"))
-    lengths = postings.groupBy("key").agg(F.count("*").alias("length")).where("length > 1")
-    shared = F.sort_array(F.collect_list(F.struct("length", "key")))["key"].alias("keys")
-    ordered = postings.join(lengths, "key").groupBy("node").agg(shared)
-
-    n_shared = F.size("keys")
-    prefix = F.slice("keys", 1, F.greatest(n_shared - method.threshold + 1, F.lit(0)))
-    earlier = F.transform(
-        F.slice("keys", 1, F.col("place")), lambda key: (key % (1 << _COORDINATE_BITS)).cast("short")
-    )
-    return ordered.select("*", F.posexplode(prefix).alias("place", "key")).select(
-        "key", "node", earlier.alias("earlier"), (-n_shared).alias("oddness")
-    )
+    """Each node's postings in its shortest lists, without the lists that hold only itself.
+
+    Postings go to the buckets of their keys to learn the lengths of their lists, and then to those
+    of their nodes. Any order of the lists is right if all nodes use the same, so the postings of a
+    very long list stay spread out and take its estimated length.
+    """
+    sketches = nodes.select("node", F.col("sketch").alias("text"))
+    hot = exchange.HotKeys.find(sketches, method.posting_keys, _LONGEST_COUNTED_LIST)
+    n_postings = nodes.count() * method.coordinates
+    n_buckets = exchange.bucket_count(nodes, n_postings, _POSTINGS_PER_BUCKET)
+    posted = sketches.mapInArrow(partial(_post, method, hot, n_buckets), exchange.PARCELS)
+    counted = exchange.in_buckets(posted, partial(_count_lists, n_buckets), exchange.PARCELS)
+    returns = "key long, node long, oddness long"
+    return exchange.in_buckets(counted, partial(_shortest_lists, method), returns)
+
+
+def _post(
+    method: "_MinHash", hot: exchange.HotKeys, n_buckets: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in rebatched(batches, "text"):
+        keys = method.posting_keys(Texts.of(batch["text"]))
+        nodes, parts = np.repeat(batch["node"].to_numpy(), method.coordinates), hot.parts_of(keys)
+        estimate = np.where(parts > 1, parts * _LONGEST_COUNTED_LIST, 0)
+        postings = exchange.new_records(_POSTING, node=nodes, key=keys, length=estimate)
+        route = np.where(parts > 1, nodes.view(np.uint64), keys)
+        yield exchange.pack(exchange.bucket_of(route, n_buckets), postings)
+
+
+def _count_lists(n_buckets: int, parcels: pa.Table) -> pa.RecordBatch:
+    postings = exchange.unpack(parcels, _POSTING)[0].copy()
+    _, lists, lengths = np.unique(postings["key"], return_inverse=True, return_counts=True)
+    postings["length"] = np.where(postings["length"] > 0, postings["length"], lengths[lists])
+    shared = postings.take(np.flatnonzero(postings["length"] > 1))
+    return exchange.pack(exchange.bucket_of(shared["node"], n_buckets), shared)
+
+
+def _shortest_lists(method: "_MinHash", parcels: pa.Table) -> pa.RecordBatch:
+    postings, _ = exchange.unpack(parcels, _POSTING)
+    postings = postings.take(np.lexsort((postings["key"], postings["length"], postings["node"])))
+    firsts, n_shared = arrays.runs(postings["node"])
+    n_prefix = np.maximum(n_shared - method.threshold + 1, 0)
+    prefix = postings.take(arrays.ranges(firsts, n_prefix))
+    keys, oddness = prefix["key"].astype(np.int64), np.repeat(-n_shared, n_prefix)
+    return pa.record_batch({"key": keys, "node": prefix["node"], "oddness": oddness})
 
 
 @dataclass(frozen=True)
@@ -104,12 +171,8 @@ class _MinHash:
     coordinates: int
     threshold: int
 
-    def described_sets(self, texts: pa.Array) -> pa.StructArray:
-        sets = self._hashed_sets(texts)
-        return struct_of(content=_digests(sets), n_shingles=[len(members) for members in sets])
-
     def signed_sets(self, texts: pa.Array) -> pa.StructArray:
-        sets = self._hashed_sets(texts)
+        sets = self._shingle_sets(texts)
         sizes = np.array([len(members) for members in sets])
         filled, members = sizes > 0, np.concatenate(sets).astype(np.uint32)
         starts = arrays.offsets_of(sizes)[:-1][filled]
@@ -119,56 +182,48 @@ class _MinHash:
         signatures = np.zeros((len(sets), self.coordinates), "<u4")
         for coordinate, multiplier in enumerate(multipliers):
             signatures[filled, coordinate] = np.minimum.reduceat(members * multiplier, starts)
-        return struct_of(content=_digests(sets), sketch=[row.tobytes() for row in signatures])
+        digests = [xxhash.xxh3_128_digest(members) if len(members) else None for members in sets]
+        sketches = [row.tobytes() for row in signatures]
+        return struct_of(content=digests, n_shingles=sizes, sketch=sketches)
 
-    def posting_keys(self, sketches: pa.Array) -> pa.ListArray:
-        values = self._signatures(Texts.of(sketches)).astype(np.int64)
-        keys = values << _COORDINATE_BITS | np.arange(self.coordinates)
-        return lists_of(keys.ravel(), np.full(len(keys), self.coordinates))
+    def posting_keys(self, sketches: Texts) -> np.ndarray:
+        values = self._signatures(sketches).astype(np.int64)
+        return (values << _COORDINATE_BITS | np.arange(self.coordinates)).ravel().view(np.uint64)
 
-    def screen(
-        self, sketches: Texts, earlier: pa.ListArray, left: np.ndarray, right: np.ndarray
-    ) -> np.ndarray:
+    def screen(self, sketches: Texts, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         signatures = self._signatures(sketches)
-        is_earlier = linking.slot_mask(earlier, self.coordinates)
         alive, misses = np.arange(len(left)), np.zeros(len(left), np.int64)
         for first in range(0, self.coordinates, _PROBED_AT_ONCE):
             lists = slice(first, first + _PROBED_AT_ONCE)
             collides = signatures[left[alive], lists] == signatures[right[alive], lists]
             misses += np.count_nonzero(~collides, axis=1)
-            met_before = (collides & is_earlier[left[alive], lists]).any(axis=1)
-            hopeful = ~met_before & (misses <= self.coordinates - self.threshold)
+            hopeful = misses <= self.coordinates - self.threshold
             alive, misses = alive[hopeful], misses[hopeful]
         return alive
 
     def confirmer(self, texts: pa.Array) -> Callable[[int, int], bool]:
-        words, starts, widths, counts = self._shingles(texts)
-        numbers, distinct = number_strings(words.joined(arrays.ranges(starts, widths), widths))
-        sets = _sets(numbers, counts)
-        holder = np.full(len(distinct), -1)
+        parts = (texts.slice(*part) for part in slices(texts, _SIGNED_AT_ONCE))
+        sets = [members for part in parts for members in self._shingle_sets(part)]
 
         def similar(left: int, right: int) -> bool:
-            holder[sets[left]] = left
-            common = np.count_nonzero(holder[sets[right]] == left)
-            return 100 * common >= self.min_percent * (len(sets[left]) + len(sets[right]) - common)
+            one, other = sets[left], sets[right]
+            common = np.count_nonzero(one.take(one.searchsorted(other), mode="clip") == other)
+            return 100 * common >= self.min_percent * (len(one) + len(other) - common)
 
         return similar
 
-    def _shingles(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
-        """The words; first word and number of words of each shingle; the shingles per text."""
+    def _shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        """The 64-bit hashes of all distinct shingles of each text, sorted."""
         raw = Texts.of(texts)
         words = Words(Texts(np.frombuffer(raw.data.tobytes().lower(), np.uint8), raw.offsets))
         counts = np.maximum(words.window_counts(self.shingle_words), words.counts > 0)
-        widths = np.repeat(np.minimum(words.counts, self.shingle_words), counts)
-        return words, arrays.ranges(words.offsets[:-1], counts), widths, counts
 
-    def _hashed_sets(self, texts: pa.Array) -> list[np.ndarray]:
-        words, starts, widths, counts = self._shingles(texts)
-        word_hashes, hashes = words.hashes(), np.zeros(len(starts), np.uint64)
-        for offset in range(self.shingle_words):
-            word = word_hashes.take(starts + offset, mode="clip")
-            hashes = hashes * arrays.GOLDEN + word * (offset < widths)
-        return _sets(arrays.scramble(hashes), counts)
+        # Zeros after each text complete the one shingle of a text with too few words.
+        firsts = arrays.offsets_of(words.counts + self.shingle_words - 1)
+        padded = np.zeros(firsts[-1], np.uint64)
+        padded[arrays.ranges(firsts[:-1], words.counts)] = words.hashes()
+        hashes = arrays.window_hashes(padded, self.shingle_words)
+        return _sets(hashes[arrays.ranges(firsts[:-1], counts)], counts)
 
     def _signatures(self, sketches: Texts) -> np.ndarray:
         return sketches.data.view("<u4").reshape(-1, self.coordinates)
@@ -181,8 +236,3 @@ def _sets(values: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
         values[start:end].sort()
     firsts, _ = arrays.runs(values, arrays.owners_of(counts))
     return np.split(values[firsts], np.searchsorted(firsts, offsets[1:-1]))
-
-
-def _digests(sets: list[np.ndarray]) -> pa.Array:
-    digests = [xxhash.xxh3_128_digest(members) if len(members) else None for members in sets]
-    return pa.array(digests, pa.binary())

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from dateline.llm import linking, queries
+from dateline.llm import components, linking, minhash, queries
 from dateline.llm.components import LINKS, connected_components
 from dateline.llm.minhash import match_threshold, near_duplicates
 from tests.llm import plain
@@ -24,13 +24,14 @@ def drifting_rows():
 @pytest.mark.parametrize(
     "rows, width, block_size", [(odd_rows, 5, 256), (crowded_rows, 2, 16), (drifting_rows, 2, 3)]
 )
-def test_classes_equal_those_of_all_pairs(spark, rows, width, block_size):
+def test_classes_equal_those_of_all_pairs(spark, monkeypatch, rows, width, block_size):
+    monkeypatch.setattr(minhash, "_LONGEST_COUNTED_LIST", 40)
     result = near_duplicates(frame_of(spark, rows()), width, block_size=block_size)
     assert_same_rows(result.drop("text"), plain.near_duplicate_classes(rows(), width))
 
 
 def test_the_limit_is_exact_and_holds_without_a_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(linking, "MAX_BROADCAST_NODES", 0)
+    monkeypatch.setattr(linking, "MAX_BROADCAST_BYTES", 0)
 
     def text(letter: str, n_pairs: int) -> str:
         return " ".join(f"{letter}{number}" for number in range(n_pairs + 1))
@@ -51,7 +52,9 @@ def test_the_match_threshold_follows_the_binomial_tail():
     assert match_threshold(128, 1, 1e-6) == 128
 
 
-def test_a_long_shuffled_chain_becomes_one_star(spark):
+def test_a_long_chain_that_no_task_holds_becomes_one_star(spark, monkeypatch, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    monkeypatch.setattr(components, "_NODES_PER_FOREST", 1)
     chain = random.Random(5).sample(range(1, 100), 40)
     links = spark.createDataFrame([*zip(chain, chain[1:]), (200, 201), (300, 300)], LINKS)
     expected = {node: min(chain) for node in chain if node != min(chain)} | {201: 200}
