@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dateline.llm import mixing, queries
 from dateline.llm.batches import keeping_columns
-from dateline.llm.minhash import near_duplicates
+from dateline.llm.minhash import without_near_duplicates
 from dateline.llm.quality_rules import apply_quality_rules
 from dateline.llm.suffix_dedup import remove_repeated_bytes
 from dateline.runtime import new_work_folder
@@ -26,11 +26,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Of rows that are equal in ``doc_id`` and ``text``, one stays.
     """
-
-    def earliest(rows: DataFrame) -> DataFrame:
-        return near_duplicates(rows).where("kept").dropDuplicates(["doc_id", "text"])
-
-    return keeping_columns(docs, earliest)
+    return without_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
