@@ -17,8 +17,9 @@ from dateline.runtime import collect_at_most, materialize
 
 log = logging.getLogger(__name__)
 
-# Training ends when the loss has settled to this share. The iteration limit only stops a runaway.
-TOLERANCE = 1e-4
+# MLlib stops once its last 20 iterations together have gained less than this share of the first
+# loss. The limit on iterations only stops a runaway.
+TOLERANCE = 1e-2
 MAX_ITERATIONS = 1_000
 
 # The L2 penalty weighs as much as this many training texts, so it fades as the corpus grows.
