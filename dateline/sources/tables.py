@@ -79,7 +79,7 @@ class Tables:
         the cores is then dealt out among them. A large table is never shuffled for this.
         """
         table = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
-        return self._spread(table, name) if spread else table
+        return self.spread(table, name) if spread else table
 
     def stream(
         self, name: str, spread: bool = False, files_per_trigger: int | None = FILES_PER_TRIGGER
@@ -88,7 +88,7 @@ class Tables:
         reader = file_stream(self.spark, files_per_trigger).schema(SCHEMAS[name])
         # A stream refuses the plain path of a single file, but takes it as a glob pattern.
         table = reader.parquet(self.path(f"{{{name}}}"))
-        return self._spread(table, name) if spread else table
+        return self.spread(table, name) if spread else table
 
     def stop_words(self) -> tuple[str, ...]:
         """The words that the text jobs ignore: the folder's own, or else Spark's English ones."""
@@ -99,7 +99,8 @@ class Tables:
             return english_stop_words()
         return collect_stop_words(self.read("stop_words"))
 
-    def _spread(self, table: DataFrame, name: str) -> DataFrame:
+    def spread(self, table: DataFrame, name: str) -> DataFrame:
+        """The rows of the named table, dealt out among the cores if it has few row groups."""
         row_groups = Folder(self.spark, self.path(name)).row_group_sizes(_MIN_BYTES_TO_SPREAD)
         sizes = list(islice(row_groups, _FEW_ROW_GROUPS + 1))
         if len(sizes) > _FEW_ROW_GROUPS or sum(sizes) < _MIN_BYTES_TO_SPREAD:

@@ -39,7 +39,7 @@ def forward(
         is_article = messages.is_article_line()
         with cached(arrived):
             read = source.lines(arrived, topic.next_offset(arrived.sparkSession))
-            last_article = F.max(F.when(is_article, F.col("read_id")))
+            last_article = F.max(F.when(is_article, F.coalesce("read_id", F.lit(-1))))
             last_id, n_others = read.agg(last_article, F.count_if(~is_article)).first()
             if n_others:
                 _print_as_json(read.where(~is_article), console)
