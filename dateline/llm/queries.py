@@ -12,6 +12,7 @@ from dateline.llm.substring_dedup import remove_repeated_windows
 from dateline.llm.suffix_dedup import remove_repeated_bytes
 from dateline.llm.token_counts import count_tokens, read_unigram_scores
 from dateline.llm.vocabularies import tokenizer_file
+from dateline.sources.tables import Tables
 
 BPE_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
@@ -23,7 +24,8 @@ MIX_OPTIONS = {"total_share": 1.5, "max_copies": 2}
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``documents`` table: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
-    return spark.read.parquet(f"{data_dir}/documents.parquet")
+    tables = Tables(spark, data_dir)
+    return tables.spread(spark.read.parquet(tables.path("documents")), "documents")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
