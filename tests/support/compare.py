@@ -50,6 +50,15 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def assert_columns_hold(rows: list[dict], columns: str | None, expected: list[tuple]) -> None:
+    """The named columns of the rows, or all of them, hold exactly the expected tuples."""
+    names = columns.split() if columns else list(rows[0])
+    assert_same_rows(
+        [{name: row[name] for name in names} for row in rows],
+        [dict(zip(names, row, strict=True)) for row in expected],
+    )
+
+
 def _normal(row: dict) -> dict:
     return {
         name: value.astimezone(UTC).replace(tzinfo=None)

@@ -6,7 +6,7 @@ import pytest
 
 from dateline.plans import articles, corpus, dashboards, events, feed, messages
 from tests.support.ahead import running_ahead
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_columns_hold
 from tests.support.tables import at, event_line, export_url, payload, staged_line, write_table
 
 U1, U2, U3, U4 = (f"https://a.example/{number}" for number in range(1, 5))
@@ -340,9 +340,4 @@ def rows(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("query", EXPECTED)
 def test_query_gives_the_rows_worked_out_by_hand(rows, query):
-    found, (columns, expected) = rows(query), EXPECTED[query]
-    names = columns.split() if columns else list(found[0])
-    assert_same_rows(
-        [{name: row[name] for name in names} for row in found],
-        [dict(zip(names, row, strict=True)) for row in expected],
-    )
+    assert_columns_hold(rows(query), *EXPECTED[query])

@@ -175,11 +175,13 @@ def test_training_from_json_lines_and_csv_reports_classes_and_accuracy(spark, tm
     war_lines = (f'{n},"Troops, ""n{n}""\nadvance",border\n' for n in range(20))
     (tmp_path / "war.csv").write_text("".join([",Headlines,Summary\n", *war_lines]))
     rows = corpus.training_set(
-        corpora.read_labelled_corpus(spark, f"{tmp_path}/news.json"),
+        corpora.read_labelled_corpus(spark, f"{tmp_path}/news.json", f"{tmp_path}/aside"),
         corpora.read_war_corpus(spark, f"{tmp_path}/war.csv"),
     )
     sizes = dict(rows.groupBy("category").count().collect())
     assert sizes == {"SPORTS": 60, "POLITICS": 40, "WAR": 20}
+    aside = spark.read.parquet(f"{tmp_path}/aside").select("file_name", "line")
+    assert aside.collect() == [("news.json", "{cut")]
 
     with caplog.at_level(logging.INFO, "dateline"):
         predictions = training.train_and_evaluate(rows, HASHED, f"{tmp_path}/model").collect()
