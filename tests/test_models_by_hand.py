@@ -2,6 +2,7 @@
 
 import hashlib
 from datetime import date
+from functools import partial
 from math import log
 
 import pytest
@@ -84,6 +85,11 @@ EXPECTED = {
             ("CRIME", 1, 0, 0, None, 0.0, 0.0),
         ],
     ),
+    # The three held-out texts have the confidences 0.64, 0.60 and 0.58; only the first is right.
+    partial(models.accuracy_by_confidence, thresholds=(0.59, 0.62, 0.9)): (
+        None,
+        [(0.59, 2, 2 / 3, 0.5), (0.62, 1, 1 / 3, 1.0), (0.9, 0, 0.0, None)],
+    ),
     models.cross_validate_smoothing: (
         "smoothing fold n_rows n_correct",
         [(a, fold, 1, int(fold < 2)) for a in (0.01, 0.1, 1.0) for fold in range(3)],
