@@ -13,7 +13,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dateline.llm import arrays, exchange
 from dateline.llm.batches import lists_of, rebatched, struct_of, text_bytes
@@ -29,6 +28,7 @@ _PASSAGE_LISTS = (
     "doc_id long, variant int, "
     "items array<struct<start: int, size: long, home: long, totals: array<int>>>"
 )
+_PASSAGES = "doc_id long, variant int, start int, home long, totals array<int>, text binary"
 
 _SEED_BYTES = 7
 
@@ -87,12 +87,10 @@ def candidate_passages(documents: DataFrame, length: int, n_buckets: int, crowd:
     lists = exchange.in_buckets(shared, partial(_passage_lists, length), _PASSAGE_LISTS)
 
     marked, passages = exchange.deliver(documents, lists)
-    # An inner explode would change this join's shuffle of the texts, which the caller uses again.
-    passages = marked.select(
-        *exchange.address_columns(), text_bytes().alias("text"), F.inline_outer(passages)
+    marked = marked.select(
+        *exchange.address_columns(), text_bytes().alias("text"), passages.alias("passages")
     )
-    text = F.substring("text", F.col("start") + 1, F.col("size"))
-    return passages.dropna(subset="start").withColumn("text", text).drop("size")
+    return marked.mapInArrow(_cut_passages, _PASSAGES)
 
 
 def _sightings(
@@ -150,3 +148,16 @@ def _passage_lists(length: int, parcels: pa.Table) -> pa.RecordBatch:
         totals=lists_of(shared["total"].copy(), n_stretches),
     )
     return exchange.list_per_address(shared.take(firsts), passages)
+
+
+def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Exploding the lists in Spark would copy a whole text for each of its passages. Rows without
+    any are dropped only here, so that the caller's join can use the same shuffle of the texts."""
+    for batch in rebatched((batch.drop_null() for batch in batches), "text"):
+        texts = Texts.of(batch["text"])
+        rows = arrays.owners_of(batch["passages"].value_lengths().to_numpy())
+        start, size, home, totals = batch["passages"].flatten().flatten()
+        places = arrays.ranges(texts.offsets[rows] + start.to_numpy(), size.to_numpy())
+        text = Texts(texts.data[places], arrays.offsets_of(size.to_numpy())).to_arrow()
+        fields = {"start": start, "home": home, "totals": totals, "text": text.cast(pa.binary())}
+        yield pa.record_batch(exchange.addresses(batch, rows) | fields)
