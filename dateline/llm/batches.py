@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -43,6 +43,7 @@ def batch_function(
         for column in columns:
             for start, length in slices(column, batch_size):
                 yield function(column.slice(start, length)).cast(arrow_type)
+        release_memory()
 
     return F.arrow_udf(in_slices, spark_type)
 
@@ -58,6 +59,22 @@ def rebatched(
         yield from full
     if pending is not None:
         yield pending
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed buffers back to the system, as the worker may now idle beside busy ones."""
+    pa.default_memory_pool().release_unused()
+
+
+def use_small_arrow_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, let Spark send Python 4 MB at a time instead of 64 MB.
+
+    Both sides hold a batch outside the executor's heap, and the operators cut it up anyway.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, 2 * BATCH_BYTES)
 
 
 def struct_of(**fields) -> pa.StructArray:

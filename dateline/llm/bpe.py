@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dateline.llm import arrays
-from dateline.llm.batches import batch_function, lists_of, valid_text_bytes
+from dateline.llm.batches import batch_function, lists_of, struct_of, valid_text_bytes, with_fields
 from dateline.llm.pretokens import split_pretokens
 from dateline.llm.texts import Texts, number_strings
 
@@ -132,7 +132,7 @@ def encode(documents: DataFrame, code: BytePairCode) -> DataFrame:
     A special token that stands in a text gets its id. A null or empty text has no ids, and bytes
     that are not UTF-8 are read as U+FFFD. Each row is encoded whole and on its own.
     """
-    token_ids = batch_function(code.encode, "array<int>", 4 << 20)
+    token_ids = batch_function(code.encode, "array<int>")
     return documents.withColumn("token_ids", token_ids(valid_text_bytes()))
 
 
@@ -145,6 +145,17 @@ def decode(encoded: DataFrame, code: BytePairCode) -> DataFrame:
     return encoded.withColumn("decoded_text", F.make_valid_utf8(decoded.cast("string")))
 
 
+def round_trip(documents: DataFrame, code: BytePairCode) -> DataFrame:
+    """``encode`` and then ``decode``, with one Python worker per task instead of two."""
+
+    def both(texts: pa.Array) -> pa.StructArray:
+        token_ids = code.encode(texts)
+        return struct_of(token_ids=token_ids, decoded_text=code.decode(token_ids))
+
+    returns = "token_ids array<int>, decoded_text string"
+    return with_fields(documents, batch_function(both, returns)(valid_text_bytes()))
+
+
 def _require_plain_byte_level(definition: dict) -> None:
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
     model_options = "dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"

@@ -90,7 +90,7 @@ def encode_and_decode(documents: DataFrame, tokenizer_dir: str | None = None) ->
     """The columns of ``token_digests`` and then the ``token_ids``, for any documents."""
     code = bpe.BytePairCode.from_file(tokenizer_file(BPE_FILE, tokenizer_dir))
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return bpe.decode(bpe.encode(documents, code), code).select(
+    return bpe.round_trip(documents, code).select(
         "doc_id",
         _count("token_ids").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"),
