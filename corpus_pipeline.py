@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dateline.llm import mixing, queries
-from dateline.llm.batches import keeping_columns
+from dateline.llm.batches import keeping_columns, use_small_arrow_batches
 from dateline.llm.minhash import without_near_duplicates
 from dateline.llm.quality_rules import apply_quality_rules
 from dateline.llm.suffix_dedup import remove_repeated_bytes
@@ -18,6 +18,7 @@ from dateline.runtime import new_work_folder
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules."""
+    use_small_arrow_batches(spark)
     return keeping_columns(docs, lambda rows: apply_quality_rules(rows).where("kept"))
 
 
@@ -26,6 +27,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Of rows that are equal in ``doc_id`` and ``text``, one stays.
     """
+    use_small_arrow_batches(spark)
     return without_near_duplicates(docs)
 
 
@@ -39,6 +41,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
         rest = remove_repeated_bytes(rows).where("kept_text != ''")
         return rest.withColumn("text", F.col("kept_text"))
 
+    use_small_arrow_batches(spark)
     cut = keeping_columns(docs, shortened)
     return cut.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -51,6 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The BPE ids of each row, their number, and digests of the ids and of their decoded text."""
+    use_small_arrow_batches(spark)
     return queries.encode_and_decode(docs)
 
 
