@@ -97,7 +97,8 @@ def similar_rows(
     nodes = linking.distinct_nodes(signed)
     classes = linking.link_classes(documents, nodes, _prefixes(nodes, method), method, block_size)
     rows = signed.select("content", "row", "n_shingles").distinct()
-    return rows.join(classes, "content", "left").drop("content")
+    # Stored on its own, so that the stored signatures can be released.
+    return materialize(rows.join(classes, "content", "left").drop("content"))
 
 
 def match_threshold(coordinates: int, similarity: float, miss_rate: float) -> int:
