@@ -174,9 +174,8 @@ def _thresholds(values: np.ndarray) -> np.ndarray:
     """Cuts halfway between neighbouring values: at the quantiles, and in the widest gaps."""
     distinct = np.unique(values)
     quantiles = np.quantile(values, np.arange(_BINS) / _BINS, method="lower")
-    places = np.union1d(
-        np.searchsorted(distinct, quantiles), np.argsort(np.diff(distinct))[-_BINS:]
-    )
+    widest_gaps = np.argsort(np.diff(distinct))[-_BINS:]
+    places = np.union1d(np.searchsorted(distinct, quantiles), widest_gaps)
     places = places[places + 1 < len(distinct)]
     return (distinct[places] + distinct[places + 1]) / 2
 

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import GroupedData
 
 from dateline.llm import anchors, queries, suffix_arrays
 from dateline.llm.substring_dedup import remove_repeated_windows
@@ -73,6 +74,24 @@ def test_repeated_bytes_go_however_the_shards_are_cut(spark, rows, length, shard
     assert_same_rows(result.drop("text"), plain.without_repeated_bytes(rows(), length))
 
 
+def test_the_order_in_which_rows_arrive_does_not_change_the_parcels(spark, monkeypatch):
+    """A task that is run again must send what its lost first run may already have delivered."""
+    sent, apply = [], GroupedData.applyInArrow
+
+    def watched(buckets, *rest):
+        sent.append(buckets._df)
+        return apply(buckets, *rest)
+
+    def last_parcels(operator, rows) -> list:
+        operator(frame_of(spark, rows).coalesce(1))
+        return sorted(sent[-2].collect(), key=repr)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", watched)
+    for operator in (remove_repeated_bytes, remove_repeated_windows):
+        rows = crowded_rows(90)
+        assert last_parcels(operator, rows) == last_parcels(operator, rows[::-1])
+
+
 def test_a_match_never_crosses_documents_and_needs_the_full_length(spark):
     rows = [
         (1, "a" * 20 + "b" * 29), (2, "c" * 30), (3, "b" * 29 + "c" * 30), (4, "a" * 20 + "b" * 30)
