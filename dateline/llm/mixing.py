@@ -117,16 +117,20 @@ def _source_targets(
 
 def _block_starts(blocks: DataFrame, sources: DataFrame) -> DataFrame:
     """Where each block starts on its source's line: after the smaller size classes' sums, and
-    after the earlier blocks of its own class. So no task sums more than a part of a source."""
-    blocks = blocks.join(sources, F.col("block.source").eqNullSafe(F.col("source")))
+    after the earlier blocks of its own class. Only those sums are ever shuffled by source."""
     size_class = F.floor(F.log2(F.col("block.size") + 1) * _SIZE_CLASSES_PER_DOUBLING)
+    blocks = blocks.withColumn("class", F.struct("block.source", size_class.alias("sizes")))
     length = F.col("n").cast("decimal(15,0)") * F.col("expected").cast("decimal(22,12)")
-    own_class = F.struct("source", size_class.alias("sizes"))
-    blocks = blocks.withColumns({"class": own_class, "length": length.cast(_EXPECTATION)})
-    classes = blocks.groupBy("class").agg(F.sum("length").cast(_EXPECTATION).alias("length"))
-    base = _sum_before("length", ["class.source"], ["class"]).alias("base")
-    start = F.col("offset") + F.col("base") + _sum_before("length", ["class"], ["block"])
-    return blocks.join(classes.select("class", base), "class").select(
+
+    base = F.col("offset") + _sum_before(length, ["source"], ["class"])
+    classes = (
+        blocks.groupBy("class")
+        .agg(F.sum("n").alias("n"))
+        .join(sources, F.col("class.source").eqNullSafe(F.col("source")))
+        .select("class", "source_size", "target", "expected", base.alias("base"))
+    )
+    start = F.col("base") + _sum_before(length, ["class"], ["block"])
+    return blocks.join(classes, "class").select(
         "block", "source_size", "target", "expected", start.alias("start")
     )
 
