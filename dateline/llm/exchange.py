@@ -91,6 +91,20 @@ def bucket_of(keys: np.ndarray, n_buckets: int) -> np.ndarray:
     return (scramble(keys) % np.uint64(n_buckets)).astype(np.int64)
 
 
+def combining_levels(n_senders: int, most: int) -> list[int]:
+    """How many ways each level of buckets splits a key that every sender has; the last, one way.
+
+    A bucket passes one copy on to the next level, so none gets more than about ``most`` copies.
+    """
+    levels = [max(math.ceil(n_senders / max(most, 2)), 1)]
+    return levels if levels == [1] else levels + combining_levels(levels[0], most)
+
+
+def salted(keys: np.ndarray, doc_ids: np.ndarray, ways: int) -> np.ndarray:
+    """Each key as one of ``ways`` keys, chosen by its document."""
+    return keys + scramble(doc_ids) % np.uint64(ways)
+
+
 def new_records(dtype: np.dtype, **fields: np.ndarray) -> np.ndarray:
     """A structured array from its fields."""
     records = np.empty(len(fields[dtype.names[0]]), dtype)

@@ -5,6 +5,10 @@ minimisers and neighbouring windows mostly do too, so a run of windows with one
 that minimiser's bucket as one string, a *super-k-mer*. That moves each word about three times where
 sending windows would move it thirteen times. The bucket sorts its windows and so counts them
 exactly. The scheme is that of k-mer counters for genomes (Deorowicz and others, "KMC 2", 2015).
+
+A window that a large part of the corpus has would still reach its bucket once from every batch. So
+the windows of *hot* minimisers pass through levels of buckets, each of which settles the copies
+that it gets and passes on the earliest.
 """
 
 from collections.abc import Iterator
@@ -21,8 +25,12 @@ from dateline.llm import arrays, exchange
 from dateline.llm.batches import batch_function, rebatched, struct_of, text_bytes, with_fields
 from dateline.llm.texts import Texts, Words, number_strings
 
-# A super-k-mer: its first word in the document, its windows, and the bytes of its string.
-_SUPER_K_MER = np.dtype([*exchange.ADDRESS, ("start", "<i4"), ("windows", "<i4"), ("size", "<i4")])
+# A super-k-mer: its first word in the document, its windows, and the bytes of its string. Without
+# a string it is *settled*: all its windows are known to be lost.
+_SUPER_K_MER = np.dtype(
+    [*exchange.ADDRESS, ("start", "<i4"), ("windows", "<i4"), ("size", "<i4"), ("hot", "?")]
+)
+_BATCH_BYTES = 4 << 20
 
 
 def remove_repeated_windows(
@@ -44,10 +52,16 @@ def remove_repeated_windows(
     n_buckets = exchange.bucket_count(documents, size, bucket_bytes)
     n_returns = exchange.bucket_count(documents, size, 8 * bucket_bytes)
     # A super-k-mer has roughly ten bytes for each word of a window.
-    hot = exchange.HotKeys.find(texts, scheme.super_k_mer_keys, bucket_bytes // (10 * window))
+    crowd = bucket_bytes // (10 * window)
+    hot = exchange.HotKeys.find(texts, scheme.super_k_mer_keys, crowd)
+    first_ways, *later_ways = exchange.combining_levels(size // _BATCH_BYTES, crowd)
     # What a batch settles depends on its rows, so a repeated task must form the same batches.
-    in_order = texts.sortWithinPartitions("doc_id", "variant")
-    parcels = in_order.mapInArrow(partial(_parcels, scheme, hot, n_buckets), exchange.PARCELS)
+    parcels = texts.sortWithinPartitions("doc_id", "variant").mapInArrow(
+        partial(_parcels, scheme, hot, first_ways, n_buckets), exchange.PARCELS
+    )
+    for ways in later_ways:
+        pass_on = partial(_pass_on, window, ways, n_buckets)
+        parcels = exchange.in_buckets(parcels, pass_on, exchange.PARCELS)
     lost = exchange.in_buckets(parcels, partial(_repeats, window, n_returns), exchange.PARCELS)
     marked, spans = exchange.deliver_spans(documents, lost)
     cut = batch_function(_cut_words, "n_words long, n_removed long, kept_text binary")
@@ -71,9 +85,13 @@ class _Scheme:
 
 
 def _parcels(
-    scheme: _Scheme, hot: exchange.HotKeys, n_buckets: int, batches: Iterator[pa.RecordBatch]
+    scheme: _Scheme,
+    hot: exchange.HotKeys,
+    ways: int,
+    n_buckets: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    for batch in rebatched(batches, "text", 4 << 20):
+    for batch in rebatched(batches, "text", _BATCH_BYTES):
         words = Words(Texts.of(batch["text"]))
         hashes, starts = words.hashes(), words.window_starts(scheme.window)
         rows = words.rows()[starts]
@@ -93,6 +111,7 @@ def _parcels(
         address = exchange.addresses(batch, rows)
         settled = _held_earlier(strings, address["doc_id"])
         strings = pc.if_else(settled, pa.scalar(b"", strings.type), strings)
+        keys = np.where(is_hot[firsts], exchange.salted(keys, address["doc_id"], ways), keys)
         keys = np.where(settled, address["doc_id"].view(np.uint64), keys)
 
         records = exchange.new_records(
@@ -101,6 +120,7 @@ def _parcels(
             start=starts - words.offsets[rows],
             windows=n_windows,
             size=pc.binary_length(strings).to_numpy(),
+            hot=is_hot[firsts],
         )
         yield exchange.pack(exchange.bucket_of(keys, n_buckets), records, strings)
 
@@ -112,10 +132,38 @@ def _held_earlier(strings: pa.Array, doc_ids: np.ndarray) -> np.ndarray:
     return doc_ids > earliest[numbers]
 
 
+def _pass_on(window: int, ways: int, n_buckets: int, parcels: pa.Table) -> pa.RecordBatch:
+    """Parcels for the next level: what this bucket finds lost, and its earliest hot strings."""
+    records, texts = _open(parcels)
+    spans = _lost_spans(window, records, texts)
+    place = {name: spans[name] for name in ("doc_id", "variant", "start")}
+    n_windows = spans["length"] - window + 1
+    lost = exchange.new_records(_SUPER_K_MER, **place, windows=n_windows, size=0, hot=False)
+
+    rows = np.flatnonzero(records["hot"] & (records["size"] > 0))
+    rows = rows[~_held_earlier(texts.to_arrow().take(rows), records["doc_id"][rows])]
+    earliest, strings = records.take(rows), texts.to_arrow().take(rows)
+    # All windows of a hot string have the hash of its first.
+    words = Words(Texts.of(strings))
+    hashes = arrays.window_hashes(words.hashes(), window)[words.offsets[:-1]]
+    buckets = exchange.bucket_of(exchange.salted(hashes, earliest["doc_id"], ways), n_buckets)
+    onward = exchange.pack(buckets, earliest, strings)
+    return pa.concat_batches([exchange.send_back(lost, n_buckets), onward])
+
+
 def _repeats(window: int, n_returns: int, parcels: pa.Table) -> pa.RecordBatch:
+    return exchange.send_back(_lost_spans(window, *_open(parcels)), n_returns)
+
+
+def _open(parcels: pa.Table) -> tuple[np.ndarray, Texts]:
     records, strings = exchange.unpack(parcels, _SUPER_K_MER)
     data = np.frombuffer(b"".join(strings), np.uint8)
-    words = Words(Texts(data, arrays.offsets_of(records["size"])))
+    return records, Texts(data, arrays.offsets_of(records["size"]))
+
+
+def _lost_spans(window: int, records: np.ndarray, strings: Texts) -> np.ndarray:
+    """The words of settled records, and of windows that an earlier document has in this bucket."""
+    words = Words(strings)
     rows, (numbers, _) = words.rows(), words.numbered()
 
     starts, groups = arrays.repeated_windows(numbers, words.window_starts(window), window)
@@ -129,8 +177,7 @@ def _repeats(window: int, n_returns: int, parcels: pa.Table) -> pa.RecordBatch:
     skipped = np.concatenate([starts - words.offsets[rows[starts]], np.zeros_like(settled)])
     n_windows = np.concatenate([n_windows, records["windows"][settled]])
     address, start = exchange.addresses(records, owners), records["start"][owners] + skipped
-    spans = exchange.merged_spans(**address, start=start, length=n_windows + window - 1)
-    return exchange.send_back(spans, n_returns)
+    return exchange.merged_spans(**address, start=start, length=n_windows + window - 1)
 
 
 def _cut_words(marked: pa.StructArray) -> pa.StructArray:

@@ -9,7 +9,8 @@
    all shards are merged by binary search.
 
 The result does not depend on how passages are dealt, so a large group of copies simply fills many
-shards, each of which passes its strings on once.
+shards, each of which passes its strings on once. Where even that is too much for one bucket, the
+strings of hot anchors are merged in levels, and each level passes on only the earliest copy.
 """
 
 from collections.abc import Iterator
@@ -27,7 +28,9 @@ from dateline.llm.texts import Texts
 
 # Strings that a shard passes on. ``lost`` counts consecutive ones that it found in an earlier
 # document. If that is 0, the record asks about one string: a new one, or that of the record before.
-_FINDING = np.dtype([*exchange.ADDRESS, ("start", "<i4"), ("lost", "<i4"), ("new", "?")])
+_FINDING = np.dtype(
+    [*exchange.ADDRESS, ("start", "<i4"), ("lost", "<i4"), ("new", "?"), ("hot", "?")]
+)
 
 # An anchor is hot if its passages would overfill a shard even with so few bytes each.
 _SHORT_PASSAGE = 512
@@ -54,13 +57,19 @@ def remove_repeated_bytes(
     n_buckets = exchange.bucket_count(documents, size, 16 * shard_bytes)
     n_merges = exchange.bucket_count(documents, size, 4 * shard_bytes)
     crowd = shard_bytes // _SHORT_PASSAGE
+    per_merge = 4 * shard_bytes // (min_length + _FINDING.itemsize)
+    first_ways, *later_ways = exchange.combining_levels(size // shard_bytes, per_merge)
+    search = partial(_search_shards, min_length, shard_bytes, first_ways, n_merges)
     findings = (
         anchors.candidate_passages(documents, min_length, n_buckets, crowd)
         .repartition(n_buckets, "home")
         # A total order, so that a repeated task cuts the same shards.
         .sortWithinPartitions("home", "doc_id", "variant", "start")
-        .mapInArrow(partial(_search_shards, min_length, shard_bytes, n_merges), exchange.PARCELS)
+        .mapInArrow(search, exchange.PARCELS)
     )
+    for ways in later_ways:
+        pass_on = partial(_pass_on, min_length, ways, n_merges)
+        findings = exchange.in_buckets(findings, pass_on, exchange.PARCELS)
     merge = partial(_merge_shards, min_length, n_buckets)
     lost = exchange.in_buckets(findings, merge, exchange.PARCELS)
     marked, spans = exchange.deliver_spans(documents, lost)
@@ -74,7 +83,7 @@ def remove_repeated_bytes(
 
 
 def _search_shards(
-    length: int, shard_bytes: int, n_buckets: int, batches: Iterator[pa.RecordBatch]
+    length: int, shard_bytes: int, ways: int, n_buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for passages in rebatched(batches, "text", shard_bytes):
         shard = _Shard(passages, length)
@@ -83,7 +92,7 @@ def _search_shards(
         lost = doc_ids > arrays.run_minimum(doc_ids, strings)
         undecided = ~lost & shard.may_occur_elsewhere()[positions]
         yield shard.losses(np.sort(positions[lost]), n_buckets)
-        yield shard.questions(positions[undecided], strings[undecided], n_buckets)
+        yield shard.questions(positions[undecided], strings[undecided], ways, n_buckets)
 
 
 class _Shard:
@@ -114,11 +123,11 @@ class _Shard:
     def losses(self, positions: np.ndarray, n_buckets: int) -> pa.RecordBatch:
         """Parcels that report the strings at ascending positions as lost."""
         firsts, counts = arrays.runs(positions - np.arange(len(positions)), self.rows[positions])
-        losses = self._findings(positions[firsts], lost=counts, new=False)
+        losses = self._findings(positions[firsts], lost=counts, new=False, hot=False)
         return exchange.send_back(losses, n_buckets)
 
     def questions(
-        self, positions: np.ndarray, numbers: np.ndarray, n_buckets: int
+        self, positions: np.ndarray, numbers: np.ndarray, ways: int, n_buckets: int
     ) -> pa.RecordBatch:
         """Parcels with sorted runs of the given strings, each distinct string in them once.
 
@@ -129,12 +138,12 @@ class _Shard:
         new = np.zeros(len(positions), bool)
         new[firsts] = True
         contents = sliding_window_view(self.texts.data, self.length)[positions[firsts]]
-        strings = Texts(contents.ravel(), arrays.offsets_of(new * self.length)).to_arrow()
-        hashes = np.einsum("ij,j->i", contents, arrays.scramble(np.arange(self.length)))
         stretch = np.searchsorted(self.stretches.starts, positions[firsts], "right") - 1
-        keys = np.where(self.totals[stretch] > 0, self.stretches.anchors[stretch], hashes)
-        buckets = np.repeat(exchange.bucket_of(keys, n_buckets), counts)
-        return exchange.pack(buckets, self._findings(positions, lost=0, new=new), strings)
+        hot = self.totals[stretch] == 0
+        asked = self._findings(positions, lost=0, new=new, hot=np.repeat(hot, counts))
+        keys = self.stretches.anchors[stretch]
+        keys[hot] = _hot_keys(contents[hot], asked["doc_id"][firsts[hot]], ways)
+        return _ask(asked, contents, keys, n_buckets)
 
     def _findings(self, positions: np.ndarray, **fields) -> np.ndarray:
         rows = self.rows[positions]
@@ -143,22 +152,67 @@ class _Shard:
         return exchange.new_records(_FINDING, **address, start=start, **fields)
 
 
-def _merge_shards(length: int, n_buckets: int, parcels: pa.Table) -> pa.RecordBatch:
-    findings, strings = exchange.unpack(parcels, _FINDING)
-    lost = findings["lost"].copy()
-
-    if sorted_runs := [np.frombuffer(run, f"S{length}") for run in strings if run]:
-        keys, places = suffix_arrays.merge_sorted(sorted_runs)
-        doc_ids = findings["doc_id"][findings["new"]][places]
-        held_earlier = np.empty(len(keys), bool)
-        held_earlier[places] = doc_ids > arrays.run_minimum(doc_ids, keys)
+def _hot_keys(contents: np.ndarray, doc_ids: np.ndarray, ways: int) -> np.ndarray:
+    hashes = np.einsum("ij,j->i", contents, arrays.scramble(np.arange(contents.shape[1])))
+    return exchange.salted(hashes, doc_ids, ways)
+
+
+def _ask(
+    asked: np.ndarray, contents: np.ndarray, keys: np.ndarray, n_buckets: int
+) -> pa.RecordBatch:
+    """Parcels of questions; ``contents`` and ``keys`` have a row for each new string."""
+    offsets = arrays.offsets_of(asked["new"] * contents.shape[1])
+    buckets = exchange.bucket_of(keys, n_buckets)[np.cumsum(asked["new"]) - 1]
+    return exchange.pack(buckets, asked, Texts(contents.ravel(), offsets).to_arrow())
+
+
+class _Merge:
+    """The findings of one bucket, with their sorted runs of strings merged into one."""
+
+    def __init__(self, parcels: pa.Table, length: int):
+        findings, strings = exchange.unpack(parcels, _FINDING)
+        sorted_runs = [np.frombuffer(run, f"S{length}") for run in (b"", *filter(None, strings))]
+        self.findings, self.length = findings, length
+        self.strings, self.places = suffix_arrays.merge_sorted(sorted_runs)
+        doc_ids = findings["doc_id"][findings["new"]][self.places]
+        self.held_earlier = doc_ids > arrays.run_minimum(doc_ids, self.strings)
+
+    def lost_spans(self) -> np.ndarray:
+        """The bytes that were reported lost, and those of strings that an earlier document has."""
+        findings, lost = self.findings, self.findings["lost"].copy()
+        answers = np.empty(len(self.strings), bool)
+        answers[self.places] = self.held_earlier
         asks = lost == 0
-        lost[asks] = held_earlier[np.cumsum(findings["new"][asks]) - 1]
+        lost[asks] = answers[np.cumsum(findings["new"][asks]) - 1]
+
+        rows = np.flatnonzero(lost)
+        address, start = exchange.addresses(findings, rows), findings["start"][rows]
+        return exchange.merged_spans(**address, start=start, length=lost[rows] + self.length - 1)
+
+    def open_questions(self) -> tuple[np.ndarray, np.ndarray]:
+        """The records and contents, in suffix order, of the hot strings that are not lost here."""
+        asked = self.findings[self.findings["lost"] == 0]
+        firsts, counts = arrays.runs(np.cumsum(asked["new"]))
+        still_open = ~self.held_earlier & asked["hot"][firsts[self.places]]
+        places = self.places[still_open]
+        contents = self.strings[still_open].view(np.uint8).reshape(-1, self.length)
+        return asked.take(arrays.ranges(firsts[places], counts[places])), contents
+
+
+def _pass_on(length: int, ways: int, n_buckets: int, parcels: pa.Table) -> pa.RecordBatch:
+    """Parcels for the next level: what this bucket finds lost, and its open questions."""
+    merge = _Merge(parcels, length)
+    spans, (asked, contents) = merge.lost_spans(), merge.open_questions()
+    place = {name: spans[name] for name in ("doc_id", "variant", "start")}
+    n_lost = spans["length"] - length + 1
+    losses = exchange.new_records(_FINDING, **place, lost=n_lost, new=False, hot=False)
+    keys = _hot_keys(contents, asked["doc_id"][asked["new"]], ways)
+    onward = _ask(asked, contents, keys, n_buckets)
+    return pa.concat_batches([exchange.send_back(losses, n_buckets), onward])
 
-    rows = np.flatnonzero(lost)
-    address, start = exchange.addresses(findings, rows), findings["start"][rows]
-    spans = exchange.merged_spans(**address, start=start, length=lost[rows] + length - 1)
-    return exchange.send_back(spans, n_buckets)
+
+def _merge_shards(length: int, n_buckets: int, parcels: pa.Table) -> pa.RecordBatch:
+    return exchange.send_back(_Merge(parcels, length).lost_spans(), n_buckets)
 
 
 def _cut_bytes(marked: pa.StructArray) -> pa.StructArray:

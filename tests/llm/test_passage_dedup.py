@@ -3,15 +3,18 @@
 import hashlib
 import os
 import random
+from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import GroupedData
 
-from dateline.llm import anchors, queries, suffix_arrays
+from dateline.llm import anchors, exchange, queries, substring_dedup, suffix_arrays
 from dateline.llm.substring_dedup import remove_repeated_windows
 from dateline.llm.suffix_dedup import remove_repeated_bytes
 from dateline.llm.texts import Texts
@@ -30,6 +33,19 @@ def two_letter_rows():
     return [(rng.randint(0, 50), text) for text in texts]
 
 
+@pytest.fixture
+def sent(monkeypatch) -> list:
+    """The frames of parcels that an operator hands to buckets, in order."""
+    frames, apply = [], GroupedData.applyInArrow
+
+    def watched(buckets, *rest):
+        frames.append(buckets._df)
+        return apply(buckets, *rest)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", watched)
+    return frames
+
+
 @settings(deadline=None)
 @given(repetitive_bytes.map(b"".join), st.integers(1, 60))
 def test_suffixes_are_sorted_and_their_common_prefixes_exact(text, depth):
@@ -74,24 +90,55 @@ def test_repeated_bytes_go_however_the_shards_are_cut(spark, rows, length, shard
     assert_same_rows(result.drop("text"), plain.without_repeated_bytes(rows(), length))
 
 
-def test_the_order_in_which_rows_arrive_does_not_change_the_parcels(spark, monkeypatch):
+def test_the_order_in_which_rows_arrive_does_not_change_the_parcels(spark, sent):
     """A task that is run again must send what its lost first run may already have delivered."""
-    sent, apply = [], GroupedData.applyInArrow
-
-    def watched(buckets, *rest):
-        sent.append(buckets._df)
-        return apply(buckets, *rest)
 
     def last_parcels(operator, rows) -> list:
         operator(frame_of(spark, rows).coalesce(1))
         return sorted(sent[-2].collect(), key=repr)
 
-    monkeypatch.setattr(GroupedData, "applyInArrow", watched)
     for operator in (remove_repeated_bytes, remove_repeated_windows):
         rows = crowded_rows(90)
         assert last_parcels(operator, rows) == last_parcels(operator, rows[::-1])
 
 
+def test_levels_narrow_to_one_way():
+    levels = [exchange.combining_levels(n_senders, 10) for n_senders in (0, 10, 11, 1001)]
+    assert levels == [[1], [1], [2, 1], [101, 11, 2, 1]]
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        partial(remove_repeated_bytes, min_length=17, shard_bytes=100),
+        partial(remove_repeated_windows, window=3, bucket_bytes=300),
+    ],
+)
+def test_no_bucket_gets_a_hot_string_from_every_sender(spark, monkeypatch, sent, operator):
+    """Each of 400 batches or shards has the text, and a bucket is meant to take ten copies."""
+    monkeypatch.setattr(substring_dedup, "_BATCH_BYTES", 100)
+    text = "one shared phrase"
+    result = operator(frame_of(spark, [(doc_id, text) for doc_id in range(2000)]))
+    assert [row.doc_id for row in result.where("kept_text != ''").collect()] == [0]
+
+    n_levels = len(exchange.combining_levels(2000 * len(text) // 100, 10))
+    for parcels in sent[-1 - n_levels : -1]:
+        copies = Counter()
+        for parcel in parcels.where("strings IS NOT NULL").collect():
+            copies[parcel.bucket] += zstandard.decompress(parcel.strings).count(text.encode())
+        assert 0 < max(copies.values()) <= 50
+
+
+def test_levels_of_combining_change_no_result(spark, monkeypatch):
+    monkeypatch.setattr(exchange, "combining_levels", lambda n_senders, most: [7, 3, 1])
+    monkeypatch.setattr(substring_dedup, "_BATCH_BYTES", 5000)
+    rows = crowded_rows(240) + [row for row in odd_rows() if len(row[1] or "") < 5000]
+    by_bytes = remove_repeated_bytes(frame_of(spark, rows), shard_bytes=6000)
+    assert_same_rows(by_bytes.drop("text"), plain.without_repeated_bytes(rows, 50))
+    by_words = remove_repeated_windows(frame_of(spark, rows), bucket_bytes=4000)
+    assert_same_rows(by_words.drop("text"), plain.without_repeated_windows(rows, 13))
+
+
 def test_a_match_never_crosses_documents_and_needs_the_full_length(spark):
     rows = [
         (1, "a" * 20 + "b" * 29), (2, "c" * 30), (3, "b" * 29 + "c" * 30), (4, "a" * 20 + "b" * 30)
