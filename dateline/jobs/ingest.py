@@ -67,11 +67,12 @@ def commits(
 
     What was staged in version ``since`` or later is left alone. Failed scrapes stay, with
     placeholders. An absent or unreadable archive is only reported, and is tried again when next
-    asked for.
+    asked for. A group that a crash undid is staged from the answers that it had already stored.
     """
     with cached(urls.select(F.col("archive_url").alias("batch_id"))) as batches:
         for group, days in _groups(batches, archives_per_commit):
             version = staging.next_version()
+            web = web.for_step(staging.report_path(version))
             with cached(_open_requests(group, days, staging, origin, since)) as requests:
                 if requests.isEmpty():
                     continue
@@ -90,6 +91,7 @@ def stage_landed_files(lines: DataFrame, web: Web, staging: StagingFolder) -> No
     A file whose rows name a ``problem``, if there is such a column, is reported as unreadable.
     """
     version = staging.next_version()
+    web = web.for_step(staging.report_path(version))
     problem = F.max("problem") if "problem" in lines.columns else F.lit(None).cast("string")
     with cached(events.parse_lines(lines).withColumnRenamed("file_name", "batch_id")) as parsed:
         files = parsed.groupBy("batch_id", "publish_date").agg(problem.alias("problem"))

@@ -1,7 +1,8 @@
 """Where archives and pages come from: recorded responses, or the live web."""
 
+import hashlib
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from dateline.operators import pages
 from dateline.operators.joins import narrow_down
 from dateline.runtime import new_work_folder
-from dateline.sources.folders import publish_rows
+from dateline.sources.folders import Folder, publish_rows, version_name
 from dateline.sources.http import REQUEST_SECONDS, Fetcher, http_get, request_all
 from dateline.sources.tables import Tables
 
@@ -29,6 +30,9 @@ class Web(Protocol):
     def page_texts(self, urls: DataFrame) -> DataFrame:
         """The scraped ``pages.page_texts`` of those fetches."""
 
+    def for_step(self, step: str) -> "Web":
+        """The same web for one named step of a job, which a crash may make it take again."""
+
 
 class RecordedWeb:
     """The tables ``export_archives`` and ``page_fetches``, standing in for the web."""
@@ -58,18 +62,23 @@ class RecordedWeb:
             self._all_texts = publish_rows(pages.page_texts(stored), folder)
         return narrow_down(self._all_texts, urls, "source_url")
 
+    def for_step(self, step: str) -> Web:
+        return self
+
 
 @dataclass(frozen=True)
 class LiveWeb:
     """The web itself. Each request has a time limit, is made once, and may fail without harm.
 
     Answers are written under ``crawl_dir`` before anything reads them, so that a recomputed task
-    sees the same answers and the publishers are not asked again.
+    sees the same answers and the publishers are not asked again. Nor are they when the same
+    ``step`` asks for the same URLs after a crash.
     """
 
     crawl_dir: str
     fetcher: Fetcher = http_get
     seconds: float = REQUEST_SECONDS
+    step: str | None = None
 
     def archives(self, urls: DataFrame) -> DataFrame:
         answers = self._request(urls.select("archive_url"), "archives", False, self.seconds)
@@ -87,6 +96,9 @@ class LiveWeb:
     def page_texts(self, urls: DataFrame) -> DataFrame:
         return pages.page_texts(self.fetches(urls))
 
+    def for_step(self, step: str) -> Web:
+        return replace(self, step=step)
+
     def manifest(self, spark: SparkSession, url: str) -> DataFrame:
         """The lines of the master list. Unlike a page, it is an error not to get it."""
         urls = spark.range(1).select(F.lit(url))
@@ -96,9 +108,17 @@ class LiveWeb:
         return answer.select(F.explode(F.split("body", "\n")).alias("line"))
 
     def _request(self, urls: DataFrame, kind: str, as_text: bool, seconds: float) -> DataFrame:
-        path = f"{self.crawl_dir}/{kind}/{uuid.uuid4().hex}"
-        answers = request_all(urls.toDF("url"), self.fetcher, as_text, seconds).withColumns(
+        urls = urls.toDF("url")
+        folder = Folder(urls.sparkSession, f"{self.crawl_dir}/{kind}/{self._folder_name(urls)}")
+        if version := folder.latest_version():
+            return urls.sparkSession.read.parquet(folder / version_name(version))
+        answers = request_all(urls, self.fetcher, as_text, seconds).withColumns(
             {"request_id": F.monotonically_increasing_id(), "requested_at": F.current_timestamp()}
         )
-        answers.write.parquet(path)
-        return urls.sparkSession.read.schema(answers.schema).parquet(path)
+        return publish_rows(answers, folder.path)
+
+    def _folder_name(self, urls: DataFrame) -> str:
+        if self.step is None:
+            return uuid.uuid4().hex
+        count, digest = urls.distinct().agg(F.count("*"), F.bit_xor(F.xxhash64("url"))).first()
+        return hashlib.sha256(f"{self.step} {count} {digest}".encode()).hexdigest()[:32]

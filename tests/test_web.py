@@ -57,6 +57,33 @@ def test_a_backfill_can_take_everything_from_the_web(spark, tmp_path):
         web.manifest(spark, "http://feed.example/wrong")
 
 
+def test_a_crashed_group_reuses_its_answers_but_a_later_run_asks_again(
+    spark, tmp_path, monkeypatch
+):
+    export, log = export_url("20240101000000"), tmp_path / "requests"
+    answers = {
+        export: Response(200, zipped(("20240101000000.export.CSV", event_line(URLS[0])))),
+        URLS[0]: Response(200, page("Goal", "team").encode()),
+    }
+    manifest = spark.createDataFrame([(f"1 a {export}",)], "line string")
+    staging = Workspace(spark, tmp_path).staging
+
+    def requests_after_a_run() -> int:
+        web = LiveWeb(f"{tmp_path}/crawl", fake_web(answers, log))
+        ingest.backfill(manifest, web, staging, "2024")
+        return len(log.read_text().splitlines())
+
+    def crash(*_):
+        raise RuntimeError("crash staged by the test")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="staged by the test"):
+        patch.setattr(type(staging), "publish", crash)
+        requests_after_a_run()
+    assert requests_after_a_run() == 2
+    assert [row.text for row in staging.articles().collect()] == ["Goal team"]
+    assert requests_after_a_run() == 4
+
+
 def test_tasks_are_sized_by_urls_and_flush_by_bytes(spark, monkeypatch):
     monkeypatch.setattr(http, "URLS_PER_TASK", 50)
     monkeypatch.setattr(http, "FLUSH_BYTES", 100)
