@@ -13,7 +13,8 @@ _END_KEY = "__end_of_record__"
 _END_VALUE = secrets.token_hex(16)
 
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NUMBER_OR_NESTED_VALUE = r'"\s*+:\s*+[-0-9\[{]'
+# Every record is searched, and hopping from colon to colon is faster than trying each position.
+_NUMBER_OR_NESTED_VALUE = r'\A(?:(?>[^:]*):(?!(?<=["\s]:)\s*+[-0-9\[{]))*+(?>[^:]*):'
 _BRACKET_OR_BETWEEN = rf'[\[\]{{}}]|(?:{_JSON_STRING}|[^"\[\]{{}}]++)++'
 _UP_TO_NUMBER = rf'\G((?:{_JSON_STRING}|[^"0-9-]++)*+)([0-9.eE+-]++)'
 _JSON_ESCAPES = {"\\": r"\\", '"': r"\"", "\n": r"\n", "\r": r"\r", "\t": r"\t"}

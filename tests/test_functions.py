@@ -102,6 +102,8 @@ def test_json_values(spark):
         '{"a": {"b":[1,"x"]}}': ('{"b":[1,"x"]}', None),
         '{"A": "x", "b": ""}': (None, ""),
         '{"a": 41.90, "b":0.00001}': ("41.90", "0.00001"),
+        '{"a": "won 2 : 1 at 12:30", "b"\n:\t1.10}': ("won 2 : 1 at 12:30", "1.10"),
+        f'{{"c": "{"x:" * 100_000}", "b": 1.10}}': (None, "1.10"),
         '{"a" : 1e999, "c": "1 {[ \\" 2", "b": -0}': ("1e999", "-0"),
         '{"a": [ 1.50,\n{"k": "]\\\\\\""} ], "b": "7"}': ('[ 1.50,\n{"k": "]\\\\\\""} ]', "7"),
     }
