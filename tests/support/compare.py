@@ -28,7 +28,7 @@ def run_sql(data_dir: str | Path, sql: str, **more_tables: list[dict]) -> list[d
     with duckdb.connect() as connection:
         for name, rows in more_tables.items():
             connection.register(name, pa.Table.from_pylist(rows))
-        for name in SCHEMAS:
+        for name in {*SCHEMAS, "documents"} - more_tables.keys():
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
