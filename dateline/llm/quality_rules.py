@@ -2,15 +2,17 @@
 
 Loops and templates compress much better than prose, encoded or random data much worse. A whole
 document's ratio can hide such parts, since they cancel, so fixed chunks are measured as well.
+Menus and symbol spam compress only a little better than prose. No fixed band is narrow enough for
+them, so the band of whole documents is fitted to the corpus.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dateline.llm import arrays
@@ -23,6 +25,14 @@ _COMPRESSION = (
     "n_chunks long, n_repetitive_chunks long, n_incompressible_chunks long"
 )
 
+_CLASSES_PER_OCTAVE = 2
+# A robust deviation from so many texts is still uncertain by a sixth.
+_MIN_TEXTS_PER_CLASS = 50
+# Turns the median distance from the median into the standard deviation of a normal distribution.
+_DEVIATIONS_PER_DISTANCE = 1.4826
+# The ratio of prose varies by about this over the root of its bytes. Near copies can feign less.
+_CHANCE_DEVIATION = 0.5
+
 
 @dataclass(frozen=True)
 class CompressionBands:
@@ -31,6 +41,11 @@ class CompressionBands:
     ``limits`` holds (bytes, lowest ratio, highest ratio), interpolated by the logarithm of the
     length. The defaults leave room for prose in alphabetic scripts. Their upper edge is just below
     Base64, which dense scripts such as Chinese come close to, so widen it for those.
+
+    ``usual`` holds (bytes, median ratio, robust deviation) of a corpus, and narrows the band of
+    whole documents to so many deviations around the median. There is more room above, where a rich
+    vocabulary or a rarer language puts good prose. None means that it is yet to be fitted, and an
+    empty tuple leaves ``limits`` alone in force.
     """
 
     limits: tuple[tuple[int, float, float], ...] = (
@@ -45,13 +60,33 @@ class CompressionBands:
     chunk_bytes: int = 1024
     max_odd_chunk_share: float = 0.3
     level: int = 3
+    usual: tuple[tuple[float, float, float], ...] | None = None
+    deviations_below: float = 3.5
+    deviations_above: float = 7.0
 
     def at(self, lengths: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-        """The lowest and highest ratio for texts of these lengths."""
+        """The lowest and highest ratio for texts of these lengths, in any corpus."""
         known, lowest, highest = np.array(self.limits).T
         place = partial(np.interp, np.log(np.maximum(lengths, 1)), np.log(known))
         return place(lowest), place(highest)
 
+    def narrowed_at(self, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The part of that band that lies around the ``usual`` ratio."""
+        lowest, highest = self.at(lengths)
+        if not self.usual:
+            return lowest, highest
+        lengths = np.maximum(lengths, 1)
+        known, medians, deviations = np.array(self.usual).T
+        place = partial(np.interp, np.log(lengths), np.log(known))
+        deviation = np.maximum(place(deviations), _CHANCE_DEVIATION / np.sqrt(lengths))
+        low = place(medians) - self.deviations_below * deviation
+        high = place(medians) + self.deviations_above * deviation
+        # Beyond the known lengths, each edge moves outwards as far as its fixed limit does.
+        known_lowest, known_highest = self.at(np.clip(lengths, known[0], known[-1]))
+        low += np.minimum(lowest - known_lowest, 0)
+        high += np.maximum(highest - known_highest, 0)
+        return np.clip(low, lowest, highest), np.clip(high, lowest, highest)
+
 
 def apply_quality_rules(
     documents: DataFrame,
@@ -59,15 +94,24 @@ def apply_quality_rules(
     min_words: int = 20,
     max_repeat_percent: int = 30,
 ) -> DataFrame:
-    """Judge each document on its own. Adds ``kept``, the ``reason`` if not, and all measures.
+    """Judge each document by its corpus. Adds ``kept``, the ``reason`` if not, and all measures.
 
     ``base_failed`` marks too few words, or too many in 8-word windows that the text has twice.
     Otherwise a document goes if its zstandard ``ratio`` is outside the band for its length, or if
     too many of its chunks are. The last chunk reaches back, so that all have the same size.
 
+    Unless ``bands`` has its ``usual`` ratios, a first pass over all documents fits them at once.
+    The fixed limits alone apply if no half-octave of length has 50 distinct texts. Languages that
+    compress very differently, as those in other scripts do, should be judged in separate calls.
+
     A null or empty text has counts of 0, no ratio and too few words. A text shorter than a chunk is
     judged as a whole only. A value exactly at a limit passes, and repeated rows fare alike.
     """
+    if bands.usual is None:
+        loose = replace(bands, usual=())
+        judged = apply_quality_rules(documents, loose, min_words, max_repeat_percent)
+        bands = replace(bands, usual=_usual_ratios(judged))
+
     counts = ", ".join(f"{name} long" for name in REPETITION_COUNTS)
     measure = batch_function(partial(_measure, bands), f"{counts}, {_COMPRESSION}")
     measured = with_fields(documents, measure(valid_text_bytes()))
@@ -86,6 +130,39 @@ def apply_quality_rules(
     return measured.withColumns(verdict)
 
 
+def _usual_ratios(judged: DataFrame) -> tuple[tuple[float, float, float], ...]:
+    """(bytes, median ratio, robust deviation) by class of length, over all distinct kept texts."""
+    size_class = F.floor(_CLASSES_PER_OCTAVE * F.log2(F.octet_length(valid_text_bytes())))
+    # Rounding bounds the rows of a class. Rejected texts get a null, as a filter would make Spark
+    # measure the others twice.
+    ratio = F.when(F.col("kept"), F.round("ratio", 4))
+    median = F.percentile("ratio", 0.5, F.col("n")).over(Window.partitionBy("size_class"))
+    distance = F.percentile(F.abs(F.col("ratio") - F.col("median")), 0.5, F.col("n"))
+    classes = (
+        judged.select(size_class.alias("size_class"), ratio.alias("ratio"), F.xxhash64("text"))
+        .distinct()
+        .groupBy("size_class", "ratio")
+        .agg(F.count("ratio").alias("n"))
+        .withColumn("median", median)
+        .groupBy("size_class", "median")
+        .agg(distance, F.sum("n").alias("n_texts"))
+        .where(F.col("n_texts") >= _MIN_TEXTS_PER_CLASS)
+        .collect()
+    )
+    if not classes:
+        return ()
+    numbers, medians, distances, _ = np.array(sorted(classes)).T
+    lengths = 2 ** ((numbers + 0.5) / _CLASSES_PER_OCTAVE)
+    deviations = _DEVIATIONS_PER_DISTANCE * _between_neighbours(distances)
+    return tuple(zip(lengths.tolist(), _between_neighbours(medians).tolist(), deviations.tolist()))
+
+
+def _between_neighbours(values: np.ndarray) -> np.ndarray:
+    """Running medians of three, which overrule an inner class that one template has flooded."""
+    padded = np.pad(values, 1, "edge")
+    return np.median([padded[:-2], values, padded[2:]], axis=0)
+
+
 def _measure(bands: CompressionBands, column: pa.Array) -> pa.StructArray:
     texts = Texts.of(column)
     compress = zstandard.ZstdCompressor(level=bands.level, write_content_size=False).compress
@@ -100,7 +177,7 @@ def _measure(bands: CompressionBands, column: pa.Array) -> pa.StructArray:
     skipped = np.minimum(arrays.ranges(0, n_chunks) * size, lengths[rows] - size)
     of_chunks = ratios(texts.offsets[rows] + skipped, texts.offsets[rows] + skipped + size)
 
-    (lowest, highest), (chunk_lowest, chunk_highest) = bands.at(lengths), bands.at(size)
+    (lowest, highest), (chunk_lowest, chunk_highest) = bands.narrowed_at(lengths), bands.at(size)
     return struct_of(
         **TextCounts(texts).repetition(),
         ratio=pa.array(ratios(texts.offsets[:-1], texts.offsets[1:]), mask=lengths == 0),

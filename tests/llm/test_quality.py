@@ -12,9 +12,10 @@ import zstandard
 from hypothesis import given
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from dateline.llm import queries
 from dateline.llm.quality_classifier import fit_quality_model, score_quality
-from dateline.llm.quality_rules import apply_quality_rules
+from dateline.llm.quality_rules import CompressionBands, apply_quality_rules
 from dateline.llm.rule_ensemble import fit_rule_ensemble, lasso_logistic
 from dateline.llm.statistics import TextCounts
 from dateline.llm.texts import Texts
@@ -85,6 +86,48 @@ def test_the_bands_keep_all_documents_labelled_as_good(spark, sample):
     assert np.mean([row["kept"] for row in verdicts]) > 0.9
 
 
+def test_most_documents_labelled_as_bad_go_and_all_long_ones(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    documents = queries.read_documents(spark, folder)
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    verdicts = queries.quality_verdicts(spark, folder).join(documents, "doc_id")
+    rows = [row for row in rows_of(verdicts.join(labels, "doc_id")) if not row["base_failed"]]
+    bad = [row for row in rows if not row["quality"]]
+    assert np.mean([row["kept"] for row in bad]) < 0.5
+    assert not any(row["kept"] for row in bad if len(row["text"].encode()) >= 4096)
+    assert all(row["kept"] for row in rows if row["quality"])
+
+    left = corpus_pipeline.drop_low_quality(spark, documents, folder).join(labels, "doc_id")
+    kept = [{"doc_id": row["doc_id"]} for row in rows if row["kept"]]
+    assert_same_rows(left.select("doc_id"), kept)
+
+
+def test_copies_and_partitions_do_not_move_the_bands(spark, sample):
+    rows = table_rows(sample)
+    copies = [(None, text) for _, text in rows[:20]] * 100
+    alone, crowded = (
+        apply_quality_rules(frame).dropna(subset="doc_id").select("doc_id", "min_ratio", "kept")
+        for frame in (frame_of(spark, rows), frame_of(spark, rows + copies).repartition(7))
+    )
+    assert_same_rows(crowded, rows_of(alone))
+
+
+def test_a_template_that_floods_one_length_goes_and_its_prose_stays(spark):
+    rng = random.Random(10)
+    texts = [prose(rng, rng.randint(200, 1200)) for _ in range(800)]
+    menu = " | ".join(rng.choices(prose(rng, 150).split(), k=400))
+    texts += [f"{menu} | page {number}" for number in range(800)]
+    judged = rows_of(apply_quality_rules(frame_of(spark, list(enumerate(texts)))).orderBy("doc_id"))
+    assert [row["reason"] for row in judged] == [None] * 800 + ["repetitive"] * 800
+
+
+def test_narrowed_bands_by_hand():
+    bands = CompressionBands(usual=((1024, 0.52, 0.2), (4096, 0.46, 0.01)))
+    lowest, highest = bands.narrowed_at(np.array([1024, 4096, 65536]))
+    assert lowest == pytest.approx([0.30, 0.425, 0.345])
+    assert highest == pytest.approx([0.75, 0.53, 0.53])
+
+
 def test_the_lasso_meets_its_optimality_conditions():
     rng = np.random.default_rng(8)
     columns = rng.random((12, 4000)) < 0.4
