@@ -51,7 +51,10 @@ _OPTIONS = {
     "--once": {"action": "store_true", "help": "stop when the waiting input is done"},
     "--files-per-trigger": {"type": int, "default": FILES_PER_TRIGGER, "help": "others wait"},
     "--messages-per-trigger": {"type": int, "default": MESSAGES_PER_TRIGGER, "help": "for Kafka"},
-    "--archives-per-commit": {"type": int, "default": ingest.ARCHIVES_PER_COMMIT},
+    "--archives-per-commit": {
+        "type": int,
+        "help": f"by default {ingest.ARCHIVES_PER_COMMIT}, or more for a long recorded feed",
+    },
     "--save": {"help": "a new folder for the whole result as Parquet"},
     "--nodes": {"help": "Elasticsearch nodes"},
     "--index": {"help": "the Elasticsearch index"},

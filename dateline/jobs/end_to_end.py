@@ -7,6 +7,7 @@ from dateline.models.features import TextFeatures
 from dateline.models.scoring import Classifier
 from dateline.models.store import ModelNotFoundError, has_model
 from dateline.operators.coverage import top_category_per_country
+from dateline.sources.folders import reading_many_files
 from dateline.sources.web import Web
 from dateline.sources.workspace import Workspace
 
@@ -18,7 +19,7 @@ def feed_to_dashboard(
     period: str | None = None,
     training_set: DataFrame | None = None,
     features: TextFeatures | None = None,
-    archives_per_commit: int = ingest.ARCHIVES_PER_COMMIT,
+    archives_per_commit: int | None = None,
 ) -> DataFrame:
     """Stage a period, classify it into the article table, and answer from that table.
 
@@ -33,7 +34,9 @@ def feed_to_dashboard(
     classifier = Classifier.load(workspace.spark, workspace.model_dir)
 
     def classify(version: int) -> None:
-        articles.index_staged(workspace.staging.articles(version), classifier, workspace.articles)
+        staged = workspace.staging.articles(version)
+        with reading_many_files(workspace.spark):
+            articles.index_staged(staged, classifier, workspace.articles)
 
     ingest.backfill(manifest, web, workspace.staging, period, archives_per_commit, classify)
     return top_category_per_country(workspace.articles.read())

@@ -2,6 +2,7 @@
 
 import hashlib
 import logging
+import math
 from collections.abc import Callable, Collection, Iterator
 
 from pyspark.sql import DataFrame
@@ -31,7 +32,7 @@ def backfill(
     web: Web,
     staging: StagingFolder,
     period: str | None = None,
-    archives_per_commit: int = ARCHIVES_PER_COMMIT,
+    archives_per_commit: int | None = None,
     after_commit: Callable[[int], object] = lambda version: None,
 ) -> None:
     """Stage the listed exports whose URL contains ``period``, by default today's ``yyyyMMdd``.
@@ -61,16 +62,19 @@ def commits(
     staging: StagingFolder,
     origin: str,
     since: int = 1,
-    archives_per_commit: int = ARCHIVES_PER_COMMIT,
+    archives_per_commit: int | None = None,
 ) -> Iterator[int]:
     """Stage each distinct ``archive_url`` as one batch, group by group, and give each new version.
 
     What was staged in version ``since`` or later is left alone. Failed scrapes stay, with
     placeholders. An absent or unreadable archive is only reported, and is tried again when next
     asked for. A group that a crash undid is staged from the answers that it had already stored.
+
+    Without ``archives_per_commit``, a group has ``ARCHIVES_PER_COMMIT`` archives, or as many more
+    as it takes to stay within the web's ``max_steps``.
     """
     with cached(urls.select(F.col("archive_url").alias("batch_id"))) as batches:
-        for group, days in _groups(batches, archives_per_commit):
+        for group, days in _groups(batches, archives_per_commit, web.max_steps):
             version = staging.next_version()
             web = web.for_step(staging.report_path(version))
             with cached(_open_requests(group, days, staging, origin, since)) as requests:
@@ -132,10 +136,15 @@ class _BackfillRun:
             draft.write_json("run.json", state)
 
 
-def _groups(batches: DataFrame, size: int) -> Iterator[tuple[DataFrame, list[str]]]:
+def _groups(
+    batches: DataFrame, size: int | None, max_groups: int | None
+) -> Iterator[tuple[DataFrame, list[str]]]:
     """Runs of whole days, oldest first, with up to ``size`` batches unless one day has more."""
+    per_day = days_of(batches)
+    if size is None:
+        size = _group_size(per_day.values(), max_groups)
     runs, filled = [], size
-    for day, n_batches in sorted(days_of(batches).items()):
+    for day, n_batches in sorted(per_day.items()):
         if filled + n_batches > size:
             runs.append([])
             filled = 0
@@ -145,6 +154,13 @@ def _groups(batches: DataFrame, size: int) -> Iterator[tuple[DataFrame, list[str
         yield batches.where(batch_day().between(days[0], days[-1])), days
 
 
+def _group_size(per_day: Collection[int], max_groups: int | None) -> int:
+    """As days stay whole, a group may fall short of its size by all but one batch of a day."""
+    if max_groups is None or not per_day:
+        return ARCHIVES_PER_COMMIT
+    return max(ARCHIVES_PER_COMMIT, math.ceil(sum(per_day) / max_groups) + max(per_day) - 1)
+
+
 def _open_requests(
     batches: DataFrame, days: Collection[str], staging: StagingFolder, origin: str, since: int = 1
 ) -> DataFrame:

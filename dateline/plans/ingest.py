@@ -21,7 +21,7 @@ def backfill_history(
     data_dir: str,
     *,
     period: str = ALL_HISTORY,
-    archives_per_commit: int = ingest.ARCHIVES_PER_COMMIT,
+    archives_per_commit: int | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Stage a period of the feed: from the master list through archives, cleaning and scraping."""
@@ -50,7 +50,7 @@ def backfill_and_follow(
     data_dir: str,
     *,
     period: str = "2023",
-    archives_per_commit: int = ingest.ARCHIVES_PER_COMMIT,
+    archives_per_commit: int | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Stage a period and the live feed into one folder, and tell what each batch gave."""
@@ -91,7 +91,7 @@ def feed_to_dashboard(
     data_dir: str,
     *,
     period: str = ALL_HISTORY,
-    archives_per_commit: int = ingest.ARCHIVES_PER_COMMIT,
+    archives_per_commit: int | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """The leading topic in each country, all the way from the raw feed and the corpora."""

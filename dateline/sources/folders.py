@@ -158,6 +158,11 @@ def listing_many_folders(spark: SparkSession) -> AbstractContextManager[None]:
     return session_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
 
 
+def reading_many_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let a task read up to 512 small files, where Spark would start one for every 32."""
+    return session_setting(spark, "spark.sql.files.openCostInBytes", "256k")
+
+
 def writing_many_folders(spark: SparkSession) -> AbstractContextManager[None]:
     """Keep all cores writing even if the rows are few, as the cost is then in opening files."""
     return session_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")

@@ -21,6 +21,9 @@ _MANIFEST_SECONDS = 600.0
 class Web(Protocol):
     """Answers tables of URLs. A URL that it has no row for counts as never requested."""
 
+    max_steps: int | None
+    """The steps that a job should make do with, if each has a cost however little it asks for."""
+
     def archives(self, urls: DataFrame) -> DataFrame:
         """Rows like ``export_archives`` for these values of ``archive_url``."""
 
@@ -37,6 +40,9 @@ class Web(Protocol):
 class RecordedWeb:
     """The tables ``export_archives`` and ``page_fetches``, standing in for the web."""
 
+    # Every step scans the recorded tables, so their number must not grow with those tables.
+    max_steps = 8
+
     def __init__(self, tables: Tables, spread: bool = True):
         self.tables, self.spread = tables, spread
         self._fetch_files: set[str] | None = None
@@ -80,6 +86,8 @@ class LiveWeb:
     seconds: float = REQUEST_SECONDS
     step: str | None = None
 
+    max_steps = None
+
     def archives(self, urls: DataFrame) -> DataFrame:
         answers = self._request(urls.select("archive_url"), "archives", False, self.seconds)
         return answers.select(F.col("url").alias("archive_url"), F.col("body").alias("zip_bytes"))

@@ -40,7 +40,7 @@ def backfill_and_follow(
     checkpoint_dir: str,
     period: str | None = None,
     every: str | None = None,
-    archives_per_commit: int = ingest.ARCHIVES_PER_COMMIT,
+    archives_per_commit: int | None = None,
 ) -> StreamingQuery:
     """Stage the missing batches of a period, by default today, and follow the polls from the start.
 
