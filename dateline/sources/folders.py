@@ -5,9 +5,11 @@ with one rename, so a reader sees a result whole or not at all, and a failed job
 """
 
 import json
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -38,6 +40,12 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @cached_property
+    def local_path(self) -> str | None:
+        """The absolute path by which the operating system knows the folder, if it does."""
+        uri = self._files.makeQualified(self._location).toUri()
+        return uri.getPath() if uri.getScheme() == "file" and os.name == "posix" else None
+
     def exists(self) -> bool:
         """Whether there is anything at this path."""
         return self._files.exists(self._location)

@@ -31,6 +31,7 @@ from dateline.sources.folders import (
     version_name,
     writing_many_folders,
 )
+from dateline.sources.local_files import write_text_files
 
 STAGED = "staged"
 ALREADY_STAGED = "already_staged"
@@ -201,15 +202,23 @@ class StagingFolder:
         return listing.join(later, replaced, "left_anti")
 
     def _write_batches(self, articles: DataFrame, path: str) -> None:
-        lines = (
-            articles.withColumn("batch", _batch_name())
-            .repartition("batch", F.floor(F.col("row_idx") / ROWS_PER_PART))
-            .sortWithinPartitions("batch", "row_idx")
-            # The scorer tells a forwarded header from an article by its empty first cell.
-            .select(F.col("row_idx").alias(""), *FIELDS[1:], "batch")
-        )
-        with writing_many_folders(lines.sparkSession):
-            lines.write.partitionBy("batch").csv(path, **_TSV)
+        target = Folder(self.spark, path)
+        rows = articles.withColumn("batch", _batch_name())
+        part = F.floor(F.col("row_idx") / ROWS_PER_PART)
+        # The scorer tells a forwarded header from an article by its empty first cell.
+        cells = F.col("row_idx").alias(""), *FIELDS[1:]
+        with writing_many_folders(rows.sparkSession):
+            if target.local_path:
+                target.create()
+                lines = rows.select(
+                    F.format_string("batch=%s/part-%05d.csv", "batch", part).alias("file"),
+                    F.col("row_idx").alias("line_no"),
+                    F.to_csv(F.struct(*cells), _TSV).alias("line"),
+                )
+                write_text_files(lines, target.local_path, "\t".join(["", *FIELDS[1:]]))
+            else:
+                in_order = rows.repartition("batch", part).sortWithinPartitions("batch", "row_idx")
+                in_order.select(*cells, "batch").write.partitionBy("batch").csv(path, **_TSV)
 
     def _read_batch_files(self, versions: Collection[int] | None) -> DataFrame:
         paths = self._parts_of(versions, "batches")
