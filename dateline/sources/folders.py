@@ -52,7 +52,11 @@ class Folder:
 
     def create(self, name: str = "") -> None:
         """Make the folder, or one inside it, unless it exists."""
-        self._files.mkdirs(self._child(name))
+        # Hadoop may start a process for each local folder, only to set its permissions.
+        if self.local_path:
+            os.makedirs(f"{self.local_path}/{name}", exist_ok=True)
+        else:
+            self._files.mkdirs(self._child(name))
 
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob pattern."""
