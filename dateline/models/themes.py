@@ -1,22 +1,24 @@
 """Finer themes inside each category, found by spherical k-means on TF-IDF vectors.
 
-All categories are clustered in the same passes. A pass broadcasts the centres, assigns articles
-where they lie and shuffles only sums per centre, so articles never move and a category that holds
-most of them is no bottleneck. A centre has a value only for the *cells* of its category: the
-buckets that the category's articles use.
+All categories are clustered in the same passes. The vectors are dealt once into *shards* of one
+category each, so a category that holds most of them is no bottleneck. A pass shuffles only centres
+to the shards and sums back, and the driver gets the centres just once, when they are final. A
+centre has a value only for the *cells* of its category: the buckets that its articles use.
 """
 
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from dateline.functions.text import terms
 from dateline.models.features import NUM_BUCKETS, TextFeatures
@@ -24,7 +26,7 @@ from dateline.models.naive_bayes import MAX_CLASSES
 from dateline.operators.articles import with_text
 from dateline.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small
 from dateline.operators.ranking import count_articles, top_per_group
-from dateline.runtime import collect_at_most, materialize, ship_with_tasks
+from dateline.runtime import cached, collect_at_most, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 log = logging.getLogger(__name__)
@@ -43,6 +45,16 @@ _ANCHORS_PER_THEME = 4
 # A cell's key holds its category's place above its bucket.
 _BUCKET_BITS = 32
 
+# A task holds the vectors of one shard, and each shard gets its own copy of the centres.
+MAX_SHARD_ARTICLES = 400_000
+
+# Blocks of vectors and a category's centres travel as the bytes of their arrays.
+_CATEGORY = {"place": pa.int32(), "width": pa.int32()}
+_ARRAYS = dict.fromkeys(["lengths", "cell", "weight"], pa.binary())
+_BLOCK = pa.schema({"shard": pa.int32(), **_CATEGORY, **_ARRAYS})
+_SUMS = pa.schema({**_CATEGORY, "position": pa.int64(), "value": pa.float64()})
+_CENTRES = pa.schema({"place": pa.int32(), "fit": pa.float64(), "centres": pa.binary()})
+
 
 @dataclass(frozen=True)
 class ThemeSearch:
@@ -139,16 +151,11 @@ def _cluster(
     """
     members = _with_place(bags, sizes)
     keys, idf, anchors = _start(doc_freqs, sizes, _ANCHORS_PER_THEME * n_themes)
-    places = keys >> _BUCKET_BITS
-    sums = _merge_closest(_sum_by_nearest_centre(members, keys, idf, anchors), places, n_themes)
-    centres, fit = _unit_length(sums, places)
-    for _ in range(search.max_passes):
-        previous_fit = fit
-        centres, fit = _unit_length(_sum_by_nearest_centre(members, keys, idf, centres), places)
-        if fit <= previous_fit * (1 + search.tolerance):
-            break
-    else:
-        log.warning("The themes have not converged after %d passes", search.max_passes)
+    shards = _Shards(list(sizes.values()), bags.sparkSession.sparkContext.defaultParallelism)
+    with cached(shards.pack(members, keys, idf)) as blocks:
+        # Only once the cache is filled does Spark know that the blocks need no further shuffle.
+        blocks.count()
+        centres = _fit_centres(blocks, shards, keys, anchors, n_themes, search)
 
     shared = bags.sparkSession.sparkContext.broadcast((keys, idf, centres))
 
@@ -194,54 +201,142 @@ def _start(
     return keys, np.log((size + 2) / (doc_freq + 1)), centres
 
 
-def _merge_closest(sums: np.ndarray, places: np.ndarray, n_themes: int) -> np.ndarray:
-    """Reduce each category's clusters to ``n_themes``, always by the merge that loses least fit."""
-    merged = np.zeros((n_themes, len(places)))
-    for start, end in pairwise([0, *np.cumsum(np.bincount(places))]):
-        clusters = sums[sums[:, start:end].any(axis=1), start:end]
-        products = clusters @ clusters.T
-        membership = np.eye(len(clusters))
-        while len(membership) > n_themes:
-            dots = membership @ products @ membership.T
-            squares = dots.diagonal()
-            a, b = np.triu_indices(len(membership), 1)
-            together = np.sqrt(squares[a] + squares[b] + 2 * dots[a, b])
-            best = np.argmin(np.sqrt(squares[a]) + np.sqrt(squares[b]) - together)
-            membership[a[best]] += membership[b[best]]
-            membership = np.delete(membership, b[best], axis=0)
-        merged[: len(membership), start:end] = membership @ clusters
-    return merged
+class _Shards:
+    """Numbered shares of each category's articles, enough to occupy the cores."""
+
+    def __init__(self, sizes: list[int], cores: int):
+        n_full = max(cores, math.ceil(sum(sizes) / MAX_SHARD_ARTICLES))
+        counts = [math.ceil(size * n_full / sum(sizes)) for size in sizes]
+        firsts = F.lit([0, *accumulate(counts)])
+        self._first, self._end = firsts[F.col("place")], firsts[F.col("place") + 1]
+        self._n_partitions = max(1, min(sum(counts), 2 * n_full))
+
+    def pack(self, members: DataFrame, keys: np.ndarray, idf: np.ndarray) -> DataFrame:
+        """The members' vectors in blocks. Their cells count from the category's first one."""
+        shared = members.sparkSession.sparkContext.broadcast((keys, idf))
+
+        def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                batch = batch.sort_by("shard")
+                _, starts = np.unique(batch["shard"].to_numpy(), return_index=True)
+                for start, end in pairwise([*starts, len(batch)]):
+                    yield _block(batch[start:end], *shared.value)
+
+        turn = F.pmod(F.hash("article_id", "features"), self._end - self._first)
+        vectors = members.select((self._first + turn).alias("shard"), "place", "features", "counts")
+        return self._deal(vectors.mapInArrow(pack_partition, from_arrow_schema(_BLOCK)))
+
+    def copy_to_each(self, centres: DataFrame) -> DataFrame:
+        """Each category's row once for every shard, in the partition with that shard's blocks."""
+        shard = F.explode(F.sequence(self._first, self._end - 1)).alias("shard")
+        return self._deal(centres.select(shard, "centres"))
 
+    def _deal(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self._n_partitions, "shard").sortWithinPartitions("shard")
 
-def _unit_length(sums: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, float]:
-    """The centres, and the total length of their sums: the articles' total similarity to them."""
-    lengths = np.sqrt([np.bincount(places, theme**2) for theme in sums])
-    return sums / np.where(lengths > 0, lengths, 1)[:, places], lengths.sum()
 
+def _cells_of(place: int, keys: np.ndarray) -> slice:
+    return slice(*np.searchsorted(keys, [place << _BUCKET_BITS, (place + 1) << _BUCKET_BITS]))
 
-def _sum_by_nearest_centre(
-    members: DataFrame, keys: np.ndarray, idf: np.ndarray, centres: np.ndarray
+
+def _block(vectors: pa.RecordBatch, keys: np.ndarray, idf: np.ndarray) -> pa.RecordBatch:
+    """Some vectors of one shard as a single row."""
+    shard, place = vectors["shard"][0].as_py(), vectors["place"][0].as_py()
+    own = _cells_of(place, keys)
+    entries = _Entries.of(*vectors.columns[1:], keys[own], idf[own])
+    arrays = vectors["features"].value_lengths().to_numpy(), np.int32(entries.cell), entries.weight
+    row = shard, place, len(keys[own]), *(array.tobytes() for array in arrays)
+    return pa.record_batch([[value] for value in row], schema=_BLOCK)
+
+
+def _fit_centres(
+    blocks: DataFrame,
+    shards: _Shards,
+    keys: np.ndarray,
+    anchors: np.ndarray,
+    n_themes: int,
+    search: ThemeSearch,
 ) -> np.ndarray:
-    shared = members.sparkSession.sparkContext.broadcast((keys, idf, centres))
+    """Run the passes, between which the centres stay a table, and fetch the final centres."""
+    shared = blocks.sparkSession.sparkContext.broadcast((keys, anchors))
 
-    def add_up_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, idf, centres = shared.value
-        sums = np.zeros(centres.size)
-        for batch in batches:
-            entries = _Entries.of(*batch.columns, keys, idf)
-            nearest, cosine = entries.nearest(centres)
-            weight = np.where(cosine[entries.article] > 0, entries.weight, 0)
-            np.add.at(sums, nearest[entries.article] * len(keys) + entries.cell, weight)
-        filled = np.flatnonzero(sums)
-        yield pa.record_batch({"position": filled, "value": sums[filled]})
-
-    vectors = members.select("place", "features", "counts")
-    partial_sums = vectors.mapInArrow(add_up_partition, "position bigint, value double")
-    totals = partial_sums.groupBy("position").sum("value").toArrow()
+    def sum_by_anchor(shard: pa.Table) -> pa.Table:
+        keys, anchors = shared.value
+        return _sum_by_nearest_centre(shard, anchors[:, _cells_of(shard["place"][0].as_py(), keys)])
+
+    def sum_by_centre(shard: pa.Table, own: pa.Table) -> pa.Table:
+        if not (len(shard) and len(own)):
+            return _SUMS.empty_table()
+        centres = np.frombuffer(own["centres"][0].as_py()).reshape(n_themes, -1)
+        return _sum_by_nearest_centre(shard, centres)
+
+    by_shard, schema = blocks.groupBy("shard"), from_arrow_schema(_SUMS)
+    table, fit = _centre_table(by_shard.applyInArrow(sum_by_anchor, schema), len(anchors), n_themes)
     shared.unpersist()
-    sums = np.zeros(centres.shape)
-    np.put(sums, totals[0].to_numpy(), totals[1].to_numpy())
-    return sums
+    for _ in range(search.max_passes):
+        previous_fit = fit
+        paired = by_shard.cogroup(shards.copy_to_each(table).groupBy("shard"))
+        table, fit = _centre_table(paired.applyInArrow(sum_by_centre, schema), n_themes, n_themes)
+        if fit <= previous_fit * (1 + search.tolerance):
+            break
+    else:
+        log.warning("The themes have not converged after %d passes", search.max_passes)
+
+    centres = np.zeros((n_themes, len(keys)))
+    for row in table.collect():
+        centres[:, _cells_of(row.place, keys)] = np.frombuffer(row.centres).reshape(n_themes, -1)
+    return centres
+
+
+def _sum_by_nearest_centre(shard: pa.Table, centres: np.ndarray) -> pa.Table:
+    sums = np.zeros(centres.size)
+    for block in zip(shard["lengths"], shard["cell"], shard["weight"]):
+        contents = (array.as_py() for array in block)
+        lengths, cell, weight = map(np.frombuffer, contents, (np.int32, np.int32, float))
+        article = np.repeat(np.arange(len(lengths)), lengths)
+        nearest, cosine = _Entries(len(lengths), article, np.intp(cell), weight).nearest(centres)
+        weight = np.where(cosine[article] > 0, weight, 0)
+        np.add.at(sums, nearest[article] * centres.shape[1] + cell, weight)
+    filled = np.flatnonzero(sums)
+    category = (pa.repeat(shard[name][0], len(filled)) for name in ("place", "width"))
+    return pa.table([*category, filled, sums[filled]], schema=_SUMS)
+
+
+def _centre_table(partial_sums: DataFrame, n_sums: int, n_themes: int) -> tuple[DataFrame, float]:
+    """Each category's centres, and the total length of the sums: the articles' total similarity."""
+
+    def centres_of(totals: pa.Table) -> pa.Table:
+        sums = np.zeros((n_sums, totals["width"][0].as_py()))
+        np.put(sums, totals["position"].to_numpy(), totals["value"].to_numpy())
+        if n_sums > n_themes:
+            sums = _merge_closest(sums, n_themes)
+        lengths = np.sqrt(np.cumsum(sums**2, axis=1)[:, -1:])
+        centres = sums / np.where(lengths > 0, lengths, 1)
+        row = totals["place"][0].as_py(), lengths.sum(), centres.tobytes()
+        return pa.table([[value] for value in row], schema=_CENTRES)
+
+    totals = partial_sums.groupBy("place", "width", "position").agg(F.sum("value").alias("value"))
+    by_category = totals.groupBy("place")
+    table = materialize(by_category.applyInArrow(centres_of, from_arrow_schema(_CENTRES)))
+    return table, math.fsum(fit for (fit,) in table.select("fit").collect())
+
+
+def _merge_closest(sums: np.ndarray, n_themes: int) -> np.ndarray:
+    """Reduce a category's clusters to ``n_themes``, always by the merge that loses least fit."""
+    clusters = sums[sums.any(axis=1)]
+    products = clusters @ clusters.T
+    membership = np.eye(len(clusters))
+    while len(membership) > n_themes:
+        dots = membership @ products @ membership.T
+        squares = dots.diagonal()
+        a, b = np.triu_indices(len(membership), 1)
+        together = np.sqrt(squares[a] + squares[b] + 2 * dots[a, b])
+        best = np.argmin(np.sqrt(squares[a]) + np.sqrt(squares[b]) - together)
+        membership[a[best]] += membership[b[best]]
+        membership = np.delete(membership, b[best], axis=0)
+    merged = np.zeros((n_themes, sums.shape[1]))
+    merged[: len(membership)] = membership @ clusters
+    return merged
 
 
 def _describe(assigned: DataFrame, stop_words: tuple[str, ...]) -> DataFrame:

@@ -1,5 +1,6 @@
 """What the physical plans must look like for the queries to hold up on large, skewed data."""
 
+import pickle
 import random
 import re
 from collections import Counter
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dateline import runtime
-from dateline.models import vocabulary
+from dateline.models import themes, vocabulary
 from dateline.models.features import TextFeatures
 from dateline.models.naive_bayes import TopicModel
 from dateline.models.scoring import Classifier
@@ -257,3 +258,39 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=runtime.SHARED_FOLDER_SETTING):
         runtime.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def articles_without_clear_themes(spark):
+    draw = random.Random(5)
+    titles = (" ".join(f"w{draw.randrange(3_000)}" for _ in range(30)) for _ in range(1_000))
+    rows = [article(n, category="AAAB"[n % 4], title=title) for n, title in enumerate(titles)]
+    return articles_frame(spark, [*rows, article(-1, category="AB", title=" ", description=" ")])
+
+
+def test_more_theme_passes_send_no_more_centres_to_the_driver(spark, monkeypatch, caplog):
+    stored, fetched = articles_without_clear_themes(spark), []
+
+    def measured(fetch):
+        def fetch_and_measure(frame):
+            rows = fetch(frame)
+            fetched.append(len(pickle.dumps(rows)))
+            return rows
+
+        return fetch_and_measure
+
+    def bytes_fetched(n_passes):
+        fetched.clear()
+        themes.discover_themes(stored, (), 3, themes.ThemeSearch(tolerance=-1, max_passes=n_passes))
+        assert f"after {n_passes} passes" in caplog.text
+        return sum(fetched)
+
+    for name in ("collect", "toArrow"):
+        monkeypatch.setattr(type(stored), name, measured(getattr(type(stored), name)))
+    assert bytes_fetched(3) - bytes_fetched(1) < 1_000
+
+
+def test_themes_do_not_depend_on_the_shard_size(spark, monkeypatch):
+    stored, search = articles_without_clear_themes(spark), themes.ThemeSearch(max_passes=2)
+    expected = rows_of(themes.discover_themes(stored, (), 3, search))
+    monkeypatch.setattr(themes, "MAX_SHARD_ARTICLES", 100)
+    assert_same_rows(themes.discover_themes(stored, (), 3, search), expected)
