@@ -22,6 +22,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dateline.functions.reuse import once
 from dateline.llm import anchors, arrays, exchange, suffix_arrays
 from dateline.llm.batches import batch_function, rebatched, struct_of, text_bytes, with_fields
 from dateline.llm.texts import Texts
@@ -74,7 +75,9 @@ def remove_repeated_bytes(
     lost = exchange.in_buckets(findings, merge, exchange.PARCELS)
     marked, spans = exchange.deliver_spans(documents, lost)
     returns = "n_bytes long, n_removed long, kept_bytes binary, kept_text binary"
-    result = with_fields(marked, batch_function(_cut_bytes, returns)(F.struct(text_bytes(), spans)))
+    cut = batch_function(_cut_bytes, returns)(F.struct(text_bytes(), spans))
+    # Otherwise a filter on the result cuts every text again, in a second Python worker per task.
+    result = with_fields(marked, once(cut))
     finished = {
         "kept_text": F.col("kept_text").cast("string"),
         "removed_spans": F.coalesce(spans, F.array()),

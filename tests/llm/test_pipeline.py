@@ -10,7 +10,7 @@ import corpus_pipeline
 from dateline.llm import queries
 from dateline.llm.vocabularies import tokenizer_file
 from tests.llm import plain
-from tests.llm.corpora import frame_of, odd_rows, table_rows
+from tests.llm.corpora import crowded_rows, frame_of, odd_rows, table_rows
 from tests.support.compare import rows_of
 
 
@@ -64,6 +64,16 @@ def test_repeated_passages_are_cut_out(tables):
     assert Counter(pairs_of(tables[3])) == left != Counter(pairs_of(tables[2]))
 
 
+def test_dropping_emptied_documents_does_not_cut_the_texts_twice(spark, tmp_path):
+    rows = crowded_rows(30)
+    result = corpus_pipeline.cut_repeated_passages(spark, frame_of(spark, rows), str(tmp_path))
+    assert result._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+    cut = plain.without_repeated_bytes(rows, 50)
+    left = Counter((row["doc_id"], row["kept_text"]) for row in cut if row["kept_text"])
+    assert Counter(pairs_of(rows_of(result))) == left and left.total() < len(rows)
+
+
 def test_the_mix_repeats_rows_up_to_its_size(tables):
     copies = Counter(pairs_of(tables[4]))
     assert set(copies) <= set(pairs_of(tables[3])) and max(copies.values()) == 2
